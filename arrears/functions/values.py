@@ -48,14 +48,14 @@ def to_cents(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
-def money_total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+def money_total(amount: str) -> Column:
+    """Aggregate: the exact sum of a SQL expression for money, 0 if there is none."""
+    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {MONEY_TOTAL})")
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """``part`` as an unrounded percentage of ``whole``; null if that is zero."""
-    return F.try_divide(part.cast("double"), whole.cast("double")) * 100
+def percent(part: str, whole: str) -> Column:
+    """One SQL expression as an unrounded percentage of another; null if that is zero."""
+    return F.expr(f"try_divide(double({part}), double({whole})) * 100")
 
 
 def floor_timestamp(time: Column, floor: str = EARLIEST_ENTRY) -> Column:

@@ -29,7 +29,7 @@ _DEBT = ("num_cda", "ano_inscricao", "valor_saldo")
 def first_debt_lines(spark: SparkSession, source: str) -> DataFrame:
     """The line that the load takes for each debt, as delivered."""
     numbered = read_input(spark, source, "feed_debts").where("num_cda IS NOT NULL")
-    return dedup.keep_first(numbered, ["num_cda"], ["line_no"])
+    return dedup.keep_first(numbered, ["num_cda"], ["line_no"]).select(*numbered.columns)
 
 
 def parsed_entry_times(spark: SparkSession, source: str) -> DataFrame:
@@ -252,7 +252,7 @@ def debtor_directory(spark: SparkSession, source: str) -> DataFrame:
 def largest_debtors(spark: SparkSession, source: str, skip: int = 0, limit: int = 100) -> DataFrame:
     """One page of the debtors, by falling balance."""
     totals = open_warehouse(spark, source).per_debtor(balance=F.sum("valor_saldo"))
-    return ordering.paginate(totals, [-F.col("balance"), "id_devedor"], skip, limit)
+    return ordering.paginate(totals, ["-balance", "id_devedor"], skip, limit)
 
 
 def redelivered_changes(spark: SparkSession, source: str) -> DataFrame:

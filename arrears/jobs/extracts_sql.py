@@ -29,7 +29,7 @@ FROM feed_debts d LEFT JOIN crosswalk ON d.id_natureza_divida = old_id
 """
 
 INDIVIDUAL_TAX_IDS = f"""{STEPS}
-SELECT line_no, id_pessoa, desc_nome, kept_tax_id AS num_cpf
+SELECT id_pessoa, line_no, desc_nome, kept_tax_id AS num_cpf
 FROM first_persons WHERE tipo_pessoa = 'PF'
 """
 

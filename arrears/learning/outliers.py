@@ -76,7 +76,7 @@ def unusual_debts(wh: Warehouse, flagged_share: float = 0.01) -> DataFrame:
         f"if(oddness > 0, greatest({labelled}).name, NULL) AS oddest_aspect",
     )
     ranked = over_groups(
-        scored, [], [-F.col("oddness"), "num_cda"], rank_no=position(), debts=group_size()
+        scored, [], ["-oddness", "num_cda"], rank_no=position(), debts=group_size()
     )
     flagged = (F.col("rank_no") <= F.ceil(F.col("debts") * flagged_share)) & (F.col("oddness") > 0)
     return wh.with_nature(ranked).select(

@@ -64,7 +64,7 @@ def store_table(
     revision: Revision, table: model.Table, rows: DataFrame, screened: Screened | None = None
 ) -> DataFrame:
     """Write a table in its declared shape, and what it refused; return it as read back."""
-    with cached(screened.candidates) if screened else nullcontext():
+    with cached(screened.candidates) if screened and screened.costly else nullcontext():
         stored = revision.replace(table.name, conform_types(rows, table.types))
         if screened:
             revision.replace(quarantine_of(table.name), screened.rejected)

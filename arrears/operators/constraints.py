@@ -7,7 +7,7 @@ at which each fault occurs, as ``first_<order>``.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,22 +95,60 @@ def check_fits(df: DataFrame, types: ColumnTypes) -> DataFrame:
     return found.select("*", "_finding.*").drop("_finding")
 
 
-def broken_constraints(table: Table, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The name of a ``constraint`` of ``table`` once for each row or key that breaks it."""
-    df = tables[table.name]
-    faults = {"required columns": df.where(" OR ".join(f"{c} IS NULL" for c in table.required))}
-    for keys in ([(table.key,)] if table.key else []) + list(table.unique):
-        faults[f"unique ({', '.join(keys)})"] = check_unique(df, keys)
-    for key, parent in table.references.items():
-        faults[f"foreign key {key}"] = check_foreign_key(df, key, tables[parent.name], parent.key)
-    return union_all(
-        rows.selectExpr(f"'{table.name}: {name}' AS constraint") for name, rows in faults.items()
-    )
+def _key_mentions(table: Table, checked: Sequence[Table]) -> Iterator[tuple[str, str]]:
+    """For each key that a row of ``table`` takes part in: its name, and SQL for the mention.
+
+    A mention is whether it counts, two numbers and a text that spell the key's value, and 1 if
+    the row defines that value or 0 if it only refers to it.
+    """
+
+    def mention(columns: Sequence[str], defines: int) -> str:
+        texts = [column for column in columns if text_limit(table.types[column])]
+        numbers = [f"bigint({column})" for column in columns if column not in texts]
+        first, second, *texts = [*numbers, *["0L"] * (2 - len(numbers)), *texts]
+        rest = f"to_json(struct({', '.join(texts)}))" if texts else "''"
+        filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        return f"{filled}, {first}, {second}, {rest}, {defines}"
+
+    if table.key:
+        yield f"{table.name} ({table.key})", mention([table.key], 1)
+    if table not in checked:
+        return
+    for columns in table.unique:
+        yield f"{table.name} ({', '.join(columns)})", mention(columns, 1)
+    for column, parent in table.references.items():
+        yield f"{parent.name} ({parent.key})", mention([column], 0)
+    incomplete = " OR ".join(f"{column} IS NULL" for column in table.required)
+    yield f"{table.name} (required columns)", f"{incomplete}, 0L, 0L, '', 0"
 
 
 def enforce_constraints(checked: Sequence[Table], tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``ConstraintViolation`` unless all keys, required columns and references hold."""
-    faults = union_all(broken_constraints(table, tables) for table in checked)
-    broken = faults.groupBy("constraint").count().collect()
-    if broken:
-        raise ConstraintViolation("; ".join(f"{name} ({n} times)" for name, n in sorted(broken)))
+    """Raise ``ConstraintViolation`` unless all keys, references and required columns hold.
+
+    They all come down to one rule: every key value that is mentioned is defined exactly once. So
+    each table is scanned once and one aggregate checks everything.
+    """
+    parents = (parent for table in checked for parent in table.references.values())
+    key_numbers: dict[str, int] = {}
+    mentions = []
+    for table in dict.fromkeys([*checked, *parents]):
+        rows = [
+            f"{key_numbers.setdefault(name, len(key_numbers))}, {mention}"
+            for name, mention in _key_mentions(table, checked)
+        ]
+        stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (key, counts, a, b, c, defines)"
+        mentions.append(tables[table.name].selectExpr(stacked))
+    faults = (
+        union_all(mentions)
+        .where("counts")
+        .groupBy("key", "a", "b", "c")
+        .agg(F.expr("sum(defines) AS definitions"))
+        .where("definitions <> 1")
+        .selectExpr("key", "if(definitions = 0, 'missing', 'repeated') AS fault")
+        .distinct()
+        .collect()
+    )
+    if faults:
+        names = list(key_numbers)
+        found = sorted(f"{fault} values in {names[key]}" for key, fault in faults)
+        raise ConstraintViolation("; ".join(found))

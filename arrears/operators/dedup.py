@@ -30,20 +30,21 @@ def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: st
     groups = df.groupBy(*keys)
     if len(order) == 1 and not any(isinstance(f.dataType, _VARIABLE_WIDTH) for f in fields):
         # Column by column, Spark aggregates in a hash table and drops what nobody reads.
-        kept = groups.agg(*(F.expr(f"{pick}({name}, {ranking}) AS {name}") for name in others))
-    else:
-        row = F.expr(f"{pick}(struct({', '.join(others)}), struct({ranking})) AS _row")
-        kept = groups.agg(row).select(*keys, "_row.*")
-    return kept.selectExpr(*map(quoted, df.columns))
+        return groups.agg(*(F.expr(f"{pick}({name}, {ranking}) AS {name}") for name in others))
+    row = F.expr(f"{pick}(struct({', '.join(others)}), struct({ranking})) AS _row")
+    return groups.agg(row).selectExpr(*map(quoted, keys), "_row.*")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole first row of each key. ``order`` is never null and ties only between copies."""
+    """The whole first row of each key, with the key's columns in front.
+
+    ``order`` must be free of nulls, and may tie only between rows that are copies.
+    """
     return _keep_one(df, keys, order, "min_by")
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole last row of each key. ``order`` is never null and ties only between copies."""
+    """``keep_first`` from the other end."""
     return _keep_one(df, keys, order, "max_by")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.dedup import keep_last
-from arrears.operators.projection import project_rename
+from arrears.operators.projection import project_rename, quoted
 from arrears.operators.sizing import broadcast_if_small
 from arrears.operators.skew import KeySet, find_hot_keys, lookup_join
 
@@ -30,9 +30,11 @@ def remap_key(
     df: DataFrame, column: str, crosswalk: DataFrame, into: str | None = None
 ) -> DataFrame:
     """Translate a key through a crosswalk, in place or ``into`` a new column; unknown is null."""
-    pairs = project_rename(crosswalk, {"old_id": "_old_id", "new_id": "_new_id"})
-    joined = df.join(broadcast_if_small(pairs), F.col(column) == F.col("_old_id"), "left")
-    return joined.withColumn(into or column, F.col("_new_id")).drop("_old_id", "_new_id")
+    pairs = project_rename(crosswalk, {"old_id": column, "new_id": into or "_new_id"})
+    joined = df.join(broadcast_if_small(pairs), column, "left")
+    if into:
+        return joined
+    return joined.selectExpr(*(f"_new_id AS {c}" if c == column else quoted(c) for c in df.columns))
 
 
 def enrich(df: DataFrame, other: DataFrame, on: str) -> DataFrame:

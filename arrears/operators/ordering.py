@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.text import fold
@@ -29,8 +29,8 @@ def paginate(df: DataFrame, order: Order, skip: int = 0, limit: int = 100) -> Da
     deeper or longer one would overwhelm the task that merges them, so all rows are numbered.
     """
     if skip + limit > DEEPEST_TOP_K:
-        on_page = F.col("row_no").between(skip + 1, skip + limit)
+        on_page = f"row_no BETWEEN {skip + 1:d} AND {skip + limit:d}"
         return assign_keys(df, "row_no", order).where(on_page).orderBy("row_no")
-    top = df.orderBy(*order).limit(skip + limit)
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return top.withColumn("row_no", row_no).where(F.col("row_no") > skip)
+    top = df.orderBy(*map(F.expr, order)).limit(skip + limit)
+    row_no = f"bigint(row_number() OVER (ORDER BY {', '.join(order)})) AS row_no"
+    return top.selectExpr("*", row_no).where(f"row_no > {skip:d}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrears.model import ColumnTypes, spark_type
 
@@ -32,16 +31,15 @@ def conform_types(df: DataFrame, types: ColumnTypes) -> DataFrame:
     """
     actual = dict(df.dtypes)
 
-    def conformed(name: str, target: str) -> Column | str:
+    def conformed(name: str, target: str) -> str:
+        value = quoted(name)
         if actual[name] == target:
-            return quoted(name)
-        value = F.col(quoted(name))
-        converted = value.try_cast(target)
-        complaint = F.concat(F.lit(f"{name} cannot be read as {target}: "), value.cast("string"))
-        failed = value.isNotNull() & converted.isNull()
-        return F.when(failed, F.raise_error(complaint)).otherwise(converted).alias(name)
-
-    return df.select(*(conformed(name, spark_type(declared)) for name, declared in types.items()))
+            return value
+        failure = f"raise_error('{name} cannot be read as {target}: ' || string({value}))"
+        converted = f"coalesce(try_cast({value} AS {target}), {failure})"
+        return f"if({value} IS NULL, NULL, {converted}) AS {value}"
+
+    return df.selectExpr(*(conformed(name, spark_type(to)) for name, to in types.items()))
 
 
 def empty_frame(spark: SparkSession, types: ColumnTypes) -> DataFrame:

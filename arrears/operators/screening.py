@@ -40,12 +40,14 @@ class Screened:
 
     ``stored_as`` maps the candidates' columns to those of the accepted rows; without it they keep
     all theirs. ``set_aside`` gives rows that break a rule and never became candidates.
+    ``costly`` candidates are worth caching while both outcomes are written.
     """
 
     candidates: DataFrame
     rules: Sequence[Rule]
     stored_as: Mapping[str, str] | None = None
     set_aside: Callable[[], DataFrame] | None = None
+    costly: bool = False
 
     @cached_property
     def accepted(self) -> DataFrame:

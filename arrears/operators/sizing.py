@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 SMALL_TABLE_BYTES = 4 << 20
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from file sizes, is a few megabytes at most.
+def is_small(df: DataFrame, most_bytes: int = SMALL_TABLE_BYTES) -> bool:
+    """Whether Spark's size estimate, which starts from file sizes, is within a bound.
 
     No job is run. A frame of unknown size is not small.
     """
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
+    return df._jdf.queryExecution().withCachedData().stats().sizeInBytes() <= most_bytes
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.operators.projection import named, quoted
-from arrears.operators.sizing import shuffle_width
+from arrears.operators.sizing import is_small, shuffle_width
 
 HOT_KEY_ROWS = 10_000
 MOST_HOT_KEYS = 1_000
-_PROBED_FRACTION = 0.01
+PROBED_FRACTION = 0.01
+# A table below this size is work for one task in any case.
+UNPROBED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,19 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> dict[str, KeySet]:
 
     Only the ``MOST_HOT_KEYS`` largest are fetched; any other holds a negligible share of the rows.
     """
+    if is_small(df, UNPROBED_BYTES):
+        return dict.fromkeys(columns, KeySet())
     cells = ", ".join(
         f"{place}, {name} IS NOT NULL, xxhash64({name})"
         for place, name in enumerate(map(quoted, columns))
     )
     found = (
-        df.sample(_PROBED_FRACTION, seed=0)
+        df.sample(PROBED_FRACTION, seed=0)
         .selectExpr(f"stack({len(columns)}, {cells}) AS (place, filled, key_hash)")
         .where("filled")
         .groupBy("place", "key_hash")
         .count()
-        .where(f"count >= {HOT_KEY_ROWS * _PROBED_FRACTION}")
+        .where(f"count >= {HOT_KEY_ROWS * PROBED_FRACTION}")
         .orderBy(F.desc("count"))
         .take(MOST_HOT_KEYS)
     )

@@ -4,6 +4,8 @@ A plain window sorts each group in one task. Here the sorted rows are cut into s
 equal size instead, wherever the cuts fall. Each slice gets an ordinary window, and the few
 groups that a cut runs through are mended with a summary of their other slices. That takes one
 shuffle of the rows. The cuts are constants in the plan, so a retried task slices alike.
+
+Sort keys and measured values are SQL expressions.
 """
 
 from __future__ import annotations
@@ -11,26 +13,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from arrears.operators.projection import named
 from arrears.operators.sizing import shuffle_width
 from arrears.operators.skew import KeySet
 from arrears.sources.scratch import materialize_counted
 
 SLICE = "_slice"
 MOST_SLICES = 1 << 15
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 16
+_SLICES_PER_TASK = 8
+_SAMPLES_PER_SLICE = 8
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 # Sort keys, all ascending with nulls first. Negate a number to sort it downwards.
-Order = Sequence[Column | str]
+Order = Sequence[str]
 
 
 def cut_into_slices(
@@ -40,8 +41,8 @@ def cut_into_slices(
 
     ``df`` is scanned once for a sample of bounded size, so it should be cheap to read.
     """
-    point = F.struct(*named({f"k{i}": _column(part) for i, part in enumerate([*keys, *order])}))
-    located = df.withColumn("_point", point)
+    parts = ", ".join(f"{part} AS k{index}" for index, part in enumerate([*keys, *order]))
+    located = df.selectExpr("*", f"struct({parts}) AS _point")
     wanted = _SAMPLES_PER_SLICE * min(_SLICES_PER_TASK * shuffle_width(df), MOST_SLICES)
     sample = (
         located.sample(min(1.0, wanted / max(row_count, 1)), seed=0)
@@ -49,96 +50,99 @@ def cut_into_slices(
         .select(F.to_json("_point", _EXACT_TIMES), F.xxhash64(*keys) if keys else F.lit(0))
         .take(2 * wanted)
     )
-    slices = max(2, min(len(sample), wanted) // _SAMPLES_PER_SLICE) if sample else 1
-    levels = (slices - 1).bit_length()
-    cuts = [sample[len(sample) * i >> levels] for i in range(1, 1 << levels)]
-
-    # A binary search through the cuts, unrolled into one comparison per level.
-    cut_list = ArrayType(located.schema["_point"].dataType)
-    located = located.withColumn(SLICE, F.lit(0))
-    found = F.col(SLICE)
-    for level in reversed(range(levels)):
-        middles = ",".join(text for text, _ in cuts[(1 << level) - 1 :: 2 << level])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_list, _EXACT_TIMES), found)
-        located = located.withColumn(SLICE, found * 2 + (F.col("_point") > middle).cast("int"))
-    return located.drop("_point"), KeySet(frozenset(group for _, group in cuts))
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    levels = (min(len(sample), wanted - 1) // _SAMPLES_PER_SLICE).bit_length()
+    cuts = [sample[len(sample) * index >> levels] for index in range(1, 1 << levels)]
+    sliced = _with_slice(located, [point for point, _ in cuts], levels)
+    return sliced.select(*df.columns, SLICE), KeySet(frozenset(group for _, group in cuts))
+
+
+def _with_slice(located: DataFrame, cuts: list[str], levels: int) -> DataFrame:
+    """A binary search for ``_point`` among cuts given as JSON, one comparison for each level."""
+    tree = [cuts[(1 << level) - 1 :: 2 << level] for level in reversed(range(levels))]
+    tree_json = "[" + ",".join(f"[{','.join(middles)}]" for middles in tree) + "]"
+    tree_type = ArrayType(ArrayType(located.schema["_point"].dataType))
+    # The result must not be nullable: a join would push a null test down through the levels,
+    # doubling the size of its expression at each.
+    descent = (
+        f"2 * _node{level} + if(_point > _tree[{level}][_node{level}], 1, 0) AS _node{level + 1}"
+        for level in range(levels)
+    )
+    with_tree = located.withColumn("_tree", F.from_json(F.lit(tree_json), tree_type, _EXACT_TIMES))
+    return with_tree.selectExpr("*", "0 AS _node0", *descent, f"_node{levels} AS {SLICE}")
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in three parts, so that it can be computed slice by slice."""
-
-    summarise: Callable[[Column], Column]
-    """Aggregates one slice of a group, given the sort key of its rows."""
-    carry: Callable[[Column, WindowSpec], Column]
-    """What a slice needs to know from the summaries of the group's other slices."""
-    finish: Callable[[Column, WindowSpec], Column]
-    """A row's result, from what was carried (null if nothing) and the rows of its own slice."""
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    """A window function in three parts, so that it can be computed slice by slice.
 
+    ``summarise(sort_key)`` aggregates one slice of a group. ``carry(summary, window)`` derives
+    what a slice must know of the group's other slices. ``finish(carried, window)`` gives a row's
+    result from that, which is null for an uncut group, and from the rows of its own slice.
+    """
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summarise: Callable[[str], str]
+    carry: Callable[[str, str], str]
+    finish: Callable[[str, str], str]
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+_FROM_START = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
 
 
-def running(value: Column | str) -> Measure:
+def running(value: str) -> Measure:
     """The sum over the group up to and including the row. Nulls count as zero."""
-    amount = F.coalesce(value, F.lit(0))
+    amounts = f"sum(coalesce({value}, 0))"
     return Measure(
-        lambda _: F.sum(amount),
-        lambda sums, slices: F.sum(sums).over(_earlier(slices)),
-        lambda carried, rows: F.coalesce(carried, F.lit(0)) + F.sum(amount).over(_so_far(rows)),
+        lambda _: amounts,
+        lambda sums, slices: f"sum({sums}) OVER ({slices} {_FROM_START} 1 PRECEDING)",
+        lambda before, rows: (
+            f"coalesce({before}, 0) + {amounts} OVER ({rows} {_FROM_START} CURRENT ROW)"
+        ),
     )
 
 
-def total(value: Column | str) -> Measure:
+def total(value: str) -> Measure:
     """The sum over the whole group."""
+    whole = f"{_FROM_START} UNBOUNDED FOLLOWING"
     return Measure(
-        lambda _: F.sum(value),
-        lambda sums, slices: F.sum(sums).over(_whole(slices)),
-        lambda carried, rows: F.coalesce(carried, F.sum(value).over(_whole(rows))),
+        lambda _: f"sum({value})",
+        lambda sums, slices: f"sum({sums}) OVER ({slices} {whole})",
+        lambda in_all, rows: f"coalesce({in_all}, sum({value}) OVER ({rows} {whole}))",
     )
 
 
 def position() -> Measure:
     """The row's place in its group, from 1."""
-    return running(F.lit(1))
+    return running("1")
 
 
 def group_size() -> Measure:
     """The number of rows in the group."""
-    return total(F.lit(1))
+    return total("1")
 
 
-def _neighbour(value: Column | str, at_edge: Callable, shift: Callable) -> Measure:
+def _neighbour(value: str, at_edge: str, shift: str) -> Measure:
     # Boxing tells a neighbour whose value is null from no neighbour.
-    boxed = F.struct(_column(value).alias("value"))
+    boxed = f"struct({value} AS value)"
     return Measure(
-        lambda sort_key: at_edge(boxed, sort_key),
-        lambda edges, slices: shift(edges).over(slices),
-        lambda carried, rows: F.coalesce(shift(boxed).over(rows), carried)["value"],
+        lambda sort_key: f"{at_edge}({boxed}, {sort_key})",
+        lambda edges, slices: f"{shift}({edges}) OVER ({slices})",
+        lambda beyond, rows: f"coalesce({shift}({boxed}) OVER ({rows}), {beyond}).value",
     )
 
 
-def previous(value: Column | str) -> Measure:
+def previous(value: str) -> Measure:
     """The value on the row before; null on a group's first row."""
-    return _neighbour(value, F.max_by, F.lag)
+    return _neighbour(value, "max_by", "lag")
 
 
-def following(value: Column | str) -> Measure:
+def following(value: str) -> Measure:
     """The value on the row after; null on a group's last row."""
-    return _neighbour(value, F.min_by, F.lead)
+    return _neighbour(value, "min_by", "lead")
+
+
+def _window(keys: Sequence[str], order: Order) -> str:
+    partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"{partitioning} ORDER BY {', '.join(order)}"
 
 
 @dataclass(frozen=True)
@@ -152,42 +156,34 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(SLICE)
+        return self._rows if self._is_cut is None else self._rows.drop(SLICE)
 
-    def where(self, condition: Column | str) -> OrderedGroups:
+    def where(self, condition: str) -> OrderedGroups:
         """Keep some rows. Later measures see only those, and need no new shuffle."""
         return replace(self, _rows=self._rows.where(condition))
 
     def measure(self, **measures: Measure) -> OrderedGroups:
         """Add one column for each measure."""
         if self._is_cut is None:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            results = {name: m.finish(F.lit(None), window) for name, m in measures.items()}
-            return replace(self, _rows=self._rows.withColumns(results))
-
-        window = Window.partitionBy(SLICE, *self._keys).orderBy(*self._order)
-        results = {name: m.finish(F.col("_carried")[name], window) for name, m in measures.items()}
-        rows = (
-            self._rows.withColumn("_piece", F.struct(SLICE, *self._keys))
-            .join(F.broadcast(self._carried(measures)), "_piece", "left")
-            .withColumns(results)
-            .drop("_piece", "_carried")
-        )
-        return replace(self, _rows=rows)
+            window = _window(self._keys, self._order)
+            results = (f"{m.finish('NULL', window)} AS {name}" for name, m in measures.items())
+            return replace(self, _rows=self._rows.selectExpr("*", *results))
+
+        piece = [SLICE, *self._keys]
+        same_piece = F.expr(" AND ".join(f"{key} <=> _carried.{key}" for key in piece))
+        mended = self._rows.join(F.broadcast(self._carried(measures)), same_piece, "left")
+        window = _window(piece, self._order)
+        results = (f"{m.finish(f'_carried.{n}', window)} AS {n}" for n, m in measures.items())
+        return replace(self, _rows=mended.selectExpr("* EXCEPT (_carried)", *results))
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """One row for each piece of a cut group: at most two per slice, whatever the data."""
-        sort_key = F.struct(*self._order)
-        pieces = (
-            self._rows.where(self._is_cut)
-            .groupBy(SLICE, *self._keys)
-            .agg(*(m.summarise(sort_key).alias(name) for name, m in measures.items()))
-        )
-        slices = Window.partitionBy(*self._keys).orderBy(SLICE)
-        carried = named({name: m.carry(F.col(name), slices) for name, m in measures.items()})
-        return pieces.select(
-            F.struct(SLICE, *self._keys).alias("_piece"), F.struct(*carried).alias("_carried")
-        )
+        piece = [SLICE, *self._keys]
+        sort_key, slices = f"struct({', '.join(self._order)})", _window(self._keys, [SLICE])
+        summaries = (F.expr(f"{m.summarise(sort_key)} AS {name}") for name, m in measures.items())
+        carried = [f"{m.carry(name, slices)} AS {name}" for name, m in measures.items()]
+        pieces = self._rows.where(self._is_cut).groupBy(*piece).agg(*summaries)
+        return pieces.selectExpr(f"struct({', '.join(piece + carried)}) AS _carried")
 
 
 def ordered_groups(

@@ -11,22 +11,19 @@ from arrears.functions.values import percent
 from arrears.operators.slices import Order, group_size, over_groups, position, running
 
 
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def bucket_of(place: Column, rows: Column, buckets: int) -> Column:
+def bucket_of(place: str, rows: str, buckets: int) -> Column:
     """The bucket of the row at ``place``, as by ``ntile``: the first buckets get the spare rows."""
-    size, spare = _quotient(rows, buckets), rows % buckets
-    in_larger_bucket = place <= spare * (size + 1)
-    earlier = F.when(in_larger_bucket, _quotient(place - 1, size + 1))
-    return (earlier.otherwise(_quotient(place - 1 - spare, size)) + 1).cast("int")
+    size, spare = f"({rows} div {buckets:d})", f"({rows} % {buckets:d})"
+    return F.expr(
+        f"""1 + int(if({place} <= {spare} * ({size} + 1),
+            ({place} - 1) div ({size} + 1), ({place} - 1 - {spare}) div {size}))"""
+    )
 
 
-def bucket_end(bucket: Column, rows: Column, buckets: int) -> Column:
+def bucket_end(bucket: str, rows: str, buckets: int) -> Column:
     """The place of a bucket's last row; null for a bucket that stays empty."""
-    end = bucket * _quotient(rows, buckets) + F.least(bucket, rows % buckets)
-    return F.when(bucket <= rows, end)
+    end = f"{bucket} * ({rows} div {buckets:d}) + least({bucket}, {rows} % {buckets:d})"
+    return F.expr(f"if({bucket} <= {rows}, {end}, NULL)")
 
 
 def assign_keys(df: DataFrame, name: str, order: Order) -> DataFrame:
@@ -37,8 +34,7 @@ def assign_keys(df: DataFrame, name: str, order: Order) -> DataFrame:
 def quantile_buckets(df: DataFrame, keys: Sequence[str], order: Order, n: int = 100) -> DataFrame:
     """Add ``bucket``, which splits each ordered group into ``n`` parts of equal count."""
     placed = over_groups(df, keys, order, _place=position(), _rows=group_size())
-    bucket = bucket_of(F.col("_place"), F.col("_rows"), n)
-    return placed.withColumn("bucket", bucket).drop("_place", "_rows")
+    return placed.withColumn("bucket", bucket_of("_place", "_rows", n)).drop("_place", "_rows")
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
@@ -53,5 +49,4 @@ def share_of_total(df: DataFrame, keys: Sequence[str], part: str, value: str) ->
     group = F.struct(*keys).alias("_group")
     totals = df.groupBy(*keys).agg(F.sum(value).alias("_total")).select(group, "_total")
     joined = df.select("*", group).join(totals, "_group")
-    share = percent(F.col(part), F.col("_total"))
-    return joined.withColumn("share", share).drop("_group", "_total")
+    return joined.withColumn("share", percent(part, "_total")).drop("_group", "_total")

@@ -74,7 +74,7 @@ def debt_feed_reconciliation(staging: Staging) -> DataFrame:
     return entries.groupBy("fate").agg(
         F.expr("coalesce(sum(sign * lines), 0) AS line_count"),
         F.expr("CAST(coalesce(sum(sign * raw), 0) AS decimal(28,4)) AS raw_total"),
-        money_total(F.expr("sign * rounded")).alias("rounded_total"),
+        money_total("sign * rounded").alias("rounded_total"),
     )
 
 

@@ -17,6 +17,8 @@ from arrears.operators.skew import hot_keys, lookup_join
 
 FIELDS = list(DEBT_RECORD)
 
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
+
 # Possessive quantifiers keep the match linear and free of recursion on lines of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
@@ -42,7 +44,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where("line_no = 1")
-        .select("file_id", F.regexp_replace("line_text", "^﻿", "").alias("header"))
+        .select("file_id", F.regexp_replace("line_text", _BYTE_ORDER_MARK, "").alias("header"))
         .where("header <> ''")
         .withColumn("names", _raw_fields(F.col("header")))
         .withColumn("names", F.expr(f"transform(names, name -> lower({_unquoted('name')}))"))

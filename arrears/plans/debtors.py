@@ -85,7 +85,7 @@ def concentration(wh: Warehouse) -> DataFrame:
     ranked = over_groups(
         wh.per_debtor(balance=F.sum("valor_saldo")).select("id_devedor", "balance"),
         [],
-        [-F.col("balance"), "id_devedor"],
+        ["-balance", "id_devedor"],
         rank_no=position(),
         so_far=running("balance"),
         in_all=total("balance"),
@@ -98,7 +98,7 @@ def concentration(wh: Warehouse) -> DataFrame:
         "id_devedor",
         "balance",
         "rank_no",
-        percent(F.col("so_far"), F.col("in_all")).alias("cumulative_percent"),
+        percent("so_far", "in_all").alias("cumulative_percent"),
         F.expr(f"CASE {classes} ELSE '{SMALLEST_CLASS}' END AS size_class"),
     )
 

@@ -38,7 +38,7 @@ def _periods(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
         .where("before IS DISTINCT FROM cod_situacao_cda")
         .measure(
             period_no=position(),
-            next=following(F.struct("cod_situacao_cda", "dat_situacao", "place")),
+            next=following("struct(cod_situacao_cda, dat_situacao, place)"),
         )
         .rows
     )

@@ -76,7 +76,7 @@ def aging(wh: Warehouse, as_of_year: int | None = None) -> DataFrame:
             F.expr("coalesce(sum(valor_saldo * score), 0) AS expected_recovery"),
         )
     )
-    share = percent(F.col("balance"), F.expr("sum(balance) OVER (PARTITION BY tax_group)"))
+    share = percent("balance", "sum(balance) OVER (PARTITION BY tax_group)")
     return banded.select(
         "tax_group",
         "age_band",
@@ -105,9 +105,9 @@ def percentile_buckets(wh: Warehouse) -> DataFrame:
         "tax_group",
         "valor_saldo",
         "rank_no",
-        bucket_of(F.col("rank_no"), F.col("group_debts"), PERCENTILES).alias("bucket"),
+        bucket_of("rank_no", "group_debts", PERCENTILES).alias("bucket"),
         F.expr(f"CAST(so_far AS {MONEY_TOTAL}) AS running_balance"),
-        percent(F.col("so_far"), F.col("in_all")).alias("running_percent"),
+        percent("so_far", "in_all").alias("running_percent"),
     )
 
 
@@ -153,7 +153,7 @@ def collection_worklist(wh: Warehouse, target_percent: int = 80) -> DataFrame:
     ranked = over_groups(
         _in_collection(wh).where("score IS NOT NULL").selectExpr("num_cda", "valor_saldo", expected),
         [],
-        [-F.col("expected_recovery"), "num_cda"],
+        ["-expected_recovery", "num_cda"],
         rank_no=position(),
         so_far=running("expected_recovery"),
         in_all=total("expected_recovery"),
@@ -165,7 +165,7 @@ def collection_worklist(wh: Warehouse, target_percent: int = 80) -> DataFrame:
         "num_cda",
         "valor_saldo",
         "expected_recovery",
-        percent(F.col("so_far"), F.col("in_all")).alias("cumulative_percent"),
+        percent("so_far", "in_all").alias("cumulative_percent"),
     )
 
 

@@ -11,7 +11,14 @@ from arrears.operators.screening import Rule, Screened
 from arrears.operators.sizing import broadcast_if_small
 from arrears.operators.slices import SLICE, cut_into_slices
 from arrears.parallel import run_together
-from arrears.plans.search import SEARCHED_COLUMNS, SORT_COLUMNS, SORT_ORDERS, Search, as_results
+from arrears.plans.search import (
+    SORT_COLUMNS,
+    SORT_ORDERS,
+    Search,
+    as_results,
+    searchable,
+    sort_value,
+)
 from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import materialize, materialize_counted
 
@@ -89,12 +96,8 @@ def _per_matching_nature(searches: DataFrame, natures: DataFrame) -> DataFrame:
 
 def _in_every_ordering(debts: DataFrame) -> DataFrame:
     """Each debt once per ordering, with its ``sort_value`` and its slice of that ordering."""
-    columns = [c for c in (*SEARCHED_COLUMNS, "prob_recuperacao") if c in debts.columns]
-    debts, count = materialize_counted(debts.select(*columns))
-    sort_values = ", ".join(
-        ("-" if direction == "desc" else "") + SORT_COLUMNS[field]
-        for field, direction in _ORDERINGS
-    )
+    debts, count = materialize_counted(searchable(debts))
+    sort_values = ", ".join(sort_value(*ordering) for ordering in _ORDERINGS)
     listed = debts.selectExpr("*", f"posexplode(array({sort_values})) AS (ordering, sort_value)")
     order = ["ordering", "sort_value", "num_cda"]
     return cut_into_slices(listed, count * len(_ORDERINGS), [], order)[0]

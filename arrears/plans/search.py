@@ -12,14 +12,13 @@ from arrears.functions.text import fold
 from arrears.functions.values import age_in_years, parse_debt_number
 from arrears.operators.filters import filter_contains, filter_equals, filter_range
 from arrears.operators.joins import linked_members, star_join
-from arrears.operators.ordering import paginate
+from arrears.operators.ordering import DEEPEST_TOP_K, paginate
 from arrears.operators.skew import hot_keys, lookup_join
 from arrears.operators.windows import assign_keys
 from arrears.plans.warehouse import Warehouse
 
 SORT_COLUMNS = {"ano": "ano_inscricao", "valor": "valor_saldo"}
 SORT_ORDERS = ("asc", "desc")
-SEARCHED_COLUMNS = ("num_cda", "ano_inscricao", "valor_saldo", "fk_natureza", "fk_situacao")
 
 
 @dataclass(frozen=True)
@@ -55,6 +54,16 @@ class Search:
                 raise ValueError(f"{argument} must be at least {least}")
 
 
+def sort_value(sort_by: str, sort_order: str) -> str:
+    """The SQL expression that rises along a search's order."""
+    return ("-" if sort_order == "desc" else "") + SORT_COLUMNS[sort_by]
+
+
+def searchable(debts: DataFrame) -> DataFrame:
+    """Debts without the columns that no search filters on or returns."""
+    return debts.drop("data_cadastramento", "data_situacao", "cod_fase_cobranca")
+
+
 def as_results(debts: DataFrame, leading: list[str], as_of_year: int | None) -> DataFrame:
     """Scored debts with their nature's name, in the columns that every search returns."""
     aged = debts.withColumn("age", age_in_years(F.col("ano_inscricao"), as_of_year))
@@ -73,7 +82,7 @@ def search_debts(
     wh: Warehouse, search: Search = Search(), as_of_year: int | None = None
 ) -> DataFrame:
     """One page of the matching debts. Ties go by debt number, so pages never overlap."""
-    debts = filter_equals(wh.debts, fk_situacao=search.status)
+    debts = filter_equals(searchable(wh.debts), fk_situacao=search.status)
     if search.number:
         debts = filter_equals(debts, num_cda=parse_debt_number(F.lit(search.number)))
     # As decimals, the bounds are compared exactly and reach the Parquet scan.
@@ -84,18 +93,18 @@ def search_debts(
     natures = filter_contains(natures, "natureza", search.nature)
     debts = star_join(debts, (natures, "fk_natureza", "id_natureza"))
 
-    sort_key = F.col(SORT_COLUMNS[search.sort_by])
-    order = [-sort_key if search.sort_order == "desc" else sort_key, "num_cda"]
+    order = [sort_value(search.sort_by, search.sort_order), "num_cda"]
     page = wh.with_scores(paginate(debts, order, search.skip, search.limit))
-    return as_results(page, ["row_no"], as_of_year).orderBy("row_no")
+    results = as_results(page, ["row_no"], as_of_year).orderBy("row_no")
+    # Restating a short page's limit lets Spark sort it without another shuffle.
+    return results.limit(search.limit) if search.limit <= DEEPEST_TOP_K else results
 
 
 def all_search_pages(
     wh: Warehouse, page_rows: int = Search.limit, as_of_year: int | None = None
 ) -> DataFrame:
     """Every debt, largest balance first, with its ``row_no`` and ``page_no``."""
-    debts = wh.scored_debts.select(*SEARCHED_COLUMNS, "prob_recuperacao")
-    numbered = assign_keys(debts, "row_no", [-F.col("valor_saldo"), "num_cda"])
+    numbered = assign_keys(searchable(wh.scored_debts), "row_no", ["-valor_saldo", "num_cda"])
     paged = numbered.withColumn("page_no", F.expr(f"(row_no - 1) div {page_rows:d} + 1"))
     return as_results(wh.with_nature(paged), ["row_no", "page_no"], as_of_year)
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears import model
-from arrears.functions.text import empty_to_null
 from arrears.functions.values import floor_timestamp, parse_timestamp, to_cents
 from arrears.model import PersonKind, Table, text_limit
 from arrears.operators.dedup import keep_first, null_repeats
@@ -89,6 +88,7 @@ class Staging(dict):
             DEBT_RULES,
             stored_as={made_from.get(column, column): column for column in columns},
             set_aside=lambda: lines.where("num_cda IS NULL"),
+            costly=True,
         )
 
     @cached_property
@@ -145,6 +145,7 @@ class Staging(dict):
             first_lines(lines, "num_cda").withColumn("prob_recuperacao", score),
             [required("num_cda")],
             set_aside=lambda: lines.where("num_cda IS NULL"),
+            costly=True,
         )
 
     @cached_property
@@ -176,17 +177,16 @@ class Staging(dict):
                 no_longer_than(kind.tax_id, text_limit(types[kind.tax_id])),
             ],
             set_aside=lambda: self._declared_columns(kind.table).where("id_pessoa IS NULL"),
+            costly=True,
         )
 
     def _declared_columns(self, table: Table) -> DataFrame:
         """The columns of a feed that its table keeps, with empty text as null."""
-        return self.feeds[model.STAGING[table]].select(
-            "line_no",
-            *(
-                empty_to_null(column).alias(column) if text_limit(declared) else column
-                for column, declared in table.types.items()
-            ),
+        columns = (
+            f"nullif({column}, '') AS {column}" if text_limit(declared) else column
+            for column, declared in table.types.items()
         )
+        return self.feeds[model.STAGING[table]].selectExpr("line_no", *columns)
 
     def _code_list(self, table: Table) -> DataFrame:
         """A code list of checked size is held in one partition, which spares it every shuffle."""

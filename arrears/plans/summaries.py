@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.groups import CANCELLED, IN_COLLECTION, PAID, TAX_PREFIXES
@@ -33,7 +33,8 @@ def _under_shared_name(wh: Warehouse, per_nature: DataFrame) -> DataFrame:
     rows = wh.with_nature(per_nature)
     if is_small(wh.natures):
         rows = rows.coalesce(1)
-    return rows.withColumn("name", F.min("natureza").over(Window.partitionBy(fold("natureza"))))
+    folded = rows.withColumn("folded", fold("natureza"))
+    return folded.selectExpr("*", "min(natureza) OVER (PARTITION BY folded) AS name")
 
 
 def count_by_nature(wh: Warehouse) -> DataFrame:
@@ -74,15 +75,14 @@ def balance_ladder(debts: DataFrame, group: str) -> DataFrame:
     Statistics of order need no more than this, and equal balances, such as zeros and flat fees,
     have become one row before anything is sorted.
     """
-    amount = F.expr("valor_saldo * debts")
     return over_groups(
         count_by(debts, [group, "valor_saldo"], "debts"),
         [group],
         ["valor_saldo"],
         debts_so_far=running("debts"),
-        balance_so_far=running(amount),
+        balance_so_far=running("valor_saldo * debts"),
         group_debts=total("debts"),
-        group_balance=total(amount),
+        group_balance=total("valor_saldo * debts"),
     )
 
 
@@ -94,14 +94,13 @@ def balance_concentration(wh: Warehouse) -> DataFrame:
     bucket, or no balance.
     """
     ladder = balance_ladder(wh.with_nature(wh.debts).where("tax_group IS NOT NULL"), "tax_group")
-    last_debt = bucket_end(F.col("Percentual"), F.col("group_debts"), PERCENTILES)
-    balance_to_there = F.expr("balance_so_far - (debts_so_far - last_debt) * valor_saldo")
+    balance_to_there = "balance_so_far - (debts_so_far - last_debt) * valor_saldo"
     curve = (
         ladder.where("group_balance > 0")
         .withColumn("Percentual", each_checkpoint())
-        .withColumn("last_debt", last_debt)
+        .withColumn("last_debt", bucket_end("Percentual", "group_debts", PERCENTILES))
         .where("debts_so_far - last_debt BETWEEN 0 AND debts - 1")
-        .withColumn("share", percent(balance_to_there, F.col("group_balance")))
+        .withColumn("share", percent(balance_to_there, "group_balance"))
     )
     wide = pivot_fixed(curve, "Percentual", "tax_group", "share", list(TAX_PREFIXES))
     # One row per checkpoint: sorting them in place spares the sampling pass of a wide sort.

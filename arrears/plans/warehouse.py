@@ -22,6 +22,7 @@ from arrears.operators.screening import Rule, Screened, required
 from arrears.operators.sizing import broadcast_if_small
 from arrears.operators.skew import KeySet, find_hot_keys, lookup_join
 from arrears.operators.windows import assign_keys
+from arrears.plans.staging import Staging
 from arrears.sources.inputs import Tables
 from arrears.sources.scratch import materialize, materialize_all
 
@@ -179,6 +180,7 @@ class PlannedWarehouse(Warehouse):
             stacked.withColumn("tax_id_holders", F.expr(holders)),
             [Rule(model.COMPANY.tax_id, "held by an individual", taken)],
             stored_as={column: column for column in model.DEBTORS.columns},
+            costly=True,
         )
 
     @cached_property
@@ -202,6 +204,7 @@ class PlannedWarehouse(Warehouse):
                 "fk_situacao": "fk_situacao",
                 "cod_fase_cobranca": "cod_fase_cobranca",
             },
+            costly=isinstance(self._tables, Staging),
         )
 
     @cached_property

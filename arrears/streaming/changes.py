@@ -180,7 +180,7 @@ def _reopenings(events: DataFrame) -> DataFrame:
     in_order = ordered_groups(
         events, ["num_cda"], ["dat_situacao", "change_id"], hot_keys(events, "num_cda")
     )
-    before = previous(F.struct("change_id", "dat_situacao", "status_group"))
+    before = previous("struct(change_id, dat_situacao, status_group)")
     return (
         in_order.measure(before=before)
         .rows.where(f"status_group = '{IN_COLLECTION}' AND before.status_group IN {PAID, CANCELLED}")

@@ -63,7 +63,8 @@ def load_debts(
         )
         screened = screen_records(records, crosswalk, statuses)
         no_fact = f"{any_broken(screened.rules)} OR valor_saldo < 0"
-        LIVE_FACTS.upsert(revision, screened.candidates, removed=no_fact)
+        rows = screened.candidates.selectExpr("*", "dat_situacao AS data_situacao")
+        LIVE_FACTS.upsert(revision, rows, removed=no_fact)
 
     run_stream(firsts, store, LIVE_FACTS.name, apply, "update")
     return LIVE_FACTS.read(store.snapshot())
