@@ -59,7 +59,10 @@ def segment_debtors(wh: Warehouse, as_of_year: int, segments: int = 5) -> DataFr
     training = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(cells)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", seed=seed, tol=0.01).fit(training)
+        # On few points the default start can find fewer centres than asked for, and then fails.
+        start = "k-means||" if cell_count >= 20 * segments else "random"
+        k_means = KMeans(k=min(segments, cell_count), initMode=start, seed=seed, tol=0.01)
+        return k_means.setWeightCol("weight").fit(training)
 
     models = map_together(debtors.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

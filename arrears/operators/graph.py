@@ -17,6 +17,7 @@ from arrears.operators.skew import find_hot_keys, hot_keys, lookup_join, with_gr
 from arrears.sources.scratch import materialize, materialize_counted
 
 EDGES_FOR_ONE_TASK = 500_000
+HOPS_BEFORE_TAIL = 6
 
 
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
@@ -117,35 +118,73 @@ def linked_groups(memberships: DataFrame, member: str, key: str) -> DataFrame:
     return grouped.select(member, "group_id", "members", "keys")
 
 
+def _follow_tail(unreached: DataFrame, hops_so_far: int) -> DataFrame:
+    """Finish a search in memory, over at most ``EDGES_FOR_ONE_TASK`` memberships.
+
+    ``unreached`` has ``member`` and ``key``, and a ``source_id`` on the rows of the outermost ring.
+    """
+
+    def follow(batches):
+        from collections import defaultdict
+
+        import pyarrow as pa
+
+        keys_of, members_of, ring = defaultdict(list), defaultdict(list), {}
+        for batch in batches:
+            for member, key, source in zip(*batch.to_pydict().values()):
+                keys_of[member].append(key)
+                members_of[key].append(member)
+                if source is not None:
+                    ring[member] = source
+        # The queue stays ordered by hops and then source, so the first visit is the right one.
+        queue = [(member, hops_so_far, ring[member]) for member in sorted(ring, key=ring.get)]
+        seen = set(ring)
+        for member, hops, source in queue:
+            new = {other for key in keys_of[member] for other in members_of.pop(key, ())} - seen
+            seen |= new
+            queue += [(other, hops + 1, source) for other in new]
+        if found := queue[len(ring) :]:
+            yield pa.record_batch(list(map(pa.array, zip(*found))), ["member", "hops", "source_id"])
+
+    return unreached.coalesce(1).mapInArrow(follow, "member bigint, hops bigint, source_id bigint")
+
+
 def nearest_source(memberships: DataFrame, member: str, key: str, sources: DataFrame) -> DataFrame:
     """Every member that can be reached from ``sources``, with ``hops`` and ``source_id``.
 
     Members with a common key are one hop apart, and the smallest of the nearest sources is named.
-    The search spreads one hop at a time until nobody new is found. ``memberships`` has no
-    repeated rows and is read twice per hop.
+    The search spreads one ring at a time until nobody new is found. Every few hops it sheds the
+    members that it has passed; if little is left then, the last thin chains are followed in memory.
+    ``memberships`` has no repeated rows and is read twice per hop.
     """
-    hot = find_hot_keys(memberships, [member, key])
+    ties = memberships.selectExpr(f"{member} AS member", f"{key} AS key")
+    hot = find_hot_keys(ties, ties.columns)
 
     def spread(reached: DataFrame, over: str, to: str) -> DataFrame:
-        touched = lookup_join(memberships, reached, over, "inner", hot=hot[over], spread_by=to)
+        touched = lookup_join(ties, reached, over, "inner", hot=hot[over], spread_by=to)
         return touched.select(to, "source_id")
 
     nearest = F.expr("min(source_id) AS source_id")
-    rings = [materialize(sources.selectExpr(member, f"{member} AS source_id"))]
-    while True:
-        keys = spread(rings[-1], member, key).groupBy(key).agg(nearest)
+    start = sources.selectExpr(f"{member} AS member", "0 AS hops", f"{member} AS source_id")
+    rings = [materialize(start)]
+    for hops in count(1):
+        # Written out, the keys have a known size, so a thin ring costs no shuffle of the ties.
+        keys = materialize(spread(rings[-1], "member", "key").groupBy("key").agg(nearest))
         # A neighbour of the outermost ring is in that ring, in the one before, or new.
-        known = (ring.select(member) for ring in rings[-2:])
         ring, found = materialize_counted(
-            union_all([spread(keys, key, member), *known])
-            .groupBy(member)
-            .agg(nearest, F.expr("every(source_id IS NOT NULL) AS is_new"))
-            .where("is_new")
-            .drop("is_new")
+            union_all([spread(keys, "key", "member"), *rings[-2:]])
+            .groupBy("member")
+            .agg(F.expr(f"coalesce(min(hops), {hops}) AS hops"), nearest)
+            .where(f"hops = {hops}")
         )
         if not found:
             break
         rings.append(ring)
-    return union_all(
-        ring.selectExpr(member, f"{hops} AS hops", "source_id") for hops, ring in enumerate(rings)
-    )
+        if hops % HOPS_BEFORE_TAIL == 0:
+            rings = [materialize(union_all(rings[:-1])), ring]
+            left = lookup_join(ties, rings[0], "member", "anti", hot=hot["member"], spread_by="key")
+            ties, remaining = materialize_counted(left)
+            if remaining <= EDGES_FOR_ONE_TASK:
+                rings.append(_follow_tail(ties.join(ring.drop("hops"), "member", "left"), hops))
+                break
+    return union_all(rings).selectExpr(f"member AS {member}", "int(hops) AS hops", "source_id")

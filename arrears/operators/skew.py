@@ -76,10 +76,13 @@ def lookup_join(
     """Join many rows to a table with few rows per key: ``inner``, ``left``, ``semi`` or ``anti``.
 
     The rows of a hot key are dealt over all tasks by ``spread_by``, a column that varies within
-    the key, and only that key's lookup rows are copied to each of them.
+    the key, and only that key's lookup rows are copied to each of them. A lookup of checked, tiny
+    size is broadcast instead.
     """
     if not hot:
         return rows.join(lookup, key, how)
+    if is_small(lookup, UNPROBED_BYTES):
+        return rows.join(F.broadcast(lookup), key, how)
     ways = F.when(hot.holds(key), 4 * shuffle_width(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
