@@ -110,9 +110,21 @@ def list_rejected_rows(spark: SparkSession, source: str, target: str | None = No
     return rejected.drop("reason")
 
 
-def copy_warehouse_to_database(spark: SparkSession, source: str, url: str | None = None) -> DataFrame:
+def copy_warehouse_to_database(
+    spark: SparkSession, source: str, url: str | None = None
+) -> DataFrame:
     """Copy the star schema with its keys to a database, and compare what that then returns."""
-    return copy_to_database(open_warehouse(spark, source), Database.from_settings(spark, url))
+    database = Database.from_settings(spark, url)
+    parents_first = [[model.NATURES, model.STATUSES, model.DEBTORS], [model.FACTS], [model.BRIDGE]]
+    return copy_to_database(open_warehouse(spark, source).pinned_tables(), parents_first, database)
+
+
+def copy_staging_to_database(spark: SparkSession, source: str, url: str | None = None) -> DataFrame:
+    """Copy the seven staging tables with their keys to a database, and compare the copy."""
+    database, store = Database.from_settings(spark, url), Store(spark, source)
+    tables = store.snapshot() if store.exists() else materialize_all(open_staging(spark, source))
+    declared = {table.name: tables[table.name].select(*table.columns) for table in model.STAGING}
+    return copy_to_database(declared, [list(model.STAGING)], database)
 
 
 def _stage(spark: SparkSession, source: str, target: str | None, table: model.Table) -> DataFrame:

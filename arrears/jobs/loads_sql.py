@@ -113,3 +113,21 @@ SELECT table_name, stored_rows,
     balance, 0::BIGINT AS differing_rows
 FROM account WHERE layer = 'warehouse'
 """
+
+STAGING_DATABASE_COPY = f"""{STEPS},
+copied AS (
+    SELECT 'cda' AS table_name, count(*) AS stored_rows,
+        3 * count(*) - count(dat_cadastramento) - count(dat_situacao) - count(cod_fase_cobranca)
+            AS null_values,
+        coalesce(sum(val_saldo), 0)::DECIMAL(25, 2) AS balance
+    FROM staged_debts
+    UNION ALL SELECT 'naturezas_divida', count(*), 0, NULL FROM natures
+    UNION ALL SELECT 'situacoes_cda', count(*), count(*) - count(tipo_situacao), NULL FROM statuses
+    UNION ALL SELECT 'probabilidades', count(*), count(*) - count(prob_recuperacao), NULL
+        FROM staged_scores
+    UNION ALL SELECT 'cda_devedores', count(*), 0, NULL FROM staged_links
+    UNION ALL SELECT 'devedores_pf', count(*), count(*) - count(kept_tax_id), NULL FROM individuals
+    UNION ALL SELECT 'devedores_pj', count(*), count(*) - count(kept_tax_id), NULL FROM companies
+)
+SELECT *, 0::BIGINT AS differing_rows FROM copied
+"""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.aggregates import count_by
+from arrears.operators.measures import group_size, position
 from arrears.operators.sizing import broadcast_if_small
-from arrears.operators.slices import group_size, over_groups, position
+from arrears.operators.slices import over_groups
 from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import materialize
 

@@ -6,8 +6,10 @@ what was written, before it is published; the completion marker comes last.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +25,13 @@ from arrears.parallel import map_together, run_together
 from arrears.plans.audits import rejected_lines
 from arrears.plans.staging import Staging, build_staging
 from arrears.plans.warehouse import Warehouse, build_warehouse
+from arrears.sources.database import Database
 from arrears.sources.inputs import InputFolder, Tables
 from arrears.sources.scratch import cached
 from arrears.sources.store import Revision, Snapshot, Store, quarantine_of
+from arrears.updating import REMOVED_DEBTS, REMOVED_LINKS
 
-ALL_TABLES = (*model.STAGING, *model.STAR)
+_log = logging.getLogger(__name__)
 
 # Each table of the star with the staging tables that it is made from.
 STAR_SOURCES = {
@@ -37,14 +41,15 @@ STAR_SOURCES = {
     model.FACTS: [model.STAGED_DEBTS],
     model.BRIDGE: [model.STAGED_LINKS],
 }
-_BALANCES = {model.STAGED_DEBTS: "val_saldo", model.FACTS: "valor_saldo"}
 
 
 def stored_warehouse(store: Store) -> Warehouse:
     """The warehouse in a store. Until its load is marked complete, every table reads as empty."""
     if store.is_complete():
         return Warehouse(store.snapshot())
-    return Warehouse({table.name: empty_frame(store.spark, table.types) for table in ALL_TABLES})
+    _log.warning("%s holds no complete load and reads as empty", store.folder.location)
+    empty = {table.name: empty_frame(store.spark, table.types) for table in model.ALL_TABLES}
+    return Warehouse(empty)
 
 
 def open_staging(spark: SparkSession, folder: str) -> Staging:
@@ -53,7 +58,9 @@ def open_staging(spark: SparkSession, folder: str) -> Staging:
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    """The warehouse stored at a location or, if input tables lie there, one planned over them."""
+    """The warehouse at a location: a store, a JDBC URL, or input tables to plan one over."""
+    if str(location).startswith("jdbc:"):
+        return Warehouse(Database.from_settings(spark, location).tables())
     store = Store(spark, location)
     if store.exists():
         return stored_warehouse(store)
@@ -65,9 +72,15 @@ def store_table(
 ) -> DataFrame:
     """Write a table in its declared shape, and what it refused; return it as read back."""
     with cached(screened.candidates) if screened and screened.costly else nullcontext():
-        stored = revision.replace(table.name, conform_types(rows, table.types))
+        rows = conform_types(rows, table.types)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.sorted_by)
+        stored = revision.replace(table.name, rows)
         if screened:
             revision.replace(quarantine_of(table.name), screened.rejected)
+    if table is model.FACTS:
+        # What changes had removed from the facts that are replaced here no longer applies.
+        revision.forget(REMOVED_DEBTS, REMOVED_LINKS)
     return stored
 
 
@@ -79,21 +92,23 @@ def store_staged(revision: Revision, staging: Staging, table: model.Table) -> Da
 def store_staging(revision: Revision, feeds: Tables) -> None:
     """Write the seven staging tables and their quarantines."""
     staging = build_staging(feeds)
-    map_together(revision.spark, lambda table: store_staged(revision, staging, table), model.STAGING)
+    map_together(revision.spark, partial(store_staged, revision, staging), model.STAGING)
 
 
 def store_star(revision: Revision) -> None:
-    """Write the dimensions, the facts and the bridge from the stored staging tables."""
+    """Write the dimensions, then the facts, then the bridge, and check all twelve tables."""
     wh = build_warehouse(revision)
     run_together(
         revision.spark,
+        lambda: store_table(revision, model.DEBTORS, wh.debtors, wh.debtor_screening),
         lambda: store_table(revision, model.NATURES, wh.natures),
         lambda: store_table(revision, model.STATUSES, wh.statuses),
-        lambda: store_table(revision, model.DEBTORS, wh.debtors, wh.debtor_screening),
+        lambda: enforce_constraints(list(model.STAGING), revision),
+        lambda: wh.hot_links,
     )
     facts = store_table(revision, model.FACTS, wh.facts, wh.fact_screening)
     store_table(revision, model.BRIDGE, wh.bridge_between(facts, revision[model.DEBTORS.name]))
-    enforce_constraints(ALL_TABLES, revision)
+    enforce_constraints(model.STAR, revision)
 
 
 def load(feeds: Tables, store: Store, side_tables: Tables | None = None) -> None:
@@ -113,6 +128,7 @@ def load_staging_layer(feeds: Tables, store: Store) -> None:
 
 
 def has_staging_layer(store: Store) -> bool:
+    """Whether the first half of a load has been published."""
     tables = store.snapshot()
     return all(table.name in tables for table in model.STAGING)
 
@@ -142,16 +158,18 @@ def load_once(feeds: Tables, store: Store, stop_after_staging: bool = False) ->
 def load_if_clean(feeds: Tables, store: Store) -> dict[str, int]:
     """Load only if no line would be rejected. Returns the number that each table rejects."""
     rejected = dict(rejected_lines(build_staging(feeds)).groupBy("target").count().collect())
-    if not rejected:
+    if rejected:
+        _log.warning("load refused; rejected lines by table: %s", rejected)
+    else:
         load(feeds, store)
-    return {table.name: rejected.get(table.name, 0) for table in ALL_TABLES}
+    return {table.name: rejected.get(table.name, 0) for table in model.ALL_TABLES}
 
 
-def table_totals(tables: Tables, listed: Iterable[model.Table] = ALL_TABLES) -> DataFrame:
+def table_totals(tables: Tables, listed: Iterable[model.Table] = model.ALL_TABLES) -> DataFrame:
     """Each listed table with its ``layer``, its ``stored_rows`` and any ``balance``."""
 
     def totals(table: model.Table) -> DataFrame:
-        balance = f"coalesce(sum({_BALANCES[table]}), 0)" if table in _BALANCES else "NULL"
+        balance = f"coalesce(sum({table.balance}), 0)" if table.balance else "NULL"
         return tables[table.name].selectExpr(
             f"'{table.name}' AS table_name",
             f"'{'warehouse' if table in model.STAR else 'staging'}' AS layer",
@@ -169,7 +187,8 @@ def row_account(tables: Snapshot, read: Mapping[model.Table, Iterable[DataFrame]
         parts = [*(("read", source) for source in sources), ("stored", tables[table.name])]
         if quarantine_of(table.name) in tables:
             parts.append(("rejected", tables[quarantine_of(table.name)]))
-        rows += [df.selectExpr(f"'{table.name}' AS table_name", f"'{p}' AS part") for p, df in parts]
+        label = f"'{table.name}' AS table_name"
+        rows += [df.selectExpr(label, f"'{part}' AS part") for part, df in parts]
     counts = (F.expr(f"count_if(part = '{p}') AS {p}_rows") for p in ("read", "rejected", "stored"))
     return (
         union_all(rows)

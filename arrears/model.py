@@ -87,7 +87,11 @@ INPUTS: Mapping[str, ColumnTypes] = {
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. Every column that is not listed as ``optional`` is required."""
+    """A stored table. Every column that is not listed as ``optional`` is required.
+
+    Each of its files is ``sorted_by`` the columns that searches filter on. That takes the place of
+    an index: Parquet skips the row groups and pages whose range cannot match.
+    """
 
     name: str
     types: ColumnTypes
@@ -95,6 +99,7 @@ class Table:
     optional: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     references: Mapping[str, Table] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -104,6 +109,12 @@ class Table:
     def required(self) -> list[str]:
         return [column for column in self.types if column not in self.optional]
 
+    @property
+    def balance(self) -> str | None:
+        """The column that holds money, if there is one."""
+        money = (name for name, declared in self.types.items() if declared.startswith("decimal"))
+        return next(money, None)
+
 
 STAGED_DEBTS = Table(
     "cda",
@@ -171,6 +182,7 @@ DEBTORS = Table(
     key="id_devedor",
     optional=("cpf_cnpj",),
     unique=(("cpf_cnpj",),),
+    sorted_by=("id_devedor",),
 )
 FACTS = Table(
     "fatos_cdas",
@@ -187,6 +199,7 @@ FACTS = Table(
     key="num_cda",
     optional=("data_cadastramento", "prob_recuperacao"),
     references={"fk_natureza": NATURES, "fk_situacao": STATUSES},
+    sorted_by=("ano_inscricao", "num_cda"),
 )
 BRIDGE = Table(
     "jun_cdas_devedores",
@@ -194,6 +207,7 @@ BRIDGE = Table(
     key="id_juncao",
     unique=(("fk_cda", "fk_devedor"),),
     references={"fk_cda": FACTS, "fk_devedor": DEBTORS},
+    sorted_by=("fk_devedor", "fk_cda"),
 )
 
 # Each staging table with the feed that it is made from.
@@ -210,6 +224,8 @@ STAGING: Mapping[Table, str] = {
 # The star schema, parents before children.
 STAR = (NATURES, STATUSES, DEBTORS, FACTS, BRIDGE)
 
+ALL_TABLES = (*STAGING, *STAR)
+
 
 @dataclass(frozen=True)
 class PersonKind:

@@ -1,7 +1,7 @@
 """Stacking tables and removing repeats in a stated order.
 
-Everything here is an aggregate, so each task reduces its own rows before the shuffle and a key
-with any number of rows sends one row per task.
+Each task reduces its own rows before the shuffle, so a key with any number of rows sends one row
+per task. For a filter on ``row_number`` Spark does that itself, as a partial ``WindowGroupLimit``.
 """
 
 from __future__ import annotations
@@ -11,41 +11,34 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from arrears.operators.projection import quoted
 
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that one of them lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    fields = [field for field in df.schema if field.name not in keys]
-    others = [quoted(field.name) for field in fields]
-    ranking = ", ".join(map(quoted, order))
-    groups = df.groupBy(*keys)
-    if len(order) == 1 and not any(isinstance(f.dataType, _VARIABLE_WIDTH) for f in fields):
-        # Column by column, Spark aggregates in a hash table and drops what nobody reads.
-        return groups.agg(*(F.expr(f"{pick}({name}, {ranking}) AS {name}") for name in others))
-    row = F.expr(f"{pick}(struct({', '.join(others)}), struct({ranking})) AS _row")
-    return groups.agg(row).selectExpr(*map(quoted, keys), "_row.*")
+def _keep_one(df: DataFrame, keys: Sequence[str], order: Iterable[str]) -> DataFrame:
+    key_list = ", ".join(map(quoted, keys))
+    place = f"row_number() OVER (PARTITION BY {key_list} ORDER BY {', '.join(order)}) AS _place"
+    kept = df.selectExpr("*", place).where("_place = 1")
+    return kept.selectExpr(*map(quoted, keys), f"* EXCEPT (_place, {key_list})")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole first row of each key, with the key's columns in front.
 
-    ``order`` must be free of nulls, and may tie only between rows that are copies.
+    ``order`` may tie only between rows that are copies. The result is partitioned and sorted by
+    the key, so a join on it needs neither a shuffle nor a sort.
     """
-    return _keep_one(df, keys, order, "min_by")
+    return _keep_one(df, keys, map(quoted, order))
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``keep_first`` from the other end."""
-    return _keep_one(df, keys, order, "max_by")
+    return _keep_one(df, keys, (f"{quoted(column)} DESC" for column in order))
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.dedup import union_all
-from arrears.operators.skew import find_hot_keys, hot_keys, lookup_join, with_group_totals
+from arrears.operators.skew import (
+    distinct_with_totals,
+    find_hot_keys,
+    hot_keys,
+    lookup_join,
+    with_group_totals,
+)
 from arrears.sources.scratch import materialize, materialize_counted
 
 EDGES_FOR_ONE_TASK = 500_000
@@ -29,7 +35,8 @@ def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """
     priority = f"xxhash64(other, {step})" if step else "other"
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    leaders = materialize(around.groupBy("node").agg(F.expr(f"min_by(other, {priority}) AS leader")))
+    first_neighbour = F.expr(f"min_by(other, {priority}) AS leader")
+    leaders = materialize(around.groupBy("node").agg(first_neighbour))
     hot = find_hot_keys(edges, ["a", "b"])
     for end, other_end in ("ab", "ba"):
         lookup = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
@@ -92,7 +99,7 @@ def linked_groups(memberships: DataFrame, member: str, key: str) -> DataFrame:
     """
     # Each member is tied to the smallest member of each of its keys, who also counts that key.
     keyed = memberships.select(member, key).where(f"{key} IS NOT NULL")
-    anchored = with_group_totals(keyed.distinct(), key, hot_keys(keyed, key), anchor=F.min(member))
+    anchored = distinct_with_totals(keyed, key, anchor=F.min(member))
     loose = memberships.where(f"{key} IS NULL").select(member)
     ties = materialize(
         union_all([anchored, loose])

@@ -23,7 +23,8 @@ def key_crosswalk(
     """
     old = project_rename(keep_last(raw, [key], [order]), {key: "old_id", on: on})
     new = project_rename(canonical, {key: "new_id", on: on})
-    return old.join(new, on).select("old_id", "new_id", on)
+    # Lists that lie in one partition are merged right there, without waiting for a broadcast.
+    return old.join(new.hint("merge"), on).select("old_id", "new_id", on)
 
 
 def remap_key(

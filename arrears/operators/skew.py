@@ -1,14 +1,16 @@
 """Finding keys that hold very many rows, and keeping them from landing on one task.
 
 Adaptive execution splits a skewed join only when both sides are shuffled just for that join,
-and never splits a window. The operators here do not depend on it. Which keys count as hot
-affects only how work is spread, never a result.
+and never splits a window. The operators here do not depend on it: a sample names the hot keys
+before the plan is made. Which keys count as hot affects only how work is spread, never a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,53 +18,80 @@ from pyspark.sql import functions as F
 from arrears.operators.projection import named, quoted
 from arrears.operators.sizing import is_small, shuffle_width
 
+# A key is hot if it has this many rows, and also this part of the rows that an average task gets.
 HOT_KEY_ROWS = 10_000
-MOST_HOT_KEYS = 1_000
+HOT_TASK_SHARE = 0.5
+MOST_HOT_KEYS = 20_000
 PROBED_FRACTION = 0.01
 # A table below this size is work for one task in any case.
 UNPROBED_BYTES = 1 << 20
 
+_PIECES_PER_TASK = 8
+
+
+def _hash_among(key: Sequence[str], hashes: Iterable[int]) -> str:
+    listed = ", ".join(f"{value}L" for value in sorted(hashes))
+    return f"xxhash64({', '.join(map(quoted, key))}) IN ({listed})"
+
 
 @dataclass(frozen=True)
 class KeySet:
-    """A bounded set of keys of any type, known by their hashes."""
+    """A bounded set of keys of any type: their hashes, each with its share of the table's rows.
 
-    hashes: frozenset[int] = frozenset()
+    Wherever a key is tested, its columns must have the types that they were found in.
+    """
+
+    shares: Mapping[int, float] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     def holds(self, *key: str) -> Column:
-        """Whether a row's key is in the set. Its columns must have the types they were found in."""
-        listed = ", ".join(f"{value}L" for value in sorted(self.hashes))
-        return F.expr(f"xxhash64({', '.join(map(quoted, key))}) IN ({listed})" if self else "false")
+        """Whether a row's key is in the set."""
+        return F.expr(_hash_among(key, self.shares) if self else "false")
+
+    def pieces(self, key: str, tasks: int) -> Column:
+        """How many pieces a row's key must be cut into to spread evenly; 1 outside the set.
+
+        Pieces follow a key's share, so all keys together have a few dozen for each task. Rounding
+        up to powers of four keeps the expression short.
+        """
+        by_pieces = defaultdict(list)
+        for key_hash, share in self.shares.items():
+            wanted = max(share * tasks * _PIECES_PER_TASK, 2)
+            by_pieces[4 ** math.ceil(math.log(wanted, 4))].append(key_hash)
+        cases = (f"WHEN {_hash_among([key], hashes)} THEN {n}" for n, hashes in by_pieces.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if self else "1")
 
 
 def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> dict[str, KeySet]:
-    """The values of each column that have about ``HOT_KEY_ROWS`` rows or more, from one scan.
+    """The hot values of each column, at most ``MOST_HOT_KEYS``, from one sampled scan.
 
-    Only the ``MOST_HOT_KEYS`` largest are fetched; any other holds a negligible share of the rows.
+    Null is never hot, since it joins with nothing. ``df`` should be cheap to read.
     """
     if is_small(df, UNPROBED_BYTES):
         return dict.fromkeys(columns, KeySet())
-    cells = ", ".join(
+    least_share = max(HOT_TASK_SHARE / shuffle_width(df), 1 / MOST_HOT_KEYS)
+    # The first cell is the same on every row, so it counts the sample and comes out on top.
+    cells = ["-1, true, 0L"] + [
         f"{place}, {name} IS NOT NULL, xxhash64({name})"
         for place, name in enumerate(map(quoted, columns))
-    )
-    found = (
+    ]
+    largest = (
         df.sample(PROBED_FRACTION, seed=0)
-        .selectExpr(f"stack({len(columns)}, {cells}) AS (place, filled, key_hash)")
+        .selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, filled, key_hash)")
         .where("filled")
         .groupBy("place", "key_hash")
-        .count()
-        .where(f"count >= {HOT_KEY_ROWS * PROBED_FRACTION}")
-        .orderBy(F.desc("count"))
-        .take(MOST_HOT_KEYS)
+        .agg(F.expr("count(*) AS sampled"))
+        .where(f"sampled >= {HOT_KEY_ROWS * PROBED_FRACTION}")
+        .orderBy(F.desc("sampled"), "place")
+        .take(1 + len(columns) * math.ceil(1 / least_share))
     )
-    return {
-        column: KeySet(frozenset(row.key_hash for row in found if row.place == place))
-        for place, column in enumerate(columns)
-    }
+    shares: dict[str, dict[int, float]] = {column: {} for column in columns}
+    for row in largest[1:]:
+        if (share := row.sampled / largest[0].sampled) >= least_share:
+            shares[columns[row.place]][row.key_hash] = share
+    return {column: KeySet(found) for column, found in shares.items()}
 
 
 def hot_keys(df: DataFrame, column: str) -> KeySet:
@@ -70,23 +99,31 @@ def hot_keys(df: DataFrame, column: str) -> KeySet:
     return find_hot_keys(df, [column])[column]
 
 
+def shuffle_once(df: DataFrame, key: str, hot: KeySet) -> DataFrame:
+    """Partition by a non-null key, so that the next steps on that key all share one shuffle.
+
+    A frame with hot keys is left as it is. Each step then reduces rows before a shuffle of its own.
+    """
+    return df if hot else df.repartition(key)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, *, hot: KeySet, spread_by: str
 ) -> DataFrame:
     """Join many rows to a table with few rows per key: ``inner``, ``left``, ``semi`` or ``anti``.
 
-    The rows of a hot key are dealt over all tasks by ``spread_by``, a column that varies within
-    the key, and only that key's lookup rows are copied to each of them. A lookup of checked, tiny
-    size is broadcast instead.
+    The rows of a hot key are salted by ``spread_by``, a column that varies within the key, and
+    only that key's lookup rows are copied, once for each salt. A lookup of checked, tiny size is
+    broadcast instead.
     """
     if not hot:
         return rows.join(lookup, key, how)
     if is_small(lookup, UNPROBED_BYTES):
         return rows.join(F.broadcast(lookup), key, how)
-    ways = F.when(hot.holds(key), 4 * shuffle_width(rows)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    pieces = hot.pieces(key, shuffle_width(rows))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(df: DataFrame, key: str, hot: KeySet, **totals: Column) -> DataFrame:
@@ -102,3 +139,9 @@ def with_group_totals(df: DataFrame, key: str, hot: KeySet, **totals: Column) ->
     crowded = df.where(hot.holds(key))
     crowded = crowded.join(F.broadcast(crowded.groupBy(key).agg(*named(totals))), key)
     return df.where(~hot.holds(key)).withColumns(windowed).unionByName(crowded)
+
+
+def distinct_with_totals(df: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """The distinct rows of a cheap frame, each with aggregates over those that share its key."""
+    hot = hot_keys(df, key)
+    return with_group_totals(shuffle_once(df, key, hot).distinct(), key, hot, **totals)

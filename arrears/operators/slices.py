@@ -1,29 +1,36 @@
 """Ordered windows over groups of any size.
 
-A plain window sorts each group in one task. Here the sorted rows are cut into slices of about
-equal size instead, wherever the cuts fall. Each slice gets an ordinary window, and the few
-groups that a cut runs through are mended with a summary of their other slices. That takes one
-shuffle of the rows. The cuts are constants in the plan, so a retried task slices alike.
+A plain window sorts each group in one task, so a rank over five tax groups would use five tasks
+however large the cluster. Here it takes three steps instead:
+
+1. A sample of the rows gives cuts that part their sorted order into slices of about equal size.
+2. Each slice gets an ordinary window, after the one shuffle that the rows go through.
+3. The few groups that a cut runs through are mended from a summary of their other slices.
+
+For example, a row's rank is its rank within its slice plus the rows of its group in earlier
+slices. The cuts are constants in the plan, so a retried task slices alike.
 
 Sort keys and measured values are SQL expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from arrears.operators.measures import Measure
 from arrears.operators.sizing import shuffle_width
 from arrears.operators.skew import KeySet
 from arrears.sources.scratch import materialize_counted
 
 SLICE = "_slice"
 MOST_SLICES = 1 << 15
-_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 8
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -51,14 +58,21 @@ def cut_into_slices(
         .take(2 * wanted)
     )
     levels = (min(len(sample), wanted - 1) // _SAMPLES_PER_SLICE).bit_length()
-    cuts = [sample[len(sample) * index >> levels] for index in range(1, 1 << levels)]
+    slices = 2**levels
+    cuts = [sample[len(sample) * index // slices] for index in range(1, slices)]
     sliced = _with_slice(located, [point for point, _ in cuts], levels)
-    return sliced.select(*df.columns, SLICE), KeySet(frozenset(group for _, group in cuts))
+    cuts_per_group = Counter(group for _, group in cuts)
+    cut_groups = KeySet({group: count / slices for group, count in cuts_per_group.items()})
+    return sliced.select(*df.columns, SLICE), cut_groups
 
 
 def _with_slice(located: DataFrame, cuts: list[str], levels: int) -> DataFrame:
-    """A binary search for ``_point`` among cuts given as JSON, one comparison for each level."""
-    tree = [cuts[(1 << level) - 1 :: 2 << level] for level in reversed(range(levels))]
+    """Find each ``_point`` among the cuts by binary search, with one comparison for each level.
+
+    The cuts come as JSON, which carries sort keys of any type into the plan as a single literal.
+    Level 0 of the tree holds the middle cut, level 1 the middles of the two halves, and so on.
+    """
+    tree = [cuts[2**height - 1 :: 2 ** (height + 1)] for height in reversed(range(levels))]
     tree_json = "[" + ",".join(f"[{','.join(middles)}]" for middles in tree) + "]"
     tree_type = ArrayType(ArrayType(located.schema["_point"].dataType))
     # The result must not be nullable: a join would push a null test down through the levels,
@@ -71,75 +85,6 @@ def _with_slice(located: DataFrame, cuts: list[str], levels: int) -> DataFrame:
     return with_tree.selectExpr("*", "0 AS _node0", *descent, f"_node{levels} AS {SLICE}")
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A window function in three parts, so that it can be computed slice by slice.
-
-    ``summarise(sort_key)`` aggregates one slice of a group. ``carry(summary, window)`` derives
-    what a slice must know of the group's other slices. ``finish(carried, window)`` gives a row's
-    result from that, which is null for an uncut group, and from the rows of its own slice.
-    """
-
-    summarise: Callable[[str], str]
-    carry: Callable[[str, str], str]
-    finish: Callable[[str, str], str]
-
-
-_FROM_START = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
-
-
-def running(value: str) -> Measure:
-    """The sum over the group up to and including the row. Nulls count as zero."""
-    amounts = f"sum(coalesce({value}, 0))"
-    return Measure(
-        lambda _: amounts,
-        lambda sums, slices: f"sum({sums}) OVER ({slices} {_FROM_START} 1 PRECEDING)",
-        lambda before, rows: (
-            f"coalesce({before}, 0) + {amounts} OVER ({rows} {_FROM_START} CURRENT ROW)"
-        ),
-    )
-
-
-def total(value: str) -> Measure:
-    """The sum over the whole group."""
-    whole = f"{_FROM_START} UNBOUNDED FOLLOWING"
-    return Measure(
-        lambda _: f"sum({value})",
-        lambda sums, slices: f"sum({sums}) OVER ({slices} {whole})",
-        lambda in_all, rows: f"coalesce({in_all}, sum({value}) OVER ({rows} {whole}))",
-    )
-
-
-def position() -> Measure:
-    """The row's place in its group, from 1."""
-    return running("1")
-
-
-def group_size() -> Measure:
-    """The number of rows in the group."""
-    return total("1")
-
-
-def _neighbour(value: str, at_edge: str, shift: str) -> Measure:
-    # Boxing tells a neighbour whose value is null from no neighbour.
-    boxed = f"struct({value} AS value)"
-    return Measure(
-        lambda sort_key: f"{at_edge}({boxed}, {sort_key})",
-        lambda edges, slices: f"{shift}({edges}) OVER ({slices})",
-        lambda beyond, rows: f"coalesce({shift}({boxed}) OVER ({rows}), {beyond}).value",
-    )
-
-
-def previous(value: str) -> Measure:
-    """The value on the row before; null on a group's first row."""
-    return _neighbour(value, "max_by", "lag")
-
-
-def following(value: str) -> Measure:
-    """The value on the row after; null on a group's last row."""
-    return _neighbour(value, "min_by", "lead")
-
-
 def _window(keys: Sequence[str], order: Order) -> str:
     partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""
     return f"{partitioning} ORDER BY {', '.join(order)}"
@@ -156,6 +101,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the measures taken so far."""
         return self._rows if self._is_cut is None else self._rows.drop(SLICE)
 
     def where(self, condition: str) -> OrderedGroups:
@@ -164,26 +110,29 @@ class OrderedGroups:
 
     def measure(self, **measures: Measure) -> OrderedGroups:
         """Add one column for each measure."""
-        if self._is_cut is None:
-            window = _window(self._keys, self._order)
-            results = (f"{m.finish('NULL', window)} AS {name}" for name, m in measures.items())
-            return replace(self, _rows=self._rows.selectExpr("*", *results))
-
-        piece = [SLICE, *self._keys]
-        same_piece = F.expr(" AND ".join(f"{key} <=> _carried.{key}" for key in piece))
-        mended = self._rows.join(F.broadcast(self._carried(measures)), same_piece, "left")
+        sliced = self._is_cut is not None
+        piece = [SLICE, *self._keys] if sliced else self._keys
         window = _window(piece, self._order)
-        results = (f"{m.finish(f'_carried.{n}', window)} AS {n}" for n, m in measures.items())
-        return replace(self, _rows=mended.selectExpr("* EXCEPT (_carried)", *results))
+        within = (f"{measure.within(window)} AS {name}" for name, measure in measures.items())
+        rows = self._rows.selectExpr("*", *within)
+        if sliced:
+            same_piece = F.expr(" AND ".join(f"{key} <=> _carried.{key}" for key in piece))
+            rows = rows.join(F.broadcast(self._carried(measures)), same_piece, "left")
+        results = {
+            name: F.expr(measure.combined(name, f"_carried.{name}" if sliced else "NULL"))
+            for name, measure in measures.items()
+        }
+        return replace(self, _rows=rows.withColumns(results).drop("_carried"))
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """One row for each piece of a cut group: at most two per slice, whatever the data."""
         piece = [SLICE, *self._keys]
         sort_key, slices = f"struct({', '.join(self._order)})", _window(self._keys, [SLICE])
-        summaries = (F.expr(f"{m.summarise(sort_key)} AS {name}") for name, m in measures.items())
-        carried = [f"{m.carry(name, slices)} AS {name}" for name, m in measures.items()]
+        summaries = (F.expr(f"{m.summary(sort_key)} AS {name}") for name, m in measures.items())
+        carried = [f"{m.carried(name, slices)} AS {name}" for name, m in measures.items()]
         pieces = self._rows.where(self._is_cut).groupBy(*piece).agg(*summaries)
-        return pieces.selectExpr(f"struct({', '.join(piece + carried)}) AS _carried")
+        # These few rows are passed over in one partition, which spares them another shuffle.
+        return pieces.coalesce(1).selectExpr(f"struct({', '.join(piece + carried)}) AS _carried")
 
 
 def ordered_groups(
@@ -191,7 +140,8 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Group by ``keys`` (none for one group of all rows) and sort by ``order``, without ties.
 
-    A caller that has probed for ``hot`` keys and found none gets plain windows.
+    A caller that has probed for ``hot`` keys and found none gets plain windows. Otherwise ``df``
+    is computed at once, into the shared folder, since it will be sampled and read twice.
     """
     if hot is not None and not hot:
         return OrderedGroups(df, keys, order, None)

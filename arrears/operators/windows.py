@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.values import percent
-from arrears.operators.slices import Order, group_size, over_groups, position, running
+from arrears.operators.measures import group_size, position, running
+from arrears.operators.slices import Order, over_groups
 
 
 def bucket_of(place: str, rows: str, buckets: int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from arrears.operators.aggregates import count_by, labels_frame
 from arrears.operators.dedup import union_all
 from arrears.operators.screening import Screened, any_broken
 from arrears.operators.skew import hot_keys, lookup_join, with_group_totals
-from arrears.plans.staging import DEBT_RULES, Staging, first_lines, with_stored_values
+from arrears.plans.staging import DEBT_RULES, Staging, first_lines
 from arrears.plans.warehouse import FACT_RULES, build_warehouse, with_status_key
 
 DEBT_FATES = (
@@ -25,19 +27,45 @@ DEBT_FATES = (
 )
 
 
+def _debt_fates(staging: Staging) -> DataFrame:
+    """Each debt's first line with its ``fate``, as both halves of the load would decide it."""
+    first = with_status_key(staging.debts.candidates, build_warehouse(staging).statuses)
+    fate = f"""CASE
+        WHEN {any_broken(DEBT_RULES)} THEN 'rejected_in_staging'
+        WHEN valor_saldo < 0 THEN 'negative'
+        WHEN {any_broken(FACT_RULES)} THEN 'rejected_in_warehouse'
+        ELSE 'loaded'
+    END"""
+    return first.withColumn("fate", F.expr(fate))
+
+
 def rejected_lines(staging: Staging) -> DataFrame:
     """Every feed line that a table refuses: ``feed``, ``line_no``, ``target`` and the fault."""
-    wh = build_warehouse(staging)
-    refusals: list[tuple[str, model.Table, Screened]] = [
-        *((feed, table, staging.screening(table)) for table, feed in model.STAGING.items()),
-        (model.COMPANY.feed, model.DEBTORS, wh.debtor_screening),
-        ("feed_debts", model.FACTS, wh.fact_screening),
-    ]
-    return union_all(
-        screened.rejected.selectExpr(
-            f"'{feed}' AS feed", "line_no", f"'{table.name}' AS target", "bad_column", "reason"
+
+    def listed(feed: str, target: str, screened: Screened) -> DataFrame:
+        return screened.rejected.selectExpr(
+            f"'{feed}' AS feed", "line_no", f"{target} AS target", "bad_column", "reason"
         )
-        for feed, table, screened in refusals
+
+    # The debts are held to the rules of both their tables at once, to be shuffled only once.
+    debts = replace(
+        staging.debts,
+        candidates=_debt_fates(staging).where("fate <> 'negative'"),
+        rules=DEBT_RULES + FACT_RULES,
+    )
+    staged, facts = model.STAGED_DEBTS.name, model.FACTS.name
+    refusing_table = f"if(fate = 'rejected_in_warehouse', '{facts}', '{staged}')"
+    debtors = build_warehouse(staging).debtor_screening
+    return union_all(
+        [
+            listed("feed_debts", refusing_table, debts),
+            listed(model.COMPANY.feed, f"'{model.DEBTORS.name}'", debtors),
+            *(
+                listed(feed, f"'{table.name}'", staging.screening(table))
+                for table, feed in model.STAGING.items()
+                if table is not model.STAGED_DEBTS
+            ),
+        ]
     )
 
 
@@ -46,15 +74,7 @@ def debt_feed_reconciliation(staging: Staging) -> DataFrame:
 
     The repeats are the numbered lines less the first ones, so they need not be told one by one.
     """
-    feed = staging.feeds["feed_debts"].drop("dat_cadastramento")
-    first = with_stored_values(first_lines(feed, "num_cda"), staging.crosswalk)
-    first = with_status_key(first, build_warehouse(staging).statuses)
-    fate_of_first = f"""CASE
-        WHEN {any_broken(DEBT_RULES)} THEN 'rejected_in_staging'
-        WHEN valor_saldo < 0 THEN 'negative'
-        WHEN {any_broken(FACT_RULES)} THEN 'rejected_in_warehouse'
-        ELSE 'loaded'
-    END"""
+    feed = staging.feeds["feed_debts"]
 
     def totals(lines: DataFrame, fate: str) -> DataFrame:
         return lines.groupBy(F.expr(f"{fate} AS fate")).agg(
@@ -67,7 +87,7 @@ def debt_feed_reconciliation(staging: Staging) -> DataFrame:
     entries = union_all(
         [
             totals(feed, "if(num_cda IS NULL, 'no_number', 'repeat')").selectExpr("*", "1 AS sign"),
-            totals(first, fate_of_first).selectExpr("* EXCEPT (fate)", moved_from_repeats),
+            totals(_debt_fates(staging), "fate").selectExpr("* EXCEPT (fate)", moved_from_repeats),
             labels_frame(feed.sparkSession, "fate", DEBT_FATES),
         ]
     )
@@ -81,8 +101,11 @@ def debt_feed_reconciliation(staging: Staging) -> DataFrame:
 def conflicting_repeats(debt_feed: DataFrame) -> DataFrame:
     """The debts whose lines disagree, with the columns in which they do."""
     values = [column for column in model.DEBT_RECORD if column != "num_cda"]
+    numbered, hot = debt_feed.where("num_cda IS NOT NULL"), hot_keys(debt_feed, "num_cda")
+    # Most debts come once. They are shed before the costly comparison of whole lines.
     versions = (
-        debt_feed.where("num_cda IS NOT NULL")
+        with_group_totals(numbered, "num_cda", hot, copies=F.count("*"))
+        .where("copies > 1")
         .groupBy("num_cda", *values)
         .agg(
             F.expr("count(*) AS lines"),

@@ -10,9 +10,10 @@ from arrears.functions.groups import IN_COLLECTION
 from arrears.functions.values import MONEY_TOTAL, money_total, percent, usable_tax_id
 from arrears.operators.aggregates import count_by
 from arrears.operators.dedup import union_all
+from arrears.operators.measures import position, running, total
 from arrears.operators.pairs import member_pairs
 from arrears.operators.skew import lookup_join, with_group_totals
-from arrears.operators.slices import ordered_groups, over_groups, position, running, total
+from arrears.operators.slices import ordered_groups, over_groups
 from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import materialize
 

@@ -8,40 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.plans.feed_checks import SKETCH_BITS
-from arrears.plans.summaries import each_checkpoint
+from arrears.plans.summaries import BIN_GROWTH, binned_debts, bins_at_checkpoints
 from arrears.plans.warehouse import Warehouse
 
 
-def balance_concentration(wh: Warehouse, bin_width: float = 0.002) -> DataFrame:
-    """The concentration curves, from a histogram with exact counts and sums.
+def balance_concentration(wh: Warehouse, bin_width: float = BIN_GROWTH) -> DataFrame:
+    """The concentration curves, in one pass, from a histogram with exact counts and sums.
 
-    Each bin is ``bin_width`` wider than the one below, so by default a tax group has under 20,000
-    of them. Only the bin that a checkpoint falls into is interpolated, which errs by at most a
-    quarter of that width: 0.05 percentage points.
+    Each bin is ``bin_width`` wider than the one below. Only the bin that a checkpoint falls into
+    is interpolated, which errs by at most a quarter of that width: 0.05 percentage points.
     """
     bins = (
-        wh.with_nature(wh.debts)
-        .where("tax_group IS NOT NULL")
-        .groupBy("tax_group", F.floor(F.log(1 + bin_width, "valor_saldo")).alias("bin"))
+        binned_debts(wh, bin_width)
+        .groupBy("tax_group", "bin")
         .agg(F.expr("count(*) AS bin_debts"), F.expr("sum(valor_saldo) AS bin_balance"))
     )
-    group = "PARTITION BY tax_group"
-    zeros_first = f"{group} ORDER BY bin NULLS FIRST"
-    unreached = "(debts_so_far * 100 - debts * percentual) / (bin_debts * 100)"
-    reached = f"double(balance_so_far) - double(bin_balance) * {unreached}"
+    # Counted in hundredths of a debt, a checkpoint's place is a whole number.
+    unreached = "(debts_before + bin_debts) * 100 - group_debts * Percentual"
+    beyond = "double(bin_balance) * unreached / (bin_debts * 100)"
     return (
-        bins.selectExpr(
-            "*",
-            f"sum(bin_debts) OVER ({zeros_first}) AS debts_so_far",
-            f"sum(bin_balance) OVER ({zeros_first}) AS balance_so_far",
-            f"sum(bin_debts) OVER ({group}) AS debts",
-            f"sum(bin_balance) OVER ({group}) AS balance",
-        )
-        .where("balance > 0")
-        .withColumn("percentual", each_checkpoint())
-        .where("debts_so_far * 100 - debts * percentual BETWEEN 0 AND bin_debts * 100 - 1")
+        bins_at_checkpoints(bins)
+        .withColumn("unreached", F.expr(unreached))
+        .where("unreached BETWEEN 0 AND bin_debts * 100 - 1")
         .selectExpr(
-            "tax_group", "percentual", "debts", f"({reached}) / balance * 100 AS balance_percent"
+            "tax_group",
+            "Percentual AS percentual",
+            "group_debts AS debts",
+            f"(balance_before + bin_balance - {beyond}) / group_balance * 100 AS balance_percent",
         )
     )
 

@@ -6,34 +6,40 @@ of their arrival. Of states with one time only the last issued counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.values import money_total, to_cents
 from arrears.operators.dedup import keep_last, union_all
-from arrears.operators.skew import hot_keys
-from arrears.operators.slices import following, group_size, ordered_groups, position, previous
+from arrears.operators.measures import following, group_size, position, previous
+from arrears.operators.skew import hot_keys, shuffle_once
+from arrears.operators.slices import ordered_groups
 from arrears.plans.staging import first_lines
 
 _BEFORE_ANY_CHANGE = -(2**63)
-_MICROSECONDS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
+_STATE = ("num_cda", "cod_situacao_cda", "dat_situacao", "val_saldo")
 
 
-def _states(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
-    columns = ["num_cda", "cod_situacao_cda", "dat_situacao", "val_saldo"]
-    loaded = first_lines(debt_feed.select("line_no", *columns), "num_cda")
-    loaded = loaded.select(F.lit(_BEFORE_ANY_CHANGE).alias("change_id"), *columns)
-    return union_all([loaded, changes.select("change_id", *columns)]).where(
+def _states(records: DataFrame) -> DataFrame:
+    return records.select("change_id", *_STATE).where(
         "num_cda IS NOT NULL AND cod_situacao_cda IS NOT NULL AND dat_situacao IS NOT NULL"
     )
 
 
+def _loaded_states(debt_feed: DataFrame) -> DataFrame:
+    """The states in the feed. They lie partitioned by debt and need not be shuffled again."""
+    first = first_lines(debt_feed, "num_cda")
+    return _states(first.withColumn("change_id", F.lit(_BEFORE_ANY_CHANGE)))
+
+
 def _periods(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
     """The first state of each run of one status, with ``next``, the first state of the next run."""
-    states = _states(debt_feed, changes).drop("val_saldo")
-    states = keep_last(states, ["num_cda", "dat_situacao"], ["change_id"]).drop("change_id")
+    hot = hot_keys(changes, "num_cda")
+    states = union_all([_loaded_states(debt_feed), shuffle_once(_states(changes), "num_cda", hot)])
+    states = keep_last(states, ["num_cda", "dat_situacao"], ["change_id"])
     return (
-        ordered_groups(states, ["num_cda"], ["dat_situacao"], hot_keys(changes, "num_cda"))
+        ordered_groups(states.drop("change_id", "val_saldo"), ["num_cda"], ["dat_situacao"], hot)
         .measure(before=previous("cod_situacao_cda"), place=position(), last_place=group_size())
         .where("before IS DISTINCT FROM cod_situacao_cda")
         .measure(
@@ -59,7 +65,9 @@ def status_history(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
 def status_transitions(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
     """How often debts move from one status to another, and the mean stay before the move."""
     moves = _periods(debt_feed, changes).where("next IS NOT NULL")
-    stay = f"timestampdiff(MICROSECOND, dat_situacao, next.dat_situacao) / {_MICROSECONDS_PER_DAY}"
+    # Unlike timestampdiff, a subtraction leaves the session's time zone out of it.
+    seconds = "CAST(next.dat_situacao - dat_situacao AS decimal(20,6))"
+    stay = f"double({seconds}) / {_SECONDS_PER_DAY}"
     counted = moves.groupBy(
         F.expr("cod_situacao_cda AS from_status"), F.expr("next.cod_situacao_cda AS to_status")
     ).agg(
@@ -74,20 +82,21 @@ def status_transitions(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
 def month_end_portfolio(debt_feed: DataFrame, changes: DataFrame, year: int) -> DataFrame:
     """Debts and balance by status as they stood at the end of each month of ``year``.
 
-    Only a debt's last state in each month can show, which leaves it twelve rows at most. They are
-    summed by the span of months that they stand for, and only the sums are repeated per month.
+    Only a debt's last change in each month can show, which leaves it thirteen states at most. They
+    are summed by the span of months that they stand for, and only the sums are repeated per month.
     """
-    monthly = keep_last(
-        _states(debt_feed, changes)
-        .where(f"year(dat_situacao) <= {year:d}")
-        .withColumn("month", F.expr(f"if(year(dat_situacao) < {year:d}, 1, month(dat_situacao))")),
-        ["num_cda", "month"],
-        ["dat_situacao", "change_id"],
-    )
-    last_month = "lead(month, 1, 13) OVER (PARTITION BY num_cda ORDER BY month) - 1"
+
+    def with_month(states: DataFrame) -> DataFrame:
+        month = F.expr(f"if(year(dat_situacao) < {year:d}, 1, month(dat_situacao))")
+        return states.where(f"year(dat_situacao) <= {year:d}").withColumn("month", month)
+
+    in_time = ["dat_situacao", "change_id"]
+    monthly = keep_last(with_month(_states(changes)), ["num_cda", "month"], in_time)
+    states = union_all([with_month(_loaded_states(debt_feed)), monthly.repartition("num_cda")])
+    next_month = F.lead("month", default=13).over(Window.partitionBy("num_cda").orderBy(*in_time))
     spans = (
-        monthly.withColumns({"last_month": F.expr(last_month), "cents": to_cents(F.col("val_saldo"))})
-        .where("cents >= 0")
+        states.withColumns({"last_month": next_month - 1, "cents": to_cents(F.col("val_saldo"))})
+        .where("cents >= 0 AND last_month >= month")
         .groupBy("cod_situacao_cda", "month", "last_month")
         .agg(F.expr("count(*) AS debts"), F.expr("sum(cents) AS balance"))
     )

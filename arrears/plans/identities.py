@@ -14,7 +14,7 @@ from arrears.operators.aggregates import count_by
 from arrears.operators.dedup import union_all
 from arrears.operators.graph import linked_groups
 from arrears.operators.pairs import one_edit_pairs
-from arrears.operators.skew import hot_keys, lookup_join, with_group_totals
+from arrears.operators.skew import distinct_with_totals, hot_keys, lookup_join, with_group_totals
 from arrears.parallel import map_together, run_together
 from arrears.plans.networks import complete_links
 from arrears.sources.inputs import Tables
@@ -98,12 +98,8 @@ def _circles(links: DataFrame) -> DataFrame:
     A circle is the debtors of one debt, or all who owe some debt with the very same co-debtors.
     The co-debtors are known by the XOR of their hashes, so they are never listed pair by pair.
     """
-    shared = with_group_totals(
-        links.distinct(),
-        "num_cda",
-        hot_keys(links, "num_cda"),
-        sharers=F.count("*"),
-        everyone=F.expr("bit_xor(xxhash64(id_pessoa))"),
+    shared = distinct_with_totals(
+        links, "num_cda", sharers=F.count("*"), everyone=F.expr("bit_xor(xxhash64(id_pessoa))")
     ).where("sharers > 1")
     circles = """stack(2,
         'shared debt', xxhash64('debt', num_cda),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arrears.operators.aggregates import count_by
 from arrears.operators.graph import linked_groups, nearest_source
-from arrears.operators.skew import hot_keys, with_group_totals
+from arrears.operators.skew import distinct_with_totals
 from arrears.sources.scratch import materialize
 
 
@@ -28,11 +28,7 @@ def debtor_groups(link_feed: DataFrame) -> DataFrame:
 def liability_reach(link_feed: DataFrame, sources: int = 10) -> DataFrame:
     """Everyone tied to the persons with the most debts, with the ``hops`` to the nearest."""
     links = complete_links(link_feed)
-    pairs = materialize(
-        with_group_totals(
-            links.distinct(), "num_cda", hot_keys(links, "num_cda"), sharers=F.count("*")
-        )
-    )
+    pairs = materialize(distinct_with_totals(links, "num_cda", sharers=F.count("*")))
     largest = count_by(pairs, ["id_pessoa"]).orderBy(F.desc("count"), "id_pessoa").limit(sources)
     shared = materialize(pairs.where("sharers > 1").drop("sharers"))
     return nearest_source(shared, "id_pessoa", "num_cda", largest)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from arrears.functions.groups import IN_COLLECTION, UNGROUPED
 from arrears.functions.values import MONEY_TOTAL, age_in_years, money_total, percent
+from arrears.operators.aggregates import count_by
 from arrears.operators.dedup import union_all
 from arrears.operators.joins import star_join
-from arrears.operators.slices import group_size, over_groups, position, running, total
+from arrears.operators.measures import group_size, position, running, total
+from arrears.operators.slices import over_groups
 from arrears.operators.windows import bucket_of
-from arrears.plans.summaries import PERCENTILES, balance_ladder
+from arrears.plans.summaries import PERCENTILES
 from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import materialize
 
@@ -117,7 +119,14 @@ def balance_spread(wh: Warehouse) -> DataFrame:
     A quartile is a real balance, never interpolated. An extreme debt lies more than three
     interquartile ranges above the upper quartile.
     """
-    ladder = balance_ladder(wh.debts, "fk_natureza")
+    # Equal balances, such as zeros and flat fees, become one row before anything is sorted.
+    ladder = over_groups(
+        count_by(wh.debts, ["fk_natureza", "valor_saldo"], "debts"),
+        ["fk_natureza"],
+        ["valor_saldo"],
+        debts_so_far=running("debts"),
+        group_debts=total("debts"),
+    )
     quartiles = (
         f"min(if(debts_so_far * 100 >= group_debts * {p}, valor_saldo, NULL)) AS p{p}"
         for p in (25, 50, 75)
@@ -131,7 +140,7 @@ def balance_spread(wh: Warehouse) -> DataFrame:
         F.expr(
             f"""try_divide(
                 double(sum(valor_saldo * debts * ({middle_weight}))),
-                double(max(group_balance)) * max(group_debts)
+                double(sum(valor_saldo * debts)) * max(group_debts)
             ) AS gini"""
         ),
     )
@@ -150,8 +159,9 @@ def balance_spread(wh: Warehouse) -> DataFrame:
 def collection_worklist(wh: Warehouse, target_percent: int = 80) -> DataFrame:
     """The fewest debts in collection that hold ``target_percent`` of the money expected back."""
     expected = "valor_saldo * CAST(score AS decimal(7,6)) AS expected_recovery"
+    candidates = _in_collection(wh).where("score IS NOT NULL")
     ranked = over_groups(
-        _in_collection(wh).where("score IS NOT NULL").selectExpr("num_cda", "valor_saldo", expected),
+        candidates.selectExpr("num_cda", "valor_saldo", expected),
         [],
         ["-expected_recovery", "num_cda"],
         rank_no=position(),

@@ -13,7 +13,7 @@ from arrears.functions.values import age_in_years, parse_debt_number
 from arrears.operators.filters import filter_contains, filter_equals, filter_range
 from arrears.operators.joins import linked_members, star_join
 from arrears.operators.ordering import DEEPEST_TOP_K, paginate
-from arrears.operators.skew import hot_keys, lookup_join
+from arrears.operators.skew import hot_keys, lookup_join, shuffle_once
 from arrears.operators.windows import assign_keys
 from arrears.plans.warehouse import Warehouse
 
@@ -113,7 +113,8 @@ def _answer(requests: DataFrame, key: str, answers: DataFrame) -> DataFrame:
     """Give each distinct request the row of ``answers`` with its key. Keys may be popular."""
     asked = requests.where(f"{key} IS NOT NULL")
     hot = hot_keys(asked, key)
-    return lookup_join(asked.distinct(), answers, key, "inner", hot=hot, spread_by="request_id")
+    distinct = shuffle_once(asked, key, hot).distinct()
+    return lookup_join(distinct, answers, key, "inner", hot=hot, spread_by="request_id")
 
 
 def lookup_debts(wh: Warehouse, requests: DataFrame, as_of_year: int | None = None) -> DataFrame:
@@ -125,7 +126,7 @@ def lookup_debts(wh: Warehouse, requests: DataFrame, as_of_year: int | None = No
 
 def debtors_with_debts(wh: Warehouse) -> DataFrame:
     """The rows of the debtor dimension that the bridge ties to a debt of any status."""
-    return linked_members(wh.debtors, wh.linked_debts(), "id_devedor", "id_devedor")
+    return linked_members(wh.debtors, wh.links_to_facts, "id_devedor", "id_devedor")
 
 
 def debtor_details(wh: Warehouse, debtor_id: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from arrears.operators.joins import key_crosswalk, remap_key
 from arrears.operators.screening import Rule, Screened, no_longer_than, required
 from arrears.operators.sizing import is_small
 from arrears.operators.windows import assign_keys
-from arrears.sources.inputs import Tables
+from arrears.sources.inputs import LazyTables, Tables
 
 # In the order of the feed's columns, so that the leftmost fault is the one reported.
 DEBT_RULES = (
@@ -45,20 +45,20 @@ def first_lines(feed: DataFrame, key: str) -> DataFrame:
     return keep_first(feed.where(f"{key} IS NOT NULL"), [key], ["line_no"])
 
 
-class Staging(dict):
+class Staging(LazyTables):
     """The staging tables of a delivery by name, each planned when it is first asked for.
 
     Besides its declared columns every table has ``line_no``, the feed line that a row came from.
     """
 
     def __init__(self, feeds: Tables):
-        super().__init__()
+        tables = {table.name: table for table in model.STAGING}
+        super().__init__(tables, lambda name: self._rows_of(tables[name]))
         self.feeds = feeds
 
-    def __missing__(self, name: str) -> DataFrame:
-        if name == model.STAGED_NATURES.name:
+    def _rows_of(self, table: Table) -> DataFrame:
+        if table is model.STAGED_NATURES:
             return self.merged_natures
-        table = {table.name: table for table in model.STAGING}[name]
         return self.screening(table).accepted
 
     def screening(self, table: Table) -> Screened:
@@ -76,6 +76,7 @@ class Staging(dict):
 
     @cached_property
     def debts(self) -> Screened:
+        """Entry times are parsed before the shuffle, as they take far less room than their text."""
         feed = self.feeds["feed_debts"]
         entered = F.col("dat_cadastramento")
         lines = feed.withColumn("dat_cadastramento", parse_timestamp(entered))
@@ -145,7 +146,6 @@ class Staging(dict):
             first_lines(lines, "num_cda").withColumn("prob_recuperacao", score),
             [required("num_cda")],
             set_aside=lambda: lines.where("num_cda IS NULL"),
-            costly=True,
         )
 
     @cached_property

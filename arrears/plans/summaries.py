@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.groups import CANCELLED, IN_COLLECTION, PAID, TAX_PREFIXES
@@ -11,18 +11,14 @@ from arrears.functions.values import percent
 from arrears.operators.aggregates import count_by, percent_by, pivot_fixed, sum_by
 from arrears.operators.ordering import sort_rows
 from arrears.operators.sizing import is_small
-from arrears.operators.slices import over_groups, running, total
 from arrears.operators.windows import bucket_end
 from arrears.plans.warehouse import Warehouse
 
 SUMMARISED_COLUMNS = ("ano_inscricao", "valor_saldo", "fk_natureza", "fk_situacao")
 PERCENTILES = 100
 CHECKPOINTS = (1, *range(5, PERCENTILES + 1, 5))
-
-
-def each_checkpoint() -> Column:
-    """Generator: one row for each checkpoint of the concentration curve."""
-    return F.expr(f"explode(array{CHECKPOINTS})")
+# Each bin of balances is this much wider than the one below, so 18,000 bins cover all of them.
+BIN_GROWTH = 0.002
 
 
 def _under_shared_name(wh: Warehouse, per_nature: DataFrame) -> DataFrame:
@@ -69,20 +65,30 @@ def status_distribution(wh: Warehouse) -> DataFrame:
     return sort_rows(by_name, "name")
 
 
-def balance_ladder(debts: DataFrame, group: str) -> DataFrame:
-    """Each group's distinct balances in ascending order, with cumulative counts and sums.
+def binned_debts(wh: Warehouse, growth: float = BIN_GROWTH) -> DataFrame:
+    """The debts that have a tax group, each with a ``bin`` that never falls as balances rise."""
+    rising = f"coalesce(floor(log({1 + growth}D, double(valor_saldo) * 100)), -1)"
+    grouped = wh.with_nature(wh.debts).where("tax_group IS NOT NULL")
+    return grouped.selectExpr("tax_group", "valor_saldo", f"{rising} AS bin")
+
+
+def bins_at_checkpoints(bins: DataFrame) -> DataFrame:
+    """Each bin, given with its ``bin_debts`` and ``bin_balance``, once for every ``Percentual``.
 
-    Statistics of order need no more than this, and equal balances, such as zeros and flat fees,
-    have become one row before anything is sorted.
+    It gains the debts and the balance of its tax group, both in all and in the bins before it.
+    Groups without any balance are left out.
     """
-    return over_groups(
-        count_by(debts, [group, "valor_saldo"], "debts"),
-        [group],
-        ["valor_saldo"],
-        debts_so_far=running("debts"),
-        balance_so_far=running("valor_saldo * debts"),
-        group_debts=total("debts"),
-        group_balance=total("valor_saldo * debts"),
+    group = "PARTITION BY tax_group"
+    return (
+        bins.selectExpr(
+            "*",
+            f"sum(bin_debts) OVER ({group} ORDER BY bin) - bin_debts AS debts_before",
+            f"sum(bin_balance) OVER ({group} ORDER BY bin) - bin_balance AS balance_before",
+            f"sum(bin_debts) OVER ({group}) AS group_debts",
+            f"sum(bin_balance) OVER ({group}) AS group_balance",
+        )
+        .where("group_balance > 0")
+        .withColumn("Percentual", F.expr(f"explode(array{CHECKPOINTS})"))
     )
 
 
@@ -92,15 +98,29 @@ def balance_concentration(wh: Warehouse) -> DataFrame:
     A group's debts fill 100 buckets of equal count. ``Percentual`` is a bucket, and each group's
     column is the percentage of its balance up to there: 0.0 if it has too few debts to reach that
     bucket, or no balance.
+
+    The result is exact, but the debts are never sorted. A histogram tells the narrow bin in which
+    each checkpoint's last debt lies, and only the distinct balances in those bins are put in order.
     """
-    ladder = balance_ladder(wh.with_nature(wh.debts).where("tax_group IS NOT NULL"), "tax_group")
-    balance_to_there = "balance_so_far - (debts_so_far - last_debt) * valor_saldo"
+    balances = count_by(binned_debts(wh), ["tax_group", "bin", "valor_saldo"], "debts")
+    bins = balances.groupBy("tax_group", "bin").agg(
+        F.expr("sum(debts) AS bin_debts"), F.expr("sum(valor_saldo * debts) AS bin_balance")
+    )
+    last_debt = bucket_end("Percentual", "group_debts", PERCENTILES)
+    # One row for each tax group and checkpoint, with the debts that it needs from its last bin.
+    last_bins = (
+        bins_at_checkpoints(bins)
+        .withColumn("needed", last_debt - F.col("debts_before"))
+        .where("needed BETWEEN 1 AND bin_debts")
+    )
+    smaller = "sum(debts) OVER (PARTITION BY tax_group, Percentual ORDER BY valor_saldo) - debts"
+    reached = "max(balance_before) + sum(valor_saldo * least(debts, needed - smaller))"
     curve = (
-        ladder.where("group_balance > 0")
-        .withColumn("Percentual", each_checkpoint())
-        .withColumn("last_debt", bucket_end("Percentual", "group_debts", PERCENTILES))
-        .where("debts_so_far - last_debt BETWEEN 0 AND debts - 1")
-        .withColumn("share", percent(balance_to_there, "group_balance"))
+        balances.join(F.broadcast(last_bins), ["tax_group", "bin"])
+        .withColumn("smaller", F.expr(smaller))
+        .where("smaller < needed")
+        .groupBy("tax_group", "Percentual")
+        .agg(percent(reached, "max(group_balance)").alias("share"))
     )
     wide = pivot_fixed(curve, "Percentual", "tax_group", "share", list(TAX_PREFIXES))
     # One row per checkpoint: sorting them in place spares the sampling pass of a wide sort.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,7 @@ def screen_file_debts(conformed: DataFrame, crosswalk: DataFrame, statuses: Data
     ]
     first = keep_first(conformed.where("num_cda IS NOT NULL"), ["num_cda"], ["file_id", "line_no"])
     screened = screen_records(first, crosswalk, statuses, ["file_id"], unreadable)
-    return Screened(
-        screened.candidates,
-        screened.rules,
-        screened.stored_as,
-        set_aside=lambda: conformed.where("num_cda IS NULL"),
-    )
+    return replace(screened, set_aside=lambda: conformed.where("num_cda IS NULL"))
 
 
 def new_debts(delivered: DataFrame, facts: DataFrame) -> DataFrame:
@@ -103,7 +99,10 @@ def balance_movement(facts: DataFrame, latest: DataFrame) -> DataFrame:
     """
     marked = facts.selectExpr("*", "fk_natureza AS old_nature", "valor_saldo AS old")
     merged = merge_changes(marked, latest).selectExpr(
-        "old_nature", "old", "if(valor_saldo >= 0, fk_natureza, NULL) AS nature", "valor_saldo AS new"
+        "old_nature",
+        "old",
+        "if(valor_saldo >= 0, fk_natureza, NULL) AS nature",
+        "valor_saldo AS new",
     )
     flows = merged.groupBy("old_nature", "nature").agg(
         F.expr("sum(old) AS old"), F.expr("sum(new) AS new")

@@ -20,7 +20,7 @@ from arrears.operators.joins import drop_orphans, enrich, star_join
 from arrears.operators.projection import named, project_rename
 from arrears.operators.screening import Rule, Screened, required
 from arrears.operators.sizing import broadcast_if_small
-from arrears.operators.skew import KeySet, find_hot_keys, lookup_join
+from arrears.operators.skew import KeySet, find_hot_keys, lookup_join, shuffle_once
 from arrears.operators.windows import assign_keys
 from arrears.plans.staging import Staging
 from arrears.sources.inputs import Tables
@@ -75,12 +75,12 @@ class Warehouse:
         attributes = dict(zip(model.STAR, ("natures", "statuses", "debtors", "facts", "bridge")))
         return getattr(self, attributes[table])
 
-    def pinned(self) -> Warehouse:
-        """The five tables, computed once for work that reads them many times."""
-        return self
+    def pinned_tables(self) -> Tables:
+        """The five tables by name, computed once for work that reads them many times."""
+        return {table.name: self.table(table) for table in model.STAR}
 
     def pinned_debts(self, columns: Sequence[str]) -> Warehouse:
-        """Like ``pinned``, for work that needs just the code lists and some columns of ``debts``."""
+        """Just the code lists and some columns of ``debts``, computed once for several reports."""
         return self
 
     @cached_property
@@ -143,6 +143,11 @@ class Warehouse:
         """Distinct pairs of ``num_cda`` and ``id_devedor``. Planned ones include the orphans."""
         return self._link_rows
 
+    @cached_property
+    def links_to_facts(self) -> DataFrame:
+        """The ``link_pairs`` whose debt is a fact. In a stored bridge, that is all of them."""
+        return self.link_pairs
+
     def linked_debts(self, debts: DataFrame | None = None) -> DataFrame:
         """``debts``, by default all, once for each ``id_devedor`` that ``link_pairs`` names."""
         debts = self.debts if debts is None else debts
@@ -231,14 +236,14 @@ class PlannedWarehouse(Warehouse):
 
     def bridge_between(self, facts: DataFrame, debtors: DataFrame) -> DataFrame:
         """The bridge, for facts and debtors that have been computed already."""
-        parents = {"id_devedor": debtors.select("id_devedor"), "num_cda": facts.select("num_cda")}
+        parents = {"num_cda": facts.select("num_cda"), "id_devedor": debtors.select("id_devedor")}
         return numbered_bridge(drop_orphans(self.link_pairs, parents, self.hot_links))
 
-    def pinned(self) -> Warehouse:
+    def pinned_tables(self) -> Tables:
         parents = [table for table in model.STAR if table is not model.BRIDGE]
         tables = materialize_all({table.name: self.table(table) for table in parents})
         bridge = self.bridge_between(tables[model.FACTS.name], tables[model.DEBTORS.name])
-        return Warehouse({**tables, model.BRIDGE.name: materialize(bridge)})
+        return {**tables, model.BRIDGE.name: materialize(bridge)}
 
     def pinned_debts(self, columns: Sequence[str]) -> Warehouse:
         tables = {table.name: self.table(table) for table in (model.NATURES, model.STATUSES)}
@@ -264,7 +269,12 @@ class PlannedWarehouse(Warehouse):
 
     @cached_property
     def link_pairs(self) -> DataFrame:
-        return distinct_rows(self._link_rows, ["num_cda", "id_devedor"])
+        by_debt = shuffle_once(self._link_rows, "num_cda", self.hot_links["num_cda"])
+        return distinct_rows(by_debt, ["num_cda", "id_devedor"])
+
+    @cached_property
+    def links_to_facts(self) -> DataFrame:
+        return self.linked_debts(self.debts.select("num_cda"))
 
     def _renamed(self, staged: model.Table, dimension: model.Table) -> DataFrame:
         names = dict(zip(staged.columns, dimension.columns))

@@ -45,10 +45,11 @@ def _layouts(spark: SparkSession, path: str, columns: Sequence[str]) -> list[Row
     lines = spark.read.text(path).selectExpr("value", *_PLACE)
     at_start = F.col("_block") == 0
     open_quote = """if(contains(value, '"'), regexp_count(value, '"') % 2 = 1, false)"""
+    # All lines that cannot be a header fall into one group, so hardly anything is shuffled.
     return (
         lines.where("value <> ''")
         .groupBy("_file", F.when(at_start & lines.value.rlike(names), lines.value).alias("line"))
-        .agg(F.min(F.when(at_start, F.col("_row"))).alias("at"), F.expr(f"any({open_quote}) AS open"))
+        .agg(F.expr("min(if(_block = 0, _row, NULL)) AS at"), F.expr(f"any({open_quote}) AS open"))
         .groupBy("_file")
         .agg(F.expr("min_by(line, at) AS header"), F.expr("any(open) AS spans_lines"))
         .groupBy("header", "spans_lines")
@@ -85,8 +86,12 @@ def _numbered(records: DataFrame) -> DataFrame:
     """Turn places within file splits into ``line_no``, from one row per split and no shuffle."""
     padded = F.regexp_replace("_file", r"\d+", "0" * 20 + "$0")
     by_name = Window.orderBy(F.regexp_replace(padded, r"0*(\d{20,})", "$1"), "_file", "_block")
-    splits = records.groupBy("_file", "_block").agg(F.count("*").alias("n"), F.max("_row").alias("last"))
-    shifts = splits.select("_file", "_block", (F.sum("n").over(by_name) - F.col("last")).alias("_shift"))
+    shifts = (
+        records.groupBy("_file", "_block")
+        .agg(F.expr("count(*) AS records"), F.expr("max(_row) AS last_row"))
+        .withColumn("_shift", F.sum("records").over(by_name) - F.col("last_row"))
+        .select("_file", "_block", "_shift")
+    )
     return records.join(broadcast_if_small(materialize(shifts)), ["_file", "_block"]).selectExpr(
         "_row + _shift AS line_no", "* EXCEPT (_file, _block, _row, _shift)"
     )
@@ -117,18 +122,21 @@ def read_csv_feeds(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The seven feeds of a folder in their declared types, and the values that did not convert.
 
-    A feed is the file ``NAME.csv`` or the folder ``NAME``, unless ``files`` names something else
-    for it. A value that does not convert is null in its feed.
+    A feed is the folder ``NAME``, the file ``NAME.csv``, or the file numbered by the feed's place
+    in ``model.FEEDS`` with three digits, unless ``files`` names something else for it. A value that
+    does not convert is null in its feed.
     """
 
     def read(table: model.Table) -> tuple[DataFrame, DataFrame]:
         feed = model.STAGING[table]
         types = model.FEEDS[feed]
-        place = (files or {}).get(feed, f"{{{feed},{feed}.csv}}")
+        usual_names = feed, f"{feed}.csv", f"{list(model.FEEDS).index(feed) + 1:03d}.csv"
+        place = (files or {}).get(feed, "{" + ",".join(usual_names) + "}")
         text = read_feed(spark, f"{folder}/{place}", list(types), table.required)
         if "val_saldo" in types:
             # Rounding here and again to cents could round up twice; cutting digits off cannot.
-            text = text.withColumn("val_saldo", F.regexp_replace("val_saldo", r"(\.\d{4})\d+$", "$1"))
+            four_decimals = F.regexp_replace("val_saldo", r"(\.\d{4})\d+$", "$1")
+            text = text.withColumn("val_saldo", four_decimals)
         values = ", ".join(f"'{name}', {name}" for name in types)
         unreadable = check_fits(text, types).selectExpr(
             f"'{feed}' AS feed", "line_no", "column_name", f"map({values})[column_name] AS text"

@@ -10,13 +10,26 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.model import Table, text_limit
+from arrears.model import ALL_TABLES, Table, text_limit
 from arrears.operators.projection import conform_types
+from arrears.sources.inputs import LazyTables, Tables
 from arrears.sources.scratch import runs_locally, scratch_path
 
 SETTING_PREFIX = "spark.arrears.jdbc."
 VARIABLE_PREFIX = "ARREARS_JDBC_"
 
+# A trial database ends with the application, so it need not wait for the disk at each commit.
+_TRIAL_PROPERTIES = {
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "4000",
+}
+
+
+def range_column(table: Table) -> str:
+    """The numeric column by whose ranges several tasks share the reading of a table."""
+    return table.key or table.columns[0]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,6 +57,7 @@ class Database:
         return cls(spark, url or setting("url") or trial_database_url(spark), login, connections)
 
     def execute(self, *statements: str) -> None:
+        """Run statements that return no rows."""
         with self._connection() as connection:
             for statement in statements:
                 connection.createStatement().execute(statement)
@@ -53,11 +67,12 @@ class Database:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            if catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next():
+            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            if found.next():
                 connection.createStatement().execute(f"DROP TABLE {table.name}")
 
     def create(self, table: Table, longest: Mapping[str, int] | None = None) -> None:
-        """Create a table without keys. A text column is widened if its ``longest`` value needs it."""
+        """Create a table without keys. Text columns are widened to hold their ``longest`` value."""
         columns = ", ".join(
             f"{name} {self._column_type(declared, (longest or {}).get(name) or 0)}"
             + ("" if name in table.optional else " NOT NULL")
@@ -68,7 +83,7 @@ class Database:
     def add_keys(self, table: Table) -> None:
         """Declare the keys. Doing so after the rows are in is several times faster."""
         keys = [
-            f"PRIMARY KEY ({table.key})",
+            *([f"PRIMARY KEY ({table.key})"] if table.key else []),
             *(f"UNIQUE ({', '.join(columns)})" for columns in table.unique),
             *(
                 f"FOREIGN KEY ({column}) REFERENCES {parent.name} ({parent.key})"
@@ -89,11 +104,16 @@ class Database:
             writer = part.write.options(numPartitions=self.connections, batchsize=10_000)
             writer.jdbc(self.url, table.name, "append", dict(self.properties))
 
+    def tables(self) -> Tables:
+        """The warehouse's tables in this database, each read in key ranges of equal width."""
+        known = {table.name: table for table in ALL_TABLES}
+        return LazyTables(known, lambda name: self.read(known[name], self._even_cuts(known[name])))
+
     def read(self, table: Table, key_cuts: Sequence[int] = ()) -> DataFrame:
         """Read a table, with one task for each range of its key between the given cuts."""
-        cuts = sorted(set(key_cuts))
-        lower = ["1 = 1", *(f"{table.key} >= {cut:d}" for cut in cuts)]
-        upper = [*(f"{table.key} < {cut:d}" for cut in cuts), "1 = 1"]
+        column, cuts = range_column(table), sorted(set(key_cuts))
+        lower = ["1 = 1", *(f"{column} >= {cut:d}" for cut in cuts)]
+        upper = [*(f"{column} < {cut:d}" for cut in cuts), "1 = 1"]
         stored = self.spark.read.jdbc(
             self.url,
             table.name,
@@ -102,6 +122,16 @@ class Database:
         )
         return conform_types(stored.toDF(*(name.lower() for name in stored.columns)), table.types)
 
+    def _even_cuts(self, table: Table) -> list[int]:
+        column = range_column(table)
+        with self._connection() as connection:
+            bounds = connection.createStatement().executeQuery(
+                f"SELECT min({column}), max({column}) FROM {table.name}"
+            )
+            bounds.next()
+            low, span = bounds.getLong(1), bounds.getLong(2) - bounds.getLong(1)
+        return [low + span * part // self.connections for part in range(1, self.connections)]
+
     def _column_type(self, declared: str, longest: int) -> str:
         is_mysql = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
         if limit := text_limit(declared):
@@ -129,5 +159,6 @@ def trial_database_url(spark: SparkSession) -> str:
     if not runs_locally(spark):
         raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
     folder = urlparse(scratch_path(spark)).path
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
+    for name, value in {**_TRIAL_PROPERTIES, "derby.stream.error.file": f"{folder}.log"}.items():
+        spark._jvm.java.lang.System.setProperty(name, value)
     return f"jdbc:derby:{folder};create=true"

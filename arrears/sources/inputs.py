@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +27,25 @@ def stream_input(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-class InputFolder(dict):
-    """The input tables of a folder by name. Only those that are asked for need to exist."""
+class LazyTables(Mapping):
+    """Tables by name, each opened when it is first asked for. The others need not exist."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__()
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, names: Collection[str], open_table: Callable[[str], DataFrame]):
+        self._names = names
+        self._open_table = cache(open_table)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._open_table(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
 
-    def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, read_input(self._spark, self._folder, name))
+
+class InputFolder(LazyTables):
+    """The input tables of a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(INPUTS, partial(read_input, spark, folder))

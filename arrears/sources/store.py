@@ -10,6 +10,7 @@ rules of the storage. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -21,6 +22,8 @@ from arrears.sources.files import Folder
 from arrears.sources.json_records import JSON_OPTIONS
 from arrears.sources.scratch import fresh_folder
 
+_log = logging.getLogger(__name__)
+
 COMPLETION_MARKER = "_LOAD_COMPLETE"
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
 
@@ -96,12 +99,20 @@ class Revision(Snapshot):
         self._tables[name] = {**earlier, "schema": schema.jsonValue(), "folders": folders}
         return self._read(added)
 
+    def forget(self, *names: str) -> None:
+        """Leave tables out of this and later revisions. Their files stay for earlier readers."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def publish(self) -> None:
+        """Show this revision to readers. It fails if another writer has published in between."""
         manifest = {"tables": self._tables, "notes": self.notes}
         self._folder.create_text(_manifest_file(self.number), json.dumps(manifest, indent=1))
+        _log.info("published revision %d of %s", self.number, self._folder.location)
 
     def _write(self, name: str, df: DataFrame, file_format: str) -> dict:
         folder = f"{name}/{self.number:06d}-{uuid4().hex[:12]}"
+        _log.info("writing %s", folder)
         df.write.save(self._folder.path(folder), file_format, **_FORMAT_OPTIONS[file_format])
         return {"format": file_format, "schema": df.schema.jsonValue(), "folders": [folder]}
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from arrears.functions.groups import CANCELLED, IN_COLLECTION, PAID
 from arrears.functions.values import MONEY, money_total
 from arrears.operators.dedup import union_all
+from arrears.operators.measures import previous
 from arrears.operators.projection import empty_frame
 from arrears.operators.screening import Screened, required
 from arrears.operators.skew import hot_keys
-from arrears.operators.slices import ordered_groups, previous
+from arrears.operators.slices import ordered_groups
 from arrears.plans.updates import latest_changes, merge_changes, screen_changes
 from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import cached, materialize
@@ -156,7 +157,7 @@ def daily_status_changes(changes: DataFrame, store: Store, late_hours: int = 168
             if(is_late, NULL, 'debts'), num_cda
         ) AS (counter, counted)""",
     )
-    news = sightings.where("counter IS NOT NULL").dropDuplicates([*_DAILY_KEYS, "counter", "counted"])
+    news = sightings.dropna(subset="counter").dropDuplicates([*_DAILY_KEYS, "counter", "counted"])
 
     def summary(tables: Snapshot) -> DataFrame:
         if DAILY_CHANGES in tables:

@@ -23,10 +23,7 @@ from arrears.streaming.sink import KeyedTable, append_rows, run_stream
 LIVE_FACTS = KeyedTable(
     "live_facts",
     "num_cda",
-    {
-        column: model.FACTS.types[column]
-        for column in (*model.FACTS.required, "prob_recuperacao")
-    },
+    {column: model.FACTS.types[column] for column in (*model.FACTS.required, "prob_recuperacao")},
 )
 DEBTOR_BALANCES = KeyedTable(
     "debtor_balances",

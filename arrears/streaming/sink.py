@@ -1,7 +1,8 @@
-"""Writing micro-batches to a store exactly once, at a cost that follows the batch."""
+"""Writing micro-batches to a store exactly once, without rewriting its tables for each."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from arrears.operators.projection import empty_frame
 from arrears.operators.sizing import broadcast_if_small
 from arrears.sources.store import Revision, Snapshot, Store
 
+_log = logging.getLogger(__name__)
+
 # A table that has gathered more folders than this is rewritten as one.
 MOST_FOLDERS = 32
 
@@ -33,6 +36,7 @@ def run_stream(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if store.snapshot().notes.get(note, -1) >= batch_id:
+            _log.info("batch %d of %s was applied before the restart", batch_id, name)
             # The batch still has to be read to its end, or Spark would not save its state.
             batch.write.format("noop").mode("append").save()
             return

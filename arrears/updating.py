@@ -29,16 +29,20 @@ def append_files(store: Store, lines: DataFrame, crosswalk: DataFrame, statuses:
     """Add the debts of raw files that are not stored yet, each with its ``file_id``.
 
     Stored facts are neither changed nor rewritten, so appending the same files again adds nothing.
-    The quarantine shows the unusable lines of the latest delivery.
+    A debt that a change had removed is not stored, so it comes back. The quarantine shows the
+    unusable lines of the latest delivery.
     """
     conformed = materialize(conform_lines(read_lines(lines)))
     screened = screen_file_debts(conformed, crosswalk, statuses)
     with store.revision() as revision:
-        run_together(
+        new = _in_stored_order(new_debts(screened.accepted, revision[FACTS]))
+        added, _ = run_together(
             store.spark,
-            lambda: revision.append(FACTS, new_debts(screened.accepted, revision[FACTS])),
+            lambda: revision.append(FACTS, new),
             lambda: revision.replace(quarantine_of("debt_file_lines"), screened.rejected),
         )
+        if REMOVED_DEBTS in revision:
+            _note_removed(revision, revision[REMOVED_DEBTS].join(added, "num_cda", "left_anti"))
 
 
 def apply_changes(
@@ -56,18 +60,24 @@ def apply_changes(
         with cached(merged):
             run_together(
                 store.spark,
-                lambda: revision.replace(FACTS, merged.where("valor_saldo >= 0")),
+                lambda: revision.replace(FACTS, _in_stored_order(merged.where("valor_saldo >= 0"))),
                 lambda: revision.replace(quarantine_of("debt_changes"), screened.rejected),
             )
-            removed = revision.replace(REMOVED_DEBTS, merged.where("valor_saldo < 0"))
-        if BRIDGE in revision:
-            _relink(revision, removed.selectExpr("num_cda AS fk_cda"))
+            _note_removed(revision, merged.where("valor_saldo < 0"))
 
 
-def _relink(revision: Revision, removed: DataFrame) -> None:
-    """Keep the links of removed debts beside the bridge, to return if their debt does."""
+def _in_stored_order(facts: DataFrame) -> DataFrame:
+    return facts.sortWithinPartitions(*model.FACTS.sorted_by)
+
+
+def _note_removed(revision: Revision, debts: DataFrame) -> None:
+    """Store the removed debts. Their links wait beside the bridge, to return if their debt does."""
+    removed = revision.replace(REMOVED_DEBTS, debts).selectExpr("num_cda AS fk_cda")
+    if BRIDGE not in revision:
+        return
     links = union_all(revision[name] for name in (BRIDGE, REMOVED_LINKS) if name in revision)
     hot = hot_keys(links, "fk_cda")
     for name, how in ((BRIDGE, "anti"), (REMOVED_LINKS, "semi")):
         kept = lookup_join(links, removed, "fk_cda", how, hot=hot, spread_by="fk_devedor")
-        revision.replace(name, kept.select(*links.columns))
+        in_order = kept.select(*links.columns).sortWithinPartitions(*model.BRIDGE.sorted_by)
+        revision.replace(name, in_order)

@@ -46,4 +46,5 @@ def tiny_hot_keys() -> Iterator[None]:
         patch.setattr(skew, "UNPROBED_BYTES", -1)
         patch.setattr(skew, "PROBED_FRACTION", 1.0)
         patch.setattr(skew, "HOT_KEY_ROWS", 5)
+        patch.setattr(skew, "HOT_TASK_SHARE", 0)
         yield

@@ -33,6 +33,7 @@ STATEMENTS = {
     loads.load_star_schema: loads_sql.STAR_ACCOUNT,
     loads.list_rejected_rows: loads_sql.REJECTED_ROWS,
     loads.copy_warehouse_to_database: loads_sql.DATABASE_COPY,
+    loads.copy_staging_to_database: loads_sql.STAGING_DATABASE_COPY,
     loads.stage_debts: loads_sql.STAGED_DEBTS,
     loads.stage_scores: loads_sql.STAGED_SCORES,
     loads.stage_links: loads_sql.STAGED_LINKS,

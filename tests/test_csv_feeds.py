@@ -64,7 +64,7 @@ def test_a_delivery_is_loaded_from_csv(spark, tmp_path):
     texts = {
         "extract.csv": debts,
         "feed_natures.csv": "idNaturezadivida,nomnaturezadivida\n9,IPTU\n4,IPTU\n",
-        "feed_statuses.csv": "codSituacaoCDA,nomSituacaoCDA\n1,Paga\n",
+        "003.csv": "codSituacaoCDA,nomSituacaoCDA\n1,Paga\n",
         "feed_scores.csv": "numCDA,probRecuperacao\n1,0.5\n",
         "feed_links.csv": "idPessoa,numCDA\n7,1\n7,1\n7,2\n",
         "feed_individuals.csv": "idpessoa,descNome,numcpf\n7,Ana,00123\n",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrears import model
-from arrears.operators import dedup, filters, ordering, slices, windows
+from arrears.operators import dedup, filters, measures, ordering, slices, windows
 from arrears.operators.constraints import ConstraintViolation, enforce_constraints
 from arrears.operators.projection import conform_types
 from arrears.operators.sizing import is_small
@@ -30,12 +30,12 @@ def test_sliced_measures_equal_plain_windows(skewed, keys):
         skewed,
         keys,
         ["-amount", "id"],
-        place=slices.position(),
-        size=slices.group_size(),
-        so_far=slices.running("amount"),
-        in_all=slices.total("amount"),
-        before=slices.previous("amount"),
-        after=slices.following("amount"),
+        place=measures.position(),
+        size=measures.group_size(),
+        so_far=measures.running("amount"),
+        in_all=measures.total("amount"),
+        before=measures.previous("amount"),
+        after=measures.following("amount"),
     )
     group = "PARTITION BY key" if keys else ""
     ordered = f"{group} ORDER BY -amount, id"
@@ -53,8 +53,8 @@ def test_sliced_measures_equal_plain_windows(skewed, keys):
 
 def test_measures_after_a_filter_skip_emptied_slices(skewed):
     kept = "id < 40 OR id > 2950"
-    groups = slices.ordered_groups(skewed, ["key"], ["id"]).measure(place=slices.position())
-    measured = groups.where(kept).measure(after=slices.following("place")).rows
+    groups = slices.ordered_groups(skewed, ["key"], ["id"]).measure(place=measures.position())
+    measured = groups.where(kept).measure(after=measures.following("place")).rows
     window = "OVER (PARTITION BY key ORDER BY id)"
     plain = skewed.selectExpr("*", f"row_number() {window} AS place").where(kept)
     assert_same_rows(rows_of(measured), rows_of(plain.selectExpr("*", f"lead(place) {window}")))
@@ -97,6 +97,13 @@ def test_only_large_keys_are_hot(spark):
     assert rows_of(rows.where(hot_keys(rows, "key").holds("key")).distinct()) == [(-1,)]
 
 
+def test_a_key_is_hot_by_its_share_of_a_task_and_cut_in_proportion(spark):
+    keys = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 12 = 1 THEN -2 ELSE id % 50 END AS key"
+    rows = spark.range(3_000_000).selectExpr(keys)
+    pieces = rows.distinct().select("key", hot_keys(rows, "key").pieces("key", tasks=8))
+    assert {key: count for key, count in pieces.collect() if count > 1} == {-1: 64, -2: 16}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_plain_join(skewed, tiny_hot_keys, how):
     lookup = skewed.where("id < 300").groupBy("key").agg(F.max("id").alias("latest"))
@@ -113,7 +120,7 @@ def test_group_totals_do_not_depend_on_hot_keys(skewed, tiny_hot_keys):
 
 
 def test_first_row_is_kept_whole_with_its_nulls(spark):
-    rows = spark.sql("VALUES (1, 2, 5, 'b'), (1, 1, NULL, NULL), (2, 3, 7, 'c') AS t(k, line, n, s)")
+    rows = spark.sql("VALUES (1, 2, 5, 'b'), (1, 1, NULL, NULL), (2, 3, 7, 'c') t(k, line, n, s)")
     assert sorted(rows_of(dedup.keep_first(rows, ["k"], ["line"]))) == [
         (1, 1, None, None),
         (2, 3, 7, "c"),

@@ -27,7 +27,10 @@ STREAMED_TABLES = {
 }
 SIDE_TABLE_ROWS = {
     streams.stream_debtor_balances: ("live_bridge", "SELECT sum(debts) FROM ({result})"),
-    streams.stream_daily_status_changes: ("late_changes", "SELECT sum(late_changes) FROM ({result})"),
+    streams.stream_daily_status_changes: (
+        "late_changes",
+        "SELECT sum(late_changes) FROM ({result})",
+    ),
     streams.stream_current_debts: (
         quarantine_of("current_debts"),
         "SELECT count(*) FROM debt_changes WHERE num_cda IS NULL OR dat_situacao IS NULL",

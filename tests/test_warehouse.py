@@ -37,7 +37,13 @@ CLEAN_DELIVERY = {
     ],
     "feed_scores": [(7, 0.5), (7, 0.9)],
     "feed_links": [(7, 1), (7, 1), (8, 3), (9, 4), (400, 2), (7, 99)],
-    "feed_individuals": [(1, "Ana", "X"), (1, "Bia", "Y"), (2, "Eva", "Y"), (3, "Zé", "X"), (4, "ZE")],
+    "feed_individuals": [
+        (1, "Ana", "X"),
+        (1, "Bia", "Y"),
+        (2, "Eva", "Y"),
+        (3, "Zé", "X"),
+        (4, "ZE"),
+    ],
     "feed_companies": [(1, "Ana Ltda", "Z")],
 }
 
@@ -57,14 +63,19 @@ def copy_of_loaded(loaded, tmp_path):
 
 def test_stored_tables(spark, loaded):
     tables = Store(spark, loaded).snapshot()
-    for table in loading.ALL_TABLES:
+    for table in model.ALL_TABLES:
         declared = [(name, model.spark_type(type_)) for name, type_ in table.types.items()]
         assert tables[table.name].dtypes == declared
     assert_same_rows(rows_of(tables["dim_naturezas"]), [(1, "IPTU"), (2, "ISS"), (3, "Comissão")])
     assert_same_rows(rows_of(tables["jun_cdas_devedores"]), [(1, 7, 1), (2, 8, 3), (3, 9, 4)])
     assert_same_rows(
         rows_of(tables["dim_devedores"]),
-        [(1, "Ana", "X", "PF"), (2, "Eva", "Y", "PF"), (3, "Zé", None, "PF"), (4, "ZE", None, "PF")],
+        [
+            (1, "Ana", "X", "PF"),
+            (2, "Eva", "Y", "PF"),
+            (3, "Zé", None, "PF"),
+            (4, "ZE", None, "PF"),
+        ],
     )
 
 
@@ -144,15 +155,16 @@ def test_debtor_reports_read_the_stored_bridge(spark, loaded):
 
 
 def test_a_store_without_the_marker_reads_as_empty(spark, loaded, tmp_path):
-    unfinished = shutil.copytree(loaded, tmp_path / "store", ignore=shutil.ignore_patterns("_LOAD*"))
+    marker = shutil.ignore_patterns("_LOAD*")
+    unfinished = shutil.copytree(loaded, tmp_path / "store", ignore=marker)
     assert summaries.count_by_nature(spark, str(unfinished)).isEmpty()
 
 
 def test_refused_failed_and_skipped_loads_change_nothing(spark, loaded, tmp_path, monkeypatch):
     before = Store(spark, loaded).snapshot().number
     source = write_tables(tmp_path, {**CODE_LISTS, "feed_debts": [debt(1, cod_situacao_cda=77)]})
-    report = rows_of(loads.load_or_refuse(spark, source, loaded).where("violations > 0 OR published"))
-    assert report == [("fatos_cdas", 1, False)]
+    report = loads.load_or_refuse(spark, source, loaded)
+    assert rows_of(report.where("violations > 0 OR published")) == [("fatos_cdas", 1, False)]
     assert rows_of(loads.load_once(spark, source, loaded)) == [("skipped", True, 110, 3, 5078)]
     monkeypatch.setattr(loading, "store_star", lambda _: 1 // 0)
     with pytest.raises(ZeroDivisionError):
@@ -192,7 +204,34 @@ def test_appending_the_same_files_twice_adds_once(spark, copy_of_loaded, tmp_pat
     assert rows_of(totals) == [(111, 1, Decimal("5080.50"))]
 
 
-def test_the_database_copy_has_keys_and_survives_reruns_and_doubled_writes(spark, loaded, monkeypatch):
+@pytest.mark.parametrize("bring_back", [updates.append_debt_files, loads.load_star_schema])
+def test_a_removed_debt_that_comes_back_is_stored_once(spark, copy_of_loaded, tmp_path, bring_back):
+    lines = [
+        (1, 1, "numCDA,anoInscricao,idNaturezaDivida,codSituacaoCDA,DatSituacao,ValSaldo"),
+        (1, 2, "8,2025,9,1,2025-05-01,1"),
+    ]
+    removal = {"debt_changes": [change(1, 8, datetime(2025, 4, 1), -1)], "debt_file_lines": lines}
+    source = write_tables(tmp_path / "first", {**CODE_LISTS, **removal})
+    updates.upsert_debt_changes(spark, source, copy_of_loaded)
+    bring_back(spark, source, copy_of_loaded)
+
+    later = {**CODE_LISTS, "debt_changes": [change(2, 8, datetime(2025, 6, 1), 80)]}
+    updates.upsert_debt_changes(spark, write_tables(tmp_path / "later", later), copy_of_loaded)
+    owed = loading.open_warehouse(spark, copy_of_loaded).owed.where("num_cda = 8")
+    assert rows_of(owed.select("id_devedor", "valor_saldo")) == [(3, 80)]
+
+
+def test_reports_read_a_warehouse_in_a_database(spark, loaded):
+    url = trial_database_url(spark)
+    loads.copy_staging_to_database(spark, loaded, url)
+    loads.copy_warehouse_to_database(spark, loaded, url)
+    for job in (searches.search_debts, searches.debtor_details, extracts.debts_in_phase):
+        assert_same_rows(rows_of(job(spark, url)), rows_of(job(spark, loaded)))
+
+
+def test_the_database_copy_has_keys_and_survives_reruns_and_doubled_writes(
+    spark, loaded, monkeypatch
+):
     monkeypatch.setenv("ARREARS_JDBC_URL", trial_database_url(spark))
     first = rows_of(loads.copy_warehouse_to_database(spark, loaded))
     assert ("fatos_cdas", 110, 109, 5078, 0) in first
