@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one and show or export its result."""
+"""The command line: list or describe the jobs, or run one and show or export its result."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -50,17 +52,38 @@ def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
     return arguments
 
 
+def _listing(known: dict[str, Job]) -> str:
+    """The jobs under their modules' headings, each with the first line of its description."""
+    lines = []
+    for module, members in groupby(known.values(), inspect.getmodule):
+        lines += ["", inspect.getdoc(module).splitlines()[0]]
+        lines += [f"  {job.__name__:30} {inspect.getdoc(job).splitlines()[0]}" for job in members]
+    return "\n".join(lines[1:])
+
+
+def _description(job: Job) -> str:
+    settings = []
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.kind is parameter.VAR_KEYWORD:
+            settings += Search.__annotations__
+        else:
+            settings.append(f"{parameter.name}={parameter.default}")
+    return f"{inspect.getdoc(job)}\n\nSettings: {', '.join(settings) or 'none'}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="arrears", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    commands.add_parser("describe", help="tell what a job does and takes").add_argument("job")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job")
-    run.add_argument("source", help="a folder of input tables, or a loaded store")
+    run.add_argument("source", help="a folder of input tables, a loaded store or a JDBC URL")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="arguments of the job")
-    run.add_argument("--json", metavar="FOLDER", help="write the whole result to a new folder")
-    run.add_argument("--parquet", metavar="FOLDER", help="write the whole result to a new folder")
-    run.add_argument("--rows", type=int, default=100, help="rows to show if nothing is written")
+    output = run.add_mutually_exclusive_group()
+    output.add_argument("--json", metavar="FOLDER", help="write the result to a new folder")
+    output.add_argument("--parquet", metavar="FOLDER", help="write the result to a new folder")
+    output.add_argument("--rows", type=int, default=100, help="rows to show instead")
     return parser
 
 
@@ -69,21 +92,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser, known = _parser(), all_jobs()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, job in known.items():
-            print(f"{name:30} {inspect.getdoc(job)}")
+        print(_listing(known))
         return
     if options.job not in known:
         parser.error(f"there is no job {options.job}; see 'arrears list'")
     job = known[options.job]
+    if options.command == "describe":
+        print(_description(job))
+        return
     try:
         arguments = job_arguments(job, options.settings)
     except ValueError as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("arrears").setLevel(logging.INFO)
     result = job(get_session(f"arrears {options.job}"), options.source, **arguments)
     if options.json:
         export_json(result, options.json, JSON_NAMES)
-    if options.parquet:
+    elif options.parquet:
         result.write.parquet(options.parquet)
-    if not (options.json or options.parquet):
+    else:
         result.show(options.rows, truncate=False)

@@ -10,65 +10,118 @@ from arrears.sources.inputs import InputFolder, read_input
 
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Every primary or unique key that comes more than once in a raw feed."""
+    """Every primary or unique key that comes more than once in a raw feed.
+
+    The load resolves most repeats silently; this shows how many there are. One row per repeated
+    value, with its number of lines and the first of them. Keys with a missing part may repeat.
+    """
     return feed_checks.repeated_keys(InputFolder(spark, source))
 
 
 def check_required_columns(spark: SparkSession, source: str) -> DataFrame:
-    """The missing values in every feed column that a stored table requires."""
+    """The missing values in every feed column that a stored table requires.
+
+    It warns of a broken export before the load fills its quarantine. One row per column, even if
+    nothing is missing. Empty text counts as missing.
+    """
     return feed_checks.missing_values(InputFolder(spark, source))
 
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Every code, debt or person that a feed refers to and no feed defines."""
+    """Every code, debt or person that a feed refers to and no feed defines.
+
+    It reveals feeds that are incomplete or were cut at different times. One row per reference and
+    missing key, with the number of lines that use it and the first of them.
+    """
     return feed_checks.undefined_references(InputFolder(spark, source))
 
 
 def check_value_fit(spark: SparkSession, source: str) -> DataFrame:
-    """Every raw value that is too long or too large for its column."""
+    """Every raw value that is too long or too large for its column.
+
+    A database would refuse or truncate these. One row per value, with its size and the limit:
+    characters for text, and digits before the point for a balance.
+    """
     return feed_checks.oversized_values(InputFolder(spark, source))
 
 
 def profile_feed_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Rows, nulls, longest text and estimated distinct values of every feed column."""
+    """Rows, nulls, longest text and estimated distinct values of every feed column.
+
+    Compared with the last delivery's profile, it shows a changed export at the cost of one scan.
+    Only the distinct values are estimated, with a standard error under 1%.
+    """
     return feed_checks.column_profiles(InputFolder(spark, source))
 
 
 def approx_frequent_debtors(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
-    """The persons who hold a large share of the raw link feed."""
+    """The persons who hold a large share of the raw link feed.
+
+    They are placeholders or giant debtors, and worth knowing before the load. Candidates come from
+    a summary of fixed size and are then counted exactly, so the feed is never shuffled.
+    """
     return feed_checks.frequent_persons(read_input(spark, source, "feed_links"), share)
 
 
 def reconcile_debt_feed(spark: SparkSession, source: str) -> DataFrame:
-    """Account for every line and every cent between the debt feed and the fact table."""
+    """Account for every line and every cent between the debt feed and the fact table.
+
+    It answers the auditor who asks why the warehouse's total differs from the source's. Each line
+    has one of six fates, from having no number to being loaded, and the six rows add up to the
+    feed.
+    """
     return audits.debt_feed_reconciliation(open_staging(spark, source))
 
 
 def conflicting_debt_repeats(spark: SparkSession, source: str) -> DataFrame:
-    """The debts whose repeated lines disagree, so that keeping the first loses something."""
+    """The debts whose repeated lines disagree, so that keeping the first loses something.
+
+    Such repeats may be corrections that the load ignores. One row per debt, with its first and last
+    line, their balances, and the columns that differ.
+    """
     return audits.conflicting_repeats(read_input(spark, source, "feed_debts"))
 
 
 def entry_date_repairs(spark: SparkSession, source: str) -> DataFrame:
-    """Per registration year, the entry dates that the load keeps, raises or cannot read."""
+    """Per registration year, the entry dates that the load keeps, raises or cannot read.
+
+    It tells how far the stored entry dates can be trusted for each year. ``other_year`` counts the
+    kept dates that lie outside the year of registration.
+    """
     return audits.entry_date_repairs(read_input(spark, source, "feed_debts"))
 
 
 def blanked_tax_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Every person who loses a tax id in the load, with the one who keeps it."""
+    """Every person who loses a tax id in the load, with the one who keeps it.
+
+    Equal names suggest one person registered twice, and many ``claimants`` suggest a placeholder.
+    Individuals and companies are treated apart, as in the load.
+    """
     return audits.blanked_tax_ids(open_staging(spark, source))
 
 
 def person_id_clashes(spark: SparkSession, source: str) -> DataFrame:
-    """The ids that an individual and a company share, with the debt charged to them."""
+    """The ids that an individual and a company share, with the debt charged to them.
+
+    The load gives such an id to the individual, who may then be asked to pay a company's debt. One
+    row per id, with both names and tax ids, for a clerk to decide.
+    """
     return audits.person_id_clashes(open_staging(spark, source))
 
 
 def dropped_links(spark: SparkSession, source: str) -> DataFrame:
-    """The links that the load drops without a word, and which end is to blame."""
+    """The links that the load drops without a word, and which end is to blame.
+
+    One row per pair. Each end is 'loaded', 'not_loaded' if it was delivered and left out, or
+    'unknown' if no feed has it, which tells a cleaning rule from a gap in the delivery.
+    """
     return audits.dropped_links(open_staging(spark, source))
 
 
 def debts_without_debtor(spark: SparkSession, source: str) -> DataFrame:
-    """The loaded debts that nobody can be asked to pay."""
+    """The loaded debts that nobody can be asked to pay.
+
+    They count in every total but cannot be collected. ``lost_debtors`` is the number of persons
+    that their links name in vain, and 0 where nobody was named.
+    """
     return audits.debts_without_debtor(open_staging(spark, source))

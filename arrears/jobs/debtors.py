@@ -9,30 +9,56 @@ from arrears.plans import debtors
 
 
 def debtor_exposure(spark: SparkSession, source: str) -> DataFrame:
-    """What each debtor owes, in full and with shared debts split evenly."""
+    """What each debtor owes, in full and with shared debts split evenly.
+
+    The full balance is what a debtor can be asked to pay. The apportioned one adds up over debtors
+    without counting any debt twice. One row per debtor with a debt of any status.
+    """
     return debtors.exposure(open_warehouse(spark, source))
 
 
 def debtor_statements(spark: SparkSession, source: str) -> DataFrame:
-    """Every debtor's debts from oldest to newest, with a running balance."""
+    """Every debtor's debts from oldest to newest, with a running balance.
+
+    These are the lines of the notices sent to debtors, so a shared debt appears in full on each,
+    and no statement is cut short. The longest are spread over many tasks.
+    """
     return debtors.statements(open_warehouse(spark, source))
 
 
 def top_debtors_by_tax_group(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
-    """The largest debtors in collection for each tax group."""
+    """The largest debtors in collection for each tax group.
+
+    It is the call list of each tax's collection team: ``top`` rows per group, by falling balance. A
+    shared debt counts in full for each debtor.
+    """
     return debtors.top_by_tax_group(open_warehouse(spark, source), top)
 
 
 def debtor_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """All debtors ranked by balance and classed by their cumulative share."""
+    """All debtors ranked by balance and classed by their cumulative share.
+
+    Class A is the few who together owe 80% of the money and deserve personal attention, B those who
+    bring that to 95%, and C the rest.
+    """
     return debtors.concentration(open_warehouse(spark, source))
 
 
 def co_debtor_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """The pairs of debtors who are liable for the same debts, and for how much."""
+    """The pairs of debtors who are liable for the same debts, and for how much.
+
+    An ``overlap`` near 1 marks partners or spouses, who are best approached together. A debt with n
+    debtors adds to n(n-1)/2 rows, so where some debts have many thousands, ``debtor_groups`` is the
+    better tool.
+    """
     return debtors.co_debtor_pairs(open_warehouse(spark, source))
 
 
 def company_group_exposure(spark: SparkSession, source: str) -> DataFrame:
-    """The debt of each company over all its branches."""
+    """The debt of each company over all its branches.
+
+    Branches are separate debtors but one legal person, told by the first eight digits of the CNPJ.
+    A debt that several branches are liable for counts once. One row per company, with or without
+    debts.
+    """
     return debtors.company_group_exposure(open_warehouse(spark, source))

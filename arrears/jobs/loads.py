@@ -30,7 +30,14 @@ def load_feeds_to_warehouse(
     target: str | None = None,
     files: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Load a folder of seven CSV feeds into all twelve tables and report what was stored."""
+    """Load a folder of seven CSV feeds into all twelve tables and report what was stored.
+
+    This is the main entry point. A line that breaks a constraint goes to its table's quarantine
+    with the reason, and a value of the wrong type to ``quarantine/unreadable_values``; neither
+    stops the load. Keys and references are checked before the tables are published together, and
+    the completion marker is written last. ``files`` maps a feed to its file, folder or pattern
+    where that has none of the usual names. One row per table, counted as read back.
+    """
     store = Store(spark, target)
     feeds, unreadable = read_csv_feeds(spark, source, files)
     loading.load(feeds, store, side_tables={quarantine_of("unreadable_values"): unreadable})
@@ -38,12 +45,22 @@ def load_feeds_to_warehouse(
 
 
 def load_once(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the feed tables unless the store is complete; finish a load that was cut short."""
+    """Load the feed tables unless the store is complete; finish a load that was cut short.
+
+    It is safe to start from a scheduler any number of times. The one row gives the ``outcome``,
+    'loaded' or 'skipped', and the facts, links and balance that a reader of the store now gets.
+    """
     return _start_load(InputFolder(spark, source), Store(spark, target))
 
 
-def load_once_with_restart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rehearse a restart: stop a load halfway, start it twice more, and show what readers get."""
+def load_once_with_restart(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Rehearse a restart: stop a load halfway, start it twice more, and show what readers get.
+
+    It proves on real feeds that an unfinished store reads as empty, that the second start finishes
+    it without doubling rows, and that the third leaves it alone. One row per ``attempt``.
+    """
     feeds, store = InputFolder(spark, source), Store(spark, target)
     return union_all(
         _start_load(feeds, store, stop_after_staging=attempt == 1).selectExpr(
@@ -67,7 +84,12 @@ def _start_load(feeds: InputFolder, store: Store, stop_after_staging: bool = Fal
 
 
 def load_or_refuse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load only if no line breaks a constraint, and report the violations of each table."""
+    """Load only if no line breaks a constraint, and report the violations of each table.
+
+    Use it where an incomplete warehouse is worse than a stale one. All lines are judged before
+    anything is written, so a refused delivery leaves an earlier load as it was. One row per table;
+    ``published`` is the same in all.
+    """
     violations = loading.load_if_clean(InputFolder(spark, source), Store(spark, target))
     rows = ", ".join(f"('{name}', {count}L)" for name, count in violations.items())
     report = spark.sql(f"VALUES {rows} AS report(table_name, violations)")
@@ -75,7 +97,11 @@ def load_or_refuse(spark: SparkSession, source: str, target: str | None = None)
 
 
 def load_staging_layer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the seven staging tables and account for every line of the feeds."""
+    """Store the seven staging tables and account for every line of the feeds.
+
+    This is the first half of the load. One row per table tells how many lines were read, dropped as
+    repeats, rejected into quarantine and stored, so that none goes missing unnoticed.
+    """
     feeds, store = InputFolder(spark, source), Store(spark, target)
     loading.load_staging_layer(feeds, store)
     read = {table: [feeds[feed]] for table, feed in model.STAGING.items()}
@@ -83,7 +109,11 @@ def load_staging_layer(spark: SparkSession, source: str, target: str | None = No
 
 
 def load_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the star from the stored staging tables, staging ``source`` first if there are none."""
+    """Build the star from the stored staging tables, staging ``source`` first if there are none.
+
+    This is the second half of the load, and can be repeated without the feeds. One row per table
+    tells how many staged rows were read, dropped, rejected into quarantine and stored.
+    """
     store = Store(spark, target)
     if not loading.has_staging_layer(store):
         loading.load_staging_layer(InputFolder(spark, source), store)
@@ -97,7 +127,12 @@ def load_star_schema(spark: SparkSession, source: str, target: str | None = None
 
 
 def list_rejected_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List every line that the load refuses, and store each feed's as delivered, to send back."""
+    """List every line that the load refuses, and store each feed's as delivered, to send back.
+
+    The source system can only mend what it can find, so each row names the feed and line, the table
+    that refused it and the first column at fault. Lines that are merely dropped, such as repeats
+    and negative balances, are no faults and are not listed.
+    """
     staging = open_staging(spark, source)
     rejected = materialize(rejected_lines(staging))
     with Store(spark, target).revision() as revision:
@@ -113,14 +148,23 @@ def list_rejected_rows(spark: SparkSession, source: str, target: str | None = No
 def copy_warehouse_to_database(
     spark: SparkSession, source: str, url: str | None = None
 ) -> DataFrame:
-    """Copy the star schema with its keys to a database, and compare what that then returns."""
+    """Copy the star schema with its keys to a database, and compare what that then returns.
+
+    It serves tools that speak only SQL. The address comes from ``url`` or from the settings that
+    ``Database`` reads. Earlier copies are replaced. One row per table gives its rows, null cells
+    and balance in the database; the job fails unless ``differing_rows`` is 0.
+    """
     database = Database.from_settings(spark, url)
     parents_first = [[model.NATURES, model.STATUSES, model.DEBTORS], [model.FACTS], [model.BRIDGE]]
     return copy_to_database(open_warehouse(spark, source).pinned_tables(), parents_first, database)
 
 
 def copy_staging_to_database(spark: SparkSession, source: str, url: str | None = None) -> DataFrame:
-    """Copy the seven staging tables with their keys to a database, and compare the copy."""
+    """Copy the seven staging tables with their keys to a database, and compare the copy.
+
+    Operational systems want the normalised layer, which still has the negative balances, the
+    collection phase and every link. It works and reports like ``copy_warehouse_to_database``.
+    """
     database, store = Database.from_settings(spark, url), Store(spark, source)
     tables = store.snapshot() if store.exists() else materialize_all(open_staging(spark, source))
     declared = {table.name: tables[table.name].select(*table.columns) for table in model.STAGING}
@@ -133,27 +177,47 @@ def _stage(spark: SparkSession, source: str, target: str | None, table: model.Ta
 
 
 def stage_debts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store each debt's first line with a repaired entry time, merged nature and whole cents."""
+    """Store each debt's first line with a repaired entry time, merged nature and whole cents.
+
+    A later line never stands in for a bad first one. First lines that lack a required value, have
+    an unknown nature or are too large to store go to quarantine. Returns the table ``cda``.
+    """
     return _stage(spark, source, target, model.STAGED_DEBTS)
 
 
 def stage_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store each debt's first recovery score."""
+    """Store each debt's first recovery score.
+
+    With one row per debt, adding scores can never multiply facts. NaN becomes null, and lines
+    without a number go to quarantine. Returns the table ``probabilidades``.
+    """
     return _stage(spark, source, target, model.STAGED_SCORES)
 
 
 def stage_links(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the links from debts to persons as delivered, refusing only incomplete ones."""
+    """Store the links from debts to persons as delivered, refusing only incomplete ones.
+
+    Repeats and orphans stay, so that what the bridge leaves out can be traced later. Lines that
+    lack either end go to quarantine. Returns the table ``cda_devedores``.
+    """
     return _stage(spark, source, target, model.STAGED_LINKS)
 
 
 def stage_individuals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store one row per individual, leaving each tax id with its first holder only."""
+    """Store one row per individual, leaving each tax id with its first holder only.
+
+    A later holder keeps the row and loses the CPF, so that tax ids are unique and no debt loses its
+    debtor. Rows with a missing or overlong value go to quarantine. Returns the table
+    ``devedores_pf``.
+    """
     return _stage(spark, source, target, model.STAGED_INDIVIDUALS)
 
 
 def stage_companies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store one row per company, leaving each tax id with its first holder only."""
+    """Store one row per company, leaving each tax id with its first holder only.
+
+    The rules are those of ``stage_individuals``, for the CNPJ. Returns the table ``devedores_pj``.
+    """
     return _stage(spark, source, target, model.STAGED_COMPANIES)
 
 
@@ -166,22 +230,39 @@ def _load_code_list(
 
 
 def load_natures(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the natures, merged by name and numbered afresh, in staging and as a dimension."""
+    """Store the natures, merged by name and numbered afresh, in staging and as a dimension.
+
+    The source lists one kind of debt under several codes, which would split every report. Names
+    that are exactly equal become one nature, numbered in the order of first appearance. Lines
+    without a code or a name go to quarantine. Returns the table ``dim_naturezas``.
+    """
     return _load_code_list(spark, source, target, model.NATURES)
 
 
 def load_statuses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store one row per status code, in staging and as a dimension."""
+    """Store one row per status code, in staging and as a dimension.
+
+    Lines without a code or a name go to quarantine, and so do repeats of a code, which might give
+    it another meaning. Returns the table ``dim_situacoes``.
+    """
     return _load_code_list(spark, source, target, model.STATUSES)
 
 
 def nature_crosswalk(spark: SparkSession, source: str) -> DataFrame:
-    """Map each nature code of the feed to its merged id."""
+    """Map each nature code of the feed to its merged id.
+
+    Use it to rekey any other data that carries the source's codes. A code that was listed under
+    several names takes its last, so joining to this map never multiplies rows.
+    """
     return open_staging(spark, source).crosswalk.toDF("old_id", *model.NATURES.columns)
 
 
 def load_dim_debtors(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store individuals and companies as one dimension with unique ids and tax ids."""
+    """Store individuals and companies as one dimension with unique ids and tax ids.
+
+    Links do not say which kind of person they mean, so an id must name one debtor: the individual
+    wins it. A company with an individual's tax id goes to quarantine. Returns ``dim_devedores``.
+    """
     wh = build_warehouse(open_staging(spark, source))
     with Store(spark, target).revision() as revision:
         debtors = store_table(revision, model.DEBTORS, wh.debtors, wh.debtor_screening)
@@ -190,7 +271,12 @@ def load_dim_debtors(spark: SparkSession, source: str, target: str | None = None
 
 
 def load_fact_debts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the fact table: cleaned debts with their scores, without negative balances."""
+    """Store the fact table: cleaned debts with their scores, without negative balances.
+
+    Every report starts from these rows. Debts without a status time or with an unlisted status go
+    to quarantine; unscored, paid and cancelled ones stay. The key, the required columns and both
+    references are checked before publishing. Returns the table ``fatos_cdas``.
+    """
     wh = build_warehouse(open_staging(spark, source))
     parents = {table.name: wh.table(table) for table in model.FACTS.references.values()}
     with Store(spark, target).revision() as revision:
@@ -199,8 +285,15 @@ def load_fact_debts(spark: SparkSession, source: str, target: str | None = None)
     return facts
 
 
-def load_debt_debtor_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the bridge between debts and debtors, without repeats or orphans."""
+def load_debt_debtor_bridge(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Store the bridge between debts and debtors, without repeats or orphans.
+
+    A debt can have several debtors, so they are kept apart from the facts, whose sums stay right.
+    Pairs are numbered from 1 without gaps, and checked against both parents before publishing.
+    Returns the table ``jun_cdas_devedores``.
+    """
     wh = build_warehouse(open_staging(spark, source))
     parents = materialize_all(
         {

@@ -11,46 +11,83 @@ from arrears.plans import outcomes
 
 
 def score_calibration(spark: SparkSession, source: str) -> DataFrame:
-    """The recovery scores against what became of closed debts, in ten bands."""
+    """The recovery scores against what became of closed debts, in ten bands.
+
+    The scores come from an outside model, and worklists rely on them. Where they are right, a
+    band's ``paid_rate`` is close to its ``mean_score``.
+    """
     return outcomes.score_calibration(open_warehouse(spark, source))
 
 
 def recalibrate_scores(spark: SparkSession, source: str) -> DataFrame:
-    """A rising map from the outside score to the observed chance of payment."""
+    """A rising map from the outside score to the observed chance of payment.
+
+    It keeps the order of the scores and mends their level, by isotonic regression on paid and
+    cancelled debts. One row per distinct score.
+    """
     return scores.recalibrate_scores(open_warehouse(spark, source))
 
 
 def fill_missing_scores(
     spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """An estimated recovery score for every debt, learned from the scored ones."""
+    """An estimated recovery score for every debt, learned from the scored ones.
+
+    Unscored debts would otherwise be missing from every worklist. A logistic model sees year,
+    balance, nature and phase. Scored debts with the ``role`` 'test' are held out, to measure it by.
+    """
     return scores.estimate_scores(open_warehouse(spark, source), as_of_year)
 
 
 def predict_debt_payment(
     spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Each debt's chance of ending in payment, learned from paid and cancelled ones."""
+    """Each debt's chance of ending in payment, learned from paid and cancelled ones.
+
+    It is a second opinion that does not depend on the outside score. A logistic model sees year,
+    balance, nature and phase. Closed debts with the ``role`` 'test' are held out, to measure it by.
+    """
     return scores.predict_payment(open_warehouse(spark, source), as_of_year)
 
 
-def time_to_payment(spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR) -> DataFrame:
-    """Per tax group, the share of debts paid within each number of years."""
+def time_to_payment(
+    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+) -> DataFrame:
+    """Per tax group, the share of debts paid within each number of years.
+
+    Averaging over paid debts alone would flatter recovery, so open debts count for as long as they
+    were observed, and cancellation is a competing end. One row per tax group and duration.
+    """
     return outcomes.time_to_payment(open_warehouse(spark, source), last_year=as_of_year - 1)
 
 
 def forecast_registrations(
     spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Each nature's registrations for three years, from the trend of the ten before."""
+    """Each nature's registrations for three years, from the trend of the ten before.
+
+    It gives a first figure for staffing and budgets. The trend is a least-squares line in which
+    years without debts count as 0, and no forecast is negative.
+    """
     return outcomes.registration_forecast(open_warehouse(spark, source), last_year=as_of_year - 1)
 
 
-def segment_debtors(spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR) -> DataFrame:
-    """Five segments of debtors by the number, size and age of their debts."""
+def segment_debtors(
+    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+) -> DataFrame:
+    """Five segments of debtors by the number, size and age of their debts.
+
+    Each segment can get its own way of collecting, from a letter to a lawsuit. One row per debtor
+    with a debt; segments are found by k-means and numbered from the smallest balances up.
+    """
     return segments.segment_debtors(open_warehouse(spark, source), as_of_year)
 
 
 def flag_unusual_debts(spark: SparkSession, source: str, flagged_share: float = 0.01) -> DataFrame:
-    """All debts ranked by how unlike the others of their nature they are."""
+    """All debts ranked by how unlike the others of their nature they are.
+
+    It directs a limited review to likely errors. Balance, year, entry date, status, status date and
+    score are each judged among comparable debts; ``oddest_aspect`` says what to look at, and the
+    top ``flagged_share`` is ``flagged``.
+    """
     return outliers.unusual_debts(open_warehouse(spark, source), flagged_share)

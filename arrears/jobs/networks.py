@@ -9,25 +9,47 @@ from arrears.sources.inputs import InputFolder, read_input
 
 
 def debtor_groups(spark: SparkSession, source: str) -> DataFrame:
-    """The groups of persons that shared debts tie together, directly or through others."""
+    """The groups of persons that shared debts tie together, directly or through others.
+
+    A group is best pursued as one case. One row per linked person, with the group's smallest id,
+    its persons and its debts. Chains of any length are followed.
+    """
     return networks.debtor_groups(read_input(spark, source, "feed_links"))
 
 
 def liability_reach(spark: SparkSession, source: str, sources: int = 10) -> DataFrame:
-    """Who is tied to the persons with the most debts, and how closely."""
+    """Who is tied to the persons with the most debts, and how closely.
+
+    It traces outwards from the largest debtors to others who may answer for them. One row per
+    person reached through shared debts, with the fewest ``hops`` and the source at that distance.
+    """
     return networks.liability_reach(read_input(spark, source, "feed_links"), sources)
 
 
 def resolve_debtor_identities(spark: SparkSession, source: str) -> DataFrame:
-    """The ids under which one person or company was registered, by shared tax ids."""
+    """The ids under which one person or company was registered, by shared tax ids.
+
+    A debtor who is split over several ids looks smaller than they are. Punctuation and lost leading
+    zeros are ignored, placeholders tie nobody, and chains of any length are followed. One row per
+    id.
+    """
     return identities.resolve_identities(InputFolder(spark, source))
 
 
 def similar_debtor_names(spark: SparkSession, source: str) -> DataFrame:
-    """The names that are one typing error apart."""
+    """The names that are one typing error apart.
+
+    They are candidates for double registration. Names are compared without case, accents and stray
+    spaces, within individuals and within companies. Every such pair is found.
+    """
     return identities.similar_names(InputFolder(spark, source))
 
 
 def match_debtor_records(spark: SparkSession, source: str) -> DataFrame:
-    """The person that each record without a usable tax id stands for, with the evidence."""
+    """The person that each record without a usable tax id stands for, with the evidence.
+
+    It complements ``resolve_debtor_identities``. Names that agree up to a typing error are one
+    person if the name is rare, or if the records share a debt or their co-debtors. A record without
+    a match has its own id as ``person_id`` and no evidence.
+    """
     return identities.match_records(InputFolder(spark, source))

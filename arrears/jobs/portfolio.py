@@ -13,52 +13,94 @@ from arrears.sources.store import Store
 def classify_debts(
     spark: SparkSession, source: str, target: str | None = None, as_of_year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Store a flat reporting table of every debt with its names, groups and age."""
+    """Store a flat reporting table of every debt with its names, groups and age.
+
+    Analysts can then filter and group without joins and without knowing the rules that tell a tax
+    group or a status group from a name. Returns the table ``classified_debts``.
+    """
     debts = portfolio.classified_debts(open_warehouse(spark, source), as_of_year)
     with Store(spark, target).revision() as revision:
         return revision.replace("classified_debts", debts)
 
 
 def portfolio_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Debts and balance by tax group, status group and year, with every subtotal."""
+    """Debts and balance by tax group, status group and year, with every subtotal.
+
+    A dashboard can drill down in it without touching the facts. Null marks a column that is summed
+    over; debts outside all groups show as 'Outros'.
+    """
     return portfolio.cube(open_warehouse(spark, source))
 
 
-def portfolio_aging(spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR) -> DataFrame:
-    """The debts in collection by tax group and age, with the money expected back."""
+def portfolio_aging(
+    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+) -> DataFrame:
+    """The debts in collection by tax group and age, with the money expected back.
+
+    Old debt is rarely recovered, so this is the basis of the allowance for losses. One row per tax
+    group and age band. The expectation is balance times score, over the debts that have one.
+    """
     return portfolio.aging(open_warehouse(spark, source), as_of_year)
 
 
 def debt_percentile_buckets(spark: SparkSession, source: str) -> DataFrame:
-    """Every debt's place on its tax group's concentration curve."""
+    """Every debt's place on its tax group's concentration curve.
+
+    It names the debts behind ``balance_concentration``, such as those under a threshold for going
+    to court. Each has its rank, its percentile ``bucket`` and the group's balance up to it.
+    """
     return portfolio.percentile_buckets(open_warehouse(spark, source))
 
 
 def balance_spread_by_nature(spark: SparkSession, source: str) -> DataFrame:
-    """Each nature's exact quartiles, extreme balances and Gini coefficient."""
+    """Each nature's exact quartiles, extreme balances and Gini coefficient.
+
+    Balances have heavy tails, so a mean says little about a nature. An extreme debt lies more than
+    three interquartile ranges above the upper quartile.
+    """
     return portfolio.balance_spread(open_warehouse(spark, source))
 
 
 def collection_worklist(spark: SparkSession, source: str, target_percent: int = 80) -> DataFrame:
-    """The fewest debts in collection that hold most of the money expected back."""
+    """The fewest debts in collection that hold most of the money expected back.
+
+    It tells collectors where to begin: debts by falling balance times score, until they make up
+    ``target_percent`` of the total. Debts without a usable score are not considered.
+    """
     return portfolio.collection_worklist(open_warehouse(spark, source), target_percent)
 
 
 def audit_sample_by_balance(spark: SparkSession, source: str, points: int = 500) -> DataFrame:
-    """A repeatable audit sample in which a debt's chance grows with its balance."""
+    """A repeatable audit sample in which a debt's chance grows with its balance.
+
+    This is monetary-unit sampling: evenly spaced ``points`` are laid over all the money. One row
+    per debt that is hit, with the part of the total that it stands for.
+    """
     return portfolio.audit_sample(open_warehouse(spark, source), points)
 
 
 def approx_balance_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """The concentration curves within 0.05 percentage points, without sorting."""
+    """The concentration curves within 0.05 percentage points, without sorting.
+
+    It needs one pass and shuffles only a histogram, so it suits frequent refreshes of a very large
+    portfolio. One row per tax group and checkpoint.
+    """
     return estimates.balance_concentration(open_warehouse(spark, source))
 
 
 def approx_balance_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated balance percentiles of each nature and of the whole portfolio."""
+    """Estimated balance percentiles of each nature and of the whole portfolio.
+
+    It takes one pass where ``balance_spread_by_nature`` sorts. Each figure is a real balance whose
+    rank is off by well under a thousandth. The whole portfolio has a null nature.
+    """
     return estimates.balance_percentiles(open_warehouse(spark, source))
 
 
 def approx_distinct_debtors(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated numbers of different debtors by nature and year, with all subtotals."""
+    """Estimated numbers of different debtors by nature and year, with all subtotals.
+
+    Debtors cannot be added up, as one owes in many cells. Each cell has a sketch with a standard
+    error under 1%, and subtotals merge those. Null marks a column that is summed over.
+    """
     return estimates.distinct_debtors(open_warehouse(spark, source))

@@ -29,7 +29,12 @@ MID_SIZED_SERVICE_TAX = Search(
 def search_debts(
     spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR, **arguments: object
 ) -> DataFrame:
-    """One page of debts, by default the hundred oldest. Takes the arguments of ``Search``."""
+    """One page of debts, by default the hundred oldest. Takes the arguments of ``Search``.
+
+    Every filter, the order and the page are optional; invalid ones raise ``ValueError`` before
+    anything is read. Each row has its ``row_no`` among all matches, and the debt's number, balance,
+    age, status code, nature and score.
+    """
     wanted = Search(**arguments)
     return search.search_debts(open_warehouse(spark, source), wanted, as_of_year)
 
@@ -37,7 +42,11 @@ def search_debts(
 def search_debts_filtered(
     spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR, **arguments: object
 ) -> DataFrame:
-    """The second page of mid-sized service-tax debts, largest first; arguments override it."""
+    """The second page of mid-sized service-tax debts, largest first; arguments override it.
+
+    It is a standing search that uses text, ranges, order and paging together, and shows how to keep
+    others: as a ``Search`` value.
+    """
     wanted = replace(MID_SIZED_SERVICE_TAX, **arguments)
     return search.search_debts(open_warehouse(spark, source), wanted, as_of_year)
 
@@ -45,14 +54,23 @@ def search_debts_filtered(
 def export_search_pages(
     spark: SparkSession, source: str, target: str | None = None, as_of_year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Export every debt with its place and page as JSON, and return the export as read back."""
+    """Export every debt with its place and page as JSON, and return the export as read back.
+
+    Paging through everything would scan the facts once per page; this numbers them once, largest
+    balance first. Nulls are written out, and a new export replaces the last.
+    """
     pages = search.all_search_pages(open_warehouse(spark, source), as_of_year=as_of_year)
     with Store(spark, target).revision() as revision:
         return revision.replace("search_pages", pages, "json")
 
 
 def validate_saved_searches(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each saved search whether its arguments are valid, or the first rule they break."""
+    """Tell for each saved search whether its arguments are valid, or the first rule they break.
+
+    It lets users mend their searches before a batch is run. The rules are those of the single
+    search: no crossed bounds, a known sort field and direction, no negative skip, and a limit of at
+    least 1.
+    """
     return saved_searches.validate_searches(read_input(spark, source, "saved_searches"))
 
 
@@ -63,7 +81,11 @@ def answer_saved_searches(
     warehouse: str | None = None,
     as_of_year: int = REPORTING_YEAR,
 ) -> DataFrame:
-    """Answer all valid saved searches, from ``warehouse`` if given, and quarantine the others."""
+    """Answer all valid saved searches, from ``warehouse`` if given, and quarantine the others.
+
+    The whole batch takes two scans of the facts, however many searches it has and however deep
+    their pages lie. One row per search and debt on its page, in the columns of ``search_debts``.
+    """
     screened = saved_searches.screen_searches(read_input(spark, source, "saved_searches"))
     with Store(spark, target).revision() as revision:
         revision.replace(quarantine_of("saved_searches"), screened.rejected)
@@ -74,17 +96,30 @@ def answer_saved_searches(
 def lookup_debts_by_number(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of_year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Answer a log of requests for one debt each, from ``warehouse`` if given."""
+    """Answer a log of requests for one debt each, from ``warehouse`` if given.
+
+    Numbers are read as users type them, with leading zeros or outer spaces. A request that was
+    logged twice is answered once, and one that finds nothing has no row.
+    """
     requests = read_input(spark, source, "lookup_requests")
     return search.lookup_debts(open_warehouse(spark, warehouse or source), requests, as_of_year)
 
 
 def debtor_details(spark: SparkSession, source: str, debtor_id: int | None = None) -> DataFrame:
-    """The name, type and tax id of everyone who has a debt, or of one debtor."""
+    """The name, type and tax id of everyone who has a debt, or of one debtor.
+
+    It is the list to write to or call, so records that cannot be told apart are one row: those of
+    one type whose names differ only in case and accents and that have no tax id.
+    """
     return search.debtor_details(open_warehouse(spark, source), debtor_id)
 
 
-def lookup_debtors_by_id(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Answer a log of requests for one debtor each, from ``warehouse`` if given."""
+def lookup_debtors_by_id(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Answer a log of requests for one debtor each, from ``warehouse`` if given.
+
+    One row per distinct request whose debtor has a debt. Persons who owe nothing are not disclosed.
+    """
     requests = read_input(spark, source, "lookup_requests")
     return search.lookup_debtors(open_warehouse(spark, warehouse or source), requests)

@@ -1,4 +1,4 @@
-"""Streaming jobs. Each takes in the files that have come since its last run on the same ``target``."""
+"""Streaming jobs. Each takes in the files that came since its last run on the same ``target``."""
 
 from __future__ import annotations
 
@@ -12,7 +12,11 @@ from arrears.streaming import changes, feeds
 
 
 def stream_load_debts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep the fact table current while debts and their scores arrive as two streams."""
+    """Keep the fact table current while debts and their scores arrive as two streams.
+
+    A score may come long before or after its debt, and a debt's first line after its second. The
+    table always equals what the batch load would make of all lines so far.
+    """
     staging = open_staging(spark, source)
     return feeds.load_debts(
         stream_input(spark, source, "feed_debts"),
@@ -26,21 +30,33 @@ def stream_load_debts(spark: SparkSession, source: str, target: str | None = Non
 def stream_debtor_balances(
     spark: SparkSession, source: str, target: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Grow the bridge from a stream of links, keeping each debtor's count and balance current."""
+    """Grow the bridge from a stream of links, keeping each debtor's count and balance current.
+
+    Facts and debtors are fixed, from ``warehouse`` if given. A pair counts once, however far apart
+    its repeats arrive, and only the debtors in a batch are written again.
+    """
     links = stream_input(spark, source, "feed_links")
     wh = open_warehouse(spark, warehouse or source)
     return feeds.debtor_balances(links, wh, Store(spark, target))
 
 
 def stream_current_debts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep each debt's latest state from changes that come late and more than once."""
+    """Keep each debt's latest state from changes that come late and more than once.
+
+    It gives front desks the present state without waiting for a merge. A late change is counted but
+    never replaces a newer state. Changes without a number or a time go to quarantine.
+    """
     return changes.current_debts(stream_input(spark, source, "debt_changes"), Store(spark, target))
 
 
 def stream_balance_by_nature(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Keep the count and balance of each nature current while changes arrive."""
+    """Keep the count and balance of each nature current while changes arrive.
+
+    The totals start from the loaded facts and follow the rules of ``upsert_debt_changes``. Each
+    change takes back what its debt contributed before, so they are never recomputed.
+    """
     staging = open_staging(spark, source)
     return changes.balance_by_nature(
         stream_input(spark, source, "debt_changes"),
@@ -53,7 +69,11 @@ def stream_balance_by_nature(
 def stream_daily_status_changes(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Count changes per day and status, setting apart those that come over a week late."""
+    """Count changes per day and status, setting apart those that come over a week late.
+
+    A day's figures must stop moving once they are reported. Late changes are counted in a column of
+    their own and kept in the table ``late_changes``.
+    """
     stream = stream_input(spark, source, "debt_changes")
     return changes.daily_status_changes(stream, Store(spark, target))
 
@@ -61,7 +81,11 @@ def stream_daily_status_changes(
 def stream_reopened_debts(
     spark: SparkSession, source: str, target: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep an alert for every paid or cancelled debt that goes back into collection."""
+    """Keep an alert for every paid or cancelled debt that goes back into collection.
+
+    Dunning someone who has paid is a costly mistake, so each reopening should be looked at. A late
+    change takes its place in the debt's history and may raise or withdraw an alert.
+    """
     stream = stream_input(spark, source, "debt_changes")
     wh = open_warehouse(spark, warehouse or source)
     return changes.reopened_debts(stream, wh, Store(spark, target))

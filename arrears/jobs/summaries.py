@@ -11,32 +11,57 @@ from arrears.sources.store import Store
 
 
 def count_by_nature(spark: SparkSession, source: str) -> DataFrame:
-    """The number of debts of each nature."""
+    """The number of debts of each nature.
+
+    It shows where the caseload lies. Debts of every status count, and names that differ only in
+    case and accents are one row. Sorted by name.
+    """
     return summaries.count_by_nature(open_warehouse(spark, source))
 
 
 def balance_by_nature(spark: SparkSession, source: str) -> DataFrame:
-    """The total balance of each nature."""
+    """The total balance of each nature.
+
+    It shows where the money lies. Sums are exact to the cent before they become doubles. Names are
+    grouped and sorted as in ``count_by_nature``.
+    """
     return summaries.balance_by_nature(open_warehouse(spark, source))
 
 
 def registrations_by_year(spark: SparkSession, source: str) -> DataFrame:
-    """The number of debts registered in each year."""
+    """The number of debts registered in each year.
+
+    It shows how the register has grown. Years are taken as delivered, and those without debts have
+    no row. Sorted by year.
+    """
     return summaries.registrations_by_year(open_warehouse(spark, source))
 
 
 def status_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """For each nature, the percentage of debts in collection, cancelled and paid."""
+    """For each nature, the percentage of debts in collection, cancelled and paid.
+
+    It shows which kinds of debt get paid and which get written off. Other statuses count only in
+    the denominator, so a row may add up to less than 100. Sorted by name.
+    """
     return summaries.status_distribution(open_warehouse(spark, source))
 
 
 def balance_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """For each tax group, the share of its balance in its smallest debts, at 21 checkpoints."""
+    """For each tax group, the share of its balance in its smallest debts, at 21 checkpoints.
+
+    It shows how little money would be given up by not pursuing the smallest debts. ``Percentual``
+    is the percentage of debts taken, and each tax group has a column. Sorted by checkpoint.
+    """
     return summaries.balance_concentration(open_warehouse(spark, source))
 
 
 def publish_summaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish all five summaries as JSON, and return their figures as read back."""
+    """Publish all five summaries as JSON, and return their figures as read back.
+
+    Dashboards show the five side by side, so they are computed from one state of the facts and
+    replace the last publication together. A record with a null or a wrong type fails the job. One
+    row per report, record and figure.
+    """
     store = Store(spark, target)
     publish_reports(open_warehouse(spark, source), store)
     return published_figures(store.snapshot())

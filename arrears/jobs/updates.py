@@ -23,13 +23,21 @@ def _quarantining(lines: DataFrame, store: Store, faulty: str) -> DataFrame:
 
 
 def read_debt_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Split raw debt files into text fields by their own headers; quarantine malformed lines."""
+    """Split raw debt files into text fields by their own headers; quarantine malformed lines.
+
+    Files from different offices order, spell and quote their columns differently. One row per data
+    line; one with broken quoting or the wrong number of fields is ``malformed`` and has no values.
+    """
     read = debt_files.read_lines(read_input(spark, source, "debt_file_lines"))
     return _quarantining(read, Store(spark, target), "malformed")
 
 
 def conform_debt_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Convert the fields of raw debt files to their types; quarantine lines where that fails."""
+    """Convert the fields of raw debt files to their types; quarantine lines where that fails.
+
+    A bad value becomes null and is named in ``bad_columns``, so that one line cannot stop a
+    delivery. The quarantine keeps such lines with their original text.
+    """
     read = debt_files.read_lines(read_input(spark, source, "debt_file_lines"))
     faulty = "malformed OR bad_columns <> ''"
     conformed = _quarantining(debt_files.conform_lines(read), Store(spark, target), faulty)
@@ -47,7 +55,12 @@ def _store_with_facts(wh: Warehouse, target: str | None) -> Store:
 
 
 def append_debt_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Add the new debts of raw files to the stored facts, and return all facts."""
+    """Add the new debts of raw files to the stored facts, and return all facts.
+
+    It takes in new registrations without another full load. Stored debts are never changed, so a
+    repeated delivery adds nothing. Unusable lines go to quarantine, and each added debt keeps its
+    ``file_id``.
+    """
     staging = open_staging(spark, source)
     wh = build_warehouse(staging)
     store = _store_with_facts(wh, target)
@@ -56,7 +69,12 @@ def append_debt_files(spark: SparkSession, source: str, target: str | None = Non
 
 
 def upsert_debt_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the debt changes into the stored facts, and return all facts."""
+    """Merge the debt changes into the stored facts, and return all facts.
+
+    Each debt's latest valid change inserts or replaces it, or removes it if the balance is
+    negative; a change older than the stored state is ignored. Invalid changes go to quarantine.
+    Readers see the table before or after the merge, and merging again alters nothing.
+    """
     staging = open_staging(spark, source)
     wh = build_warehouse(staging)
     store = _store_with_facts(wh, target)
@@ -65,7 +83,11 @@ def upsert_debt_changes(spark: SparkSession, source: str, target: str | None = N
 
 
 def balance_movement_by_nature(spark: SparkSession, source: str) -> DataFrame:
-    """How the changes move each nature's balance, step by step from opening to closing."""
+    """How the changes move each nature's balance, step by step from opening to closing.
+
+    Accountants need the difference explained: debts inserted, removed, moved between natures and
+    revalued. In each row these steps lead exactly from ``opening`` to ``closing``.
+    """
     staging = open_staging(spark, source)
     wh = build_warehouse(staging)
     changes = updates.screen_changes(staging.feeds["debt_changes"], staging.crosswalk, wh.statuses)
@@ -80,19 +102,31 @@ def _feed_and_changes(spark: SparkSession, source: str) -> tuple[DataFrame, Data
 
 
 def debt_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store each debt's history as consecutive periods in one status."""
+    """Store each debt's history as consecutive periods in one status.
+
+    The facts know only the present; this table answers what status a debt had at any time. Periods
+    go by the time of the status, not of its arrival, and a debt's last one is open.
+    """
     periods = history.status_history(*_feed_and_changes(spark, source))
     with Store(spark, target).revision() as revision:
         return revision.replace("status_history", periods)
 
 
 def status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """How debts move between statuses, and how long they stay before each move."""
+    """How debts move between statuses, and how long they stay before each move.
+
+    It shows where collection stalls. One row per pair of status codes, with its ``share`` of all
+    moves out of the first.
+    """
     return history.status_transitions(*_feed_and_changes(spark, source))
 
 
 def month_end_portfolio(
     spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """The portfolio by status at the end of each month of the year, late changes included."""
+    """The portfolio by status at the end of each month of the year, late changes included.
+
+    Figures reported at the time miss the changes that arrived afterwards; this restates them. One
+    row per month and status code, with the debts that then stood in it and their balance.
+    """
     return history.month_end_portfolio(*_feed_and_changes(spark, source), as_of_year)
