@@ -42,7 +42,7 @@ _ASPECTS = {
 
 
 def _surprises(debts: DataFrame) -> DataFrame:
-    """Per nature, aspect and context: how many times rarer each value is than the usual, as a log."""
+    """Per nature, aspect and context: the log of how much rarer each value is than the usual."""
     cells = ", ".join(f"'{aspect}', {aspect}_context, {aspect}_value" for aspect in _ASPECTS)
     observed = debts.selectExpr(
         "fk_natureza", f"stack({len(_ASPECTS)}, {cells}) AS (aspect, context, value)"

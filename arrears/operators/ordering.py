@@ -1,4 +1,4 @@
-"""Sorting and paging."""
+"""Sorting, paging and the top rows of groups."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.text import fold
-from arrears.operators.slices import Order
+from arrears.operators.measures import position
+from arrears.operators.sizing import in_few_tasks
+from arrears.operators.slices import Order, over_groups
 from arrears.operators.windows import assign_keys
 
 DEEPEST_TOP_K = 10_000
@@ -31,6 +33,20 @@ def paginate(df: DataFrame, order: Order, skip: int = 0, limit: int = 100) -> Da
     if skip + limit > DEEPEST_TOP_K:
         on_page = f"row_no BETWEEN {skip + 1:d} AND {skip + limit:d}"
         return assign_keys(df, "row_no", order).where(on_page).orderBy("row_no")
-    top = df.orderBy(*map(F.expr, order)).limit(skip + limit)
+    top = in_few_tasks(df).orderBy(*map(F.expr, order)).limit(skip + limit)
     row_no = f"bigint(row_number() OVER (ORDER BY {', '.join(order)})) AS row_no"
     return top.selectExpr("*", row_no).where(f"row_no > {skip:d}")
+
+
+def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, top: int) -> DataFrame:
+    """The first ``top`` rows of each group, with their ``rank_no``.
+
+    Up to a threshold Spark applies the limit in each task first, so few rows reach a group's task.
+    Beyond it, the groups are ranked in slices.
+    """
+    if top <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        ranked = df.selectExpr("*", f"row_number() OVER ({window}) AS rank_no")
+    else:
+        ranked = over_groups(df, keys, order, rank_no=position())
+    return ranked.where(f"rank_no <= {top:d}").withColumn("rank_no", F.expr("int(rank_no)"))

@@ -1,4 +1,4 @@
-"""Joins whose result is pairs. Their work grows with the pairs returned, not with candidates."""
+"""Joins whose result is pairs. Only rows that belong in the result ever meet."""
 
 from __future__ import annotations
 

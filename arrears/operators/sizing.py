@@ -26,3 +26,12 @@ def shuffle_width(df: DataFrame) -> int:
     conf = df.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """Merge the splits of a scan into about as many tasks as a shuffle has, without a shuffle.
+
+    It goes before a sketch or a top-k, whose partial results, one per task, meet in a single task.
+    Their number then follows the cluster and not the data.
+    """
+    return df.coalesce(max(shuffle_width(df), 2 * df.sparkSession.sparkContext.defaultParallelism))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from arrears.functions.values import percent
 from arrears.operators.measures import group_size, position, running
+from arrears.operators.skew import hot_keys, with_group_totals
 from arrears.operators.slices import Order, over_groups
+from arrears.sources.scratch import materialize
 
 
 def bucket_of(place: str, rows: str, buckets: int) -> Column:
@@ -45,9 +47,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Order, value: str) ->
 
 def share_of_total(df: DataFrame, keys: Sequence[str], part: str, value: str) -> DataFrame:
     """Add ``share``: ``part`` as a percentage of the group's sum of ``value``, null if zero."""
-    # Joining on a struct matches null keys. It also gives both sides a shuffle of their own, so
-    # that adaptive execution can broadcast few totals and split the large groups among many.
-    group = F.struct(*keys).alias("_group")
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("_total")).select(group, "_total")
-    joined = df.select("*", group).join(totals, "_group")
-    return joined.withColumn("share", percent(part, "_total")).drop("_group", "_total")
+    # As a struct, a null key is a group like any other.
+    rows = materialize(df).withColumn("_group", F.struct(*keys))
+    totalled = with_group_totals(rows, "_group", hot_keys(rows, "_group"), _total=F.sum(value))
+    return totalled.withColumn("share", percent(part, "_total")).drop("_group", "_total")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears import model
@@ -11,6 +11,7 @@ from arrears.functions.values import MONEY_TOTAL, money_total, percent, usable_t
 from arrears.operators.aggregates import count_by
 from arrears.operators.dedup import union_all
 from arrears.operators.measures import position, running, total
+from arrears.operators.ordering import top_per_group
 from arrears.operators.pairs import member_pairs
 from arrears.operators.skew import lookup_join, with_group_totals
 from arrears.operators.slices import ordered_groups, over_groups
@@ -72,13 +73,8 @@ def top_by_tax_group(wh: Warehouse, top: int = 20) -> DataFrame:
     totals = wh.per_debtor(
         collectable, by=["tax_group"], debts=F.count("*"), balance=F.sum("valor_saldo")
     )
-    # Spark applies a limit on the rank in each task first, so few rows reach a group's task.
-    largest_first = Window.partitionBy("tax_group").orderBy(F.desc("balance"), "id_devedor")
-    return (
-        totals.withColumn("rank_no", F.row_number().over(largest_first))
-        .where(F.col("rank_no") <= top)
-        .select("tax_group", "rank_no", "id_devedor", "nome", "debts", "balance")
-    )
+    largest = top_per_group(totals, ["tax_group"], ["-balance", "id_devedor"], top)
+    return largest.select("tax_group", "rank_no", "id_devedor", "nome", "debts", "balance")
 
 
 def concentration(wh: Warehouse) -> DataFrame:

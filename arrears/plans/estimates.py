@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.operators.sizing import in_few_tasks
 from arrears.plans.feed_checks import SKETCH_BITS
 from arrears.plans.summaries import BIN_GROWTH, binned_debts, bins_at_checkpoints
 from arrears.plans.warehouse import Warehouse
@@ -48,7 +49,7 @@ def balance_percentiles(
     """
     fractions = [percentile / 100 for percentile in percentiles]
     groups = (
-        wh.with_nature(wh.debts)
+        in_few_tasks(wh.with_nature(wh.debts))
         .rollup("natureza")
         .agg(
             F.expr("count(*) AS debts"),

@@ -13,6 +13,7 @@ from arrears.operators.constraints import (
     check_unique,
 )
 from arrears.operators.dedup import union_all
+from arrears.operators.sizing import in_few_tasks
 from arrears.sources.inputs import Tables
 
 UNIQUE_KEYS = (
@@ -102,7 +103,7 @@ def column_profiles(feeds: Tables) -> DataFrame:
         )"""
 
     return union_all(
-        feeds[feed]
+        in_few_tasks(feeds[feed])
         .selectExpr(f"array({', '.join(profile(feed, *c) for c in types.items())}) AS profiles")
         .selectExpr("inline(profiles)")
         for feed, types in model.FEEDS.items()
@@ -116,9 +117,8 @@ def frequent_persons(links: DataFrame, share: float = 0.001) -> DataFrame:
     every frequent person among them. A second counts just those, so the feed is never shuffled.
     """
     persons = links.select("id_pessoa").where("id_pessoa IS NOT NULL")
-    candidates = persons.freqItems(["id_pessoa"], share / 2).selectExpr(
-        "explode(id_pessoa_freqItems) AS candidate"
-    )
+    counters = in_few_tasks(persons).freqItems(["id_pessoa"], share / 2)
+    candidates = counters.selectExpr("explode(id_pessoa_freqItems) AS candidate")
     marked = persons.join(F.broadcast(candidates), F.expr("id_pessoa = candidate"), "left")
     counts = marked.groupBy("candidate").count()
     return (

@@ -16,7 +16,6 @@ from arrears.operators.skew import hot_keys, shuffle_once
 from arrears.operators.slices import ordered_groups
 from arrears.plans.staging import first_lines
 
-_BEFORE_ANY_CHANGE = -(2**63)
 _SECONDS_PER_DAY = 86_400
 _STATE = ("num_cda", "cod_situacao_cda", "dat_situacao", "val_saldo")
 
@@ -28,9 +27,11 @@ def _states(records: DataFrame) -> DataFrame:
 
 
 def _loaded_states(debt_feed: DataFrame) -> DataFrame:
-    """The states in the feed. They lie partitioned by debt and need not be shuffled again."""
-    first = first_lines(debt_feed, "num_cda")
-    return _states(first.withColumn("change_id", F.lit(_BEFORE_ANY_CHANGE)))
+    """The states in the feed, with a null ``change_id``, which sorts before that of any change.
+
+    They lie partitioned by debt and need not be shuffled again.
+    """
+    return _states(first_lines(debt_feed, "num_cda").selectExpr("*", "bigint(NULL) AS change_id"))
 
 
 def _periods(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:

@@ -26,6 +26,25 @@ _TRIAL_PROPERTIES = {
 }
 
 
+@dataclass(frozen=True)
+class _Dialect:
+    """What it takes for a database to keep values exactly as they are."""
+
+    timestamp: str = "TIMESTAMP"
+    exact_collation: str | None = None
+    # It takes texts that differ only in trailing spaces for one, whatever the collation.
+    pads_text: bool = False
+    # Spark sends it null text as a CLOB, which it refuses. A column that is left out is fine.
+    refuses_null_text: bool = False
+
+
+_DIALECTS = {
+    "derby": _Dialect(pads_text=True, refuses_null_text=True),
+    "mysql": _Dialect("DATETIME(6)", exact_collation="utf8mb4_0900_bin"),
+    "mariadb": _Dialect("DATETIME(6)", exact_collation="utf8mb4_nopad_bin"),
+}
+
+
 def range_column(table: Table) -> str:
     """The numeric column by whose ranges several tasks share the reading of a table."""
     return table.key or table.columns[0]
@@ -73,18 +92,26 @@ class Database:
 
     def create(self, table: Table, longest: Mapping[str, int] | None = None) -> None:
         """Create a table without keys. Text columns are widened to hold their ``longest`` value."""
-        columns = ", ".join(
+        columns = [
             f"{name} {self._column_type(declared, (longest or {}).get(name) or 0)}"
             + ("" if name in table.optional else " NOT NULL")
             for name, declared in table.types.items()
-        )
-        self.execute(f"CREATE TABLE {table.name} ({columns})")
+        ]
+        columns += [
+            f"{length} INT GENERATED ALWAYS AS (length({text}))"
+            for key in table.unique
+            for text, length in self._length_columns(table, key).items()
+        ]
+        self.execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
 
     def add_keys(self, table: Table) -> None:
         """Declare the keys. Doing so after the rows are in is several times faster."""
         keys = [
             *([f"PRIMARY KEY ({table.key})"] if table.key else []),
-            *(f"UNIQUE ({', '.join(columns)})" for columns in table.unique),
+            *(
+                f"UNIQUE ({', '.join([*key, *self._length_columns(table, key).values()])})"
+                for key in table.unique
+            ),
             *(
                 f"FOREIGN KEY ({column}) REFERENCES {parent.name} ({parent.key})"
                 for column, parent in table.references.items()
@@ -95,8 +122,7 @@ class Database:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows from the executors, matching columns by name."""
         parts = [rows]
-        if self.url.startswith("jdbc:derby:"):
-            # Spark sends null text to Derby as a CLOB, which is refused; a column left out is not.
+        if self._dialect.refuses_null_text:
             for name in (name for name in table.optional if text_limit(table.types[name])):
                 filled = [part.where(f"{name} IS NOT NULL") for part in parts]
                 parts = filled + [part.where(f"{name} IS NULL").drop(name) for part in parts]
@@ -132,13 +158,21 @@ class Database:
             low, span = bounds.getLong(1), bounds.getLong(2) - bounds.getLong(1)
         return [low + span * part // self.connections for part in range(1, self.connections)]
 
+    @property
+    def _dialect(self) -> _Dialect:
+        return _DIALECTS.get(self.url.split(":")[1], _Dialect())
+
+    def _length_columns(self, table: Table, key: Sequence[str]) -> dict[str, str]:
+        """Where text is padded, a unique key needs the lengths of its texts to tell them apart."""
+        texts = (name for name in key if text_limit(table.types[name]))
+        return {name: f"{name}_length" for name in texts} if self._dialect.pads_text else {}
+
     def _column_type(self, declared: str, longest: int) -> str:
-        is_mysql = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
         if limit := text_limit(declared):
-            # MySQL's default collation would take tax ids that differ in case for one.
-            return f"VARCHAR({max(limit, longest)})" + (" COLLATE utf8mb4_bin" if is_mysql else "")
+            text, collation = f"VARCHAR({max(limit, longest)})", self._dialect.exact_collation
+            return f"{text} COLLATE {collation}" if collation else text
         if declared == "timestamp_ntz":
-            return "DATETIME(6)" if is_mysql else "TIMESTAMP"
+            return self._dialect.timestamp
         return "DOUBLE PRECISION" if declared == "double" else declared.upper()
 
     @contextmanager

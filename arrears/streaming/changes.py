@@ -22,11 +22,15 @@ from arrears.plans.updates import latest_changes, merge_changes, screen_changes
 from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import cached, materialize
 from arrears.sources.store import Revision, Snapshot, Store, quarantine_of
-from arrears.streaming.sink import KeyedTable, append_rows, run_stream
+from arrears.streaming.repeats import first_sightings
+from arrears.streaming.sink import AggregatedTable, KeyedTable, append_rows, run_stream
 
-CURRENT_DEBTS = KeyedTable(
+# Structs compare field by field, so the greatest has the latest time and then the highest id.
+_STATE = ("dat_situacao", "change_id", "cod_situacao_cda", "val_saldo")
+_LATEST_STATE = f"max(struct({', '.join(_STATE)}))"
+
+CURRENT_DEBTS = AggregatedTable(
     "current_debts",
-    "num_cda",
     {
         "num_cda": "bigint",
         "change_id": "bigint",
@@ -35,6 +39,7 @@ CURRENT_DEBTS = KeyedTable(
         "val_saldo": "decimal(18,4)",
         "changes": "bigint",
     },
+    merges={**{field: f"{_LATEST_STATE}.{field}" for field in _STATE}, "changes": "sum(changes)"},
 )
 DEBT_STATES = KeyedTable(
     "debt_states",
@@ -80,22 +85,17 @@ _DAILY_COUNTS = {"changes": "bigint", "debts": "bigint", "late_changes": "bigint
 def current_debts(changes: DataFrame, store: Store) -> DataFrame:
     """Each debt's latest state as delivered, with its number of distinct ``changes``."""
     screened = Screened(changes, [required("num_cda"), required("dat_situacao")])
-    state = ["dat_situacao", "change_id", "cod_situacao_cda", "val_saldo"]
-    latest = (
-        screened.accepted.select("num_cda", *state)
-        .dropDuplicates(["change_id"])
-        .groupBy("num_cda")
-        .agg(F.max(F.struct(*state)).alias("latest"), F.count("*").alias("changes"))
-    )
+    new = first_sightings(screened.accepted.select("num_cda", *_STATE))
     rejected = screened.rejected.selectExpr("struct(*) AS rejected")
 
     def apply(batch: DataFrame, revision: Revision) -> None:
         with cached(batch):
-            CURRENT_DEBTS.upsert(revision, batch.where("rejected IS NULL").select("*", "latest.*"))
+            counted = batch.where("rejected IS NULL").withColumn("changes", F.lit(1))
+            CURRENT_DEBTS.upsert(revision, counted)
             set_aside = batch.where("rejected IS NOT NULL").select("rejected.*")
             append_rows(revision, quarantine_of(CURRENT_DEBTS.name), set_aside)
 
-    run_stream(union_all([latest, rejected]), store, CURRENT_DEBTS.name, apply, "update")
+    run_stream(union_all([new, rejected]), store, CURRENT_DEBTS.name, apply, "update")
     return CURRENT_DEBTS.read(store.snapshot())
 
 
@@ -151,13 +151,14 @@ def daily_status_changes(changes: DataFrame, store: Store, late_hours: int = 168
     # A change adds to one count, and its debt to another. After one deduplication of both, every
     # row that is left is something not counted before.
     sightings = dated.selectExpr(
-        "*",
+        *_DAILY_KEYS,
+        f"if(is_late, struct({', '.join(changes.columns)}), NULL) AS late",
         """stack(2,
             if(is_late, 'late_changes', 'changes'), change_id,
             if(is_late, NULL, 'debts'), num_cda
         ) AS (counter, counted)""",
     )
-    news = sightings.dropna(subset="counter").dropDuplicates([*_DAILY_KEYS, "counter", "counted"])
+    news = first_sightings(sightings.where("counter IS NOT NULL"))
 
     def summary(tables: Snapshot) -> DataFrame:
         if DAILY_CHANGES in tables:
@@ -170,9 +171,9 @@ def daily_status_changes(changes: DataFrame, store: Store, late_hours: int = 168
             added = union_all([batch.selectExpr(*_DAILY_KEYS, *ones), summary(revision)])
             sums = (F.sum(name).alias(name) for name in _DAILY_COUNTS)
             revision.replace(DAILY_CHANGES, added.groupBy(*_DAILY_KEYS).agg(*sums))
-            append_rows(revision, LATE_CHANGES, batch.where("is_late").select(*changes.columns))
+            append_rows(revision, LATE_CHANGES, batch.where("late IS NOT NULL").select("late.*"))
 
-    run_stream(news, store, DAILY_CHANGES, apply)
+    run_stream(news, store, DAILY_CHANGES, apply, "update")
     return summary(store.snapshot())
 
 
@@ -181,18 +182,15 @@ def _reopenings(events: DataFrame) -> DataFrame:
     in_order = ordered_groups(
         events, ["num_cda"], ["dat_situacao", "change_id"], hot_keys(events, "num_cda")
     )
-    before = previous("struct(change_id, dat_situacao, status_group)")
-    return (
-        in_order.measure(before=before)
-        .rows.where(f"status_group = '{IN_COLLECTION}' AND before.status_group IN {PAID, CANCELLED}")
-        .selectExpr(
-            "change_id",
-            "num_cda",
-            "dat_situacao AS reopened_at",
-            "before.change_id AS closed_change_id",
-            "before.dat_situacao AS closed_at",
-            "before.status_group AS closed_as",
-        )
+    paired = in_order.measure(before=previous("struct(change_id, dat_situacao, status_group)")).rows
+    was_closed = f"before.status_group IN ('{PAID}', '{CANCELLED}')"
+    return paired.where(f"status_group = '{IN_COLLECTION}' AND {was_closed}").selectExpr(
+        "change_id",
+        "num_cda",
+        "dat_situacao AS reopened_at",
+        "before.change_id AS closed_change_id",
+        "before.dat_situacao AS closed_at",
+        "before.status_group AS closed_as",
     )
 
 

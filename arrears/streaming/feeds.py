@@ -18,17 +18,18 @@ from arrears.plans.updates import screen_records
 from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import cached, materialize
 from arrears.sources.store import Revision, Store
-from arrears.streaming.sink import KeyedTable, append_rows, run_stream
+from arrears.streaming.repeats import first_sightings
+from arrears.streaming.sink import AggregatedTable, KeyedTable, append_rows, run_stream
 
 LIVE_FACTS = KeyedTable(
     "live_facts",
     "num_cda",
     {column: model.FACTS.types[column] for column in (*model.FACTS.required, "prob_recuperacao")},
 )
-DEBTOR_BALANCES = KeyedTable(
+DEBTOR_BALANCES = AggregatedTable(
     "debtor_balances",
-    "id_devedor",
     {"id_devedor": "bigint", "tipo_pessoa": "string", "debts": "bigint", "balance": MONEY_TOTAL},
+    merges={"debts": "sum(debts)", "balance": "sum(balance)"},
 )
 LIVE_BRIDGE = "live_bridge"
 
@@ -74,7 +75,7 @@ def debtor_balances(links: DataFrame, wh: Warehouse, store: Store) -> DataFrame:
         lambda: materialize(wh.debts.selectExpr("num_cda AS fk_cda", "valor_saldo")),
         lambda: materialize(wh.debtors.selectExpr("id_devedor AS fk_devedor", "tipo_pessoa")),
     )
-    new_pairs = links.selectExpr("num_cda AS fk_cda", "id_pessoa AS fk_devedor").dropna().distinct()
+    complete = links.selectExpr("num_cda AS fk_cda", "id_pessoa AS fk_devedor").dropna()
 
     def valid(pairs: DataFrame) -> DataFrame:
         hot = find_hot_keys(pairs, pairs.columns)
@@ -87,17 +88,11 @@ def debtor_balances(links: DataFrame, wh: Warehouse, store: Store) -> DataFrame:
 
     def apply(batch: DataFrame, revision: Revision) -> None:
         with cached(batch), cached(valid(batch)) as owed:
-            added = append_rows(revision, LIVE_BRIDGE, owed.select("fk_cda", "fk_devedor"))
-            touched = added.selectExpr("fk_devedor AS id_devedor").distinct()
+            append_rows(revision, LIVE_BRIDGE, owed.select("fk_cda", "fk_devedor"))
             gains = owed.selectExpr(
                 "fk_devedor AS id_devedor", "tipo_pessoa", "1L AS debts", "valor_saldo AS balance"
             )
-            totals = (
-                union_all([DEBTOR_BALANCES.read(revision, among=touched), gains])
-                .groupBy("id_devedor", "tipo_pessoa")
-                .agg(F.sum("debts").alias("debts"), F.sum("balance").alias("balance"))
-            )
-            DEBTOR_BALANCES.upsert(revision, totals)
+            DEBTOR_BALANCES.upsert(revision, gains)
 
-    run_stream(new_pairs, store, DEBTOR_BALANCES.name, apply)
+    run_stream(first_sightings(complete), store, DEBTOR_BALANCES.name, apply, "update")
     return DEBTOR_BALANCES.read(store.snapshot())

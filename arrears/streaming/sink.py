@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arrears.model import ColumnTypes
 from arrears.operators.dedup import keep_last
-from arrears.operators.projection import empty_frame
+from arrears.operators.projection import conform_types, empty_frame
 from arrears.operators.sizing import broadcast_if_small
 from arrears.sources.store import Revision, Snapshot, Store
 
@@ -103,3 +104,34 @@ class KeyedTable:
             f"{revision.number}L AS _revision",
             f"{removed} AS _removed",
         )
+
+
+@dataclass(frozen=True)
+class AggregatedTable:
+    """A table with one row per key, whose other columns are aggregates that can be merged.
+
+    ``merges`` has the SQL aggregate of each such column; the remaining columns are the key. A batch
+    appends its own aggregates and readers merge them, so an upsert need not read the table.
+    """
+
+    name: str
+    types: ColumnTypes
+    merges: Mapping[str, str]
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        """The current rows."""
+        if self.name not in tables:
+            return empty_frame(tables.spark, self.types)
+        parts = tables[self.name]
+        return self._merged(parts) if len(tables.folders(self.name)) > 1 else parts
+
+    def upsert(self, revision: Revision, rows: DataFrame) -> None:
+        """Merge rows, any number per key, into the table."""
+        revision.append(self.name, self._merged(rows))
+        if len(revision.folders(self.name)) > MOST_FOLDERS:
+            revision.replace(self.name, self.read(revision))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        key = [column for column in self.types if column not in self.merges]
+        merged = (F.expr(f"{merge} AS {column}") for column, merge in self.merges.items())
+        return conform_types(rows.groupBy(*key).agg(*merged), self.types)

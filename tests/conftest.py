@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from arrears.operators import skew
+from tests.hot_keys import every_repeated_key_is_hot
 from tests.odd_rows import ODD_ROWS
 from tests.tables import write_tables
 
@@ -41,10 +41,5 @@ def delivery(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_hot_keys() -> Iterator[None]:
-    """Make every key with a handful of rows count as hot."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "UNPROBED_BYTES", -1)
-        patch.setattr(skew, "PROBED_FRACTION", 1.0)
-        patch.setattr(skew, "HOT_KEY_ROWS", 5)
-        patch.setattr(skew, "HOT_TASK_SHARE", 0)
+    with every_repeated_key_is_hot():
         yield

@@ -1,0 +1,21 @@
+"""Sending small tables down the paths that are meant for huge keys."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+
+from arrears.operators import skew
+
+
+@contextmanager
+def every_repeated_key_is_hot() -> Iterator[None]:
+    """Make every key with a handful of rows count as hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "UNPROBED_BYTES", -1)
+        patch.setattr(skew, "PROBED_FRACTION", 1.0)
+        patch.setattr(skew, "HOT_KEY_ROWS", 5)
+        patch.setattr(skew, "HOT_TASK_SHARE", 0)
+        yield

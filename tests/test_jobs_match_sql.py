@@ -6,24 +6,56 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from arrears.jobs import extracts, loads
 from tests.compare import assert_matches_sql
+from tests.hot_keys import every_repeated_key_is_hot
+from tests.random_rows import random_delivery
 from tests.statements import STATEMENTS
+from tests.tables import write_tables
 
+# Extracts and loads share their steps, so the two loads that have them all stand for the others.
+JOBS_WITH_OWN_STEPS = [
+    loads.copy_warehouse_to_database,
+    loads.list_rejected_rows,
+    *(job for job in STATEMENTS if job.__module__ not in (extracts.__name__, loads.__name__)),
+]
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, delivery):
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark, source):
     """The comparisons of all selected jobs, run side by side since each is mostly planning."""
 
     def compare(job):
-        assert_matches_sql(job(spark, delivery), STATEMENTS[job], delivery)
+        assert_matches_sql(job(spark, source), STATEMENTS[job], source)
 
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.cls is request.cls]
     jobs = [item.callspec.params["job"] for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {job: pool.submit(compare, job) for job in jobs}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(comparisons, job):
-    comparisons[job].result()
+class TestOnASampleWithOddRows:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def source(cls, delivery):
+        return delivery
+
+    @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+    def test_job_matches_its_statement(self, comparisons, job):
+        comparisons[job].result()
+
+
+class TestOnRandomRowsWithHotKeys:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def source(cls, spark, tmp_path_factory):
+        """The session also gets a zone with daylight saving, which no result may depend on."""
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        with every_repeated_key_is_hot():
+            yield write_tables(tmp_path_factory.mktemp("random"), random_delivery(seed=1))
+        spark.conf.unset("spark.sql.session.timeZone")
+
+    @pytest.mark.parametrize("job", JOBS_WITH_OWN_STEPS, ids=lambda job: job.__name__)
+    def test_job_matches_its_statement(self, comparisons, job):
+        comparisons[job].result()

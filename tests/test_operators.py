@@ -168,3 +168,16 @@ def test_broken_constraints_are_named(spark):
         "repeated values in dim_devedores (cpf_cnpj)",
         "repeated values in jun_cdas_devedores (fk_cda, fk_devedor)",
     ]
+
+
+@pytest.mark.parametrize("top", [2, 1001])
+def test_top_rows_of_each_group_at_any_depth(spark, top):
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS key")
+    expected = [(2999 - n, (2999 - n) % 2, n // 2 + 1) for n in range(2 * top)]
+    assert_same_rows(rows_of(ordering.top_per_group(rows, ["key"], ["-id"], top)), expected)
+
+
+def test_shares_of_hot_and_null_groups(skewed, tiny_hot_keys):
+    share = "100 * try_divide(double(amount), sum(amount) OVER (PARTITION BY key))"
+    shares = windows.share_of_total(skewed, ["key"], "amount", "amount")
+    assert_same_rows(rows_of(shares), rows_of(skewed.selectExpr("*", share)))
