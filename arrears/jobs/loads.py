@@ -302,6 +302,6 @@ def load_debt_debtor_bridge(
         }
     )
     with Store(spark, target).revision() as revision:
-        bridge = store_table(revision, model.BRIDGE, wh.bridge_between(*parents.values()))
+        bridge = loading.store_bridge(revision, wh, *parents.values())
         enforce_constraints([model.BRIDGE], {**parents, model.BRIDGE.name: bridge})
     return bridge

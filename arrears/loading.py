@@ -24,7 +24,7 @@ from arrears.operators.screening import Screened
 from arrears.parallel import map_together, run_together
 from arrears.plans.audits import rejected_lines
 from arrears.plans.staging import Staging, build_staging
-from arrears.plans.warehouse import Warehouse, build_warehouse
+from arrears.plans.warehouse import PlannedWarehouse, Warehouse, bridge_layout, build_warehouse
 from arrears.sources.database import Database
 from arrears.sources.inputs import InputFolder, Tables
 from arrears.sources.scratch import cached
@@ -71,19 +71,35 @@ def store_table(
     revision: Revision, table: model.Table, rows: DataFrame, screened: Screened | None = None
 ) -> DataFrame:
     """Write a table in its declared shape, and what it refused; return it as read back."""
-    with cached(screened.candidates) if screened and screened.costly else nullcontext():
-        rows = conform_types(rows, table.types)
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.sorted_by)
-        stored = revision.replace(table.name, rows)
-        if screened:
-            revision.replace(quarantine_of(table.name), screened.rejected)
+    write = partial(
+        revision.replace, table.name, conform_types(rows, table.types), layout=table.layout
+    )
+
+    def write_rejected() -> DataFrame:
+        return revision.replace(quarantine_of(table.name), screened.rejected)
+
+    if screened is None:
+        stored = write()
+    elif screened.costly:
+        with cached(screened.candidates):
+            stored = write()
+            write_rejected()
+    else:
+        stored, _ = run_together(revision.spark, write, write_rejected)
     if table is model.FACTS:
         # What changes had removed from the facts that are replaced here no longer applies.
         revision.forget(REMOVED_DEBTS, REMOVED_LINKS)
     return stored
 
 
+def store_bridge(
+    revision: Revision, wh: PlannedWarehouse, facts: DataFrame, debtors: DataFrame
+) -> DataFrame:
+    """Write the bridge between facts and debtors that are computed; return it as read back."""
+    layout = bridge_layout(wh.hot_links["num_cda"])
+    return revision.replace(model.BRIDGE.name, wh.bridge_between(facts, debtors), layout=layout)
+
+
 def store_staged(revision: Revision, staging: Staging, table: model.Table) -> DataFrame:
     """Write one staging table and its quarantine."""
     return store_table(revision, table, staging[table.name], staging.screening(table))
@@ -107,7 +123,7 @@ def store_star(revision: Revision) -> None:
         lambda: wh.hot_links,
     )
     facts = store_table(revision, model.FACTS, wh.facts, wh.fact_screening)
-    store_table(revision, model.BRIDGE, wh.bridge_between(facts, revision[model.DEBTORS.name]))
+    store_bridge(revision, wh, facts, revision[model.DEBTORS.name])
     enforce_constraints(model.STAR, revision)
 
 

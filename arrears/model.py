@@ -85,21 +85,30 @@ INPUTS: Mapping[str, ColumnTypes] = {
 }
 
 
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A stored table. Every column that is not listed as ``optional`` is required.
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows lie in its files. This takes the place of indexes.
 
-    Each of its files is ``sorted_by`` the columns that searches filter on. That takes the place of
-    an index: Parquet skips the row groups and pages whose range cannot match.
+    Each file is ``sorted_by`` the columns that searches filter on, so Parquet skips the row groups
+    and pages that cannot match. Tables that are ``bucketed_by`` their join key need no shuffle to
+    be joined; that applies only where the session sets a number of buckets.
     """
 
+    sorted_by: tuple[str, ...] = ()
+    bucketed_by: str | None = None
+
+
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A stored table. Every column that is not listed as ``optional`` is required."""
+
     name: str
     types: ColumnTypes
     key: str | None = None
     optional: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     references: Mapping[str, Table] = field(default_factory=dict)
-    sorted_by: tuple[str, ...] = ()
+    layout: Layout = Layout()
 
     @property
     def columns(self) -> list[str]:
@@ -182,7 +191,7 @@ DEBTORS = Table(
     key="id_devedor",
     optional=("cpf_cnpj",),
     unique=(("cpf_cnpj",),),
-    sorted_by=("id_devedor",),
+    layout=Layout(sorted_by=("id_devedor",), bucketed_by="id_devedor"),
 )
 FACTS = Table(
     "fatos_cdas",
@@ -199,7 +208,7 @@ FACTS = Table(
     key="num_cda",
     optional=("data_cadastramento", "prob_recuperacao"),
     references={"fk_natureza": NATURES, "fk_situacao": STATUSES},
-    sorted_by=("ano_inscricao", "num_cda"),
+    layout=Layout(sorted_by=("ano_inscricao", "num_cda"), bucketed_by="num_cda"),
 )
 BRIDGE = Table(
     "jun_cdas_devedores",
@@ -207,7 +216,7 @@ BRIDGE = Table(
     key="id_juncao",
     unique=(("fk_cda", "fk_devedor"),),
     references={"fk_cda": FACTS, "fk_devedor": DEBTORS},
-    sorted_by=("fk_devedor", "fk_cda"),
+    layout=Layout(sorted_by=("fk_devedor", "fk_cda"), bucketed_by="fk_cda"),
 )
 
 # Each staging table with the feed that it is made from.

@@ -44,6 +44,11 @@ def numbered_bridge(links: DataFrame) -> DataFrame:
     return assign_keys(pairs, "id_juncao", pairs.columns).select(*model.BRIDGE.columns)
 
 
+def bridge_layout(hot_debts: KeySet) -> model.Layout:
+    """The bridge's layout. It is not bucketed if that would put a hot debt's links in one file."""
+    return model.Layout(model.BRIDGE.layout.sorted_by) if hot_debts else model.BRIDGE.layout
+
+
 class Warehouse:
     """The star schema over stored tables, with the joins that reports share."""
 

@@ -11,11 +11,11 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.location).getFileSystem(
-            spark._jsc.hadoopConfiguration()
-        )
+        given = self._hadoop_path(str(location))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        absolute = given if given.isAbsolute() else self._files.makeQualified(given)
+        self.location: str = absolute.toString().rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"

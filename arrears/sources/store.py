@@ -13,11 +13,14 @@ import json
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from arrears.model import Layout
+from arrears.sources.buckets import Buckets
 from arrears.sources.files import Folder
 from arrears.sources.json_records import JSON_OPTIONS
 from arrears.sources.scratch import fresh_folder
@@ -64,29 +67,31 @@ class Snapshot(Mapping):
         return [self._folder.path(folder) for folder in self._tables[name]["folders"]]
 
     def _read(self, entry: dict) -> DataFrame:
-        return self.spark.read.load(
-            [self._folder.path(folder) for folder in entry["folders"]],
-            entry["format"],
-            StructType.fromJson(entry["schema"]),
-            **_FORMAT_OPTIONS[entry["format"]],
-        )
+        paths = [self._folder.path(folder) for folder in entry["folders"]]
+        schema, file_format = StructType.fromJson(entry["schema"]), entry["format"]
+        # Buckets are known folder by folder, so appending loses them until the table is replaced.
+        if entry.get("buckets") and len(paths) == 1:
+            return Buckets(**entry["buckets"]).read(self.spark, *paths, schema)
+        return self.spark.read.load(paths, file_format, schema, **_FORMAT_OPTIONS[file_format])
 
 
 class Revision(Snapshot):
     """The next state of a store. Its writer can read it; nobody else can until it is published."""
 
-    def replace(self, name: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, file_format: str = "parquet", layout: Layout = Layout()
+    ) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back."""
-        self._tables[name] = self._write(name, df, file_format)
+        self._tables[name] = self._write(name, df, file_format, layout)
         return self[name]
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(self, name: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Add rows, matching columns by name, and return the added rows as read back.
 
         A column that only one side has is null on the other.
         """
         if name not in self:
-            return self.replace(name, df)
+            return self.replace(name, df, layout=layout)
         earlier = self._tables[name]
         schema = StructType.fromJson(earlier["schema"])
         for column in df.schema:
@@ -94,7 +99,7 @@ class Revision(Snapshot):
                 schema.add(column)
             elif column.dataType.simpleString() != schema[column.name].dataType.simpleString():
                 raise TypeError(f"{name}.{column.name} is stored with another type")
-        added = self._write(name, df, earlier["format"])
+        added = self._write(name, df, earlier["format"], Layout(layout.sorted_by))
         folders = earlier["folders"] + added["folders"]
         self._tables[name] = {**earlier, "schema": schema.jsonValue(), "folders": folders}
         return self._read(added)
@@ -110,11 +115,16 @@ class Revision(Snapshot):
         self._folder.create_text(_manifest_file(self.number), json.dumps(manifest, indent=1))
         _log.info("published revision %d of %s", self.number, self._folder.location)
 
-    def _write(self, name: str, df: DataFrame, file_format: str) -> dict:
+    def _write(self, name: str, df: DataFrame, file_format: str, layout: Layout) -> dict:
         folder = f"{name}/{self.number:06d}-{uuid4().hex[:12]}"
+        entry = {"format": file_format, "schema": df.schema.jsonValue(), "folders": [folder]}
         _log.info("writing %s", folder)
-        df.write.save(self._folder.path(folder), file_format, **_FORMAT_OPTIONS[file_format])
-        return {"format": file_format, "schema": df.schema.jsonValue(), "folders": [folder]}
+        if buckets := Buckets.from_settings(self.spark, layout.bucketed_by):
+            buckets.write(df, self._folder.path(folder), layout.sorted_by)
+            return {**entry, "buckets": asdict(buckets)}
+        in_order = df.sortWithinPartitions(*layout.sorted_by) if layout.sorted_by else df
+        in_order.write.save(self._folder.path(folder), file_format, **_FORMAT_OPTIONS[file_format])
+        return entry
 
 
 class Store:

@@ -16,6 +16,7 @@ from arrears.plans.updates import (
     screen_changes,
     screen_file_debts,
 )
+from arrears.plans.warehouse import bridge_layout
 from arrears.sources.scratch import cached, materialize
 from arrears.sources.store import Revision, Store, quarantine_of
 
@@ -35,10 +36,10 @@ def append_files(store: Store, lines: DataFrame, crosswalk: DataFrame, statuses:
     conformed = materialize(conform_lines(read_lines(lines)))
     screened = screen_file_debts(conformed, crosswalk, statuses)
     with store.revision() as revision:
-        new = _in_stored_order(new_debts(screened.accepted, revision[FACTS]))
+        new = new_debts(screened.accepted, revision[FACTS])
         added, _ = run_together(
             store.spark,
-            lambda: revision.append(FACTS, new),
+            lambda: revision.append(FACTS, new, model.FACTS.layout),
             lambda: revision.replace(quarantine_of("debt_file_lines"), screened.rejected),
         )
         if REMOVED_DEBTS in revision:
@@ -57,19 +58,16 @@ def apply_changes(
     with store.revision() as revision:
         states = union_all(revision[name] for name in (FACTS, REMOVED_DEBTS) if name in revision)
         merged = merge_changes(states, latest_changes(screened.accepted))
+        facts = merged.where("valor_saldo >= 0")
         with cached(merged):
             run_together(
                 store.spark,
-                lambda: revision.replace(FACTS, _in_stored_order(merged.where("valor_saldo >= 0"))),
+                lambda: revision.replace(FACTS, facts, layout=model.FACTS.layout),
                 lambda: revision.replace(quarantine_of("debt_changes"), screened.rejected),
             )
             _note_removed(revision, merged.where("valor_saldo < 0"))
 
 
-def _in_stored_order(facts: DataFrame) -> DataFrame:
-    return facts.sortWithinPartitions(*model.FACTS.sorted_by)
-
-
 def _note_removed(revision: Revision, debts: DataFrame) -> None:
     """Store the removed debts. Their links wait beside the bridge, to return if their debt does."""
     removed = revision.replace(REMOVED_DEBTS, debts).selectExpr("num_cda AS fk_cda")
@@ -79,5 +77,4 @@ def _note_removed(revision: Revision, debts: DataFrame) -> None:
     hot = hot_keys(links, "fk_cda")
     for name, how in ((BRIDGE, "anti"), (REMOVED_LINKS, "semi")):
         kept = lookup_join(links, removed, "fk_cda", how, hot=hot, spread_by="fk_devedor")
-        in_order = kept.select(*links.columns).sortWithinPartitions(*model.BRIDGE.sorted_by)
-        revision.replace(name, in_order)
+        revision.replace(name, kept.select(*links.columns), layout=bridge_layout(hot))

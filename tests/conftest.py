@@ -7,17 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.hot_keys import every_repeated_key_is_hot
+from tests.conditions import every_repeated_key_is_hot
 from tests.odd_rows import ODD_ROWS
 from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "4000")

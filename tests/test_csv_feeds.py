@@ -10,6 +10,7 @@ from arrears.jobs import loads
 from arrears.sources.csv_feeds import read_feed
 from arrears.sources.store import Store, quarantine_of
 from tests.compare import rows_of
+from tests.conditions import settings
 
 COLUMNS = ["id_pessoa", "desc_nome", "num_cpf"]
 
@@ -39,11 +40,8 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path):
 
 def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path):
     text = "idpessoa\n" + "".join(f"{number}\n" for number in range(1, 20_001))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         feed = read_feed(spark, write_files(tmp_path, {"feed.csv": text}), ["id_pessoa"])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(rows_of(feed)) == [(number, str(number)) for number in range(1, 20_001)]
 
 

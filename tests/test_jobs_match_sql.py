@@ -8,7 +8,7 @@ import pytest
 
 from arrears.jobs import extracts, loads
 from tests.compare import assert_matches_sql
-from tests.hot_keys import every_repeated_key_is_hot
+from tests.conditions import every_repeated_key_is_hot, settings
 from tests.random_rows import random_delivery
 from tests.statements import STATEMENTS
 from tests.tables import write_tables
@@ -51,10 +51,9 @@ class TestOnRandomRowsWithHotKeys:
     @classmethod
     def source(cls, spark, tmp_path_factory):
         """The session also gets a zone with daylight saving, which no result may depend on."""
-        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
-        with every_repeated_key_is_hot():
+        zone = {"spark.sql.session.timeZone": "America/Sao_Paulo"}
+        with settings(spark, zone), every_repeated_key_is_hot():
             yield write_tables(tmp_path_factory.mktemp("random"), random_delivery(seed=1))
-        spark.conf.unset("spark.sql.session.timeZone")
 
     @pytest.mark.parametrize("job", JOBS_WITH_OWN_STEPS, ids=lambda job: job.__name__)
     def test_job_matches_its_statement(self, comparisons, job):

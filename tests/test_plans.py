@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 from arrears.jobs import checks, searches, summaries, updates
 from arrears.loading import open_warehouse
+from tests.conditions import settings
 
 
 @pytest.fixture(autouse=True)
 def as_if_all_tables_were_large(spark) -> Iterator[None]:
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def plan_of(df: DataFrame) -> str:

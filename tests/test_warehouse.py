@@ -14,9 +14,11 @@ import pytest
 
 from arrears import cli, loading, model, publishing
 from arrears.jobs import debtors, extracts, loads, searches, summaries, updates
+from arrears.sources.buckets import BUCKETS_SETTING
 from arrears.sources.database import Database, trial_database_url
 from arrears.sources.store import Store
 from tests.compare import assert_same_rows, rows_of
+from tests.conditions import settings
 from tests.tables import change, debt, write_tables
 
 CODE_LISTS = {
@@ -154,6 +156,18 @@ def test_debtor_reports_read_the_stored_bridge(spark, loaded):
     assert extracts.debts_in_phase(spark, loaded).count() == 110
 
 
+def test_a_bucketed_store_joins_without_a_shuffle(spark, loaded, tmp_path, capsys):
+    bucketed = str(shutil.copytree(loaded, tmp_path / "it's 100% bucketed"))
+    with settings(spark, {BUCKETS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loading.load_star_schema(Store(spark, bucketed))
+        owed = loading.open_warehouse(spark, bucketed).owed
+        owed.explain()
+        assert_same_rows(rows_of(owed), rows_of(loading.open_warehouse(spark, loaded).owed))
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert not spark.catalog.listTables()
+
+
 def test_a_store_without_the_marker_reads_as_empty(spark, loaded, tmp_path):
     marker = shutil.ignore_patterns("_LOAD*")
     unfinished = shutil.copytree(loaded, tmp_path / "store", ignore=marker)
