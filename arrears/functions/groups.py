@@ -44,7 +44,7 @@ def _group_of(name: Column | str, prefixes: _Words, whole_names: _Words) -> Colu
         for word in group_words
     ]
     pattern = "|".join(re.escape(word) + ending for word, ending, _ in words)
-    groups = F.str_to_map(F.lit(",".join(f"{word}:{group}" for word, _, group in words)))
+    groups = F.expr("map(" + ", ".join(f"'{word}', '{group}'" for word, _, group in words) + ")")
     return F.try_element_at(groups, F.regexp_extract(fold(name), f"^(?:{pattern})", 0))
 
 

@@ -11,7 +11,8 @@ GROUP BY ALL
 """
 
 STATEMENTS = f"""{STEPS}
-SELECT id_devedor, row_number() OVER items AS item_no, num_cda, ano_inscricao, natureza, valor_saldo,
+SELECT id_devedor, row_number() OVER items AS item_no,
+    num_cda, ano_inscricao, natureza, valor_saldo,
     (sum(valor_saldo) OVER items)::DECIMAL(25, 2) AS running_balance,
     (sum(valor_saldo) OVER (PARTITION BY id_devedor))::DECIMAL(25, 2) AS total_balance
 FROM owed WINDOW items AS (PARTITION BY id_devedor ORDER BY ano_inscricao, num_cda)

@@ -43,7 +43,8 @@ DISTINCT_LINKS = "SELECT DISTINCT num_cda, id_pessoa FROM feed_links"
 LINKS_WITH_BOTH_ENDS = f"{STEPS} SELECT num_cda, id_devedor FROM owed"
 
 STAGED_DEBTS_WITH_SCORES = f"""{STEPS}
-SELECT num_cda, val_saldo, prob_recuperacao FROM staged_debts LEFT JOIN staged_scores USING (num_cda)
+SELECT num_cda, val_saldo, prob_recuperacao
+FROM staged_debts LEFT JOIN staged_scores USING (num_cda)
 """
 
 STAGED_DEBTS_WITHOUT_CREDITS = f"{STEPS} SELECT * FROM staged_debts WHERE val_saldo >= 0"

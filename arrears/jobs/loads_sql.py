@@ -9,7 +9,9 @@ STAGED_INDIVIDUALS = f"{STEPS} SELECT id_pessoa, desc_nome, kept_tax_id AS num_c
 STAGED_COMPANIES = f"{STEPS} SELECT id_pessoa, desc_nome, kept_tax_id AS num_cnpj FROM companies"
 NATURES = f"{STEPS} SELECT id_natureza, natureza AS descricao_natureza FROM natures"
 CROSSWALK = f"{STEPS} SELECT old_id, id_natureza, natureza AS descricao_natureza FROM crosswalk"
-STATUSES = f"{STEPS} SELECT id_situacao, situacao AS descricao_situacao, tipo_situacao FROM statuses"
+STATUSES = f"""{STEPS}
+SELECT id_situacao, situacao AS descricao_situacao, tipo_situacao FROM statuses
+"""
 DEBTORS = f"{STEPS} SELECT * FROM debtors"
 FACTS = f"{STEPS} SELECT * FROM facts"
 
@@ -47,7 +49,8 @@ counted(table_name, layer, read_rows, dropped_rows, stored_rows) AS (
         (SELECT count(*) FROM natures) FROM feed_natures
     UNION ALL SELECT 'situacoes_cda', 'staging', count(*), 0,
         (SELECT count(*) FROM statuses) FROM feed_statuses
-    UNION ALL SELECT 'probabilidades', 'staging', count(*), count(num_cda) - count(DISTINCT num_cda),
+    UNION ALL SELECT 'probabilidades', 'staging', count(*),
+        count(num_cda) - count(DISTINCT num_cda),
         (SELECT count(*) FROM staged_scores) FROM feed_scores
     UNION ALL SELECT 'cda_devedores', 'staging', count(*), 0,
         (SELECT count(*) FROM staged_links) FROM feed_links

@@ -56,7 +56,8 @@ labels(tipo_pessoa, id_pessoa, identity_id) USING KEY (tipo_pessoa, id_pessoa) A
     FROM labels changed
     JOIN claims a ON a.tipo_pessoa = changed.tipo_pessoa AND a.id_pessoa = changed.id_pessoa
     JOIN claims b ON b.tipo_pessoa = a.tipo_pessoa AND b.tax_id = a.tax_id
-    JOIN recurring.labels known ON known.tipo_pessoa = b.tipo_pessoa AND known.id_pessoa = b.id_pessoa
+    JOIN recurring.labels known
+        ON known.tipo_pessoa = b.tipo_pessoa AND known.id_pessoa = b.id_pessoa
     WHERE changed.identity_id < known.identity_id GROUP BY b.tipo_pessoa, b.id_pessoa
 ),
 sizes AS (
@@ -75,7 +76,8 @@ names AS (
     FROM person_lines WHERE name <> '' GROUP BY ALL
 ),
 shortened AS (
-    SELECT DISTINCT tipo_pessoa, name, uses, hash(left(name, place) || substr(name, place + 2)) AS rest
+    SELECT DISTINCT tipo_pessoa, name, uses,
+        hash(left(name, place) || substr(name, place + 2)) AS rest
     FROM (SELECT *, unnest(range(length(name) + 1)) AS place FROM names)
 )
 SELECT DISTINCT tipo_pessoa, a.name AS name_a, b.name AS name_b, a.uses AS rows_a, b.uses AS rows_b

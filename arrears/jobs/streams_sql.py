@@ -4,7 +4,8 @@ from arrears.jobs.shared_sql import STEPS
 from arrears.jobs.updates_sql import MERGE_STEPS
 
 LIVE_FACTS = f"""{STEPS}
-SELECT num_cda, ano_inscricao, data_situacao, valor_saldo, fk_natureza, fk_situacao, prob_recuperacao
+SELECT num_cda, ano_inscricao, data_situacao, valor_saldo, fk_natureza, fk_situacao,
+    prob_recuperacao
 FROM facts
 """
 

@@ -57,7 +57,12 @@ PUBLISHED_FIGURES = " UNION ALL ".join(
             "em_cobranca AS 'Em cobranca', Cancelada, Quitada",
         ),
         ("inscricoes", REGISTRATIONS_BY_YEAR, "ano", "Quantidade"),
-        ("montante_acumulado", BALANCE_CONCENTRATION, "Percentual", "IPTU, ISS, Taxas, Multas, ITBI"),
+        (
+            "montante_acumulado",
+            BALANCE_CONCENTRATION,
+            "Percentual",
+            "IPTU, ISS, Taxas, Multas, ITBI",
+        ),
         ("quantidade_cdas", COUNT_BY_NATURE, "name", "Quantidade"),
         ("saldo_cdas", BALANCE_BY_NATURE, "name", "Saldo"),
     )

@@ -128,7 +128,8 @@ runs AS (
     SELECT num_cda, cod_situacao_cda, min(dat_situacao) AS valid_from, count(*) AS states
     FROM (
         SELECT *, row_number() OVER (PARTITION BY num_cda ORDER BY dat_situacao)
-            - row_number() OVER (PARTITION BY num_cda, cod_situacao_cda ORDER BY dat_situacao) AS run
+            - row_number() OVER (PARTITION BY num_cda, cod_situacao_cda ORDER BY dat_situacao)
+            AS run
         FROM states
     )
     GROUP BY num_cda, cod_situacao_cda, run

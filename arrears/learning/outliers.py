@@ -1,7 +1,8 @@
 """Debts that are unlike the others of their nature.
 
 The score is histogram-based (Goldstein and Dengel, 2012): learning is one aggregate, and every
-score can be explained by the aspects that it adds up from.
+score can be explained by the aspects that it adds up from. An unknown value is not odd: the checks
+of the feeds report those, and here they would crowd out everything else.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.values import EARLIEST_ENTRY
 from arrears.operators.aggregates import count_by
 from arrears.operators.measures import group_size, position
 from arrears.operators.sizing import broadcast_if_small
@@ -18,25 +20,27 @@ from arrears.sources.scratch import materialize
 
 _PERIOD = "least(greatest(ano_inscricao, 1950), 2100) div 10"
 _MAGNITUDE = "ceil(log1p(valor_saldo))"
+# An entry time that the load has raised says no more than a missing one.
+_KNOWN_ENTRY = f"nullif(data_cadastramento, TIMESTAMP_NTZ '{EARLIEST_ENTRY}')"
 
 
 def _years_until(time: str) -> str:
-    """The years from registration to a time, on a doubling scale; -99 if there is no time."""
+    """The years from registration to a time, on a doubling scale."""
     years = f"(bigint(year({time})) - ano_inscricao)"
-    return f"coalesce(sign({years}) * ceil(log2(1 + abs({years}))), -99)"
+    return f"sign({years}) * ceil(log2(1 + abs({years})))"
 
 
 # Each aspect of a debt: what it is judged in the light of, besides its nature, and its own value.
 _ASPECTS = {
     "balance": ("0", _MAGNITUDE),
     "year": ("0", _PERIOD),
-    "entry_date": ("0", _years_until("data_cadastramento")),
+    "entry_date": ("0", _years_until(_KNOWN_ENTRY)),
     "status": (_PERIOD, "fk_situacao"),
     "status_date": (_PERIOD, _years_until("data_situacao")),
     "score": (
         f"{_PERIOD} * 100 + {_MAGNITUDE} div 3",
         """CASE WHEN prob_recuperacao BETWEEN 0 AND 1 THEN least(floor(prob_recuperacao * 10), 9)
-            WHEN prob_recuperacao IS NULL THEN -1 ELSE -2 END""",
+            WHEN prob_recuperacao IS NOT NULL THEN -1 END""",
     ),
 }
 
@@ -68,10 +72,10 @@ def unusual_debts(wh: Warehouse, flagged_share: float = 0.01) -> DataFrame:
     for aspect in _ASPECTS:
         cell = ["fk_natureza", f"{aspect}_context", f"{aspect}_value"]
         lookup = surprises.where(f"aspect = '{aspect}'").drop("aspect").toDF(*cell, aspect)
-        debts = debts.join(broadcast_if_small(lookup), cell)
+        debts = debts.join(broadcast_if_small(lookup), cell, "left")
 
     labelled = ", ".join(f"struct({aspect} AS surprise, '{aspect}' AS name)" for aspect in _ASPECTS)
-    scored = debts.selectExpr(
+    scored = debts.fillna(0.0, list(_ASPECTS)).selectExpr(
         *shown,
         f"{' + '.join(_ASPECTS)} AS oddness",
         f"if(oddness > 0, greatest({labelled}).name, NULL) AS oddest_aspect",

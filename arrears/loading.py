@@ -120,6 +120,7 @@ def store_star(revision: Revision) -> None:
         lambda: store_table(revision, model.NATURES, wh.natures),
         lambda: store_table(revision, model.STATUSES, wh.statuses),
         lambda: enforce_constraints(list(model.STAGING), revision),
+        # Probing for hot links now spares the bridge the wait.
         lambda: wh.hot_links,
     )
     facts = store_table(revision, model.FACTS, wh.facts, wh.fact_screening)

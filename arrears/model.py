@@ -139,6 +139,7 @@ STAGED_DEBTS = Table(
     },
     key="num_cda",
     optional=("dat_cadastramento", "dat_situacao", "cod_fase_cobranca"),
+    layout=Layout(bucketed_by="num_cda"),
 )
 STAGED_NATURES = Table(
     "naturezas_divida",
@@ -156,6 +157,7 @@ STAGED_SCORES = Table(
     {"num_cda": "bigint", "prob_recuperacao": "double"},
     key="num_cda",
     optional=("prob_recuperacao",),
+    layout=Layout(bucketed_by="num_cda"),
 )
 STAGED_LINKS = Table("cda_devedores", {"num_cda": "bigint", "id_pessoa": "bigint"})
 STAGED_INDIVIDUALS = Table(

@@ -98,17 +98,18 @@ def check_fits(df: DataFrame, types: ColumnTypes) -> DataFrame:
 def _key_mentions(table: Table, checked: Sequence[Table]) -> Iterator[tuple[str, str]]:
     """For each key that a row of ``table`` takes part in: its name, and SQL for the mention.
 
-    A mention is whether it counts, two numbers and a text that spell the key's value, and 1 if
-    the row defines that value or 0 if it only refers to it.
+    A mention is whether it counts, two numbers for the key's value, and 1 if the row defines that
+    value or 0 if it only refers to it. A key of one or two numbers stands for itself, and any other
+    by a 128-bit hash. An incomplete row refers to a value that nothing defines.
     """
 
     def mention(columns: Sequence[str], defines: int) -> str:
-        texts = [column for column in columns if text_limit(table.types[column])]
-        numbers = [f"bigint({column})" for column in columns if column not in texts]
-        first, second, *texts = [*numbers, *["0L"] * (2 - len(numbers)), *texts]
-        rest = f"to_json(struct({', '.join(texts)}))" if texts else "''"
+        if len(columns) <= 2 and all(table.types[c] in ("int", "bigint") for c in columns):
+            numbers = [*(f"bigint({column})" for column in columns), "0L"]
+        else:
+            numbers = [f"xxhash64({seed}, {', '.join(columns)})" for seed in (1, 2)]
         filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-        return f"{filled}, {first}, {second}, {rest}, {defines}"
+        return f"{filled}, {numbers[0]}, {numbers[1]}, {defines}"
 
     if table.key:
         yield f"{table.name} ({table.key})", mention([table.key], 1)
@@ -119,7 +120,7 @@ def _key_mentions(table: Table, checked: Sequence[Table]) -> Iterator[tuple[str,
     for column, parent in table.references.items():
         yield f"{parent.name} ({parent.key})", mention([column], 0)
     incomplete = " OR ".join(f"{column} IS NULL" for column in table.required)
-    yield f"{table.name} (required columns)", f"{incomplete}, 0L, 0L, '', 0"
+    yield f"{table.name} (required columns)", f"{incomplete}, 0L, 0L, 0"
 
 
 def enforce_constraints(checked: Sequence[Table], tables: Mapping[str, DataFrame]) -> None:
@@ -136,12 +137,12 @@ def enforce_constraints(checked: Sequence[Table], tables: Mapping[str, DataFrame
             f"{key_numbers.setdefault(name, len(key_numbers))}, {mention}"
             for name, mention in _key_mentions(table, checked)
         ]
-        stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (key, counts, a, b, c, defines)"
+        stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (key, counts, high, low, defines)"
         mentions.append(tables[table.name].selectExpr(stacked))
     faults = (
         union_all(mentions)
         .where("counts")
-        .groupBy("key", "a", "b", "c")
+        .groupBy("key", "high", "low")
         .agg(F.expr("sum(defines) AS definitions"))
         .where("definitions <> 1")
         .selectExpr("key", "if(definitions = 0, 'missing', 'repeated') AS fault")

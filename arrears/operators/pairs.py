@@ -43,7 +43,7 @@ def one_edit_pairs(texts: DataFrame, text: str, within: str) -> DataFrame:
     times. The result has the two whole rows as the structs ``a`` and ``b``, the smaller text first.
 
     Two such texts are equal once one place is masked: a character in both, or a character in the
-    longer and a gap in the shorter. Joining on the masked text therefore yields true pairs only.
+    longer and a gap in the shorter. Grouping by the masked text therefore yields true pairs only.
     To spare most texts a key for every place, whole stretches are masked first, and places are
     tried only within a stretch whose key some other text shares.
     """
@@ -74,15 +74,18 @@ def one_edit_pairs(texts: DataFrame, text: str, within: str) -> DataFrame:
         .selectExpr(
             f"struct({', '.join(texts.columns)}) AS row",
             f"{masked('_at', '_at + 1')} AS _place",
-            "_whole",
         )
     )
-    one = places.selectExpr("row AS one", "_place", "_whole AS one_whole")
-    other = places.selectExpr("row AS other", "_place", "_whole AS other_whole")
+    # The texts with one masked form differ in one character, so an alphabet bounds their number.
+    alike = (
+        places.withColumn("_texts", F.expr("count(*) OVER (PARTITION BY _place)"))
+        .where("_texts > 1")
+        .groupBy("_place")
+        .agg(F.collect_list("row").alias("rows"))
+    )
     return (
-        one.join(other, "_place")
-        .where(f"one.{text} < other.{text} AND (one_whole OR other_whole)")
-        .selectExpr("one AS a", "other AS b")
+        alike.selectExpr("rows", "explode(rows) AS a")
+        .selectExpr("a", f"explode(filter(rows, other -> other.{text} > a.{text})) AS b")
         .distinct()
         .where(f"a.{within} = b.{within} AND levenshtein(a.{text}, b.{text}, 1) = 1")
     )

@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DecimalType
 
 from arrears.operators.measures import Measure
 from arrears.operators.sizing import shuffle_width
@@ -48,8 +48,7 @@ def cut_into_slices(
 
     ``df`` is scanned once for a sample of bounded size, so it should be cheap to read.
     """
-    parts = ", ".join(f"{part} AS k{index}" for index, part in enumerate([*keys, *order]))
-    located = df.selectExpr("*", f"struct({parts}) AS _point")
+    located = df.selectExpr("*", f"{_sort_point(df, [*keys, *order])} AS _point")
     wanted = _SAMPLES_PER_SLICE * min(_SLICES_PER_TASK * shuffle_width(df), MOST_SLICES)
     sample = (
         located.sample(min(1.0, wanted / max(row_count, 1)), seed=0)
@@ -66,6 +65,15 @@ def cut_into_slices(
     return sliced.select(*df.columns, SLICE), cut_groups
 
 
+def _sort_point(df: DataFrame, order: Order) -> str:
+    """The sort keys as a struct. Short decimals become doubles, which compare alike but faster."""
+    fields = []
+    for index, (key, field) in enumerate(zip(order, df.selectExpr(*order).schema)):
+        is_short = isinstance(field.dataType, DecimalType) and field.dataType.precision <= 15
+        fields.append(f"double({key}) AS k{index}" if is_short else f"{key} AS k{index}")
+    return f"struct({', '.join(fields)})"
+
+
 def _with_slice(located: DataFrame, cuts: list[str], levels: int) -> DataFrame:
     """Find each ``_point`` among the cuts by binary search, with one comparison for each level.
 

@@ -7,6 +7,8 @@ with a pattern instead, which tells when it is broken.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +44,13 @@ def _headers(lines: DataFrame) -> DataFrame:
     places = ", ".join(
         f"nullif(int(array_position(names, '{field.replace('_', '')}')), 0)" for field in FIELDS
     )
+    lower_case = f"translate({_unquoted('name')}, '{ascii_uppercase}', '{ascii_lowercase}')"
     return (
         lines.where("line_no = 1")
         .select("file_id", F.regexp_replace("line_text", _BYTE_ORDER_MARK, "").alias("header"))
         .where("header <> ''")
         .withColumn("names", _raw_fields(F.col("header")))
-        .withColumn("names", F.expr(f"transform(names, name -> lower({_unquoted('name')}))"))
+        .withColumn("names", F.expr(f"transform(names, name -> {lower_case})"))
         .selectExpr("file_id", "header", "array_size(names) AS width", f"array({places}) AS places")
     )
 

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# Fixed when Spark starts. A load compiles more than the hundred classes that Spark would keep.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the cluster or the command line has not chosen otherwise.
 DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,11 +26,12 @@ DEFAULTS = {
 }
 
 
-def get_session(name: str = "arrears") -> SparkSession:
-    """The running session as it is, or a new one with ``DEFAULTS`` and without the web UI."""
+def get_session(name: str = "arrears", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session as it is, or a new one with the above and any further ``settings``."""
     if spark := SparkSession.getActiveSession():
         return spark
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**AT_START, **(settings or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for setting, value in DEFAULTS.items():
         if not chosen.contains(setting):

@@ -49,7 +49,8 @@ def test_entry_times_are_parsed_strictly_and_floored(spark):
         "1980-01-01 00:00:01": datetime(1980, 1, 1, 0, 0, 1),
         "2018-11-04T00:30:00.123456": datetime(2018, 11, 4, 0, 30, 0, 123456),
         "2024-02-29": datetime(2024, 2, 29),
-        **dict.fromkeys(["2023-02-29", "2020", "17/03/2008", "2020-01-01 ", "0000-01-01", "", None]),
+        **dict.fromkeys(["2023-02-29", "2020", "17/03/2008", "2020-01-01 ", "0000-01-01"]),
+        **dict.fromkeys(["", None]),
     }
     check(spark, values.entry_time, expected)
 

@@ -48,7 +48,8 @@ def test_groups_follow_long_chains_and_huge_keys(spark, tiny_hot_keys, monkeypat
         group = distances(memberships, member)
         keys = {key for other, key in memberships if other in group} - {None}
         expected.append((member, min(group), len(group), len(keys)))
-    grouped = graph.linked_groups(frame(spark, memberships, "who bigint, what bigint"), "who", "what")
+    ties = frame(spark, memberships, "who bigint, what bigint")
+    grouped = graph.linked_groups(ties, "who", "what")
     assert_same_rows(rows_of(grouped), expected)
 
 

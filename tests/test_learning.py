@@ -1,10 +1,14 @@
-"""The models, by held-out accuracy, brute force and planted cases. Names and tax ids are made up."""
+"""Models, by held-out accuracy, brute force and planted cases. Names and tax ids are made up."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from arrears.jobs import models, networks
@@ -98,6 +102,40 @@ def test_planted_oddities_rank_first(spark, tmp_path):
     assert flagged == {1: "balance", 2: "status_date", 3: "score"}
 
 
+def test_unknown_values_are_not_odd(spark, tmp_path):
+    unknown = [debt(1, dat_cadastramento=None), debt(2, dat_cadastramento="1900-01-01"), debt(3)]
+    rows = {
+        **CODE_LISTS,
+        "feed_debts": unknown + [debt(number) for number in range(10, 310)],
+        "feed_scores": [(number, 0.5) for number in range(10, 310)],
+    }
+    ranked = models.flag_unusual_debts(spark, write_tables(tmp_path, rows))
+    assert {(row.oddness, row.flagged) for row in ranked.collect()} == {(0, False)}
+
+
+def test_matches_recover_hidden_tax_ids(spark, data_dir, tmp_path):
+    """Records with one tax id are one person, so hiding all tax ids leaves a known answer."""
+    source = write_tables(tmp_path, {}, base=data_dir / "sf0.01")
+    lines = pq.read_table(tmp_path / "feed_individuals.parquet")
+    hidden = lines.drop_columns("num_cpf").append_column("num_cpf", pa.nulls(len(lines), "string"))
+    pq.write_table(hidden, tmp_path / "feed_individuals.parquet")
+    tax_ids = {
+        line["id_pessoa"]: re.sub(r"[./-]", "", line["num_cpf"] or "").zfill(11)
+        for line in lines.sort_by([("line_no", "descending")]).to_pylist()
+    }
+    known = {person: cpf for person, cpf in tax_ids.items() if cpf.isdigit() and len(set(cpf)) > 1}
+    matched = networks.match_debtor_records(spark, source).where("tipo_pessoa = 'PF'").collect()
+    guessed = {row.id_pessoa: row.person_id for row in matched if row.id_pessoa in known}
+
+    def pairs(labels):
+        return {(a, b) for a, b in combinations(sorted(guessed), 2) if labels[a] == labels[b]}
+
+    true, found = pairs(known), pairs(guessed)
+    assert len(true) > 50
+    assert len(true & found) > 0.8 * len(found)
+    assert len(true & found) > 0.8 * len(true)
+
+
 def test_records_match_only_on_evidence(spark, tmp_path):
     others = [(person, f"Outra {person} {person}", str(person)) for person in range(1000, 2000)]
     persons = [
@@ -109,7 +147,7 @@ def test_records_match_only_on_evidence(spark, tmp_path):
         (22, "Duas Pessoas"),
         (30, None),
     ]
-    with_giant = [(person, other) for person in (14, 15, *range(1100, 1400)) for other in (person, 7)]
+    with_giant = [(own, other) for own in (14, 15, *range(1100, 1400)) for other in (own, 7)]
     links = [(1, 10), (1, 11), (2, 12), (2, 1000), (3, 13), (3, 1000), *with_giant]
     rows = {
         "feed_individuals": persons + others,
