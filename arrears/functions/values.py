@@ -83,3 +83,19 @@ def usable_tax_id(text: Column | str, digits: int) -> Column:
     bare = F.translate(text, "./-", "")
     usable = rf"^(?!0+\z)(?!(\d)\1{{{digits - 1}}}\z)\d{{1,{digits}}}\z"
     return F.when(bare.rlike(usable), F.lpad(bare, digits, "0"))
+
+
+def has_check_digits(tax_id: str, digits: int, top_weight: int) -> Column:
+    """Whether the last two digits of a padded tax id are the modulo-11 checks of those before.
+
+    Weights rise from 2 at the right up to ``top_weight``, and then start again.
+    """
+
+    def checks(place: int) -> str:
+        weighted = " + ".join(
+            f"int(substr({tax_id}, {place - 1 - step}, 1)) * {2 + step % (top_weight - 1)}"
+            for step in range(place - 1)
+        )
+        return f"int(substr({tax_id}, {place}, 1)) = ({weighted}) * 10 % 11 % 10"
+
+    return F.expr(f"{checks(digits - 1)} AND {checks(digits)}")

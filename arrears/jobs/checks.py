@@ -45,6 +45,16 @@ def check_value_fit(spark: SparkSession, source: str) -> DataFrame:
     return feed_checks.oversized_values(InputFolder(spark, source))
 
 
+def check_tax_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Every raw tax id that is a placeholder, has wrong check digits or is not in plain form.
+
+    A debt cannot be enforced against a wrong tax id. The ``fault`` is 'unusable' for remarks and
+    placeholders, 'check digits' for a typing error, and 'format' for a valid id that is punctuated
+    or has lost its leading zeros.
+    """
+    return feed_checks.faulty_tax_ids(InputFolder(spark, source))
+
+
 def profile_feed_columns(spark: SparkSession, source: str) -> DataFrame:
     """Rows, nulls, longest text and estimated distinct values of every feed column.
 

@@ -156,3 +156,30 @@ DEBTS_WITHOUT_DEBTOR = f"""{STEPS}
 SELECT num_cda, ano_inscricao, valor_saldo, count(id_pessoa) AS lost_debtors
 FROM facts ANTI JOIN owed USING (num_cda) LEFT JOIN link_pairs USING (num_cda) GROUP BY ALL
 """
+
+FAULTY_TAX_IDS = """
+WITH given AS (
+    SELECT 'feed_individuals' AS feed, line_no, id_pessoa, num_cpf AS tax_id, 11 AS width,
+        [11, 10, 9, 8, 7, 6, 5, 4, 3, 2] AS weights
+    FROM feed_individuals
+    UNION ALL
+    SELECT 'feed_companies', line_no, id_pessoa, num_cnpj, 14,
+        [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
+    FROM feed_companies
+),
+summed AS (
+    SELECT *, translate(tax_id, './-', '') AS bare, lpad(bare, width, '0') AS plain,
+        [ascii(c) - 48 FOR c IN string_split(plain, '')] AS d,
+        list_sum([d[i] * weights[i + 1] FOR i IN range(1, width - 1)]) % 11 AS first_rest,
+        list_sum([d[i] * weights[i] FOR i IN range(1, width)]) % 11 AS second_rest
+    FROM given WHERE tax_id <> ''
+)
+SELECT feed, line_no, id_pessoa, tax_id, CASE
+    WHEN NOT regexp_full_match(bare, '[0-9]+') OR length(bare) > width OR list_unique(d) = 1
+        THEN 'unusable'
+    WHEN d[width - 1] <> if(first_rest < 2, 0, 11 - first_rest)
+        OR d[width] <> if(second_rest < 2, 0, 11 - second_rest) THEN 'check digits'
+    WHEN plain <> tax_id THEN 'format'
+END AS fault
+FROM summed WHERE fault IS NOT NULL
+"""

@@ -33,7 +33,7 @@ def load_feeds_to_warehouse(
     """Load a folder of seven CSV feeds into all twelve tables and report what was stored.
 
     This is the main entry point. A line that breaks a constraint goes to its table's quarantine
-    with the reason, and a value of the wrong type to ``quarantine/unreadable_values``; neither
+    with the reason, and a malformed record or value to ``quarantine/unreadable_values``; neither
     stops the load. Keys and references are checked before the tables are published together, and
     the completion marker is written last. ``files`` maps a feed to its file, folder or pattern
     where that has none of the usual names. One row per table, counted as read back.

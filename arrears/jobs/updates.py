@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrears import model, updating
 from arrears.jobs import REPORTING_YEAR
-from arrears.loading import open_staging
+from arrears.loading import open_staging, open_warehouse
 from arrears.plans import debt_files, history, updates
 from arrears.plans.warehouse import Warehouse, build_warehouse
 from arrears.sources.inputs import read_input
@@ -130,3 +130,26 @@ def month_end_portfolio(
     row per month and status code, with the debts that then stood in it and their balance.
     """
     return history.month_end_portfolio(*_feed_and_changes(spark, source), as_of_year)
+
+
+def closures_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """The debts and the money that were paid or cancelled in each month.
+
+    A closed debt often shows a balance of zero, so the facts cannot tell what was recovered or
+    written off. This takes each debt's balance from its state just before it closed.
+    """
+    statuses = build_warehouse(open_staging(spark, source)).statuses
+    return history.closures_by_month(*_feed_and_changes(spark, source), statuses)
+
+
+def stale_lookups(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """For each logged request for a debt, whether the loaded status was out of date by then.
+
+    The share of ``stale`` answers tells how often changes need to be merged. Only changes that had
+    arrived at the time of the request count. Facts come from ``warehouse`` if given.
+    """
+    return history.statuses_when_requested(
+        open_warehouse(spark, warehouse or source),
+        read_input(spark, source, "debt_changes"),
+        read_input(spark, source, "lookup_requests"),
+    )

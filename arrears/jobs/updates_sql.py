@@ -161,3 +161,28 @@ standing AS (
 SELECT month_end, cod_situacao_cda, count(*) AS debts, sum(cents)::DECIMAL(25, 2) AS balance
 FROM standing WHERE cents >= 0 AND cents < 10000000000000 GROUP BY ALL
 """
+
+CLOSURES_BY_MONTH = f"""{_HISTORY_STEPS},
+steps AS (
+    SELECT dat_situacao, status_group,
+        coalesce(status_group IN ('Quitada', 'Cancelada'), false) AS closed,
+        lag(closed) OVER in_time AS was_closed, lag(cents) OVER in_time AS earlier
+    FROM states LEFT JOIN statuses ON id_situacao = cod_situacao_cda
+    WINDOW in_time AS (PARTITION BY num_cda ORDER BY dat_situacao)
+)
+SELECT date_trunc('month', dat_situacao)::DATE AS month, status_group AS closed_as,
+    count(*) AS closures,
+    sum(if(earlier >= 0 AND earlier < 10000000000000, earlier, 0))::DECIMAL(25, 2) AS balance
+FROM steps WHERE closed AND NOT was_closed GROUP BY ALL
+"""
+
+STATUSES_WHEN_REQUESTED = f"""{STEPS}
+SELECT request_id, f.num_cda, requested_at, fk_situacao AS loaded_status,
+    coalesce(c.cod_situacao_cda, fk_situacao) AS known_status,
+    known_status <> loaded_status AS stale
+FROM lookup_requests r
+JOIN facts f ON f.num_cda = try_cast(regexp_extract(r.num_cda, '^ *([0-9]+) *$', 1) AS BIGINT)
+LEFT JOIN debt_changes c ON c.num_cda = f.num_cda AND received_at <= requested_at
+    AND dat_situacao >= data_situacao AND cod_situacao_cda IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY dat_situacao DESC, change_id DESC) = 1
+"""

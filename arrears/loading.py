@@ -131,9 +131,11 @@ def store_star(revision: Revision) -> None:
 def load(feeds: Tables, store: Store, side_tables: Tables | None = None) -> None:
     """Store all twelve tables, and any ``side_tables``, replacing an earlier load in one step."""
     with store.revision() as revision:
-        for name, rows in (side_tables or {}).items():
-            revision.replace(name, rows)
-        store_staging(revision, feeds)
+        run_together(
+            store.spark,
+            partial(store_staging, revision, feeds),
+            *(partial(revision.replace, *table) for table in (side_tables or {}).items()),
+        )
         store_star(revision)
     store.mark_complete()
 

@@ -247,8 +247,9 @@ class PersonKind:
     table: Table
     tax_id: str
     tax_id_digits: int
+    top_check_weight: int
 
 
-INDIVIDUAL = PersonKind("PF", "feed_individuals", STAGED_INDIVIDUALS, "num_cpf", 11)
-COMPANY = PersonKind("PJ", "feed_companies", STAGED_COMPANIES, "num_cnpj", 14)
+INDIVIDUAL = PersonKind("PF", "feed_individuals", STAGED_INDIVIDUALS, "num_cpf", 11, 11)
+COMPANY = PersonKind("PJ", "feed_companies", STAGED_COMPANIES, "num_cnpj", 14, 9)
 PERSON_KINDS = (INDIVIDUAL, COMPANY)

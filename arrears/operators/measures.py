@@ -41,6 +41,23 @@ class _Running:
         return f"{within} + coalesce({carried}, 0)"
 
 
+@dataclass(frozen=True)
+class _RunningMax:
+    value: str
+
+    def within(self, rows: str) -> str:
+        return f"max({self.value}) OVER ({rows} {_FROM_START} CURRENT ROW)"
+
+    def summary(self, sort_key: str) -> str:
+        return f"max({self.value})"
+
+    def carried(self, summary: str, slices: str) -> str:
+        return f"max({summary}) OVER ({slices} {_FROM_START} 1 PRECEDING)"
+
+    def combined(self, within: str, carried: str) -> str:
+        return f"greatest({within}, {carried})"
+
+
 @dataclass(frozen=True)
 class _Total:
     value: str
@@ -84,6 +101,11 @@ def running(value: str) -> Measure:
     return _Running(value)
 
 
+def running_max(value: str) -> Measure:
+    """The greatest value in the group up to and including the row. Nulls are skipped."""
+    return _RunningMax(value)
+
+
 def total(value: str) -> Measure:
     """The sum over the whole group."""
     return _Total(value)

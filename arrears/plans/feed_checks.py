@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears import model
+from arrears.functions.values import has_check_digits, usable_tax_id
 from arrears.operators.constraints import (
     check_fits,
     check_foreign_key,
@@ -90,6 +91,31 @@ def oversized_values(feeds: Tables) -> DataFrame:
     return union_all(findings)
 
 
+def faulty_tax_ids(feeds: Tables) -> DataFrame:
+    """Every line with a tax id that is not a valid one in plain digits, with its ``fault``."""
+
+    def faulty(kind: model.PersonKind) -> DataFrame:
+        valid = has_check_digits("plain", kind.tax_id_digits, kind.top_check_weight)
+        fault = (
+            F.when(F.col("plain").isNull(), "unusable")
+            .when(~valid, "check digits")
+            .when(F.col("plain") != F.col("tax_id"), "format")
+        )
+        # The generator keeps Spark from copying the parsing into the filter, once for each digit.
+        return (
+            feeds[kind.feed]
+            .withColumnRenamed(kind.tax_id, "tax_id")
+            .selectExpr(f"'{kind.feed}' AS feed", "line_no", "id_pessoa", "tax_id")
+            .where("tax_id <> ''")
+            .withColumn("plain", usable_tax_id("tax_id", kind.tax_id_digits))
+            .withColumn("fault", F.explode(F.array(fault)))
+            .where("fault IS NOT NULL")
+            .drop("plain")
+        )
+
+    return union_all(map(faulty, model.PERSON_KINDS))
+
+
 def column_profiles(feeds: Tables) -> DataFrame:
     """Rows, nulls, longest text and estimated distinct values of every column, in one scan."""
 

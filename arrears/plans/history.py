@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.values import money_total, to_cents
+from arrears.functions.groups import CANCELLED, PAID, status_group
+from arrears.functions.values import money_total, parse_debt_number, to_cents
 from arrears.operators.dedup import keep_last, union_all
-from arrears.operators.measures import following, group_size, position, previous
-from arrears.operators.skew import hot_keys, shuffle_once
-from arrears.operators.slices import ordered_groups
+from arrears.operators.measures import following, group_size, position, previous, running_max
+from arrears.operators.sizing import broadcast_if_small
+from arrears.operators.skew import hot_keys, lookup_join, shuffle_once
+from arrears.operators.slices import OrderedGroups, ordered_groups
 from arrears.plans.staging import first_lines
+from arrears.plans.warehouse import Warehouse
 
 _SECONDS_PER_DAY = 86_400
 _STATE = ("num_cda", "cod_situacao_cda", "dat_situacao", "val_saldo")
@@ -34,13 +37,20 @@ def _loaded_states(debt_feed: DataFrame) -> DataFrame:
     return _states(first_lines(debt_feed, "num_cda").selectExpr("*", "bigint(NULL) AS change_id"))
 
 
-def _periods(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
-    """The first state of each run of one status, with ``next``, the first state of the next run."""
+def _timelines(debt_feed: DataFrame, changes: DataFrame, *columns: str) -> OrderedGroups:
+    """Each debt's states in order of time, with the given columns."""
     hot = hot_keys(changes, "num_cda")
     states = union_all([_loaded_states(debt_feed), shuffle_once(_states(changes), "num_cda", hot)])
     states = keep_last(states, ["num_cda", "dat_situacao"], ["change_id"])
+    return ordered_groups(
+        states.select("num_cda", "dat_situacao", *columns), ["num_cda"], ["dat_situacao"], hot
+    )
+
+
+def _periods(debt_feed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The first state of each run of one status, with ``next``, the first state of the next run."""
     return (
-        ordered_groups(states.drop("change_id", "val_saldo"), ["num_cda"], ["dat_situacao"], hot)
+        _timelines(debt_feed, changes, "cod_situacao_cda")
         .measure(before=previous("cod_situacao_cda"), place=position(), last_place=group_size())
         .where("before IS DISTINCT FROM cod_situacao_cda")
         .measure(
@@ -107,3 +117,51 @@ def month_end_portfolio(debt_feed: DataFrame, changes: DataFrame, year: int) ->
         .groupBy(month_end, "cod_situacao_cda")
         .agg(F.expr("sum(debts) AS debts"), money_total("balance").alias("balance"))
     )
+
+
+def closures_by_month(debt_feed: DataFrame, changes: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per month, how often an open debt was paid or cancelled, and what it owed just before.
+
+    A debt with an unlisted status is open. A balance that no fact could have counts as nothing.
+    """
+    timelines = _timelines(debt_feed, changes, "cod_situacao_cda", "val_saldo")
+    steps = timelines.measure(before=previous("struct(cod_situacao_cda, val_saldo)")).rows
+    closing = statuses.select("id_situacao", status_group("descricao_situacao").alias("closed_as"))
+    closing = broadcast_if_small(closing.where(F.col("closed_as").isin(PAID, CANCELLED)))
+    return (
+        steps.where("before IS NOT NULL")
+        .join(closing, F.expr("before.cod_situacao_cda = id_situacao"), "left_anti")
+        .join(closing, F.expr("cod_situacao_cda = id_situacao"))
+        .withColumn("owed", to_cents(F.col("before.val_saldo")))
+        .groupBy(F.expr("trunc(date(dat_situacao), 'month') AS month"), "closed_as")
+        .agg(F.expr("count(*) AS closures"), money_total("greatest(owed, 0)").alias("balance"))
+    )
+
+
+def statuses_when_requested(wh: Warehouse, changes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request for a fact, with its loaded status and the newest that had arrived by then.
+
+    Joining requests to earlier changes would pair them all up for a popular debt. Instead both go
+    into one timeline per debt, along which the newest state is carried forward.
+    """
+    arrivals = changes.dropna(subset=["cod_situacao_cda", "dat_situacao"]).selectExpr(
+        "num_cda", "received_at AS at", "struct(dat_situacao, change_id, cod_situacao_cda) AS state"
+    )
+    asked = requests.withColumn("num_cda", parse_debt_number(F.col("num_cda")))
+    events = union_all([arrivals, asked.selectExpr("num_cda", "requested_at AS at", "request_id")])
+    events = events.where("num_cda IS NOT NULL")
+    hot = hot_keys(events, "num_cda")
+    distinct = shuffle_once(events, "num_cda", hot).distinct()
+    # A change has no request id, and so comes before a request at the very same time.
+    timelines = ordered_groups(distinct, ["num_cda"], ["at", "request_id", "state.change_id"], hot)
+    known = timelines.measure(newest=running_max("state")).rows.where("request_id IS NOT NULL")
+    answered = lookup_join(known, wh.debts, "num_cda", "inner", hot=hot, spread_by="request_id")
+    is_newer = "newest.dat_situacao >= data_situacao"
+    return answered.selectExpr(
+        "request_id",
+        "num_cda",
+        "at AS requested_at",
+        "fk_situacao AS loaded_status",
+        f"if({is_newer}, newest.cod_situacao_cda, fk_situacao) AS known_status",
+        "known_status <> loaded_status AS stale",
+    )

@@ -23,6 +23,7 @@ from arrears.parallel import map_together
 from arrears.sources.scratch import materialize
 
 CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+MALFORMED = "malformed_record"
 
 _PLACE = (
     "_metadata.file_path AS _file",
@@ -69,17 +70,22 @@ def _read_layout(
     lacking = [name for name in required if _plain(name) not in header]
     if lacking or not header:
         raise ValueError(f"the header of {layout.files[0]} lacks {', '.join(lacking or columns)}")
-    # Spark cannot split a file with line breaks inside values, so only those are read that way.
-    records = spark.read.csv(
+    fields = [f"c{place}" for place in range(len(header))]
+    # The parser counts a record's fields only if it may not skip any. Spark cannot split a file
+    # with line breaks inside values, so only those are read that way.
+    records = spark.read.option("columnPruning", False).csv(
         paths,
-        schema=", ".join(f"c{place} string" for place in range(len(header))),
+        schema=", ".join(f"{field} string" for field in [*fields, MALFORMED]),
         multiLine=layout.spans_lines,
-        mode="FAILFAST",
+        columnNameOfCorruptRecord=MALFORMED,
         **CSV_DIALECT,
     )
-    places = {name: f"c{place}" for place, name in reversed(list(enumerate(header)))}
-    fields = (f"{places.get(_plain(name), 'string(NULL)')} AS `{name}`" for name in columns)
-    return records.selectExpr(*fields, *_PLACE)
+
+    def value(name: str) -> str:
+        field = fields[header.index(_plain(name))] if _plain(name) in header else "NULL"
+        return f"if({MALFORMED} IS NULL, {field}, string(NULL)) AS `{name}`"
+
+    return records.selectExpr(*map(value, columns), MALFORMED, *_PLACE)
 
 
 def _numbered(records: DataFrame) -> DataFrame:
@@ -97,16 +103,14 @@ def _numbered(records: DataFrame) -> DataFrame:
     )
 
 
-def read_feed(
-    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str] = ()
+def _read_records(
+    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str]
 ) -> DataFrame:
-    """The named columns of a CSV feed as text, with ``line_no``, each record's place from 1.
-
-    An empty field is null, and so is a column that a header lacks, unless it is ``required``.
-    """
+    """``read_feed``, but a record that does not fit its header has only its text, ``MALFORMED``."""
     layouts = _layouts(spark, path, columns)
     if not layouts:
-        return empty_frame(spark, {"line_no": "bigint", **dict.fromkeys(columns, "string")})
+        texts = dict.fromkeys([*columns, MALFORMED], "string")
+        return empty_frame(spark, {"line_no": "bigint", **texts})
 
     def paths(layout: Row) -> list[str]:
         if len(layouts) == 1:
@@ -117,6 +121,18 @@ def read_feed(
     return _numbered(materialize(records))
 
 
+def read_feed(
+    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
+    """The named columns of a CSV feed as text, with ``line_no``, each record's place from 1.
+
+    An empty field is null, and so is a column that a header lacks, unless it is ``required``. A
+    record with more or fewer fields than its header is an error.
+    """
+    well_formed = f"assert_true({MALFORMED} IS NULL, 'malformed record ' || line_no) IS NULL"
+    return _read_records(spark, path, columns, required).where(well_formed).drop(MALFORMED)
+
+
 def read_csv_feeds(
     spark: SparkSession, folder: str, files: Mapping[str, str] | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -124,7 +140,8 @@ def read_csv_feeds(
 
     A feed is the folder ``NAME``, the file ``NAME.csv``, or the file numbered by the feed's place
     in ``model.FEEDS`` with three digits, unless ``files`` names something else for it. A value that
-    does not convert is null in its feed.
+    does not convert is null in its feed. So are all values of a malformed record, which is listed
+    whole, under the column name ``MALFORMED``.
     """
 
     def read(table: model.Table) -> tuple[DataFrame, DataFrame]:
@@ -132,17 +149,20 @@ def read_csv_feeds(
         types = model.FEEDS[feed]
         usual_names = feed, f"{feed}.csv", f"{list(model.FEEDS).index(feed) + 1:03d}.csv"
         place = (files or {}).get(feed, "{" + ",".join(usual_names) + "}")
-        text = read_feed(spark, f"{folder}/{place}", list(types), table.required)
+        text = _read_records(spark, f"{folder}/{place}", list(types), table.required)
         if "val_saldo" in types:
             # Rounding here and again to cents could round up twice; cutting digits off cannot.
             four_decimals = F.regexp_replace("val_saldo", r"(\.\d{4})\d+$", "$1")
             text = text.withColumn("val_saldo", four_decimals)
+        malformed = text.where(f"{MALFORMED} IS NOT NULL").selectExpr(
+            f"'{feed}' AS feed", "line_no", f"'{MALFORMED}' AS column_name", f"{MALFORMED} AS text"
+        )
         values = ", ".join(f"'{name}', {name}" for name in types)
         unreadable = check_fits(text, types).selectExpr(
             f"'{feed}' AS feed", "line_no", "column_name", f"map({values})[column_name] AS text"
         )
         typed = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in types.items())
-        return text.selectExpr("line_no", *typed), unreadable
+        return text.selectExpr("line_no", *typed), union_all([malformed, unreadable])
 
     feeds, unreadable = zip(*map_together(spark, read, model.STAGING))
     return dict(zip(model.STAGING.values(), feeds)), union_all(unreadable)

@@ -63,6 +63,7 @@ STATEMENTS = {
     checks.check_required_columns: checks_sql.MISSING_VALUES,
     checks.check_foreign_keys: checks_sql.UNDEFINED_REFERENCES,
     checks.check_value_fit: checks_sql.OVERSIZED_VALUES,
+    checks.check_tax_ids: checks_sql.FAULTY_TAX_IDS,
     checks.approx_frequent_debtors: checks_sql.FREQUENT_PERSONS,
     checks.reconcile_debt_feed: checks_sql.DEBT_FEED_RECONCILIATION,
     checks.conflicting_debt_repeats: checks_sql.CONFLICTING_REPEATS,
@@ -92,6 +93,8 @@ STATEMENTS = {
     updates.debt_status_history: updates_sql.STATUS_HISTORY,
     updates.status_transitions: updates_sql.STATUS_TRANSITIONS,
     updates.month_end_portfolio: updates_sql.MONTH_END_PORTFOLIO,
+    updates.closures_by_month: updates_sql.CLOSURES_BY_MONTH,
+    updates.stale_lookups: updates_sql.STATUSES_WHEN_REQUESTED,
     streams.stream_load_debts: streams_sql.LIVE_FACTS,
     streams.stream_current_debts: streams_sql.CURRENT_DEBTS,
     streams.stream_balance_by_nature: streams_sql.NATURE_TOTALS,

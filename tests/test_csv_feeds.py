@@ -51,6 +51,13 @@ def test_a_header_without_a_required_column_is_an_error(spark, tmp_path, text):
         read_feed(spark, write_files(tmp_path, {"feed.csv": text}), COLUMNS, ["id_pessoa"])
 
 
+@pytest.mark.parametrize("record", ["2", "2,Ana,Maria"])
+def test_a_record_that_does_not_fit_its_header_is_an_error(spark, tmp_path, record):
+    folder = write_files(tmp_path, {"feed.csv": f"idpessoa,descNome\n1,Bia\n{record}\n"})
+    with pytest.raises(Exception, match="malformed record 2"):
+        read_feed(spark, folder, ["id_pessoa"]).collect()
+
+
 def test_a_delivery_is_loaded_from_csv(spark, tmp_path):
     debts = (
         "numCDA,anoInscricao,idNaturezaDivida,codSituacaoCDA,DatSituacao,ValSaldo\n"
@@ -64,7 +71,7 @@ def test_a_delivery_is_loaded_from_csv(spark, tmp_path):
         "feed_natures.csv": "idNaturezadivida,nomnaturezadivida\n9,IPTU\n4,IPTU\n",
         "003.csv": "codSituacaoCDA,nomSituacaoCDA\n1,Paga\n",
         "feed_scores.csv": "numCDA,probRecuperacao\n1,0.5\n",
-        "feed_links.csv": "idPessoa,numCDA\n7,1\n7,1\n7,2\n",
+        "feed_links.csv": "idPessoa,numCDA\n7,1\n7,1\n7,2\n7,3,4\n",
         "feed_individuals.csv": "idpessoa,descNome,numcpf\n7,Ana,00123\n",
         "feed_companies.csv": "idpessoa,descNome,numCNPJ\n",
     }
@@ -81,6 +88,10 @@ def test_a_delivery_is_loaded_from_csv(spark, tmp_path):
     tables = Store(spark, target).snapshot()
     assert rows_of(tables["dim_devedores"]) == [(7, "Ana", "00123", "PF")]
     unreadable = tables[quarantine_of("unreadable_values")]
-    assert rows_of(unreadable) == [("feed_debts", 4, "ano_inscricao", "MMXX")]
+    assert sorted(rows_of(unreadable)) == [
+        ("feed_debts", 4, "ano_inscricao", "MMXX"),
+        ("feed_links", 4, "malformed_record", "7,3,4"),
+    ]
+    assert rows_of(tables[quarantine_of("cda_devedores")].select("line_no")) == [(4,)]
     rejected = tables[quarantine_of("cda")].select("line_no", "bad_column", "reason")
     assert rows_of(rejected) == [(4, "ano_inscricao", "missing")]

@@ -33,6 +33,7 @@ def test_sliced_measures_equal_plain_windows(skewed, keys):
         place=measures.position(),
         size=measures.group_size(),
         so_far=measures.running("amount"),
+        highest=measures.running_max("if(amount > 2, id, NULL)"),
         in_all=measures.total("amount"),
         before=measures.previous("amount"),
         after=measures.following("amount"),
@@ -44,6 +45,7 @@ def test_sliced_measures_equal_plain_windows(skewed, keys):
         f"row_number() OVER ({ordered})",
         f"count(*) OVER ({group})",
         f"coalesce(sum(amount) OVER ({ordered}), 0)",
+        f"max(if(amount > 2, id, NULL)) OVER ({ordered})",
         f"sum(amount) OVER ({group})",
         f"lag(amount) OVER ({ordered})",
         f"lead(amount) OVER ({ordered})",

@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 
 from arrears import cli, loading, model, publishing
-from arrears.jobs import debtors, extracts, loads, searches, summaries, updates
+from arrears.jobs import checks, debtors, extracts, loads, searches, summaries, updates
 from arrears.sources.buckets import BUCKETS_SETTING
 from arrears.sources.database import Database, trial_database_url
 from arrears.sources.store import Store
@@ -262,6 +262,24 @@ def test_the_database_copy_has_keys_and_survives_reruns_and_doubled_writes(
         Database.from_settings(spark).execute("INSERT INTO jun_cdas_devedores VALUES (9, 404, 1)")
 
 
+def test_tax_ids_are_judged_by_their_check_digits(spark, tmp_path):
+    # These are counting sequences with the check digits that they call for, made up for the test.
+    cpfs = ["12345678909", "12345678990", "1234567890", "123.456.789-09", "11111111111", None]
+    cnpjs = ["12345678000195", "12345678000196"]
+    rows = {
+        "feed_individuals": [(1, "Ana", cpf) for cpf in cpfs],
+        "feed_companies": [(2, "Ana Ltda", cnpj) for cnpj in cnpjs],
+    }
+    faults = checks.check_tax_ids(spark, write_tables(tmp_path, rows))
+    assert dict(faults.select("tax_id", "fault").collect()) == {
+        "12345678990": "check digits",
+        "1234567890": "format",
+        "123.456.789-09": "format",
+        "11111111111": "unusable",
+        "12345678000196": "check digits",
+    }
+
+
 def test_a_report_with_a_null_is_not_published(spark):
     records = publishing.validated_records(spark.sql("SELECT int(NULL) AS ano"), {"ano": "int"})
     with pytest.raises(Exception, match="ano is null"):
