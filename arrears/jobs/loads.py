@@ -265,7 +265,7 @@ def load_dim_debtors(spark: SparkSession, source: str, target: str | None = None
     """
     wh = build_warehouse(open_staging(spark, source))
     with Store(spark, target).revision() as revision:
-        debtors = store_table(revision, model.DEBTORS, wh.debtors, wh.debtor_screening)
+        debtors = loading.store_screened(revision, model.DEBTORS, wh.debtor_screening)
         enforce_constraints([model.DEBTORS], revision)
     return debtors
 
@@ -280,7 +280,7 @@ def load_fact_debts(spark: SparkSession, source: str, target: str | None = None)
     wh = build_warehouse(open_staging(spark, source))
     parents = {table.name: wh.table(table) for table in model.FACTS.references.values()}
     with Store(spark, target).revision() as revision:
-        facts = store_table(revision, model.FACTS, wh.facts, wh.fact_screening)
+        facts = loading.store_facts(revision, wh)
         enforce_constraints([model.FACTS], {**parents, model.FACTS.name: facts})
     return facts
 

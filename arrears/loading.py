@@ -7,8 +7,8 @@ what was written, before it is published; the completion marker comes last.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,11 @@ from arrears.operators.projection import conform_types, empty_frame
 from arrears.operators.screening import Screened
 from arrears.parallel import map_together, run_together
 from arrears.plans.audits import rejected_lines
-from arrears.plans.staging import Staging, build_staging
+from arrears.plans.staging import Staging, build_staging, merge_natures
 from arrears.plans.warehouse import PlannedWarehouse, Warehouse, bridge_layout, build_warehouse
 from arrears.sources.database import Database
 from arrears.sources.inputs import InputFolder, Tables
-from arrears.sources.scratch import cached
+from arrears.sources.scratch import materialize
 from arrears.sources.store import Revision, Snapshot, Store, quarantine_of
 from arrears.updating import REMOVED_DEBTS, REMOVED_LINKS
 
@@ -67,29 +67,32 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return build_warehouse(open_staging(spark, location))
 
 
-def store_table(
-    revision: Revision, table: model.Table, rows: DataFrame, screened: Screened | None = None
+def store_table(revision: Revision, table: model.Table, rows: DataFrame) -> DataFrame:
+    """Write a table in its declared shape and layout, and return it as read back."""
+    return revision.replace(table.name, conform_types(rows, table.types), layout=table.layout)
+
+
+def store_screened(
+    revision: Revision,
+    table: model.Table,
+    screened: Screened,
+    finish: Callable[[DataFrame], DataFrame] = lambda accepted: accepted,
 ) -> DataFrame:
-    """Write a table in its declared shape, and what it refused; return it as read back."""
-    write = partial(
-        revision.replace, table.name, conform_types(rows, table.types), layout=table.layout
+    """Write the accepted rows, after a last step, and the quarantine; return the former."""
+    if screened.costly:
+        screened = replace(screened, candidates=materialize(screened.candidates))
+    stored, _ = run_together(
+        revision.spark,
+        lambda: store_table(revision, table, finish(screened.accepted)),
+        lambda: revision.replace(quarantine_of(table.name), screened.rejected),
     )
+    return stored
 
-    def write_rejected() -> DataFrame:
-        return revision.replace(quarantine_of(table.name), screened.rejected)
 
-    if screened is None:
-        stored = write()
-    elif screened.costly:
-        with cached(screened.candidates):
-            stored = write()
-            write_rejected()
-    else:
-        stored, _ = run_together(revision.spark, write, write_rejected)
-    if table is model.FACTS:
-        # What changes had removed from the facts that are replaced here no longer applies.
-        revision.forget(REMOVED_DEBTS, REMOVED_LINKS)
-    return stored
+def store_facts(revision: Revision, wh: PlannedWarehouse) -> DataFrame:
+    """Write the facts and their quarantine. What changes removed from earlier facts is void."""
+    revision.forget(REMOVED_DEBTS, REMOVED_LINKS)
+    return store_screened(revision, model.FACTS, wh.fact_screening, wh.join_scores)
 
 
 def store_bridge(
@@ -102,7 +105,9 @@ def store_bridge(
 
 def store_staged(revision: Revision, staging: Staging, table: model.Table) -> DataFrame:
     """Write one staging table and its quarantine."""
-    return store_table(revision, table, staging[table.name], staging.screening(table))
+    if table is model.STAGED_NATURES:
+        return store_screened(revision, table, staging.natures, merge_natures)
+    return store_screened(revision, table, staging.screening(table))
 
 
 def store_staging(revision: Revision, feeds: Tables) -> None:
@@ -116,14 +121,14 @@ def store_star(revision: Revision) -> None:
     wh = build_warehouse(revision)
     run_together(
         revision.spark,
-        lambda: store_table(revision, model.DEBTORS, wh.debtors, wh.debtor_screening),
+        lambda: store_screened(revision, model.DEBTORS, wh.debtor_screening),
         lambda: store_table(revision, model.NATURES, wh.natures),
         lambda: store_table(revision, model.STATUSES, wh.statuses),
         lambda: enforce_constraints(list(model.STAGING), revision),
         # Probing for hot links now spares the bridge the wait.
         lambda: wh.hot_links,
     )
-    facts = store_table(revision, model.FACTS, wh.facts, wh.fact_screening)
+    facts = store_facts(revision, wh)
     store_bridge(revision, wh, facts, revision[model.DEBTORS.name])
     enforce_constraints(model.STAR, revision)
 

@@ -22,9 +22,10 @@ def key_crosswalk(
     remapping never multiplies rows.
     """
     old = project_rename(keep_last(raw, [key], [order]), {key: "old_id", on: on})
-    new = project_rename(canonical, {key: "new_id", on: on})
+    # With one side grouped by ``on``, Spark estimates the join as small, and it can be broadcast.
+    new = canonical.groupBy(on).agg(F.min(key).alias("new_id"))
     # Lists that lie in one partition are merged right there, without waiting for a broadcast.
-    return old.join(new.hint("merge"), on).select("old_id", "new_id", on)
+    return old.hint("merge").join(new, on).select("old_id", "new_id", on)
 
 
 def remap_key(

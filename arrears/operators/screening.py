@@ -22,10 +22,12 @@ class Rule:
 
 
 def required(column: str) -> Rule:
+    """The rule that a column has a value."""
     return Rule(column, "missing", f"{column} IS NULL")
 
 
 def no_longer_than(column: str, characters: int) -> Rule:
+    """The rule that a text fits its column."""
     return Rule(column, "too long", f"length({column}) > {characters}")
 
 
@@ -40,7 +42,7 @@ class Screened:
 
     ``stored_as`` maps the candidates' columns to those of the accepted rows; without it they keep
     all theirs. ``set_aside`` gives rows that break a rule and never became candidates.
-    ``costly`` candidates are worth caching while both outcomes are written.
+    ``costly`` candidates are worth computing once before both outcomes are written.
     """
 
     candidates: DataFrame

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 SMALL_TABLE_BYTES = 4 << 20
 
 
-def is_small(df: DataFrame, most_bytes: int = SMALL_TABLE_BYTES) -> bool:
-    """Whether Spark's size estimate, which starts from file sizes, is within a bound.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a frame's size, from file sizes and without a job; huge if unknown."""
+    return df._jdf.queryExecution().withCachedData().stats().sizeInBytes()
 
-    No job is run. A frame of unknown size is not small.
-    """
-    return df._jdf.queryExecution().withCachedData().stats().sizeInBytes() <= most_bytes
+
+def is_small(df: DataFrame, most_bytes: int = SMALL_TABLE_BYTES) -> bool:
+    """Whether a frame is known to be within a bound."""
+    return estimated_bytes(df) <= most_bytes
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -45,6 +45,20 @@ def first_lines(feed: DataFrame, key: str) -> DataFrame:
     return keep_first(feed.where(f"{key} IS NOT NULL"), [key], ["line_no"])
 
 
+def merge_natures(lines: DataFrame) -> DataFrame:
+    """One row per distinct name, numbered from 1 in the order of first appearance.
+
+    A list of checked size is numbered within the plan; any other takes jobs of its own.
+    """
+    names = keep_first(lines.drop("id_natureza_divida"), ["nom_natureza_divida"], ["line_no"])
+    if is_small(lines):
+        in_order = "posexplode(sort_array(collect_list(struct(line_no, nom_natureza_divida))))"
+        numbered = names.selectExpr(in_order).selectExpr("col.*", "pos + 1 AS id")
+    else:
+        numbered = assign_keys(names, "id", ["line_no"])
+    return numbered.selectExpr("line_no", "int(id) AS id_natureza_divida", "nom_natureza_divida")
+
+
 class Staging(LazyTables):
     """The staging tables of a delivery by name, each planned when it is first asked for.
 
@@ -99,19 +113,7 @@ class Staging(LazyTables):
 
     @cached_property
     def merged_natures(self) -> DataFrame:
-        """One row per distinct name, numbered from 1 in the order of first appearance."""
-        lines = self.natures.accepted
-        names = keep_first(lines.drop("id_natureza_divida"), ["nom_natureza_divida"], ["line_no"])
-        if is_small(lines):
-            in_order = "sort_array(collect_list(struct(line_no, nom_natureza_divida)))"
-            numbered = names.selectExpr(f"posexplode({in_order})").selectExpr(
-                "col.*", "pos + 1 AS number"
-            )
-        else:
-            numbered = assign_keys(names, "number", ["line_no"])
-        return numbered.selectExpr(
-            "line_no", "int(number) AS id_natureza_divida", "nom_natureza_divida"
-        )
+        return merge_natures(self.natures.accepted)
 
     @cached_property
     def crosswalk(self) -> DataFrame:

@@ -227,7 +227,11 @@ class PlannedWarehouse(Warehouse):
 
     @cached_property
     def scored_debts(self) -> DataFrame:
-        return enrich(self.debts, self._scores, "num_cda")
+        return self.join_scores(self.debts)
+
+    def join_scores(self, debts: DataFrame) -> DataFrame:
+        """Add ``prob_recuperacao`` to any number of debts; it is null for the unscored."""
+        return enrich(debts, self._scores, "num_cda")
 
     @cached_property
     def bridge(self) -> DataFrame:

@@ -18,7 +18,7 @@ from arrears import model
 from arrears.operators.constraints import check_fits
 from arrears.operators.dedup import union_all
 from arrears.operators.projection import empty_frame
-from arrears.operators.sizing import broadcast_if_small
+from arrears.operators.sizing import broadcast_if_small, is_small
 from arrears.parallel import map_together
 from arrears.sources.scratch import materialize
 
@@ -98,9 +98,16 @@ def _numbered(records: DataFrame) -> DataFrame:
         .withColumn("_shift", F.sum("records").over(by_name) - F.col("last_row"))
         .select("_file", "_block", "_shift")
     )
-    return records.join(broadcast_if_small(materialize(shifts)), ["_file", "_block"]).selectExpr(
-        "_row + _shift AS line_no", "* EXCEPT (_file, _block, _row, _shift)"
-    )
+
+    def shifted(by: DataFrame) -> DataFrame:
+        return records.join(by, ["_file", "_block"]).selectExpr(
+            "_row + _shift AS line_no", "* EXCEPT (_file, _block, _row, _shift)"
+        )
+
+    if is_small(records):
+        # A join blurs Spark's size estimate, and a code list must be known to be small.
+        return materialize(shifted(F.broadcast(shifts)))
+    return shifted(broadcast_if_small(materialize(shifts)))
 
 
 def _read_records(

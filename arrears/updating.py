@@ -17,7 +17,7 @@ from arrears.plans.updates import (
     screen_file_debts,
 )
 from arrears.plans.warehouse import bridge_layout
-from arrears.sources.scratch import cached, materialize
+from arrears.sources.scratch import materialize
 from arrears.sources.store import Revision, Store, quarantine_of
 
 FACTS = model.FACTS.name
@@ -57,15 +57,14 @@ def apply_changes(
     screened = screen_changes(changes, crosswalk, statuses)
     with store.revision() as revision:
         states = union_all(revision[name] for name in (FACTS, REMOVED_DEBTS) if name in revision)
-        merged = merge_changes(states, latest_changes(screened.accepted))
+        merged = materialize(merge_changes(states, latest_changes(screened.accepted)))
         facts = merged.where("valor_saldo >= 0")
-        with cached(merged):
-            run_together(
-                store.spark,
-                lambda: revision.replace(FACTS, facts, layout=model.FACTS.layout),
-                lambda: revision.replace(quarantine_of("debt_changes"), screened.rejected),
-            )
-            _note_removed(revision, merged.where("valor_saldo < 0"))
+        run_together(
+            store.spark,
+            lambda: revision.replace(FACTS, facts, layout=model.FACTS.layout),
+            lambda: revision.replace(quarantine_of("debt_changes"), screened.rejected),
+            lambda: _note_removed(revision, merged.where("valor_saldo < 0")),
+        )
 
 
 def _note_removed(revision: Revision, debts: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Conditions to test under: session settings, and the paths that are meant for huge keys."""
+"""Conditions to test under: session settings, and the paths that are meant for huge data."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from arrears.operators import skew
+from arrears.operators import sizing, skew
 
 
 @contextmanager
@@ -22,6 +22,14 @@ def every_repeated_key_is_hot() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def no_table_is_small() -> Iterator[None]:
+    """Make every size check fail, so that no shortcut for small tables is taken."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sizing, "estimated_bytes", lambda _: 2**63)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings within a block, and return to their defaults after it."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from arrears.jobs import loads
 from arrears.sources.csv_feeds import read_feed
 from arrears.sources.store import Store, quarantine_of
 from tests.compare import rows_of
-from tests.conditions import settings
+from tests.conditions import no_table_is_small, settings
 
 COLUMNS = ["id_pessoa", "desc_nome", "num_cpf"]
 
@@ -38,9 +39,10 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path):
+@pytest.mark.parametrize("size", [nullcontext, no_table_is_small], ids=["small", "large"])
+def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path, size):
     text = "idpessoa\n" + "".join(f"{number}\n" for number in range(1, 20_001))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}), size():
         feed = read_feed(spark, write_files(tmp_path, {"feed.csv": text}), ["id_pessoa"])
     assert sorted(rows_of(feed)) == [(number, str(number)) for number in range(1, 20_001)]
 

@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from arrears.jobs import extracts, loads
+from arrears.jobs import extracts, loads, searches, summaries
 from tests.compare import assert_matches_sql
-from tests.conditions import every_repeated_key_is_hot, settings
+from tests.conditions import every_repeated_key_is_hot, no_table_is_small, settings
 from tests.random_rows import random_delivery
 from tests.statements import STATEMENTS
 from tests.tables import write_tables
@@ -58,3 +58,19 @@ class TestOnRandomRowsWithHotKeys:
     @pytest.mark.parametrize("job", JOBS_WITH_OWN_STEPS, ids=lambda job: job.__name__)
     def test_job_matches_its_statement(self, comparisons, job):
         comparisons[job].result()
+
+
+class TestWithoutShortcutsForSmallTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def source(cls, spark, delivery):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), no_table_is_small():
+            yield delivery
+
+    @pytest.mark.parametrize(
+        "job",
+        [loads.list_rejected_rows, searches.answer_saved_searches, summaries.status_distribution],
+        ids=lambda job: job.__name__,
+    )
+    def test_job_matches_its_statement(self, comparisons, job):
+        comparisons[job].result()

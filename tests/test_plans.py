@@ -8,8 +8,13 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from arrears import model
 from arrears.jobs import checks, searches, summaries, updates
 from arrears.loading import open_warehouse
+from arrears.operators.projection import conform_types
+from arrears.plans.staging import build_staging
+from arrears.sources.csv_feeds import read_feed
+from arrears.sources.inputs import read_input
 from tests.conditions import settings
 
 
@@ -37,6 +42,18 @@ def test_facts_shuffle_each_feed_once_and_no_code_list(spark, delivery):
     assert shuffle_keys(open_warehouse(spark, delivery).facts) == ["num_cda"] * 2
 
 
+@pytest.mark.parametrize("natures", [2, 20_000])
+def test_code_lists_from_csv_are_broadcast_too(spark, delivery, tmp_path, natures):
+    names = "".join(f"{code},Taxa {code}\n" for code in range(natures))
+    (tmp_path / "natures.csv").write_text(f"idNaturezaDivida,nomNaturezaDivida\n{names}")
+    types = model.INPUTS["feed_natures"]
+    feeds = {
+        "feed_debts": read_input(spark, delivery, "feed_debts"),
+        "feed_natures": conform_types(read_feed(spark, str(tmp_path), list(types)[1:]), types),
+    }
+    assert shuffle_keys(build_staging(feeds).debts.accepted) == ["num_cda"]
+
+
 def test_links_are_made_distinct_and_joined_in_one_shuffle(spark, delivery):
     assert shuffle_keys(open_warehouse(spark, delivery).linked_debts()) == ["num_cda"] * 2
 
