@@ -48,7 +48,10 @@ def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
     for name, _, value in (setting.partition("=") for setting in settings):
         if name not in types:
             raise ValueError(f"{job.__name__} takes {', '.join(types) or 'nothing'}, not {name}")
-        arguments[name] = value if types[name].startswith("str") else json.loads(value)
+        try:
+            arguments[name] = value if types[name].startswith("str") else json.loads(value)
+        except json.JSONDecodeError:
+            raise ValueError(f"{name} must be {types[name]}, not {value!r}") from None
     return arguments
 
 

@@ -3,7 +3,8 @@
 ``source`` is a folder of input tables. A job that only reports on the warehouse also takes the
 location of a loaded store or the JDBC URL of a copy, and then skips all cleaning. A job that writes
 takes ``target``, the location of its store, and without one makes a new store in the cluster's
-shared folder.
+shared folder. A job that needs both an input table and the warehouse takes the latter from
+``warehouse``, or else from the feeds in ``source``.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
 """

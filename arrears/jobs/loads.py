@@ -13,7 +13,7 @@ from arrears.loading import open_staging, open_warehouse, store_staged, store_ta
 from arrears.operators.constraints import enforce_constraints
 from arrears.operators.dedup import union_all
 from arrears.operators.sizing import broadcast_if_small
-from arrears.parallel import map_together
+from arrears.parallel import map_together, run_together
 from arrears.plans.audits import rejected_lines
 from arrears.plans.warehouse import build_warehouse
 from arrears.publishing import copy_to_database
@@ -278,10 +278,13 @@ def load_fact_debts(spark: SparkSession, source: str, target: str | None = None)
     references are checked before publishing. Returns the table ``fatos_cdas``.
     """
     wh = build_warehouse(open_staging(spark, source))
-    parents = {table.name: wh.table(table) for table in model.FACTS.references.values()}
     with Store(spark, target).revision() as revision:
-        facts = loading.store_facts(revision, wh)
-        enforce_constraints([model.FACTS], {**parents, model.FACTS.name: facts})
+        _, facts = run_together(
+            spark,
+            lambda: loading.store_code_lists(revision, wh),
+            lambda: loading.store_facts(revision, wh),
+        )
+        enforce_constraints([model.FACTS], revision)
     return facts
 
 

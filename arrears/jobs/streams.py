@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.loading import open_staging, open_warehouse
-from arrears.plans.warehouse import build_warehouse
+from arrears.loading import open_warehouse
 from arrears.sources.inputs import stream_input
 from arrears.sources.store import Store
 from arrears.streaming import changes, feeds
@@ -17,12 +16,10 @@ def stream_load_debts(spark: SparkSession, source: str, target: str | None = Non
     A score may come long before or after its debt, and a debt's first line after its second. The
     table always equals what the batch load would make of all lines so far.
     """
-    staging = open_staging(spark, source)
     return feeds.load_debts(
         stream_input(spark, source, "feed_debts"),
         stream_input(spark, source, "feed_scores"),
-        staging.crosswalk,
-        build_warehouse(staging).statuses,
+        open_warehouse(spark, source),
         Store(spark, target),
     )
 
@@ -50,20 +47,16 @@ def stream_current_debts(spark: SparkSession, source: str, target: str | None =
 
 
 def stream_balance_by_nature(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Keep the count and balance of each nature current while changes arrive.
 
     The totals start from the loaded facts and follow the rules of ``upsert_debt_changes``. Each
     change takes back what its debt contributed before, so they are never recomputed.
     """
-    staging = open_staging(spark, source)
-    return changes.balance_by_nature(
-        stream_input(spark, source, "debt_changes"),
-        build_warehouse(staging),
-        staging.crosswalk,
-        Store(spark, target),
-    )
+    stream = stream_input(spark, source, "debt_changes")
+    wh = open_warehouse(spark, warehouse or source)
+    return changes.balance_by_nature(stream, wh, Store(spark, target))
 
 
 def stream_daily_status_changes(

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrears import model, updating
 from arrears.jobs import REPORTING_YEAR
-from arrears.loading import open_staging, open_warehouse
+from arrears.loading import ensure_facts, open_warehouse
 from arrears.plans import debt_files, history, updates
-from arrears.plans.warehouse import Warehouse, build_warehouse
-from arrears.sources.inputs import read_input
+from arrears.sources.inputs import InputFolder, read_input
 from arrears.sources.scratch import materialize
 from arrears.sources.store import Store, quarantine_of
 
@@ -44,16 +43,6 @@ def conform_debt_files(spark: SparkSession, source: str, target: str | None = No
     return conformed.where("NOT malformed").drop("malformed")
 
 
-def _store_with_facts(wh: Warehouse, target: str | None) -> Store:
-    """The store at ``target``. One that has no facts yet gets those of ``wh``, without scores."""
-    store = Store(wh.debts.sparkSession, target)
-    if model.FACTS.name not in store.snapshot():
-        unscored = wh.debts.selectExpr("*", "double(NULL) AS prob_recuperacao")
-        with store.revision() as revision:
-            revision.replace(model.FACTS.name, unscored.select(*model.FACTS.columns))
-    return store
-
-
 def append_debt_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the new debts of raw files to the stored facts, and return all facts.
 
@@ -61,10 +50,9 @@ def append_debt_files(spark: SparkSession, source: str, target: str | None = Non
     repeated delivery adds nothing. Unusable lines go to quarantine, and each added debt keeps its
     ``file_id``.
     """
-    staging = open_staging(spark, source)
-    wh = build_warehouse(staging)
-    store = _store_with_facts(wh, target)
-    updating.append_files(store, staging.feeds["debt_file_lines"], staging.crosswalk, wh.statuses)
+    tables, store = InputFolder(spark, source), Store(spark, target)
+    ensure_facts(tables, store)
+    updating.append_files(store, tables["debt_file_lines"])
     return store.snapshot()[model.FACTS.name].select(*model.FACTS.required, "file_id")
 
 
@@ -75,22 +63,22 @@ def upsert_debt_changes(spark: SparkSession, source: str, target: str | None = N
     negative; a change older than the stored state is ignored. Invalid changes go to quarantine.
     Readers see the table before or after the merge, and merging again alters nothing.
     """
-    staging = open_staging(spark, source)
-    wh = build_warehouse(staging)
-    store = _store_with_facts(wh, target)
-    updating.apply_changes(store, staging.feeds["debt_changes"], staging.crosswalk, wh.statuses)
+    tables, store = InputFolder(spark, source), Store(spark, target)
+    ensure_facts(tables, store)
+    updating.apply_changes(store, tables["debt_changes"])
     return store.snapshot()[model.FACTS.name].select(*model.FACTS.required, "change_id")
 
 
-def balance_movement_by_nature(spark: SparkSession, source: str) -> DataFrame:
+def balance_movement_by_nature(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """How the changes move each nature's balance, step by step from opening to closing.
 
     Accountants need the difference explained: debts inserted, removed, moved between natures and
     revalued. In each row these steps lead exactly from ``opening`` to ``closing``.
     """
-    staging = open_staging(spark, source)
-    wh = build_warehouse(staging)
-    changes = updates.screen_changes(staging.feeds["debt_changes"], staging.crosswalk, wh.statuses)
+    wh = open_warehouse(spark, warehouse or source)
+    changes = updates.screen_changes(read_input(spark, source, "debt_changes"), wh)
     movement = updates.balance_movement(wh.debts, updates.latest_changes(changes.accepted))
     return wh.with_nature(movement).selectExpr(
         "fk_natureza AS id_natureza", "natureza", *movement.columns[1:]
@@ -138,7 +126,7 @@ def closures_by_month(spark: SparkSession, source: str) -> DataFrame:
     A closed debt often shows a balance of zero, so the facts cannot tell what was recovered or
     written off. This takes each debt's balance from its state just before it closed.
     """
-    statuses = build_warehouse(open_staging(spark, source)).statuses
+    statuses = open_warehouse(spark, source).statuses
     return history.closures_by_month(*_feed_and_changes(spark, source), statuses)
 
 

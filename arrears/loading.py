@@ -49,7 +49,8 @@ def stored_warehouse(store: Store) -> Warehouse:
         return Warehouse(store.snapshot())
     _log.warning("%s holds no complete load and reads as empty", store.folder.location)
     empty = {table.name: empty_frame(store.spark, table.types) for table in model.ALL_TABLES}
-    return Warehouse(empty)
+    no_codes = empty_frame(store.spark, {"old_id": "bigint", "new_id": "int"})
+    return Warehouse({**empty, model.CROSSWALK: no_codes})
 
 
 def open_staging(spark: SparkSession, folder: str) -> Staging:
@@ -89,6 +90,16 @@ def store_screened(
     return stored
 
 
+def store_code_lists(revision: Revision, wh: Warehouse) -> None:
+    """Write the lists that give the facts' keys their meaning."""
+    run_together(
+        revision.spark,
+        lambda: store_table(revision, model.NATURES, wh.natures),
+        lambda: store_table(revision, model.STATUSES, wh.statuses),
+        lambda: revision.replace(model.CROSSWALK, wh.crosswalk),
+    )
+
+
 def store_facts(revision: Revision, wh: PlannedWarehouse) -> DataFrame:
     """Write the facts and their quarantine. What changes removed from earlier facts is void."""
     revision.forget(REMOVED_DEBTS, REMOVED_LINKS)
@@ -104,10 +115,15 @@ def store_bridge(
 
 
 def store_staged(revision: Revision, staging: Staging, table: model.Table) -> DataFrame:
-    """Write one staging table and its quarantine."""
-    if table is model.STAGED_NATURES:
-        return store_screened(revision, table, staging.natures, merge_natures)
-    return store_screened(revision, table, staging.screening(table))
+    """Write one staging table and its quarantine, and with the natures their crosswalk."""
+    if table is not model.STAGED_NATURES:
+        return store_screened(revision, table, staging.screening(table))
+    natures, _ = run_together(
+        revision.spark,
+        lambda: store_screened(revision, table, staging.natures, merge_natures),
+        lambda: revision.replace(model.CROSSWALK, staging.crosswalk),
+    )
+    return natures
 
 
 def store_staging(revision: Revision, feeds: Tables) -> None:
@@ -151,6 +167,20 @@ def load_staging_layer(feeds: Tables, store: Store) -> None:
         store_staging(revision, feeds)
 
 
+def ensure_facts(feeds: Tables, store: Store) -> None:
+    """Give a store without facts the least that updates need: unscored facts and the code lists."""
+    if model.FACTS.name in store.snapshot():
+        return
+    wh = build_warehouse(build_staging(feeds))
+    unscored = wh.debts.selectExpr("*", "double(NULL) AS prob_recuperacao")
+    with store.revision() as revision:
+        run_together(
+            store.spark,
+            lambda: store_table(revision, model.FACTS, unscored),
+            lambda: store_code_lists(revision, wh),
+        )
+
+
 def has_staging_layer(store: Store) -> bool:
     """Whether the first half of a load has been published."""
     tables = store.snapshot()

@@ -237,6 +237,9 @@ STAR = (NATURES, STATUSES, DEBTORS, FACTS, BRIDGE)
 
 ALL_TABLES = (*STAGING, *STAR)
 
+# Stored beside the natures, since later deliveries still come with the source's codes.
+CROSSWALK = "nature_crosswalk"
+
 
 @dataclass(frozen=True)
 class PersonKind:

@@ -60,20 +60,22 @@ def merge_natures(lines: DataFrame) -> DataFrame:
 
 
 class Staging(LazyTables):
-    """The staging tables of a delivery by name, each planned when it is first asked for.
+    """A delivery's staging tables and crosswalk by name, each planned when first asked for.
 
     Besides its declared columns every table has ``line_no``, the feed line that a row came from.
     """
 
     def __init__(self, feeds: Tables):
-        tables = {table.name: table for table in model.STAGING}
-        super().__init__(tables, lambda name: self._rows_of(tables[name]))
+        self._declared = {table.name: table for table in model.STAGING}
+        super().__init__([*self._declared, model.CROSSWALK], self._plan)
         self.feeds = feeds
 
-    def _rows_of(self, table: Table) -> DataFrame:
-        if table is model.STAGED_NATURES:
+    def _plan(self, name: str) -> DataFrame:
+        if name == model.CROSSWALK:
+            return self.crosswalk
+        if name == model.STAGED_NATURES.name:
             return self.merged_natures
-        return self.screening(table).accepted
+        return self.screening(self._declared[name]).accepted
 
     def screening(self, table: Table) -> Screened:
         """The lines that a staging table accepts and rejects."""

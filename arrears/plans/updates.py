@@ -12,7 +12,7 @@ from arrears.functions.values import MONEY_TOTAL, entry_time
 from arrears.operators.dedup import keep_first, keep_last
 from arrears.operators.screening import Rule, Screened
 from arrears.plans.staging import DEBT_RULES, with_stored_values
-from arrears.plans.warehouse import FACT_RULES, with_status_key
+from arrears.plans.warehouse import FACT_RULES, Warehouse, with_status_key
 
 # The columns of a screened debt record that make a fact, with their names there.
 AS_FACT = {
@@ -27,31 +27,27 @@ AS_FACT = {
 
 
 def screen_records(
-    records: DataFrame,
-    crosswalk: DataFrame,
-    statuses: DataFrame,
-    keep: Sequence[str] = (),
-    earlier_rules: Sequence[Rule] = (),
+    records: DataFrame, wh: Warehouse, keep: Sequence[str] = (), earlier_rules: Sequence[Rule] = ()
 ) -> Screened:
     """Hold debt records to all rules of the load. The accepted become facts, with ``keep`` too.
 
     A negative balance breaks no rule; what it means is up to the caller.
     """
     return Screened(
-        with_status_key(with_stored_values(records, crosswalk), statuses),
+        with_status_key(with_stored_values(records, wh.crosswalk), wh.statuses),
         [*earlier_rules, *DEBT_RULES, *FACT_RULES],
         stored_as={**AS_FACT, **{column: column for column in keep}},
     )
 
 
-def screen_file_debts(conformed: DataFrame, crosswalk: DataFrame, statuses: DataFrame) -> Screened:
+def screen_file_debts(conformed: DataFrame, wh: Warehouse) -> Screened:
     """Each debt's first line in a delivery of files, and every line that cannot be used."""
     unreadable = [
         Rule("line_text", "malformed", "malformed"),
         Rule("line_text", "unreadable value", "bad_columns <> ''"),
     ]
     first = keep_first(conformed.where("num_cda IS NOT NULL"), ["num_cda"], ["file_id", "line_no"])
-    screened = screen_records(first, crosswalk, statuses, ["file_id"], unreadable)
+    screened = screen_records(first, wh, ["file_id"], unreadable)
     return replace(screened, set_aside=lambda: conformed.where("num_cda IS NULL"))
 
 
@@ -60,10 +56,10 @@ def new_debts(delivered: DataFrame, facts: DataFrame) -> DataFrame:
     return delivered.where("valor_saldo >= 0").join(facts.select("num_cda"), "num_cda", "left_anti")
 
 
-def screen_changes(changes: DataFrame, crosswalk: DataFrame, statuses: DataFrame) -> Screened:
+def screen_changes(changes: DataFrame, wh: Warehouse) -> Screened:
     """The valid changes as facts with their ``change_id``, and the invalid ones."""
     records = changes.withColumn("dat_cadastramento", entry_time(F.col("dat_cadastramento")))
-    return screen_records(records, crosswalk, statuses, ["change_id"])
+    return screen_records(records, wh, ["change_id"])
 
 
 def latest_changes(valid_changes: DataFrame) -> DataFrame:

@@ -75,6 +75,11 @@ class Warehouse:
     def bridge(self) -> DataFrame:
         return self._tables[model.BRIDGE.name]
 
+    @cached_property
+    def crosswalk(self) -> DataFrame:
+        """Each nature code of the source, ``old_id``, with its ``new_id`` in ``natures``."""
+        return self._tables[model.CROSSWALK]
+
     def table(self, table: model.Table) -> DataFrame:
         """One of the five tables, by its definition."""
         attributes = dict(zip(model.STAR, ("natures", "statuses", "debtors", "facts", "bridge")))

@@ -23,7 +23,7 @@ from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import cached, materialize
 from arrears.sources.store import Revision, Snapshot, Store, quarantine_of
 from arrears.streaming.repeats import first_sightings
-from arrears.streaming.sink import AggregatedTable, KeyedTable, append_rows, run_stream
+from arrears.streaming.sink import AggregatedTable, KeyedTable, run_stream
 
 # Structs compare field by field, so the greatest has the latest time and then the highest id.
 _STATE = ("dat_situacao", "change_id", "cod_situacao_cda", "val_saldo")
@@ -93,7 +93,7 @@ def current_debts(changes: DataFrame, store: Store) -> DataFrame:
             counted = batch.where("rejected IS NULL").withColumn("changes", F.lit(1))
             CURRENT_DEBTS.upsert(revision, counted)
             set_aside = batch.where("rejected IS NOT NULL").select("rejected.*")
-            append_rows(revision, quarantine_of(CURRENT_DEBTS.name), set_aside)
+            revision.append(quarantine_of(CURRENT_DEBTS.name), set_aside)
 
     run_stream(union_all([new, rejected]), store, CURRENT_DEBTS.name, apply, "update")
     return CURRENT_DEBTS.read(store.snapshot())
@@ -110,9 +110,7 @@ def _contributions(states: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
-def balance_by_nature(
-    changes: DataFrame, wh: Warehouse, crosswalk: DataFrame, store: Store
-) -> DataFrame:
+def balance_by_nature(changes: DataFrame, wh: Warehouse, store: Store) -> DataFrame:
     """The count and balance per nature, starting from the facts of ``wh``.
 
     A batch takes back what its debts contributed before and adds what they contribute now, so the
@@ -125,7 +123,7 @@ def balance_by_nature(
             revision.replace(NATURE_TOTALS, _nature_totals(loaded))
 
     def apply(batch: DataFrame, revision: Revision) -> None:
-        valid = screen_changes(batch, crosswalk, wh.statuses).accepted
+        valid = screen_changes(batch, wh).accepted
         latest = materialize(latest_changes(valid.select(*DEBT_STATES.types)))
         with cached(DEBT_STATES.read(revision, among=latest.select("num_cda"))) as before:
             after = DEBT_STATES.upsert(revision, merge_changes(before, latest))
@@ -171,7 +169,7 @@ def daily_status_changes(changes: DataFrame, store: Store, late_hours: int = 168
             added = union_all([batch.selectExpr(*_DAILY_KEYS, *ones), summary(revision)])
             sums = (F.sum(name).alias(name) for name in _DAILY_COUNTS)
             revision.replace(DAILY_CHANGES, added.groupBy(*_DAILY_KEYS).agg(*sums))
-            append_rows(revision, LATE_CHANGES, batch.where("late IS NOT NULL").select("late.*"))
+            revision.append(LATE_CHANGES, batch.where("late IS NOT NULL").select("late.*"))
 
     run_stream(news, store, DAILY_CHANGES, apply, "update")
     return summary(store.snapshot())

@@ -19,7 +19,7 @@ from arrears.plans.warehouse import Warehouse
 from arrears.sources.scratch import cached, materialize
 from arrears.sources.store import Revision, Store
 from arrears.streaming.repeats import first_sightings
-from arrears.streaming.sink import AggregatedTable, KeyedTable, append_rows, run_stream
+from arrears.streaming.sink import AggregatedTable, KeyedTable, run_stream
 
 LIVE_FACTS = KeyedTable(
     "live_facts",
@@ -34,13 +34,12 @@ DEBTOR_BALANCES = AggregatedTable(
 LIVE_BRIDGE = "live_bridge"
 
 
-def load_debts(
-    debts: DataFrame, scores: DataFrame, crosswalk: DataFrame, statuses: DataFrame, store: Store
-) -> DataFrame:
+def load_debts(debts: DataFrame, scores: DataFrame, wh: Warehouse, store: Store) -> DataFrame:
     """The facts with their scores, as the batch load would give them for all lines so far.
 
     One aggregate over both streams keeps each debt's lowest line of either. Unlike a join of two
-    streams, it can wait any time for a score and can take a fact back.
+    streams, it can wait any time for a score and can take a fact back. Of ``wh``, only the code
+    lists are used.
     """
     record = "ano_inscricao, id_natureza_divida, cod_situacao_cda, dat_situacao, val_saldo"
     lines = union_all(
@@ -59,7 +58,7 @@ def load_debts(
         records = batch.where("debt IS NOT NULL").selectExpr(
             "num_cda", "debt.*", "nanvl(score.prob_recuperacao, NULL) AS prob_recuperacao"
         )
-        screened = screen_records(records, crosswalk, statuses)
+        screened = screen_records(records, wh)
         no_fact = f"{any_broken(screened.rules)} OR valor_saldo < 0"
         rows = screened.candidates.selectExpr("*", "dat_situacao AS data_situacao")
         LIVE_FACTS.upsert(revision, rows, removed=no_fact)
@@ -88,7 +87,7 @@ def debtor_balances(links: DataFrame, wh: Warehouse, store: Store) -> DataFrame:
 
     def apply(batch: DataFrame, revision: Revision) -> None:
         with cached(batch), cached(valid(batch)) as owed:
-            append_rows(revision, LIVE_BRIDGE, owed.select("fk_cda", "fk_devedor"))
+            revision.append(LIVE_BRIDGE, owed.select("fk_cda", "fk_devedor"))
             gains = owed.selectExpr(
                 "fk_devedor AS id_devedor", "tipo_pessoa", "1L AS debts", "valor_saldo AS balance"
             )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from arrears.model import ColumnTypes
 from arrears.operators.dedup import keep_last
 from arrears.operators.projection import conform_types, empty_frame
-from arrears.operators.sizing import broadcast_if_small
+from arrears.operators.sizing import is_small
+from arrears.operators.skew import hot_keys, lookup_join
 from arrears.sources.store import Revision, Snapshot, Store
 
 _log = logging.getLogger(__name__)
 
-# A table that has gathered more folders than this is rewritten as one.
+# A table whose readers would have to merge more folders than this is rewritten as one.
 MOST_FOLDERS = 32
 
 
@@ -58,14 +59,6 @@ def run_stream(
         query.stop()
 
 
-def append_rows(revision: Revision, name: str, rows: DataFrame) -> DataFrame:
-    """Append to a table that grows batch by batch, and return the added rows as read back."""
-    added = revision.append(name, rows)
-    if len(revision.folders(name)) > MOST_FOLDERS:
-        revision.replace(name, revision[name])
-    return added
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key.
@@ -78,12 +71,12 @@ class KeyedTable:
     types: ColumnTypes
 
     def read(self, tables: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, those that match it in columns that never change."""
+        """The current rows, or those that match ``among`` in its one, unchanging column."""
         if self.name not in tables:
             return empty_frame(tables.spark, self.types)
         versions = tables[self.name]
         if among is not None:
-            versions = versions.join(broadcast_if_small(among), among.columns, "left_semi")
+            versions = self._matching(versions, among)
         if len(tables.folders(self.name)) > 1:
             versions = keep_last(versions, [self.key], ["_revision"])
         return versions.where("NOT _removed").select(*self.types)
@@ -98,6 +91,13 @@ class KeyedTable:
             revision.replace(self.name, self._versions(revision, self.read(revision), "false"))
         return written.where("NOT _removed").select(*self.types)
 
+    def _matching(self, versions: DataFrame, among: DataFrame) -> DataFrame:
+        [column] = among.columns
+        if is_small(among):
+            return versions.join(F.broadcast(among), column, "semi")
+        hot = hot_keys(versions, column)
+        return lookup_join(versions, among, column, "semi", hot=hot, spread_by=self.key)
+
     def _versions(self, revision: Revision, rows: DataFrame, removed: str) -> DataFrame:
         return rows.selectExpr(
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.types.items()),

@@ -1,4 +1,7 @@
-"""Changing the stored facts after the load. Each update is one revision of the store."""
+"""Changing the stored facts after the load. Each update is one revision of the store.
+
+New records are judged by the code lists in the store, so their keys fit its dimensions.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ from arrears.plans.updates import (
     screen_changes,
     screen_file_debts,
 )
-from arrears.plans.warehouse import bridge_layout
+from arrears.plans.warehouse import Warehouse, bridge_layout
 from arrears.sources.scratch import materialize
 from arrears.sources.store import Revision, Store, quarantine_of
 
@@ -26,7 +29,7 @@ REMOVED_DEBTS = "removed_debts"
 REMOVED_LINKS = "removed_links"
 
 
-def append_files(store: Store, lines: DataFrame, crosswalk: DataFrame, statuses: DataFrame) -> None:
+def append_files(store: Store, lines: DataFrame) -> None:
     """Add the debts of raw files that are not stored yet, each with its ``file_id``.
 
     Stored facts are neither changed nor rewritten, so appending the same files again adds nothing.
@@ -34,8 +37,8 @@ def append_files(store: Store, lines: DataFrame, crosswalk: DataFrame, statuses:
     unusable lines of the latest delivery.
     """
     conformed = materialize(conform_lines(read_lines(lines)))
-    screened = screen_file_debts(conformed, crosswalk, statuses)
     with store.revision() as revision:
+        screened = screen_file_debts(conformed, Warehouse(revision))
         new = new_debts(screened.accepted, revision[FACTS])
         added, _ = run_together(
             store.spark,
@@ -46,16 +49,14 @@ def append_files(store: Store, lines: DataFrame, crosswalk: DataFrame, statuses:
             _note_removed(revision, revision[REMOVED_DEBTS].join(added, "num_cda", "left_anti"))
 
 
-def apply_changes(
-    store: Store, changes: DataFrame, crosswalk: DataFrame, statuses: DataFrame
-) -> None:
+def apply_changes(store: Store, changes: DataFrame) -> None:
     """Insert, update and remove facts by their latest valid change, noted as ``change_id``.
 
     Removed debts are remembered, so that deliveries give the same facts in any order and any
     number of times. They also leave the bridge, if the store has one.
     """
-    screened = screen_changes(changes, crosswalk, statuses)
     with store.revision() as revision:
+        screened = screen_changes(changes, Warehouse(revision))
         states = union_all(revision[name] for name in (FACTS, REMOVED_DEBTS) if name in revision)
         merged = materialize(merge_changes(states, latest_changes(screened.accepted)))
         facts = merged.where("valor_saldo >= 0")

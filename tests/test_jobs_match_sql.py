@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from arrears.jobs import extracts, loads, searches, summaries
+from arrears.jobs import extracts, loads, searches, streams, summaries
 from tests.compare import assert_matches_sql
 from tests.conditions import every_repeated_key_is_hot, no_table_is_small, settings
 from tests.random_rows import random_delivery
@@ -69,7 +69,12 @@ class TestWithoutShortcutsForSmallTables:
 
     @pytest.mark.parametrize(
         "job",
-        [loads.list_rejected_rows, searches.answer_saved_searches, summaries.status_distribution],
+        [
+            loads.list_rejected_rows,
+            searches.answer_saved_searches,
+            streams.stream_reopened_debts,
+            summaries.status_distribution,
+        ],
         ids=lambda job: job.__name__,
     )
     def test_job_matches_its_statement(self, comparisons, job):

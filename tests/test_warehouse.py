@@ -205,6 +205,13 @@ def test_changes_update_remove_and_restore_debts(spark, copy_of_loaded, tmp_path
     assert deliver("later", change(5, 8, may, 80)) == ({**expected[0], 8: (80, None)}, {7, 8, 9})
 
 
+def test_changes_are_keyed_by_the_code_lists_of_the_load(spark, copy_of_loaded, tmp_path):
+    moved = change(1, 7, datetime(2025, 1, 1), id_natureza_divida=5)
+    rows = {"feed_natures": CODE_LISTS["feed_natures"][::-1], "debt_changes": [moved]}
+    updates.upsert_debt_changes(spark, write_tables(tmp_path / "changes", rows), copy_of_loaded)
+    assert searches.search_debts(spark, copy_of_loaded, number="7").first().natureza == "Comissão"
+
+
 def test_appending_the_same_files_twice_adds_once(spark, copy_of_loaded, tmp_path):
     lines = [
         (1, 1, "numCDA,anoInscricao,idNaturezaDivida,codSituacaoCDA,DatSituacao,ValSaldo"),
@@ -294,5 +301,8 @@ def test_the_command_line_runs_a_job_and_exports_it(spark, loaded, tmp_path, cap
     assert arguments == {"number": "007", "limit": 5}
     cli.main(["list"])
     assert "balance_by_nature" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="2"):
-        cli.main(["run", "count_by_nature", loaded, "colour=red"])
+    cli.main(["describe", "search_debts"])
+    assert "as_of_year=2025, number" in capsys.readouterr().out
+    for job, setting in (("count_by_nature", "colour=red"), ("search_debts", "limit=many")):
+        with pytest.raises(SystemExit, match="2"):
+            cli.main(["run", job, loaded, setting])
