@@ -89,9 +89,10 @@ INPUTS: Mapping[str, ColumnTypes] = {
 class Layout:
     """How a table's rows lie in its files. This takes the place of indexes.
 
-    Each file is ``sorted_by`` the columns that searches filter on, so Parquet skips the row groups
-    and pages that cannot match. Tables that are ``bucketed_by`` their join key need no shuffle to
-    be joined; that applies only where the session sets a number of buckets.
+    Each file is ``sorted_by`` what searches filter on, so Parquet skips the row groups and pages
+    that cannot match. A single numeric column is the cheapest, as it gets a radix sort. Tables that
+    are ``bucketed_by`` their join key need no shuffle to be joined; that applies only where the
+    session sets a number of buckets.
     """
 
     sorted_by: tuple[str, ...] = ()
@@ -210,7 +211,7 @@ FACTS = Table(
     key="num_cda",
     optional=("data_cadastramento", "prob_recuperacao"),
     references={"fk_natureza": NATURES, "fk_situacao": STATUSES},
-    layout=Layout(sorted_by=("ano_inscricao", "num_cda"), bucketed_by="num_cda"),
+    layout=Layout(sorted_by=("ano_inscricao",), bucketed_by="num_cda"),
 )
 BRIDGE = Table(
     "jun_cdas_devedores",
@@ -218,7 +219,7 @@ BRIDGE = Table(
     key="id_juncao",
     unique=(("fk_cda", "fk_devedor"),),
     references={"fk_cda": FACTS, "fk_devedor": DEBTORS},
-    layout=Layout(sorted_by=("fk_devedor", "fk_cda"), bucketed_by="fk_cda"),
+    layout=Layout(sorted_by=("fk_devedor",), bucketed_by="fk_cda"),
 )
 
 # Each staging table with the feed that it is made from.
