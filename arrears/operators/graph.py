@@ -22,8 +22,7 @@ from arrears.operators.skew import (
 )
 from arrears.sources.scratch import materialize, materialize_counted
 
-EDGES_FOR_ONE_TASK = 500_000
-HOPS_BEFORE_TAIL = 6
+HOPS_BETWEEN_SHEDDING = 4
 
 
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
@@ -47,28 +46,6 @@ def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     return leaders, between_leaders.distinct()
 
 
-def _finish(few_edges: DataFrame) -> DataFrame:
-    """Label what contraction has left, at most ``EDGES_FOR_ONE_TASK`` edges, in memory."""
-
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-        a, b = places.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return few_edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge (``a``, ``b``) with its ``component``, named by one of its nodes.
 
@@ -79,10 +56,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders, contracted = _contract(edges, step)
         contractions.append(leaders)
         edges, remaining = materialize_counted(contracted)
-        if remaining <= EDGES_FOR_ONE_TASK:
+        if not remaining:
             break
 
-    labels = _finish(edges) if remaining else contractions.pop().toDF("node", "component")
+    labels = contractions.pop().toDF("node", "component")
     for leaders in reversed(contractions):
         above = labels.withColumnRenamed("node", "leader")
         hot = hot_keys(leaders, "leader")
@@ -125,43 +102,12 @@ def linked_groups(memberships: DataFrame, member: str, key: str) -> DataFrame:
     return grouped.select(member, "group_id", "members", "keys")
 
 
-def _follow_tail(unreached: DataFrame, hops_so_far: int) -> DataFrame:
-    """Finish a search in memory, over at most ``EDGES_FOR_ONE_TASK`` memberships.
-
-    ``unreached`` has ``member`` and ``key``, and a ``source_id`` on the rows of the outermost ring.
-    """
-
-    def follow(batches):
-        from collections import defaultdict
-
-        import pyarrow as pa
-
-        keys_of, members_of, ring = defaultdict(list), defaultdict(list), {}
-        for batch in batches:
-            for member, key, source in zip(*batch.to_pydict().values()):
-                keys_of[member].append(key)
-                members_of[key].append(member)
-                if source is not None:
-                    ring[member] = source
-        # The queue stays ordered by hops and then source, so the first visit is the right one.
-        queue = [(member, hops_so_far, ring[member]) for member in sorted(ring, key=ring.get)]
-        seen = set(ring)
-        for member, hops, source in queue:
-            new = {other for key in keys_of[member] for other in members_of.pop(key, ())} - seen
-            seen |= new
-            queue += [(other, hops + 1, source) for other in new]
-        if found := queue[len(ring) :]:
-            yield pa.record_batch(list(map(pa.array, zip(*found))), ["member", "hops", "source_id"])
-
-    return unreached.coalesce(1).mapInArrow(follow, "member bigint, hops bigint, source_id bigint")
-
-
 def nearest_source(memberships: DataFrame, member: str, key: str, sources: DataFrame) -> DataFrame:
     """Every member that can be reached from ``sources``, with ``hops`` and ``source_id``.
 
     Members with a common key are one hop apart, and the smallest of the nearest sources is named.
     The search spreads one ring at a time until nobody new is found. Every few hops it sheds the
-    members that it has passed; if little is left then, the last thin chains are followed in memory.
+    members that it has passed, so the last thin chains are followed through a small table.
     ``memberships`` has no repeated rows and is read twice per hop.
     """
     ties = memberships.selectExpr(f"{member} AS member", f"{key} AS key")
@@ -187,11 +133,8 @@ def nearest_source(memberships: DataFrame, member: str, key: str, sources: DataF
         if not found:
             break
         rings.append(ring)
-        if hops % HOPS_BEFORE_TAIL == 0:
+        if hops % HOPS_BETWEEN_SHEDDING == 0:
             rings = [materialize(union_all(rings[:-1])), ring]
             left = lookup_join(ties, rings[0], "member", "anti", hot=hot["member"], spread_by="key")
-            ties, remaining = materialize_counted(left)
-            if remaining <= EDGES_FOR_ONE_TASK:
-                rings.append(_follow_tail(ties.join(ring.drop("hops"), "member", "left"), hops))
-                break
+            ties = materialize(left)
     return union_all(rings).selectExpr(f"member AS {member}", "int(hops) AS hops", "source_id")
