@@ -17,6 +17,11 @@ class Folder:
         absolute = given if given.isAbsolute() else self._files.makeQualified(given)
         self.location: str = absolute.toString().rstrip("/")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, for clients that do not know Spark's default one."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
