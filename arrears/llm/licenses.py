@@ -19,17 +19,19 @@ from arrears.sources.scratch import materialize
 
 # Spellings, or their stems, that licences use for the same word, and the form that they all get.
 EQUIVALENT_SPELLINGS = {
-    "&": "and",
+    "&": " and ",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "favour": "favor",
     "https:": "http:",
     "judgement": "judgment",
     "licenc": "licens",
+    "non-": "non",
     "organis": "organiz",
     "owner": "holder",
     "programme": "program",
     "recognis": "recogniz",
+    "sub-licens": "sublicens",
     "whilst": "while",
     "wilful": "willful",
 }
@@ -39,16 +41,18 @@ _LINE_START = r"(?md)^[^\p{L}\p{N}\n]{0,40}?"
 _COPYRIGHT_LINE = r"(?:copyright\h*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*\d{4}).*"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)]\h+(?=\S)"
 # This phrase belongs to the copyright line, unless it is all that a text says.
-_RESERVATION = "allrightsreserved"
+_RESERVATION = "all rights reserved"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in normal form, as bare letters and digits; empty ones are left out."""
+    """The lines of a text in normal form, as words of letters and digits; empty ones go."""
     form = F.lower(F.coalesce(text, F.lit("")))
     form = F.regexp_replace(form, f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "")
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, F.lit(variant), F.lit(usual))
-    return F.array_remove(F.split(F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", ""), "\n"), "")
+    # Words must stay apart: "a GPL licence" is not an "AGPL licence".
+    lines = F.split(F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " "), "\n")
+    return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
 
 
 def _digest(form: Column) -> Column:
@@ -58,7 +62,7 @@ def _digest(form: Column) -> Column:
 def _whole(lines: Column) -> Column:
     """The normal form of a whole text, which does not depend on how it is wrapped."""
     kept = F.when(F.size(lines) > 1, F.array_remove(lines, _RESERVATION)).otherwise(lines)
-    return F.array_join(kept, "")
+    return F.array_join(kept, " ")
 
 
 def license_digests(wordings: DataFrame) -> DataFrame:
