@@ -50,12 +50,16 @@ def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
 
 
 def _similar_together(vectors: np.ndarray, rows: np.ndarray, block_rows: int) -> np.ndarray:
-    """Order rows by halving them along their widest component, which tightens blocks' bounds."""
+    """Order rows by parting them at the mean of their widest component, to tighten the bounds."""
     if len(rows) <= block_rows:
         return rows
-    rows = rows[np.argsort(vectors[rows, vectors[rows].var(axis=0).argmax()])]
-    halves = np.split(rows, [math.ceil(len(rows) / block_rows) // 2 * block_rows])
-    return np.concatenate([_similar_together(vectors, half, block_rows) for half in halves])
+    values = vectors[rows, vectors[rows].var(axis=0).argmax()]
+    blocks = math.ceil(len(rows) / block_rows)
+    # Parts are whole blocks, and never so uneven that the recursion gets deep.
+    fewest = math.ceil(blocks / 16)
+    lower = np.clip(round(np.sum(values < values.mean()) / block_rows), fewest, blocks - fewest)
+    parts = np.split(rows[np.argsort(values)], [lower * block_rows])
+    return np.concatenate([_similar_together(vectors, part, block_rows) for part in parts])
 
 
 class BlockIndex:
