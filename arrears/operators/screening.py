@@ -67,6 +67,13 @@ class Screened:
         """All candidates, with ``bad_column`` and ``reason`` null on the accepted ones."""
         return self._with_fault(self.candidates)
 
+    def with_aside(self, aside: str) -> DataFrame:
+        """The accepted rows, and the other candidates as nothing but the struct ``aside``."""
+        stored_as = self.stored_as or {column: column for column in self.candidates.columns}
+        boxed = f"if({any_broken(self.rules)}, struct(*), NULL) AS {aside}"
+        columns = (f"if({aside} IS NULL, {old}, NULL) AS {new}" for old, new in stored_as.items())
+        return self.candidates.selectExpr("*", boxed).selectExpr(*columns, aside)
+
     def _with_fault(self, rows: DataFrame) -> DataFrame:
         columns = " ".join(f"WHEN {rule.broken} THEN '{rule.column}'" for rule in self.rules)
         reasons = " ".join(f"WHEN {rule.broken} THEN '{rule.reason}'" for rule in self.rules)

@@ -126,6 +126,15 @@ def lookup_join(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str
+) -> DataFrame:
+    """A broadcast join if the lookup is small, or else a ``lookup_join`` after probing ``rows``."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup, key, how, hot=hot_keys(rows, key), spread_by=spread_by)
+
+
 def with_group_totals(df: DataFrame, key: str, hot: KeySet, **totals: Column) -> DataFrame:
     """Add aggregates over each row's group to the row.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.values import percent
@@ -34,6 +34,34 @@ def assign_keys(df: DataFrame, name: str, order: Order) -> DataFrame:
     return over_groups(df, [], order, **{name: position()})
 
 
+def number_parts(
+    rows: DataFrame, name: str, part: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Number rows 1..N from ``_row``, which counts on within each ``part``, without moving them.
+
+    A part is the work of one task, so the table of their shifts is bounded by the tasks of a job.
+    """
+    key = F.xxhash64(*part).alias("_part_key")
+    shift = F.sum("rows").over(Window.orderBy(*order)) - F.col("last_row")
+    shifts = (
+        rows.groupBy(*part)
+        .agg(F.expr("count(*) AS rows"), F.expr("max(_row) AS last_row"))
+        .select(key, shift.alias("_shift"))
+    )
+    shifted = rows.select("*", key).join(F.broadcast(shifts), "_part_key")
+    return shifted.selectExpr(f"_row + _shift AS {name}", "* EXCEPT (_part_key, _row, _shift)")
+
+
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Number all rows 1..N without gaps, as they lie. Unlike ``assign_keys`` it needs no sort.
+
+    The rows are written first, so a retried task cannot number them differently.
+    """
+    counters = "spark_partition_id() AS _task", "monotonically_increasing_id() AS _row"
+    placed = materialize(df.selectExpr("*", *counters))
+    return number_parts(placed, name, ["_task"], ["_task"]).drop("_task")
+
+
 def quantile_buckets(df: DataFrame, keys: Sequence[str], order: Order, n: int = 100) -> DataFrame:
     """Add ``bucket``, which splits each ordered group into ``n`` parts of equal count."""
     placed = over_groups(df, keys, order, _place=position(), _rows=group_size())
