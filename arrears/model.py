@@ -89,14 +89,21 @@ INPUTS: Mapping[str, ColumnTypes] = {
 class Layout:
     """How a table's rows lie in its files. This takes the place of indexes.
 
-    Each file is ``sorted_by`` what searches filter on, so Parquet skips the row groups and pages
-    that cannot match. A single numeric column is the cheapest, as it gets a radix sort. Tables that
-    are ``bucketed_by`` their join key need no shuffle to be joined; that applies only where the
-    session sets a number of buckets.
+    A table that is ``partitioned_by`` a column has a folder for each value, which readers skip and
+    updates leave alone. Each file is ``sorted_by`` what searches filter on, so Parquet skips the
+    row groups and pages that cannot match; a single numeric column is the cheapest, as it gets a
+    radix sort. A Bloom filter on the column that rows are ``looked_up_by`` skips whole files.
+
+    Where the session sets a number of buckets, tables are ``bucketed_by`` their join key instead of
+    partitioned, and need no shuffle to be joined. ``hidden`` columns are stored for later loads and
+    not shown to readers.
     """
 
     sorted_by: tuple[str, ...] = ()
     bucketed_by: str | None = None
+    partitioned_by: str | None = None
+    looked_up_by: str | None = None
+    hidden: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True, eq=False)
@@ -126,6 +133,9 @@ class Table:
         return next(money, None)
 
 
+# The nature code that a staged debt came with, in case a later delivery renames that code.
+SOURCE_NATURE = "source_nature"
+
 STAGED_DEBTS = Table(
     "cda",
     {
@@ -140,7 +150,7 @@ STAGED_DEBTS = Table(
     },
     key="num_cda",
     optional=("dat_cadastramento", "dat_situacao", "cod_fase_cobranca"),
-    layout=Layout(bucketed_by="num_cda"),
+    layout=Layout(bucketed_by="num_cda", hidden=(SOURCE_NATURE,)),
 )
 STAGED_NATURES = Table(
     "naturezas_divida",
@@ -211,7 +221,12 @@ FACTS = Table(
     key="num_cda",
     optional=("data_cadastramento", "prob_recuperacao"),
     references={"fk_natureza": NATURES, "fk_situacao": STATUSES},
-    layout=Layout(sorted_by=("ano_inscricao",), bucketed_by="num_cda"),
+    layout=Layout(
+        sorted_by=("num_cda",),
+        bucketed_by="num_cda",
+        partitioned_by="ano_inscricao",
+        looked_up_by="num_cda",
+    ),
 )
 BRIDGE = Table(
     "jun_cdas_devedores",
@@ -233,6 +248,8 @@ STAGING: Mapping[Table, str] = {
     STAGED_COMPANIES: "feed_companies",
 }
 
+STAGED_CODE_LISTS = (STAGED_NATURES, STAGED_STATUSES)
+
 # The star schema, parents before children.
 STAR = (NATURES, STATUSES, DEBTORS, FACTS, BRIDGE)
 

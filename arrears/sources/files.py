@@ -28,6 +28,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path(name)))
 
+    def entries(self, name: str) -> list[str]:
+        """The names of all that lies directly in a subfolder."""
+        listed = self._files.listStatus(self._hadoop_path(self.path(name)))
+        return sorted(status.getPath().getName() for status in listed)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.path(name)))
         try:

@@ -23,14 +23,16 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may lack one."""
+    """The folder that the session names for checkpoints.
+
+    Only a local session may lack one. It then gets a folder that ends with the application.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arrears-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _application_scratch(spark, f"file:{tempfile.gettempdir()}")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from arrears.model import Layout
+from arrears.operators.projection import empty_frame, quoted
 from arrears.sources.buckets import Buckets
 from arrears.sources.files import Folder
 from arrears.sources.json_records import JSON_OPTIONS
@@ -40,6 +42,12 @@ def _manifest_file(number: int) -> str:
     return f"_manifests/{number:010d}.json"
 
 
+def _bloom_filter_options(column: str | None) -> dict[str, str]:
+    """Parquet's settings for a Bloom filter that is sized by the values of each row group."""
+    wanted = {"enabled": "true", "adaptive.enabled": "true", "candidates.number": "10"}
+    return {f"parquet.bloom.filter.{name}#{column}": wanted[name] for name in wanted if column}
+
+
 class Snapshot(Mapping):
     """The tables of a store at one revision, by name."""
 
@@ -49,9 +57,10 @@ class Snapshot(Mapping):
         self.notes: dict = manifest["notes"]
         self._folder = store.folder
         self._tables: dict = manifest["tables"]
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self._tables[name])
+        return self.with_hidden_columns(name).drop(*self._tables[name].get("hidden", ()))
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -66,13 +75,47 @@ class Snapshot(Mapping):
         """Where the files of a table lie."""
         return [self._folder.path(folder) for folder in self._tables[name]["folders"]]
 
+    def with_hidden_columns(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"the store at {self._folder.location} has no table {name}")
+        return self._read(self._tables[name])
+
+    def partitions(self, name: str) -> dict[str, list[str]]:
+        """The folders of a table for each value, as text, of the column it is partitioned by."""
+        by_value = defaultdict(list)
+        for folder in self._tables[name]["folders"]:
+            by_value[folder.rpartition("=")[2]].append(folder)
+        return dict(by_value)
+
+    def read_partitions(self, name: str, values: Iterable[object]) -> DataFrame:
+        """Some partitions of a table, without even listing the files of the others."""
+        return self._read({**self._tables[name], "folders": self._folders_of(name, values)})
+
+    def _folders_of(self, name: str, values: Iterable[object]) -> list[str]:
+        if not self._tables[name].get("partitioned_by"):
+            return self._tables[name]["folders"]
+        partitions = self.partitions(name)
+        return [folder for value in values for folder in partitions.get(str(value), ())]
+
     def _read(self, entry: dict) -> DataFrame:
+        """Files never change, so each set of them is listed only once."""
+        if (key := json.dumps(entry)) not in self._opened:
+            self._opened[key] = self._open(entry)
+        return self._opened[key]
+
+    def _open(self, entry: dict) -> DataFrame:
         paths = [self._folder.path(folder) for folder in entry["folders"]]
         schema, file_format = StructType.fromJson(entry["schema"]), entry["format"]
+        if not paths:
+            return empty_frame(self.spark, {f.name: f.dataType.simpleString() for f in schema})
         # Buckets are known folder by folder, so appending loses them until the table is replaced.
         if entry.get("buckets") and len(paths) == 1:
             return Buckets(**entry["buckets"]).read(self.spark, *paths, schema)
-        return self.spark.read.load(paths, file_format, schema, **_FORMAT_OPTIONS[file_format])
+        reader = self.spark.read.options(**_FORMAT_OPTIONS[file_format])
+        if not entry.get("partitioned_by"):
+            return reader.load(paths, file_format, schema)
+        table = reader.load(paths, file_format, schema, basePath=paths[0].rsplit("/", 2)[0])
+        return table.select(*map(quoted, schema.names))
 
 
 class Revision(Snapshot):
@@ -85,6 +128,25 @@ class Revision(Snapshot):
         self._tables[name] = self._write(name, df, file_format, layout)
         return self[name]
 
+    def replace_setting_aside(
+        self, name: str, df: DataFrame, aside: str, layout: Layout = Layout()
+    ) -> DataFrame:
+        """Make the rows whose struct ``aside`` is null the table, and return the other structs.
+
+        Both kinds are written in one pass, to two subfolders. The table is sorted as its layout
+        says, but neither partitioned nor bucketed.
+        """
+        parted = df.withColumn("kept", df[aside].isNull())
+        by_outcome = replace(layout, bucketed_by=None, partitioned_by="kept")
+        both = self._tables[name] = self._write(name, parted, "parquet", by_outcome, gather=False)
+        others = self.read_partitions(name, ["false"]).select(f"{aside}.*")
+        self._tables[name] = both | {
+            "schema": df.drop(aside).schema.jsonValue(),
+            "folders": self._folders_of(name, ["true"]),
+            "partitioned_by": None,
+        }
+        return others
+
     def append(self, name: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Add rows, matching columns by name, and return the added rows as read back.
 
@@ -99,11 +161,31 @@ class Revision(Snapshot):
                 schema.add(column)
             elif column.dataType.simpleString() != schema[column.name].dataType.simpleString():
                 raise TypeError(f"{name}.{column.name} is stored with another type")
-        added = self._write(name, df, earlier["format"], Layout(layout.sorted_by))
+        as_before = replace(layout, bucketed_by=None, partitioned_by=earlier.get("partitioned_by"))
+        added = self._write(name, df, earlier["format"], as_before)
         folders = earlier["folders"] + added["folders"]
         self._tables[name] = {**earlier, "schema": schema.jsonValue(), "folders": folders}
         return self._read(added)
 
+    def rewrite(
+        self,
+        name: str,
+        values: Sequence[object],
+        edit: Callable[[DataFrame], DataFrame],
+        layout: Layout,
+    ) -> None:
+        """Replace some partitions by what ``edit`` makes of their rows; the others are not read.
+
+        The new rows may belong to any partition. A table without partitions is rewritten whole.
+        """
+        rows, entry = edit(self.read_partitions(name, values)), self._tables[name]
+        if not entry.get("partitioned_by"):
+            self.replace(name, rows, layout=layout)
+            return
+        replaced = set(self._folders_of(name, values))
+        self._tables[name] = entry | {"folders": [f for f in entry["folders"] if f not in replaced]}
+        self.append(name, rows, layout)
+
     def forget(self, *names: str) -> None:
         """Leave tables out of this and later revisions. Their files stay for earlier readers."""
         for name in names:
@@ -115,16 +197,29 @@ class Revision(Snapshot):
         self._folder.create_text(_manifest_file(self.number), json.dumps(manifest, indent=1))
         _log.info("published revision %d of %s", self.number, self._folder.location)
 
-    def _write(self, name: str, df: DataFrame, file_format: str, layout: Layout) -> dict:
-        folder = f"{name}/{self.number:06d}-{uuid4().hex[:12]}"
+    def _write(
+        self, name: str, df: DataFrame, file_format: str, layout: Layout, gather: bool = True
+    ) -> dict:
+        """``gather`` shuffles each partition's rows together, into files of even size."""
+        # Named like this, the partitions of all revisions have one root that Spark accepts.
+        folder = f"{name}/revision={self.number:06d}-{uuid4().hex[:12]}"
+        path, column = self._folder.path(folder), layout.partitioned_by
         entry = {"format": file_format, "schema": df.schema.jsonValue(), "folders": [folder]}
+        entry["hidden"] = list(layout.hidden)
         _log.info("writing %s", folder)
         if buckets := Buckets.from_settings(self.spark, layout.bucketed_by):
-            buckets.write(df, self._folder.path(folder), layout.sorted_by)
-            return {**entry, "buckets": asdict(buckets)}
-        in_order = df.sortWithinPartitions(*layout.sorted_by) if layout.sorted_by else df
-        in_order.write.save(self._folder.path(folder), file_format, **_FORMAT_OPTIONS[file_format])
-        return entry
+            buckets.write(df, path, layout.sorted_by)
+            return entry | {"buckets": asdict(buckets)}
+        if column and gather:
+            df = df.hint("rebalance", column)
+        if order := [*filter(None, [column]), *layout.sorted_by]:
+            df = df.sortWithinPartitions(*order)
+        options = _FORMAT_OPTIONS[file_format] | _bloom_filter_options(layout.looked_up_by)
+        df.write.save(path, file_format, partitionBy=column, **options)
+        if not column:
+            return entry
+        written = (part for part in self._folder.entries(folder) if part.startswith(f"{column}="))
+        return entry | {"partitioned_by": column, "folders": [f"{folder}/{p}" for p in written]}
 
 
 class Store:
