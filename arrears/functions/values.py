@@ -6,6 +6,8 @@ time or ``1e3`` for an amount), so each parser tests the shape of the text first
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ EARLIEST_ENTRY = "1980-01-01"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?\z"
 _INTEGER = r"^-?\d+\z"
 _AMOUNT = r"^-?\d+(?:\.\d+)?\z"
+_REAL = r"^(?:-?(?:\d+(?:\.\d+)?(?:[eE][-+]?\d+)?|Infinity)|NaN)\z"
 _TYPED_NUMBER = r"^ *\d+ *\z"
 
 
@@ -38,6 +41,21 @@ def parse_money(text: Column) -> Column:
     return _parse(text, _AMOUNT, MONEY)
 
 
+def parse_as(text: Column, data_type: str) -> Column:
+    """Text as any type that a feed column has, by the strict parser for that type.
+
+    Decimals beyond the type's scale are cut off. Rounding here and again to cents could round
+    up twice.
+    """
+    if data_type == "string":
+        return text
+    if decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", data_type):
+        cut = F.regexp_replace(text, rf"(\.\d{{{decimal[1]}}})\d+\z", "$1")
+        return F.when(text.rlike(_AMOUNT), cut.try_cast(data_type))
+    shapes = {"int": _INTEGER, "bigint": _INTEGER, "double": _REAL, "timestamp_ntz": _TIME}
+    return _parse(text, shapes[data_type], data_type)
+
+
 def parse_debt_number(text: Column) -> Column:
     """A debt number as a user types it: digits, maybe with leading zeros and outer spaces."""
     return _parse(text, _TYPED_NUMBER, "bigint")

@@ -1,8 +1,6 @@
 """Further deliveries of debts, kept as unparsed CSV: one row per ``file_id`` and ``line_no``.
 
-Every file has a header of its own. A field is free of double quotes or wholly enclosed in them,
-with inner ones doubled. Spark's CSV parser repairs broken quoting silently, so lines are split
-with a pattern instead, which tells when it is broken.
+Every file has a header of its own, and every record is one line.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.csv_fields import raw_fields, unquoted, with_fields
 from arrears.functions.values import entry_time, parse_integer, parse_money, parse_timestamp
 from arrears.model import DEBT_RECORD
 from arrears.operators.projection import named
@@ -21,35 +20,18 @@ FIELDS = list(DEBT_RECORD)
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
-# Possessive quantifiers keep the match linear and free of recursion on lines of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-
-
-def _raw_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on; null if its quoting is broken."""
-    closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"^(?:(?:{_FIELD}),)++\z"),
-        F.regexp_extract_all(closed, F.lit(f"({_FIELD}),")),
-    )
-
-
-def _unquoted(field: str) -> str:
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inside}, {field})"""
-
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its ``header`` line, its ``width`` and the ``places`` of the fields in it."""
     places = ", ".join(
         f"nullif(int(array_position(names, '{field.replace('_', '')}')), 0)" for field in FIELDS
     )
-    lower_case = f"translate({_unquoted('name')}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    lower_case = f"translate({unquoted('name')}, '{ascii_uppercase}', '{ascii_lowercase}')"
     return (
         lines.where("line_no = 1")
         .select("file_id", F.regexp_replace("line_text", _BYTE_ORDER_MARK, "").alias("header"))
         .where("header <> ''")
-        .withColumn("names", _raw_fields(F.col("header")))
+        .withColumn("names", raw_fields(F.col("header")))
         .withColumn("names", F.expr(f"transform(names, name -> {lower_case})"))
         .selectExpr("file_id", "header", "array_size(names) AS width", f"array({places}) AS places")
     )
@@ -69,20 +51,8 @@ def read_lines(lines: DataFrame) -> DataFrame:
         hot=hot_keys(lines, "file_id"),
         spread_by="line_no",
     )
-    # Splitting in a generator does it once: Spark copies no filter on the fields below one.
-    split = body.where("line_text IS DISTINCT FROM header").withColumn(
-        "fields", F.explode(F.array(_raw_fields(F.col("line_text"))))
-    )
-    picked = split.selectExpr("*", "(array_size(fields) = width) IS NOT TRUE AS malformed")
-    picked = picked.selectExpr(
-        "*",
-        *(
-            f"if(malformed, NULL, element_at(fields, places[{index}])) AS {field}"
-            for index, field in enumerate(FIELDS)
-        ),
-    )
-    values = (f"nullif({_unquoted(field)}, '') AS {field}" for field in FIELDS)
-    return picked.selectExpr("file_id", "line_no", "malformed", *values, "line_text")
+    split = with_fields(body.where("line_text IS DISTINCT FROM header"), "line_text", FIELDS)
+    return split.select("file_id", "line_no", "malformed", *FIELDS, "line_text")
 
 
 def conform_lines(read: DataFrame) -> DataFrame:

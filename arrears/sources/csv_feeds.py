@@ -1,132 +1,24 @@
 """Feeds as headered UTF-8 CSV files, read by column name and numbered in file order.
 
-A feed may be cut into any number of files, each with a header of its own. Files count in the
-order of their names, with numbers compared by value: ``part-2`` comes before ``part-10``.
+A feed may be cut into any number of files, each with a header of its own.
 """
 
 from __future__ import annotations
 
-import csv
-import re
-from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears import model
-from arrears.operators.constraints import check_fits
-from arrears.operators.dedup import union_all
-from arrears.operators.projection import empty_frame
-from arrears.operators.sizing import broadcast_if_small, is_small
-from arrears.parallel import map_together
+from arrears.functions.values import parse_as
+from arrears.sources.csv_records import read_records
 from arrears.sources.scratch import materialize
 
+# What Spark's CSV writer needs to write the format that is read here.
 CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 MALFORMED = "malformed_record"
 
-_PLACE = (
-    "_metadata.file_path AS _file",
-    "_metadata.file_block_start AS _block",
-    "monotonically_increasing_id() AS _row",
-)
-
-
-def _plain(name: str) -> str:
-    """A column name as headers are matched: ``numCDA`` is ``num_cda``."""
-    return name.replace("_", "").lower()
-
-
-def _layouts(spark: SparkSession, path: str, columns: Sequence[str]) -> list[Row]:
-    """The feed's ``files`` grouped by ``header`` and by whether some record ``spans_lines``.
-
-    The header is null for files whose first line names none of the columns.
-    """
-    names = "(?i)" + "|".join("_?".join(map(re.escape, name.split("_"))) for name in columns)
-    lines = spark.read.text(path).selectExpr("value", *_PLACE)
-    at_start = F.col("_block") == 0
-    open_quote = """if(contains(value, '"'), regexp_count(value, '"') % 2 = 1, false)"""
-    # All lines that cannot be a header fall into one group, so hardly anything is shuffled.
-    return (
-        lines.where("value <> ''")
-        .groupBy("_file", F.when(at_start & lines.value.rlike(names), lines.value).alias("line"))
-        .agg(F.expr("min(if(_block = 0, _row, NULL)) AS at"), F.expr(f"any({open_quote}) AS open"))
-        .groupBy("_file")
-        .agg(F.expr("min_by(line, at) AS header"), F.expr("any(open) AS spans_lines"))
-        .groupBy("header", "spans_lines")
-        .agg(F.collect_list("_file").alias("files"))
-        .collect()
-    )
-
-
-def _read_layout(
-    spark: SparkSession,
-    paths: list[str],
-    layout: Row,
-    columns: Sequence[str],
-    required: Sequence[str],
-) -> DataFrame:
-    header = [_plain(name) for name in next(csv.reader([layout.header or ""]))]
-    lacking = [name for name in required if _plain(name) not in header]
-    if lacking or not header:
-        raise ValueError(f"the header of {layout.files[0]} lacks {', '.join(lacking or columns)}")
-    fields = [f"c{place}" for place in range(len(header))]
-    # The parser counts a record's fields only if it may not skip any. Spark cannot split a file
-    # with line breaks inside values, so only those are read that way.
-    records = spark.read.option("columnPruning", False).csv(
-        paths,
-        schema=", ".join(f"{field} string" for field in [*fields, MALFORMED]),
-        multiLine=layout.spans_lines,
-        columnNameOfCorruptRecord=MALFORMED,
-        **CSV_DIALECT,
-    )
-
-    def value(name: str) -> str:
-        field = fields[header.index(_plain(name))] if _plain(name) in header else "NULL"
-        return f"if({MALFORMED} IS NULL, {field}, string(NULL)) AS `{name}`"
-
-    return records.selectExpr(*map(value, columns), MALFORMED, *_PLACE)
-
-
-def _numbered(records: DataFrame) -> DataFrame:
-    """Turn places within file splits into ``line_no``, from one row per split and no shuffle."""
-    padded = F.regexp_replace("_file", r"\d+", "0" * 20 + "$0")
-    by_name = Window.orderBy(F.regexp_replace(padded, r"0*(\d{20,})", "$1"), "_file", "_block")
-    shifts = (
-        records.groupBy("_file", "_block")
-        .agg(F.expr("count(*) AS records"), F.expr("max(_row) AS last_row"))
-        .withColumn("_shift", F.sum("records").over(by_name) - F.col("last_row"))
-        .select("_file", "_block", "_shift")
-    )
-
-    def shifted(by: DataFrame) -> DataFrame:
-        return records.join(by, ["_file", "_block"]).selectExpr(
-            "_row + _shift AS line_no", "* EXCEPT (_file, _block, _row, _shift)"
-        )
-
-    if is_small(records):
-        # A join blurs Spark's size estimate, and a code list must be known to be small.
-        return materialize(shifted(F.broadcast(shifts)))
-    return shifted(broadcast_if_small(materialize(shifts)))
-
-
-def _read_records(
-    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str]
-) -> DataFrame:
-    """``read_feed``, but a record that does not fit its header has only its text, ``MALFORMED``."""
-    layouts = _layouts(spark, path, columns)
-    if not layouts:
-        texts = dict.fromkeys([*columns, MALFORMED], "string")
-        return empty_frame(spark, {"line_no": "bigint", **texts})
-
-    def paths(layout: Row) -> list[str]:
-        if len(layouts) == 1:
-            return [path]
-        return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file)) for file in layout.files]
-
-    records = union_all(_read_layout(spark, paths(one), one, columns, required) for one in layouts)
-    return _numbered(materialize(records))
-
 
 def read_feed(
     spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str] = ()
@@ -134,42 +26,46 @@ def read_feed(
     """The named columns of a CSV feed as text, with ``line_no``, each record's place from 1.
 
     An empty field is null, and so is a column that a header lacks, unless it is ``required``. A
-    record with more or fewer fields than its header is an error.
+    record with broken quoting or with more or fewer fields than its header is an error.
     """
-    well_formed = f"assert_true({MALFORMED} IS NULL, 'malformed record ' || line_no) IS NULL"
-    return _read_records(spark, path, columns, required).where(well_formed).drop(MALFORMED)
+    well_formed = "assert_true(NOT malformed, 'malformed record ' || line_no) IS NULL"
+    records = read_records(spark, path, columns, required).where(well_formed)
+    return materialize(records.select("line_no", *columns))
 
 
-def read_csv_feeds(
-    spark: SparkSession, folder: str, files: Mapping[str, str] | None = None
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The seven feeds of a folder in their declared types, and the values that did not convert.
+def usual_names(feed: str) -> str:
+    """A pattern for a feed's folder ``NAME``, file ``NAME.csv``, or file with its number."""
+    return f"{{{feed},{feed}.csv,{list(model.FEEDS).index(feed) + 1:03d}.csv}}"
 
-    A feed is the folder ``NAME``, the file ``NAME.csv``, or the file numbered by the feed's place
-    in ``model.FEEDS`` with three digits, unless ``files`` names something else for it. A value that
-    does not convert is null in its feed. So are all values of a malformed record, which is listed
-    whole, under the column name ``MALFORMED``.
-    """
 
-    def read(table: model.Table) -> tuple[DataFrame, DataFrame]:
-        feed = model.STAGING[table]
-        types = model.FEEDS[feed]
-        usual_names = feed, f"{feed}.csv", f"{list(model.FEEDS).index(feed) + 1:03d}.csv"
-        place = (files or {}).get(feed, "{" + ",".join(usual_names) + "}")
-        text = _read_records(spark, f"{folder}/{place}", list(types), table.required)
-        if "val_saldo" in types:
-            # Rounding here and again to cents could round up twice; cutting digits off cannot.
-            four_decimals = F.regexp_replace("val_saldo", r"(\.\d{4})\d+$", "$1")
-            text = text.withColumn("val_saldo", four_decimals)
-        malformed = text.where(f"{MALFORMED} IS NOT NULL").selectExpr(
-            f"'{feed}' AS feed", "line_no", f"'{MALFORMED}' AS column_name", f"{MALFORMED} AS text"
-        )
-        values = ", ".join(f"'{name}', {name}" for name in types)
-        unreadable = check_fits(text, types).selectExpr(
-            f"'{feed}' AS feed", "line_no", "column_name", f"map({values})[column_name] AS text"
-        )
-        typed = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in types.items())
-        return text.selectExpr("line_no", *typed), union_all([malformed, unreadable])
+def read_typed_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Every record of one of the seven feeds in its declared types, with its ``outcome``.
 
-    feeds, unreadable = zip(*map_together(spark, read, model.STAGING))
-    return dict(zip(model.STAGING.values(), feeds)), union_all(unreadable)
+    That is 'malformed', 'bad_value' if a field does not convert, or else 'landed'. A value that
+    does not convert is null, and so are all of a malformed record. Records that did not land keep
+    their original text in ``record``, and ``faults`` lists each ``column_name`` with its ``text``.
+    """
+    types = model.FEEDS[feed]
+    [table] = (table for table, source in model.STAGING.items() if source == feed)
+    values = (parse_as(F.col(name), data_type).alias(name) for name, data_type in types.items())
+
+    def fault(condition: str, column: str, text: str) -> str:
+        return f"if({condition}, struct('{column}' AS column_name, {text} AS text), NULL)"
+
+    faults = [
+        fault("malformed", MALFORMED, "record"),
+        *(fault(f"{name} IS NOT NULL AND typed.{name} IS NULL", name, name) for name in types),
+    ]
+    outcome = "CASE WHEN malformed THEN 'malformed' WHEN faulty THEN 'bad_value' ELSE 'landed' END"
+    return materialize(
+        read_records(spark, path, list(types), table.required)
+        .withColumn("typed", F.struct(*values))
+        .withColumn("faulty", F.expr(f"coalesce({', '.join(faults)}) IS NOT NULL"))
+        .selectExpr(
+            "line_no",
+            "typed.*",
+            f"{outcome} AS outcome",
+            "if(faulty, record, NULL) AS record",
+            f"if(faulty, array_compact(array({', '.join(faults)})), NULL) AS faults",
+        )
+    )

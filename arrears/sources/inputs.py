@@ -1,20 +1,33 @@
-"""The typed input tables of a delivery: one ``NAME.parquet`` file or folder for each."""
+"""The input tables of a delivery.
+
+Each is a ``NAME.parquet`` file or folder. The seven feeds may instead be CSV files, or tables that
+were landed from those in a store.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Mapping
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.model import INPUTS, schema_of
+from arrears.model import FEEDS, INPUTS, schema_of
+from arrears.operators.dedup import union_all
+from arrears.parallel import map_together
+from arrears.sources.csv_feeds import read_typed_feed, usual_names
+from arrears.sources.store import Store, quarantine_of
 
 Tables = Mapping[str, DataFrame]
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(schema_of(INPUTS[name])).parquet(f"{folder}/{name}.parquet")
+    return InputFolder(spark, folder)[name]
+
+
+def unlanded_records_of(feed: str) -> str:
+    """The table that holds the CSV records that could not become rows of a landed feed."""
+    return quarantine_of(f"{feed}_records")
 
 
 def stream_input(
@@ -45,7 +58,43 @@ class LazyTables(Mapping):
 
 
 class InputFolder(LazyTables):
-    """The input tables of a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(INPUTS, partial(read_input, spark, folder))
+    """The input tables of a folder. ``files`` names a CSV feed that has none of the usual names."""
+
+    def __init__(self, spark: SparkSession, folder: str, files: Mapping[str, str] | None = None):
+        super().__init__(INPUTS, self._open)
+        self.spark = spark
+        self._folder, self._files = folder, files or {}
+        self._unlanded: dict[str, DataFrame] = {}
+
+    def csv_records(self, feed: str) -> DataFrame:
+        """A feed as ``read_typed_feed`` gives it."""
+        path = f"{self._folder}/{self._files.get(feed, usual_names(feed))}"
+        return read_typed_feed(self.spark, path, feed)
+
+    def unlanded_records(self) -> dict[str, DataFrame]:
+        """Open all feeds side by side, and return the faulty records of those that came as CSV."""
+        map_together(self.spark, self.__getitem__, FEEDS)
+        return self._unlanded
+
+    def _open(self, name: str) -> DataFrame:
+        store, parquet = Store(self.spark, self._folder), f"{name}.parquet"
+        if name not in self._files:
+            if name not in FEEDS or store.folder.holds(parquet):
+                reader = self.spark.read.schema(schema_of(INPUTS[name]))
+                return reader.parquet(f"{self._folder}/{parquet}")
+            if name in (landed := store.snapshot()):
+                self._unlanded[name] = landed[unlanded_records_of(name)]
+                return landed[name]
+        records = self.csv_records(name)
+        self._unlanded[name] = records.where("outcome <> 'landed'")
+        return records.select(*INPUTS[name])
+
+
+def unreadable_values(feeds: Tables) -> DataFrame | None:
+    """Each CSV value that did not convert and each malformed record; None if no feed was CSV."""
+    unlanded = feeds.unlanded_records() if isinstance(feeds, InputFolder) else {}
+    listed = [
+        records.selectExpr(f"'{feed}' AS feed", "line_no", "inline(faults)")
+        for feed, records in unlanded.items()
+    ]
+    return union_all(listed) if listed else None

@@ -7,13 +7,26 @@ from decimal import Decimal
 
 import pytest
 
-from arrears.jobs import loads
+from arrears.jobs import checks, loads, summaries
+from arrears.loading import LoadRefused
 from arrears.sources.csv_feeds import read_feed
+from arrears.sources.csv_records import read_records
+from arrears.sources.inputs import read_input, unlanded_records_of
 from arrears.sources.store import Store, quarantine_of
 from tests.compare import rows_of
 from tests.conditions import no_table_is_small, settings
 
 COLUMNS = ["id_pessoa", "desc_nome", "num_cpf"]
+DEBT_HEADER = "numCDA,anoInscricao,idNaturezaDivida,codSituacaoCDA,DatSituacao,ValSaldo\n"
+FLAWLESS = {
+    "001.csv": f"{DEBT_HEADER}1,2020,9,1,2021-01-01,5\n",
+    "002.csv": "idNaturezaDivida,nomNaturezaDivida\n9,IPTU\n",
+    "003.csv": "codSituacaoCDA,nomSituacaoCDA\n1,Paga\n",
+    "004.csv": "numCDA,probRecuperacao\n1,NaN\n1,1.0E-4\n",
+    "005.csv": "numCDA,idPessoa\n1,7\n",
+    "006.csv": "idpessoa,descNome,numcpf\n7,Ana,\n",
+    "007.csv": "",
+}
 
 
 def write_files(folder, texts):
@@ -47,6 +60,26 @@ def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path, size):
     assert sorted(rows_of(feed)) == [(number, str(number)) for number in range(1, 20_001)]
 
 
+@pytest.mark.parametrize("size", [nullcontext, no_table_is_small], ids=["small", "large"])
+def test_broken_quotes_cost_no_other_record_and_no_split(spark, tmp_path, size):
+    names = {number: f"Ana {number}" for number in range(1, 1001)}
+    names |= {7: "two\r\nlines\r", 8: '\n\n1,"looks like",a record\n', 500: ",and\n" * 900}
+    lines = {n: f"""{n},"{name.replace('"', '""')}",123""" for n, name in names.items()}
+    lines |= {n: f"{n},{names[n]},123" for n in range(100, 400)}
+    broken = {5: '5,"Ana,123', 99: '0,"cut', 400: '400,Ana 12" x,123', 499: '0,"cut', 1000: '"'}
+    text = "\r\n".join(["idpessoa,descNome,numcpf", *(lines | broken).values()])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}), size():
+        records = read_records(spark, write_files(tmp_path, {"feed.csv": text}), COLUMNS)
+        assert records.rdd.getNumPartitions() > 5
+        found = sorted(rows_of(records))
+    assert found == [
+        (n, broken[n], True, None, None, None)
+        if n in broken
+        else (n, lines[n], False, str(n), name, "123")
+        for n, name in names.items()
+    ]
+
+
 @pytest.mark.parametrize("text", ["descNome\nAna\n", "1,Ana\nidpessoa,descNome\n"])
 def test_a_header_without_a_required_column_is_an_error(spark, tmp_path, text):
     with pytest.raises(ValueError, match="lacks id_pessoa"):
@@ -97,3 +130,40 @@ def test_a_delivery_is_loaded_from_csv(spark, tmp_path):
     assert rows_of(tables[quarantine_of("cda_devedores")].select("line_no")) == [(4,)]
     rejected = tables[quarantine_of("cda")].select("line_no", "bad_column", "reason")
     assert rows_of(rejected) == [(4, "ano_inscricao", "missing")]
+
+
+def test_landing_is_strict_and_gives_tables_that_every_job_reads(spark, tmp_path):
+    faulty = ["2,2020,9,1,2021,1e3", " 3,2020,9,1,2021-01-01,5", '4,"2020,9,1,2021-01-01,5']
+    texts = FLAWLESS | {"001.csv": FLAWLESS["001.csv"] + "\n".join(faulty)}
+    source, target = write_files(tmp_path / "csv", texts), str(tmp_path / "landed")
+    report = loads.land_csv_delivery(spark, source, target).where("feed = 'feed_debts'")
+    outcomes = [row.outcome for row in sorted(report.collect())]
+    assert outcomes == ["landed", "bad_value", "bad_value", "malformed"]
+    unlanded = sorted(Store(spark, target).snapshot()[unlanded_records_of("feed_debts")].collect())
+    assert [row.record for row in unlanded] == faulty
+    assert unlanded[0].faults == [("dat_situacao", "2021"), ("val_saldo", "1e3")]
+    assert read_input(spark, target, "feed_scores").where("isnan(prob_recuperacao)").count() == 1
+    assert rows_of(summaries.balance_by_nature(spark, target)) == [("IPTU", 5.0)]
+    refusal = loads.load_or_refuse(spark, target).where("violations > 0")
+    assert rows_of(refusal) == [("cda", 3, False)]
+    with pytest.raises(Exception, match="does not exist"):
+        loads.land_csv_delivery(spark, str(tmp_path / "nothing"), target)
+
+
+def test_checks_and_the_restartable_load_take_csv(spark, tmp_path):
+    source = write_files(tmp_path / "csv", FLAWLESS)
+    assert checks.check_unique_keys(spark, source).count() == 1
+    assert rows_of(loads.load_once(spark, source)) == [("loaded", True, 1, 1, 5)]
+
+
+def test_a_strict_start_fails_until_the_delivery_is_flawless(spark, tmp_path):
+    source, target = tmp_path / "csv", str(tmp_path / "store")
+    faulty = write_files(source, FLAWLESS | {"005.csv": 'numCDA,idPessoa\n1,"7\n1,\n1,7\n'})
+    with pytest.raises(LoadRefused) as refusal:
+        loads.load_strictly_once(spark, faulty, target)
+    faults = spark.read.parquet(refusal.value.folder).select("feed", "line_no", "reason")
+    assert sorted(rows_of(faults)) == [("feed_links", 1, "unreadable"), ("feed_links", 2, "missing")]
+    assert not Store(spark, target).exists()
+    loaded = loads.load_strictly_once(spark, write_files(source, FLAWLESS), target)
+    assert rows_of(loaded) == [("loaded", 1, 1, 1, 5)]
+    assert rows_of(loads.load_strictly_once(spark, "nowhere", target)) == [("skipped", 1, 1, 1, 5)]
