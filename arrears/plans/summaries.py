@@ -28,7 +28,8 @@ def _under_shared_name(wh: Warehouse, per_nature: DataFrame) -> DataFrame:
     """
     rows = wh.with_nature(per_nature)
     if is_small(wh.natures):
-        rows = rows.coalesce(1)
+        # Unlike a coalesce, this leaves the merging of the partial aggregates to many tasks.
+        rows = rows.repartition(1)
     folded = rows.withColumn("folded", fold("natureza"))
     return folded.selectExpr("*", "min(natureza) OVER (PARTITION BY folded) AS name")
 
