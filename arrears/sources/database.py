@@ -36,10 +36,11 @@ class _Dialect:
     pads_text: bool = False
     # Spark sends it null text as a CLOB, which it refuses. A column that is left out is fine.
     refuses_null_text: bool = False
+    rename: str = "ALTER TABLE {} RENAME TO {}"
 
 
 _DIALECTS = {
-    "derby": _Dialect(pads_text=True, refuses_null_text=True),
+    "derby": _Dialect(pads_text=True, refuses_null_text=True, rename="RENAME TABLE {} TO {}"),
     "mysql": _Dialect("DATETIME(6)", exact_collation="utf8mb4_0900_bin"),
     "mariadb": _Dialect("DATETIME(6)", exact_collation="utf8mb4_nopad_bin"),
 }
@@ -90,10 +91,13 @@ class Database:
             if found.next():
                 connection.createStatement().execute(f"DROP TABLE {table.name}")
 
-    def create(self, table: Table, longest: Mapping[str, int] | None = None) -> None:
-        """Create a table without keys. Text columns are widened to hold their ``longest`` value."""
+    def rename(self, table: Table, name: str) -> None:
+        self.execute(self._dialect.rename.format(table.name, name))
+
+    def create(self, table: Table) -> None:
+        """Create a table with its declared types, but without keys."""
         columns = [
-            f"{name} {self._column_type(declared, (longest or {}).get(name) or 0)}"
+            f"{name} {self._column_type(declared)}"
             + ("" if name in table.optional else " NOT NULL")
             for name, declared in table.types.items()
         ]
@@ -167,10 +171,9 @@ class Database:
         texts = (name for name in key if text_limit(table.types[name]))
         return {name: f"{name}_length" for name in texts} if self._dialect.pads_text else {}
 
-    def _column_type(self, declared: str, longest: int) -> str:
-        if limit := text_limit(declared):
-            text, collation = f"VARCHAR({max(limit, longest)})", self._dialect.exact_collation
-            return f"{text} COLLATE {collation}" if collation else text
+    def _column_type(self, declared: str) -> str:
+        if text_limit(declared) and self._dialect.exact_collation:
+            return f"{declared.upper()} COLLATE {self._dialect.exact_collation}"
         if declared == "timestamp_ntz":
             return self._dialect.timestamp
         return "DOUBLE PRECISION" if declared == "double" else declared.upper()
