@@ -119,22 +119,36 @@ def month_end_portfolio(debt_feed: DataFrame, changes: DataFrame, year: int) ->
     )
 
 
-def closures_by_month(debt_feed: DataFrame, changes: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per month, how often an open debt was paid or cancelled, and what it owed just before.
+def closures_by_month(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Per month, how often a debt was paid or cancelled, and what it owed just before.
 
-    A debt with an unlisted status is open. A balance that no fact could have counts as nothing.
+    A debt's states are its fact and its changes. One that is closed in its first known state
+    closed at that state's time; what it owed is unknown, so it is also counted under
+    ``unknown_balances``. A debt with an unlisted status is open, and a balance that no fact could
+    have counts as nothing.
     """
-    timelines = _timelines(debt_feed, changes, "cod_situacao_cda", "val_saldo")
+    loaded = wh.debts.selectExpr(
+        "0L AS line_no",
+        "num_cda",
+        "fk_situacao AS cod_situacao_cda",
+        "data_situacao AS dat_situacao",
+        "valor_saldo AS val_saldo",
+    )
+    timelines = _timelines(loaded, changes, "cod_situacao_cda", "val_saldo")
     steps = timelines.measure(before=previous("struct(cod_situacao_cda, val_saldo)")).rows
-    closing = statuses.select("id_situacao", status_group("descricao_situacao").alias("closed_as"))
+    closed_as = status_group("descricao_situacao").alias("closed_as")
+    closing = wh.statuses.select("id_situacao", closed_as)
     closing = broadcast_if_small(closing.where(F.col("closed_as").isin(PAID, CANCELLED)))
     return (
-        steps.where("before IS NOT NULL")
-        .join(closing, F.expr("before.cod_situacao_cda = id_situacao"), "left_anti")
+        steps.join(closing, F.expr("before.cod_situacao_cda = id_situacao"), "left_anti")
         .join(closing, F.expr("cod_situacao_cda = id_situacao"))
         .withColumn("owed", to_cents(F.col("before.val_saldo")))
         .groupBy(F.expr("trunc(date(dat_situacao), 'month') AS month"), "closed_as")
-        .agg(F.expr("count(*) AS closures"), money_total("greatest(owed, 0)").alias("balance"))
+        .agg(
+            F.expr("count(*) AS closures"),
+            money_total("greatest(owed, 0)").alias("balance"),
+            F.expr("count_if(before IS NULL) AS unknown_balances"),
+        )
     )
 
 
