@@ -1,14 +1,24 @@
 """Runnable jobs. Each takes a session and a ``source`` location and returns a DataFrame.
 
-``source`` is a folder of input tables. A job that only reports on the warehouse also takes the
-location of a loaded store or the JDBC URL of a copy, and then skips all cleaning. A job that writes
-takes ``target``, the location of its store, and without one makes a new store in the cluster's
-shared folder. A job that needs both an input table and the warehouse takes the latter from
-``warehouse``, or else from the feeds in ``source``.
+``source`` is a folder of input tables, in which the seven feeds may be CSV files. A job that only
+reports on the warehouse also takes the location of a loaded store or the JDBC URL of a copy, and
+then skips all cleaning. A job that writes takes ``target``, the location of its store, and without
+one makes a new store in the cluster's shared folder. A job that needs both an input table and the
+warehouse takes the latter from ``warehouse``, or else from the feeds in ``source``.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
 """
 
-# The default year of a report. It is fixed so that running a job again gives the same ages;
-# pass ``as_of_year`` for another.
-REPORTING_YEAR = 2025
+from __future__ import annotations
+
+import os
+from datetime import date
+
+YEAR_VARIABLE = "ARREARS_AS_OF_YEAR"
+
+
+def reporting_year(as_of_year: int | None) -> int:
+    """The year that a job counts to: the given one, the one in ``YEAR_VARIABLE``, or this year."""
+    if as_of_year is not None:
+        return as_of_year
+    return int(os.environ.get(YEAR_VARIABLE) or date.today().year)

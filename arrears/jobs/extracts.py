@@ -5,14 +5,16 @@ They serve to inspect a stage when a figure looks wrong, and to answer one-off r
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears import model
 from arrears.functions.groups import CANCELLED, PAID, TAX_PREFIXES
 from arrears.functions.values import age_in_years, floor_timestamp, parse_timestamp
-from arrears.jobs import REPORTING_YEAR
-from arrears.loading import open_staging, open_warehouse, table_totals
+from arrears.jobs import reporting_year
+from arrears.loading import open_staging, open_warehouse
 from arrears.operators import aggregates, constraints, dedup, filters, joins, ordering, windows
 from arrears.operators.projection import conform_types, project_rename
 from arrears.plans import search
@@ -104,16 +106,23 @@ def staged_debts_without_credits(spark: SparkSession, source: str) -> DataFrame:
     return filters.drop_negative(open_staging(spark, source).debts.accepted, "val_saldo")
 
 
+def _stacked(tables: Mapping[model.Table, DataFrame]) -> DataFrame:
+    return dedup.union_all(
+        rows.select(F.lit(table.name).alias("table_name"), *table.columns)
+        for table, rows in tables.items()
+    )
+
+
 def staging_preview(spark: SparkSession, source: str) -> DataFrame:
-    """The rows and balance that each staging table would get, without storing any."""
-    return table_totals(open_staging(spark, source), model.STAGING)
+    """Every row that the staging tables would get, under its ``table_name``, without storing it."""
+    staging = open_staging(spark, source)
+    return _stacked({table: staging[table.name] for table in model.STAGING})
 
 
 def star_preview(spark: SparkSession, source: str) -> DataFrame:
-    """The rows and balance that each table of the star would get, without storing any."""
-    wh = build_warehouse(open_staging(spark, source))
-    tables = zip(model.STAR, (wh.natures, wh.statuses, wh.debtors, wh.debts, wh.owed))
-    return table_totals({table.name: rows for table, rows in tables}, model.STAR)
+    """Every row that the star would get, under its ``table_name``, without storing it."""
+    tables = build_warehouse(open_staging(spark, source)).pinned_tables()
+    return _stacked({table: tables[table.name] for table in model.STAR})
 
 
 def debts_in_phase(spark: SparkSession, source: str, phase: int = 1) -> DataFrame:
@@ -170,10 +179,11 @@ def closed_debts(spark: SparkSession, source: str) -> DataFrame:
     return filters.filter_in(debts, "status_group", [PAID, CANCELLED])
 
 
-def debt_ages(spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR) -> DataFrame:
+def debt_ages(spark: SparkSession, source: str, as_of_year: int | None = None) -> DataFrame:
     """Every debt with its age in calendar years."""
+    year = reporting_year(as_of_year)
     debts = open_warehouse(spark, source).debts.select(*_DEBT)
-    return debts.withColumn("age_years", age_in_years(F.col("ano_inscricao"), as_of_year))
+    return debts.withColumn("age_years", age_in_years(F.col("ano_inscricao"), year))
 
 
 def debts_for_spreadsheets(spark: SparkSession, source: str) -> DataFrame:
@@ -244,9 +254,10 @@ def debtors_who_owe(spark: SparkSession, source: str) -> DataFrame:
 
 
 def debtor_directory(spark: SparkSession, source: str) -> DataFrame:
-    """All debtors in alphabetical order."""
-    debtors = open_warehouse(spark, source).debtors
-    return ordering.sort_rows(debtors, "nome", tiebreak=["id_devedor"])
+    """All debtors with their ``position`` in alphabetical order."""
+    wh = open_warehouse(spark, source)
+    by_name = ordering.sort_rows(wh.pinned(wh.debtors), "nome", tiebreak=["id_devedor"])
+    return windows.number_rows(by_name, "position")
 
 
 def largest_debtors(spark: SparkSession, source: str, skip: int = 0, limit: int = 100) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the extracts return, in DuckDB's SQL."""
 
-from arrears.jobs.loads_sql import STORED_TOTALS
+from arrears.jobs import loads_sql
 from arrears.jobs.shared_sql import STEPS
 from arrears.model import DEBT_RECORD
 
@@ -119,7 +119,10 @@ FROM facts
 """
 
 DEBTORS_WHO_OWE = f"{STEPS} SELECT * FROM debtors SEMI JOIN owed USING (id_devedor)"
-DEBTOR_DIRECTORY = f"{STEPS} SELECT * FROM debtors ORDER BY strip_accents(lower(nome)), id_devedor"
+DEBTOR_DIRECTORY = f"""{STEPS}
+SELECT row_number() OVER (ORDER BY strip_accents(lower(nome)), id_devedor) AS position, *
+FROM debtors
+"""
 
 LARGEST_DEBTORS = f"""{STEPS}
 SELECT *, row_number() OVER (ORDER BY balance DESC, id_devedor) AS row_no
@@ -153,5 +156,22 @@ FROM debt_changes WHERE actual_size > 13
 PERSON_ARCHIVE = "SELECT * FROM feed_individuals UNION ALL BY NAME SELECT * FROM feed_companies"
 ARCHIVED_SCORE_NUMBERS = "SELECT DISTINCT num_cda FROM feed_scores WHERE num_cda IS NOT NULL"
 
-STAGING_PREVIEW = f"{STORED_TOTALS} WHERE layer = 'staging'"
-STAR_PREVIEW = f"{STORED_TOTALS} WHERE layer = 'warehouse'"
+STAGING_PREVIEW = f"""
+SELECT 'cda' AS table_name, * FROM ({loads_sql.STAGED_DEBTS})
+UNION ALL BY NAME SELECT 'naturezas_divida' AS table_name, *
+    FROM ({loads_sql.NATURES}) n(id_natureza_divida, nom_natureza_divida)
+UNION ALL BY NAME SELECT 'situacoes_cda' AS table_name, *
+    FROM ({loads_sql.STATUSES}) s(cod_situacao_cda, nom_situacao_cda, tipo_situacao)
+UNION ALL BY NAME SELECT 'probabilidades' AS table_name, * FROM ({loads_sql.STAGED_SCORES})
+UNION ALL BY NAME SELECT 'cda_devedores' AS table_name, * FROM ({loads_sql.STAGED_LINKS})
+UNION ALL BY NAME SELECT 'devedores_pf' AS table_name, * FROM ({loads_sql.STAGED_INDIVIDUALS})
+UNION ALL BY NAME SELECT 'devedores_pj' AS table_name, * FROM ({loads_sql.STAGED_COMPANIES})
+"""
+
+STAR_PREVIEW = f"""
+SELECT 'dim_naturezas' AS table_name, * FROM ({loads_sql.NATURES})
+UNION ALL BY NAME SELECT 'dim_situacoes' AS table_name, * FROM ({loads_sql.STATUSES})
+UNION ALL BY NAME SELECT 'dim_devedores' AS table_name, * FROM ({loads_sql.DEBTORS})
+UNION ALL BY NAME SELECT 'fatos_cdas' AS table_name, * FROM ({loads_sql.FACTS})
+UNION ALL BY NAME SELECT 'jun_cdas_devedores' AS table_name, * FROM ({loads_sql.BRIDGE})
+"""

@@ -1,4 +1,7 @@
-"""Loading the warehouse: whole, in halves, or one table at a time."""
+"""Loading the warehouse: whole, in halves, or one table at a time.
+
+A load of one table is refused if the tables that it leaves in its store would no longer fit.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears import loading, model
-from arrears.functions.values import money_total
-from arrears.loading import open_staging, open_warehouse, store_staged, store_table
+from arrears.deliveries import add_delivery
+from arrears.loading import open_staging, open_warehouse, partial_revision, store_staged
 from arrears.operators.constraints import enforce_constraints
 from arrears.operators.dedup import union_all
 from arrears.operators.sizing import broadcast_if_small
 from arrears.parallel import map_together, run_together
 from arrears.plans.audits import rejected_lines
+from arrears.plans.updates import fact_outcomes
 from arrears.plans.warehouse import build_warehouse
 from arrears.publishing import copy_to_database
-from arrears.sources.csv_feeds import read_csv_feeds
 from arrears.sources.database import Database
-from arrears.sources.inputs import InputFolder
+from arrears.sources.inputs import InputFolder, unlanded_records_of
 from arrears.sources.scratch import materialize, materialize_all
 from arrears.sources.store import Store, quarantine_of
 
@@ -39,11 +42,73 @@ def load_feeds_to_warehouse(
     where that has none of the usual names. One row per table, counted as read back.
     """
     store = Store(spark, target)
-    feeds, unreadable = read_csv_feeds(spark, source, files)
-    loading.load(feeds, store, side_tables={quarantine_of("unreadable_values"): unreadable})
+    loading.load(InputFolder(spark, source, files), store)
     return loading.table_totals(store.snapshot())
 
 
+def land_csv_delivery(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Turn seven CSV feeds into typed tables with ``line_no``, losing only the broken records.
+
+    Every job can then take ``target`` as its source without parsing the CSV again. The other
+    records are kept with their text and faults, and a rerun replaces everything. One row per
+    delivered record, as read back: its ``outcome`` and, if it landed, its first number, its first
+    text and any balance.
+    """
+    store = Store(spark, target)
+    loading.land_csv_feeds(InputFolder(spark, source, files), store)
+    tables, listed = store.snapshot(), []
+    for feed, types in model.FEEDS.items():
+        first_text = next((name for name in types if types[name] == "string"), "string(NULL)")
+        landed = tables[feed].selectExpr(
+            "*",
+            "'landed' AS outcome",
+            f"{next(iter(types))} AS first_value",
+            f"{first_text} AS first_text",
+        )
+        records = union_all([landed, tables[unlanded_records_of(feed)]])
+        listed.append(records.withColumn("feed", F.lit(feed)))
+    return union_all(listed).select(
+        "feed", "line_no", "outcome", "first_value", "first_text", "val_saldo"
+    )
+
+
+def load_strictly_once(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load a flawless delivery, refuse any other whole, and do nothing once the store is complete.
+
+    This is the load to start with the service. A complete store is recognised before any feed is
+    read. A refusal writes the faulty lines to a new folder under ``refused`` and raises
+    ``LoadRefused``, so the start fails. The one row gives the ``outcome`` and what readers now get.
+    """
+    store = Store(spark, target)
+    outcome = loading.load_once_if_clean(InputFolder(spark, source, files), store)
+    return loading.reader_totals(store).select(F.lit(outcome).alias("outcome"), "*")
+
+
+def load_next_delivery(
+    spark: SparkSession, source: str, target: str, files: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add a later delivery of all seven feeds to a loaded store, as if they had come as one.
+
+    Earlier lines beat later repeats, and a row that lacked only its code, debt or debtor is loaded
+    once that arrives. Links keep their ids, and a delivery that was added before changes nothing.
+    One row per fact, with its debtors and whether it was inserted, updated or left unchanged.
+    """
+    store = Store(spark, target)
+    before = loading.stored_warehouse(store)
+    add_delivery(InputFolder(spark, source, files), store)
+    return fact_outcomes(before, loading.stored_warehouse(store))
+
+
 def load_once(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the feed tables unless the store is complete; finish a load that was cut short.
 
@@ -72,15 +137,8 @@ def load_once_with_restart(
 
 def _start_load(feeds: InputFolder, store: Store, stop_after_staging: bool = False) -> DataFrame:
     outcome = loading.load_once(feeds, store, stop_after_staging)
-    wh = loading.stored_warehouse(store)
-    rows = union_all([wh.facts.select("valor_saldo"), wh.bridge.selectExpr("true AS is_link")])
-    return rows.select(
-        F.lit(outcome).alias("outcome"),
-        F.lit(store.is_complete()).alias("completed"),
-        F.count("valor_saldo").alias("fact_rows"),
-        F.count("is_link").alias("bridge_rows"),
-        money_total("valor_saldo").alias("balance"),
-    )
+    state = F.lit(outcome).alias("outcome"), F.lit(store.is_complete()).alias("completed")
+    return loading.reader_totals(store).select(*state, "fact_rows", "bridge_rows", "balance")
 
 
 def load_or_refuse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -152,7 +210,8 @@ def copy_warehouse_to_database(
 
     It serves tools that speak only SQL. The address comes from ``url`` or from the settings that
     ``Database`` reads. Earlier copies are replaced. One row per table gives its rows, null cells
-    and balance in the database; the job fails unless ``differing_rows`` is 0.
+    and balance in the database; the job fails unless ``differing_rows`` is 0. A column that a value
+    forces wider than declared is reported as a ``ColumnWidened`` warning.
     """
     database = Database.from_settings(spark, url)
     parents_first = [[model.NATURES, model.STATUSES, model.DEBTORS], [model.FACTS], [model.BRIDGE]]
@@ -166,14 +225,18 @@ def copy_staging_to_database(spark: SparkSession, source: str, url: str | None =
     collection phase and every link. It works and reports like ``copy_warehouse_to_database``.
     """
     database, store = Database.from_settings(spark, url), Store(spark, source)
-    tables = store.snapshot() if store.exists() else materialize_all(open_staging(spark, source))
+    is_staged = loading.has_staging_layer(store)
+    tables = store.snapshot() if is_staged else materialize_all(open_staging(spark, source))
     declared = {table.name: tables[table.name].select(*table.columns) for table in model.STAGING}
     return copy_to_database(declared, [list(model.STAGING)], database)
 
 
 def _stage(spark: SparkSession, source: str, target: str | None, table: model.Table) -> DataFrame:
-    with Store(spark, target).revision() as revision:
-        return store_staged(revision, open_staging(spark, source), table)
+    staging = open_staging(spark, source)
+    with partial_revision(Store(spark, target)) as revision:
+        if table is model.STAGED_DEBTS:
+            revision.replace(model.CROSSWALK, staging.crosswalk)
+        return store_staged(revision, staging, table)
 
 
 def stage_debts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -224,9 +287,9 @@ def stage_companies(spark: SparkSession, source: str, target: str | None = None)
 def _load_code_list(
     spark: SparkSession, source: str, target: str | None, dimension: model.Table
 ) -> DataFrame:
-    with Store(spark, target).revision() as revision:
+    with partial_revision(Store(spark, target)) as revision:
         store_staged(revision, open_staging(spark, source), *loading.STAR_SOURCES[dimension])
-        return store_table(revision, dimension, build_warehouse(revision).table(dimension))
+        return loading.store_table(revision, dimension, build_warehouse(revision).table(dimension))
 
 
 def load_natures(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -264,10 +327,8 @@ def load_dim_debtors(spark: SparkSession, source: str, target: str | None = None
     wins it. A company with an individual's tax id goes to quarantine. Returns ``dim_devedores``.
     """
     wh = build_warehouse(open_staging(spark, source))
-    with Store(spark, target).revision() as revision:
-        debtors = loading.store_screened(revision, model.DEBTORS, wh.debtor_screening)
-        enforce_constraints([model.DEBTORS], revision)
-    return debtors
+    with partial_revision(Store(spark, target)) as revision:
+        return loading.store_screened(revision, model.DEBTORS, wh.debtor_screening)
 
 
 def load_fact_debts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -278,13 +339,12 @@ def load_fact_debts(spark: SparkSession, source: str, target: str | None = None)
     references are checked before publishing. Returns the table ``fatos_cdas``.
     """
     wh = build_warehouse(open_staging(spark, source))
-    with Store(spark, target).revision() as revision:
+    with partial_revision(Store(spark, target)) as revision:
         _, facts = run_together(
             spark,
             lambda: loading.store_code_lists(revision, wh),
             lambda: loading.store_facts(revision, wh),
         )
-        enforce_constraints([model.FACTS], revision)
     return facts
 
 
@@ -304,7 +364,7 @@ def load_debt_debtor_bridge(
             model.DEBTORS.name: wh.debtors.select(model.DEBTORS.key),
         }
     )
-    with Store(spark, target).revision() as revision:
+    with partial_revision(Store(spark, target)) as revision:
         bridge = loading.store_bridge(revision, wh, *parents.values())
         enforce_constraints([model.BRIDGE], {**parents, model.BRIDGE.name: bridge})
     return bridge

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.jobs import REPORTING_YEAR
+from arrears.jobs import reporting_year
 from arrears.learning import outliers, scores, segments
 from arrears.loading import open_warehouse
 from arrears.plans import outcomes
@@ -29,58 +29,63 @@ def recalibrate_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fill_missing_scores(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, as_of_year: int | None = None
 ) -> DataFrame:
     """An estimated recovery score for every debt, learned from the scored ones.
 
     Unscored debts would otherwise be missing from every worklist. A logistic model sees year,
     balance, nature and phase. Scored debts with the ``role`` 'test' are held out, to measure it by.
     """
-    return scores.estimate_scores(open_warehouse(spark, source), as_of_year)
+    year = reporting_year(as_of_year)
+    return scores.estimate_scores(open_warehouse(spark, source), year)
 
 
 def predict_debt_payment(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, as_of_year: int | None = None
 ) -> DataFrame:
     """Each debt's chance of ending in payment, learned from paid and cancelled ones.
 
     It is a second opinion that does not depend on the outside score. A logistic model sees year,
     balance, nature and phase. Closed debts with the ``role`` 'test' are held out, to measure it by.
     """
-    return scores.predict_payment(open_warehouse(spark, source), as_of_year)
+    year = reporting_year(as_of_year)
+    return scores.predict_payment(open_warehouse(spark, source), year)
 
 
 def time_to_payment(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, as_of_year: int | None = None
 ) -> DataFrame:
     """Per tax group, the share of debts paid within each number of years.
 
     Averaging over paid debts alone would flatter recovery, so open debts count for as long as they
     were observed, and cancellation is a competing end. One row per tax group and duration.
     """
-    return outcomes.time_to_payment(open_warehouse(spark, source), last_year=as_of_year - 1)
+    year = reporting_year(as_of_year)
+    return outcomes.time_to_payment(open_warehouse(spark, source), last_year=year - 1)
 
 
 def forecast_registrations(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, as_of_year: int | None = None
 ) -> DataFrame:
     """Each nature's registrations for three years, from the trend of the ten before.
 
     It gives a first figure for staffing and budgets. The trend is a least-squares line in which
     years without debts count as 0, and no forecast is negative.
     """
-    return outcomes.registration_forecast(open_warehouse(spark, source), last_year=as_of_year - 1)
+    year = reporting_year(as_of_year)
+    return outcomes.registration_forecast(open_warehouse(spark, source), last_year=year - 1)
 
 
 def segment_debtors(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, as_of_year: int | None = None
 ) -> DataFrame:
     """Five segments of debtors by the number, size and age of their debts.
 
     Each segment can get its own way of collecting, from a letter to a lawsuit. One row per debtor
     with a debt; segments are found by k-means and numbered from the smallest balances up.
     """
-    return segments.segment_debtors(open_warehouse(spark, source), as_of_year)
+    year = reporting_year(as_of_year)
+    return segments.segment_debtors(open_warehouse(spark, source), year)
 
 
 def flag_unusual_debts(spark: SparkSession, source: str, flagged_share: float = 0.01) -> DataFrame:

@@ -45,11 +45,14 @@ def similar_debtor_names(spark: SparkSession, source: str) -> DataFrame:
     return identities.similar_names(InputFolder(spark, source))
 
 
-def match_debtor_records(spark: SparkSession, source: str) -> DataFrame:
+def match_debtor_records(
+    spark: SparkSession, source: str, least_score: float = identities.MATCH_SCORE
+) -> DataFrame:
     """The person that each record without a usable tax id stands for, with the evidence.
 
     It complements ``resolve_debtor_identities``. Names that agree up to a typing error are one
-    person if the name is rare, or if the records share a debt or their co-debtors. A record without
-    a match has its own id as ``person_id`` and no evidence.
+    person if the evidence reaches ``least_score``: by default a name of three telling words, or a
+    shorter one with a shared debt or shared co-debtors. Raise it for a larger population. A record
+    without a match has its own id as ``person_id`` and no evidence.
     """
-    return identities.match_records(InputFolder(spark, source))
+    return identities.match_records(InputFolder(spark, source), least_score)

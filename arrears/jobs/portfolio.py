@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.jobs import REPORTING_YEAR
+from arrears.jobs import reporting_year
 from arrears.loading import open_warehouse
 from arrears.plans import estimates, portfolio
 from arrears.sources.store import Store
 
 
 def classify_debts(
-    spark: SparkSession, source: str, target: str | None = None, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, target: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
     """Store a flat reporting table of every debt with its names, groups and age.
 
     Analysts can then filter and group without joins and without knowing the rules that tell a tax
     group or a status group from a name. Returns the table ``classified_debts``.
     """
-    debts = portfolio.classified_debts(open_warehouse(spark, source), as_of_year)
+    year = reporting_year(as_of_year)
+    debts = portfolio.classified_debts(open_warehouse(spark, source), year)
     with Store(spark, target).revision() as revision:
         return revision.replace("classified_debts", debts)
 
@@ -33,14 +34,15 @@ def portfolio_cube(spark: SparkSession, source: str) -> DataFrame:
 
 
 def portfolio_aging(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, as_of_year: int | None = None
 ) -> DataFrame:
     """The debts in collection by tax group and age, with the money expected back.
 
     Old debt is rarely recovered, so this is the basis of the allowance for losses. One row per tax
     group and age band. The expectation is balance times score, over the debts that have one.
     """
-    return portfolio.aging(open_warehouse(spark, source), as_of_year)
+    year = reporting_year(as_of_year)
+    return portfolio.aging(open_warehouse(spark, source), year)
 
 
 def debt_percentile_buckets(spark: SparkSession, source: str) -> DataFrame:

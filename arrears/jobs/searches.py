@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.jobs import REPORTING_YEAR
+from arrears.jobs import reporting_year
 from arrears.loading import open_warehouse
 from arrears.plans import saved_searches, search
 from arrears.plans.search import Search
@@ -27,7 +27,7 @@ MID_SIZED_SERVICE_TAX = Search(
 
 
 def search_debts(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR, **arguments: object
+    spark: SparkSession, source: str, as_of_year: int | None = None, **arguments: object
 ) -> DataFrame:
     """One page of debts, by default the hundred oldest. Takes the arguments of ``Search``.
 
@@ -35,31 +35,34 @@ def search_debts(
     anything is read. Each row has its ``row_no`` among all matches, and the debt's number, balance,
     age, status code, nature and score.
     """
+    year = reporting_year(as_of_year)
     wanted = Search(**arguments)
-    return search.search_debts(open_warehouse(spark, source), wanted, as_of_year)
+    return search.search_debts(open_warehouse(spark, source), wanted, year)
 
 
 def search_debts_filtered(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR, **arguments: object
+    spark: SparkSession, source: str, as_of_year: int | None = None, **arguments: object
 ) -> DataFrame:
     """The second page of mid-sized service-tax debts, largest first; arguments override it.
 
     It is a standing search that uses text, ranges, order and paging together, and shows how to keep
     others: as a ``Search`` value.
     """
+    year = reporting_year(as_of_year)
     wanted = replace(MID_SIZED_SERVICE_TAX, **arguments)
-    return search.search_debts(open_warehouse(spark, source), wanted, as_of_year)
+    return search.search_debts(open_warehouse(spark, source), wanted, year)
 
 
 def export_search_pages(
-    spark: SparkSession, source: str, target: str | None = None, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, target: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
     """Export every debt with its place and page as JSON, and return the export as read back.
 
     Paging through everything would scan the facts once per page; this numbers them once, largest
     balance first. Nulls are written out, and a new export replaces the last.
     """
-    pages = search.all_search_pages(open_warehouse(spark, source), as_of_year=as_of_year)
+    year = reporting_year(as_of_year)
+    pages = search.all_search_pages(open_warehouse(spark, source), as_of_year=year)
     with Store(spark, target).revision() as revision:
         return revision.replace("search_pages", pages, "json")
 
@@ -79,30 +82,32 @@ def answer_saved_searches(
     source: str,
     target: str | None = None,
     warehouse: str | None = None,
-    as_of_year: int = REPORTING_YEAR,
+    as_of_year: int | None = None,
 ) -> DataFrame:
     """Answer all valid saved searches, from ``warehouse`` if given, and quarantine the others.
 
     The whole batch takes two scans of the facts, however many searches it has and however deep
     their pages lie. One row per search and debt on its page, in the columns of ``search_debts``.
     """
+    year = reporting_year(as_of_year)
     screened = saved_searches.screen_searches(read_input(spark, source, "saved_searches"))
     with Store(spark, target).revision() as revision:
         revision.replace(quarantine_of("saved_searches"), screened.rejected)
     wh = open_warehouse(spark, warehouse or source)
-    return saved_searches.answer_searches(wh, screened.accepted, as_of_year)
+    return saved_searches.answer_searches(wh, screened.accepted, year)
 
 
 def lookup_debts_by_number(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, warehouse: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
     """Answer a log of requests for one debt each, from ``warehouse`` if given.
 
     Numbers are read as users type them, with leading zeros or outer spaces. A request that was
     logged twice is answered once, and one that finds nothing has no row.
     """
+    year = reporting_year(as_of_year)
     requests = read_input(spark, source, "lookup_requests")
-    return search.lookup_debts(open_warehouse(spark, warehouse or source), requests, as_of_year)
+    return search.lookup_debts(open_warehouse(spark, warehouse or source), requests, year)
 
 
 def debtor_details(spark: SparkSession, source: str, debtor_id: int | None = None) -> DataFrame:

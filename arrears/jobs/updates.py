@@ -1,13 +1,14 @@
-"""Further debt files and debt changes, in batches."""
+"""Further debt files, debt changes and merges of debtors, in batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears import model, updating
-from arrears.jobs import REPORTING_YEAR
-from arrears.loading import ensure_facts, open_warehouse
-from arrears.plans import debt_files, history, updates
+from arrears.jobs import reporting_year
+from arrears.loading import ensure_bridge, ensure_facts, open_warehouse
+from arrears.plans import debt_files, duplicates, history, updates
+from arrears.plans.warehouse import Warehouse
 from arrears.sources.inputs import InputFolder, read_input
 from arrears.sources.scratch import materialize
 from arrears.sources.store import Store, quarantine_of
@@ -69,6 +70,22 @@ def upsert_debt_changes(spark: SparkSession, source: str, target: str | None = N
     return store.snapshot()[model.FACTS.name].select(*model.FACTS.required, "change_id")
 
 
+def merge_duplicate_debtors(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Merge the debtors who were registered more than once under one tax id.
+
+    The load keeps them apart, so each seems to owe only a part. The one whose line comes first
+    survives, with the padded tax id and all their links, and ``debtor_survivors`` maps every old
+    id to its survivor. Merging again changes nothing. One row per survivor, with what they owe.
+    """
+    feeds, store = InputFolder(spark, source), Store(spark, target)
+    ensure_bridge(feeds, store)
+    updating.merge_debtors(store, feeds)
+    tables = store.snapshot()
+    return duplicates.merged_debtors(Warehouse(tables), tables[updating.SURVIVORS])
+
+
 def balance_movement_by_nature(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -110,24 +127,26 @@ def status_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def month_end_portfolio(
-    spark: SparkSession, source: str, as_of_year: int = REPORTING_YEAR
+    spark: SparkSession, source: str, as_of_year: int | None = None
 ) -> DataFrame:
     """The portfolio by status at the end of each month of the year, late changes included.
 
     Figures reported at the time miss the changes that arrived afterwards; this restates them. One
     row per month and status code, with the debts that then stood in it and their balance.
     """
-    return history.month_end_portfolio(*_feed_and_changes(spark, source), as_of_year)
+    year = reporting_year(as_of_year)
+    return history.month_end_portfolio(*_feed_and_changes(spark, source), year)
 
 
 def closures_by_month(spark: SparkSession, source: str) -> DataFrame:
     """The debts and the money that were paid or cancelled in each month.
 
     A closed debt often shows a balance of zero, so the facts cannot tell what was recovered or
-    written off. This takes each debt's balance from its state just before it closed.
+    written off. This takes each debt's balance from its state just before it closed. Debts that
+    were closed when first seen count too, and ``unknown_balances`` tells how many those are.
     """
-    statuses = open_warehouse(spark, source).statuses
-    return history.closures_by_month(*_feed_and_changes(spark, source), statuses)
+    changes = read_input(spark, source, "debt_changes")
+    return history.closures_by_month(open_warehouse(spark, source), changes)
 
 
 def stale_lookups(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -162,7 +162,17 @@ SELECT month_end, cod_situacao_cda, count(*) AS debts, sum(cents)::DECIMAL(25, 2
 FROM standing WHERE cents >= 0 AND cents < 10000000000000 GROUP BY ALL
 """
 
-CLOSURES_BY_MONTH = f"""{_HISTORY_STEPS},
+CLOSURES_BY_MONTH = f"""{STEPS},
+states AS (
+    FROM (
+        SELECT change_id, num_cda, cod_situacao_cda, dat_situacao, round(val_saldo, 2) AS cents
+        FROM debt_changes
+        UNION ALL
+        SELECT NULL, num_cda, fk_situacao, data_situacao, valor_saldo FROM facts
+    )
+    WHERE num_cda IS NOT NULL AND cod_situacao_cda IS NOT NULL AND dat_situacao IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY num_cda, dat_situacao ORDER BY change_id DESC) = 1
+),
 steps AS (
     SELECT dat_situacao, status_group,
         coalesce(status_group IN ('Quitada', 'Cancelada'), false) AS closed,
@@ -172,8 +182,9 @@ steps AS (
 )
 SELECT date_trunc('month', dat_situacao)::DATE AS month, status_group AS closed_as,
     count(*) AS closures,
-    sum(if(earlier >= 0 AND earlier < 10000000000000, earlier, 0))::DECIMAL(25, 2) AS balance
-FROM steps WHERE closed AND NOT was_closed GROUP BY ALL
+    sum(if(earlier >= 0 AND earlier < 10000000000000, earlier, 0))::DECIMAL(25, 2) AS balance,
+    count(*) - count(was_closed) AS unknown_balances
+FROM steps WHERE closed AND was_closed IS NOT TRUE GROUP BY ALL
 """
 
 STATUSES_WHEN_REQUESTED = f"""{STEPS}
@@ -186,3 +197,26 @@ LEFT JOIN debt_changes c ON c.num_cda = f.num_cda AND received_at <= requested_a
     AND dat_situacao >= data_situacao AND cod_situacao_cda IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY dat_situacao DESC, change_id DESC) = 1
 """
+
+MERGED_DEBTORS = rf"""{STEPS},
+taxed AS (
+    SELECT d.id_devedor, d.tipo_pessoa, nome, line_no,
+        translate(tax_id, './-', '') AS bare, if(d.tipo_pessoa = 'PF', 11, 14) AS width,
+        lpad(bare, width, '0') AS padded,
+        if(regexp_full_match(bare, '\d+') AND length(bare) <= width
+            AND padded <> repeat(left(padded, 1), width), padded, NULL) AS usable
+    FROM debtors d JOIN first_persons p ON id_pessoa = id_devedor AND p.tipo_pessoa = d.tipo_pessoa
+),
+moves AS (
+    SELECT *, if(usable IS NULL, id_devedor,
+        first(id_devedor) OVER (PARTITION BY tipo_pessoa, usable ORDER BY line_no)) AS survivor
+    FROM taxed
+),
+passed AS (SELECT DISTINCT survivor, num_cda, valor_saldo FROM owed JOIN moves USING (id_devedor))
+SELECT id_devedor, tipo_pessoa, nome, usable AS cpf_cnpj,
+    (SELECT count(*) FROM moves m WHERE m.survivor = s.id_devedor) AS merged_ids,
+    (SELECT count(*) FROM passed p WHERE p.survivor = s.id_devedor) AS debts,
+    (SELECT coalesce(sum(valor_saldo), 0) FROM passed p WHERE p.survivor = s.id_devedor)
+        ::DECIMAL(25, 2) AS balance
+FROM moves s WHERE id_devedor = survivor
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression
@@ -15,6 +17,7 @@ from arrears.sources.scratch import materialize, materialize_counted
 
 # One labelled debt in this many, told by its number, is held out to measure the model by.
 HOLD_OUT_EVERY = 5
+SCORES_PER_TASK = 2_000_000
 UNINFORMED_CHANCE = 0.5
 
 _NUMBERS = ["decades", "magnitude", "is_zero"]
@@ -98,4 +101,6 @@ def recalibrate_scores(wh: Warehouse) -> DataFrame:
     isotonic = IsotonicRegression(
         featuresCol="score", weightCol="closed_debts", predictionCol="calibrated"
     )
-    return isotonic.fit(rates).transform(rates).drop("label")
+    # Each task holds its range of scores whole, and hands on only the steps of its own fit.
+    ranges = rates.repartition(math.ceil(score_count / SCORES_PER_TASK))
+    return isotonic.fit(ranges).transform(rates).drop("label")

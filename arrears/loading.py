@@ -7,17 +7,19 @@ what was written, before it is published; the completion marker comes last.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears import model
-from arrears.functions.values import MONEY_TOTAL
+from arrears.functions.values import MONEY_TOTAL, money_total
 from arrears.operators.aggregates import labels_frame
-from arrears.operators.constraints import enforce_constraints
+from arrears.operators.constraints import ConstraintViolation, enforce_constraints
 from arrears.operators.dedup import union_all
 from arrears.operators.projection import conform_types, empty_frame
 from arrears.operators.screening import Screened
@@ -25,14 +27,20 @@ from arrears.parallel import map_together, run_together
 from arrears.plans.audits import rejected_lines
 from arrears.plans.staging import Staging, build_staging, merge_natures
 from arrears.plans.warehouse import PlannedWarehouse, Warehouse, bridge_layout, build_warehouse
+from arrears.sources.buckets import Buckets
 from arrears.sources.database import Database
-from arrears.sources.inputs import InputFolder, Tables
-from arrears.sources.scratch import materialize
+from arrears.sources.inputs import InputFolder, Tables, unlanded_records_of, unreadable_values
+from arrears.sources.scratch import materialize, materialize_counted
 from arrears.sources.store import Revision, Snapshot, Store, quarantine_of
-from arrears.updating import REMOVED_DEBTS, REMOVED_LINKS
+from arrears.updating import REMOVED_DEBTS, SURVIVORS
 
 _log = logging.getLogger(__name__)
 
+UNREADABLE_VALUES = quarantine_of("unreadable_values")
+# Notes of a store: the later deliveries that it has, and that it was filled table by table.
+ADDED_DELIVERIES = "added_deliveries"
+PIECEMEAL = "piecemeal"
+
 # Each table of the star with the staging tables that it is made from.
 STAR_SOURCES = {
     model.NATURES: [model.STAGED_NATURES],
@@ -43,10 +51,28 @@ STAR_SOURCES = {
 }
 
 
+class LoadRefused(Exception):
+    """A strict load found ``violations`` and published nothing. The lines are in ``folder``."""
+
+    def __init__(self, violations: int, folder: str):
+        super().__init__(f"{violations} faulty lines, listed in {folder}")
+        self.violations, self.folder = violations, folder
+
+
+def lines_of(feed: str) -> str:
+    """The table with a code list's lines as delivered, which later deliveries continue."""
+    return f"delivered/{feed}"
+
+
 def stored_warehouse(store: Store) -> Warehouse:
-    """The warehouse in a store. Until its load is marked complete, every table reads as empty."""
-    if store.is_complete():
-        return Warehouse(store.snapshot())
+    """The warehouse in a store. Until its load is marked complete, every table reads as empty.
+
+    A store that updates or single-table loads began has no such load. What it holds can be read,
+    and asking for another table raises ``KeyError``.
+    """
+    is_complete, tables = store.is_complete(), store.snapshot()
+    if is_complete or tables.notes.get(PIECEMEAL):
+        return Warehouse(tables)
     _log.warning("%s holds no complete load and reads as empty", store.folder.location)
     empty = {table.name: empty_frame(store.spark, table.types) for table in model.ALL_TABLES}
     no_codes = empty_frame(store.spark, {"old_id": "bigint", "new_id": "int"})
@@ -63,29 +89,48 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     if str(location).startswith("jdbc:"):
         return Warehouse(Database.from_settings(spark, location).tables())
     store = Store(spark, location)
-    if store.exists():
+    if store.is_complete() or (store.exists() and "feed_debts" not in store.snapshot()):
         return stored_warehouse(store)
     return build_warehouse(open_staging(spark, location))
 
 
+def in_stored_form(table: model.Table, rows: DataFrame, *also: str) -> DataFrame:
+    """A table's declared columns in their types, its hidden ones, and any others asked for."""
+    actual = dict(rows.dtypes)
+    others = {name: actual[name] for name in (*table.layout.hidden, *also)}
+    return conform_types(rows, {**table.types, **others})
+
+
 def store_table(revision: Revision, table: model.Table, rows: DataFrame) -> DataFrame:
     """Write a table in its declared shape and layout, and return it as read back."""
-    return revision.replace(table.name, conform_types(rows, table.types), layout=table.layout)
+    return revision.replace(table.name, in_stored_form(table, rows), layout=table.layout)
 
 
 def store_screened(
     revision: Revision,
     table: model.Table,
     screened: Screened,
-    finish: Callable[[DataFrame], DataFrame] = lambda accepted: accepted,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Write the accepted rows, after a last step, and the quarantine; return the former."""
+    """Write the accepted rows, after any last step, and the quarantine; return the former.
+
+    Costly candidates are computed once. Unless the accepted ones have further to go, that pass
+    writes them straight to their place.
+    """
+    quarantine = quarantine_of(table.name)
+    is_bucketed = Buckets.from_settings(revision.spark, table.layout.bucketed_by)
+    if screened.costly and not (finish or is_bucketed):
+        rows = in_stored_form(table, screened.with_aside("rejected"), "rejected")
+        aside = revision.replace_setting_aside(table.name, rows, "rejected", table.layout)
+        revision.replace(quarantine, replace(screened, candidates=aside).rejected)
+        return revision[table.name]
     if screened.costly:
         screened = replace(screened, candidates=materialize(screened.candidates))
+    accepted = finish(screened.accepted) if finish else screened.accepted
     stored, _ = run_together(
         revision.spark,
-        lambda: store_table(revision, table, finish(screened.accepted)),
-        lambda: revision.replace(quarantine_of(table.name), screened.rejected),
+        lambda: store_table(revision, table, accepted),
+        lambda: revision.replace(quarantine, screened.rejected),
     )
     return stored
 
@@ -102,7 +147,7 @@ def store_code_lists(revision: Revision, wh: Warehouse) -> None:
 
 def store_facts(revision: Revision, wh: PlannedWarehouse) -> DataFrame:
     """Write the facts and their quarantine. What changes removed from earlier facts is void."""
-    revision.forget(REMOVED_DEBTS, REMOVED_LINKS)
+    revision.forget(REMOVED_DEBTS)
     return store_screened(revision, model.FACTS, wh.fact_screening, wh.join_scores)
 
 
@@ -115,72 +160,149 @@ def store_bridge(
 
 
 def store_staged(revision: Revision, staging: Staging, table: model.Table) -> DataFrame:
-    """Write one staging table and its quarantine, and with the natures their crosswalk."""
-    if table is not model.STAGED_NATURES:
-        return store_screened(revision, table, staging.screening(table))
-    natures, _ = run_together(
+    """Write one staging table and its quarantine, and what later deliveries need of a code list."""
+    is_natures, feed = table is model.STAGED_NATURES, model.STAGING[table]
+    beside = {model.CROSSWALK: staging.crosswalk} if is_natures else {}
+    if table in model.STAGED_CODE_LISTS:
+        beside[lines_of(feed)] = staging.feeds[feed]
+    screened, finish = staging.screening_to_store(table), merge_natures if is_natures else None
+    stored, *_ = run_together(
         revision.spark,
-        lambda: store_screened(revision, table, staging.natures, merge_natures),
-        lambda: revision.replace(model.CROSSWALK, staging.crosswalk),
+        partial(store_screened, revision, table, screened, finish),
+        *(partial(revision.replace, name, rows) for name, rows in beside.items()),
     )
-    return natures
+    return stored
 
 
 def store_staging(revision: Revision, feeds: Tables) -> None:
-    """Write the seven staging tables and their quarantines."""
-    staging = build_staging(feeds)
-    map_together(revision.spark, partial(store_staged, revision, staging), model.STAGING)
+    """Begin a whole load: write the seven staging tables and their quarantines."""
+    revision.notes |= {PIECEMEAL: False, ADDED_DELIVERIES: []}
+    revision.forget(UNREADABLE_VALUES)
+    unreadable, staging = unreadable_values(feeds), build_staging(feeds)
+    writes = [partial(store_staged, revision, staging, table) for table in model.STAGING]
+    if unreadable is not None:
+        writes.append(partial(revision.replace, UNREADABLE_VALUES, unreadable))
+    run_together(revision.spark, *writes)
 
 
-def store_star(revision: Revision) -> None:
-    """Write the dimensions, then the facts, then the bridge, and check all twelve tables."""
-    wh = build_warehouse(revision)
+def store_dimensions(revision: Revision, wh: PlannedWarehouse) -> None:
     run_together(
         revision.spark,
         lambda: store_screened(revision, model.DEBTORS, wh.debtor_screening),
         lambda: store_table(revision, model.NATURES, wh.natures),
         lambda: store_table(revision, model.STATUSES, wh.statuses),
+    )
+
+
+def store_star(revision: Revision) -> None:
+    """Write the dimensions and the facts, then the bridge, and check all twelve tables."""
+    revision.forget(SURVIVORS)
+    wh = build_warehouse(revision)
+    facts, *_ = run_together(
+        revision.spark,
+        lambda: store_facts(revision, wh),
+        lambda: store_dimensions(revision, wh),
         lambda: enforce_constraints(list(model.STAGING), revision),
         # Probing for hot links now spares the bridge the wait.
         lambda: wh.hot_links,
     )
-    facts = store_facts(revision, wh)
     store_bridge(revision, wh, facts, revision[model.DEBTORS.name])
     enforce_constraints(model.STAR, revision)
 
 
-def load(feeds: Tables, store: Store, side_tables: Tables | None = None) -> None:
-    """Store all twelve tables, and any ``side_tables``, replacing an earlier load in one step."""
+def load(feeds: Tables, store: Store) -> None:
+    """Store all twelve tables, replacing an earlier load in one step."""
     with store.revision() as revision:
-        run_together(
-            store.spark,
-            partial(store_staging, revision, feeds),
-            *(partial(revision.replace, *table) for table in (side_tables or {}).items()),
-        )
+        store_staging(revision, feeds)
         store_star(revision)
     store.mark_complete()
 
 
 def load_staging_layer(feeds: Tables, store: Store) -> None:
-    """Publish the first half of the load."""
+    """Publish the first half of the load. A star that readers use is rebuilt with it."""
     with store.revision() as revision:
         store_staging(revision, feeds)
+        if store.is_complete():
+            store_star(revision)
+
+
+@contextmanager
+def partial_revision(store: Store) -> Iterator[Revision]:
+    """A revision that replaces some tables, and is published only if they fit the others.
+
+    It raises ``ConstraintViolation`` if a reference would lose its parent, or if a nature id in
+    another table would come to mean something else.
+    """
+    before = store.snapshot()
+    with store.revision() as revision:
+        yield revision
+
+        def is_kept(table: model.Table) -> bool:
+            name = table.name
+            return name in before and before.folders(name) == revision.folders(name)
+
+        by_nature = model.STAGED_DEBTS, model.STAGED_NATURES, model.NATURES, model.FACTS
+        if model.CROSSWALK in before and any(map(is_kept, by_nature)):
+            meaning = ["new_id", "nom_natureza_divida"]
+            old, new = (tables[model.CROSSWALK].select(meaning) for tables in (before, revision))
+            if lost := old.subtract(new).first():
+                raise ConstraintViolation(f"nature {lost[0]} would no longer be {lost[1]!r}")
+        families = {table: (table, *table.references.values()) for table in model.STAR}
+        affected = [
+            table
+            for table, family in families.items()
+            if all(member.name in revision for member in family) and not all(map(is_kept, family))
+        ]
+        if affected:
+            enforce_constraints(affected, revision)
+        revision.notes.setdefault(PIECEMEAL, True)
 
 
 def ensure_facts(feeds: Tables, store: Store) -> None:
-    """Give a store without facts the least that updates need: unscored facts and the code lists."""
+    """Give a store without facts the least that updates need: unscored facts and the code lists.
+
+    If it holds the first half of a load, that load is finished instead.
+    """
+    if has_staging_layer(store) and not store.is_complete():
+        load_star_schema(store)
     if model.FACTS.name in store.snapshot():
         return
     wh = build_warehouse(build_staging(feeds))
     unscored = wh.debts.selectExpr("*", "double(NULL) AS prob_recuperacao")
-    with store.revision() as revision:
+    facts = in_stored_form(model.FACTS, unscored, "cod_fase_cobranca")
+    with partial_revision(store) as revision:
         run_together(
             store.spark,
-            lambda: store_table(revision, model.FACTS, unscored),
+            lambda: revision.replace(model.FACTS.name, facts, layout=model.FACTS.layout),
             lambda: store_code_lists(revision, wh),
         )
 
 
+def ensure_bridge(feeds: Tables, store: Store) -> None:
+    """``ensure_facts``, and give a store without a bridge that and the debtors."""
+    ensure_facts(feeds, store)
+    if model.BRIDGE.name in store.snapshot():
+        return
+    wh = build_warehouse(build_staging(feeds))
+    with partial_revision(store) as revision:
+        debtors = store_screened(revision, model.DEBTORS, wh.debtor_screening)
+        store_bridge(revision, wh, revision[model.FACTS.name], debtors)
+
+
+def land_csv_feeds(delivery: InputFolder, store: Store) -> None:
+    """Publish the seven feeds of a CSV delivery as typed tables, and their other records apart."""
+    with store.revision() as revision:
+
+        def land(feed: str) -> None:
+            records = delivery.csv_records(feed)
+            landed = records.where("outcome = 'landed'").select(*model.INPUTS[feed])
+            others = records.where("outcome <> 'landed'").drop(*model.FEEDS[feed])
+            revision.replace(feed, landed)
+            revision.replace(unlanded_records_of(feed), others)
+
+        map_together(store.spark, land, model.FEEDS)
+
+
 def has_staging_layer(store: Store) -> bool:
     """Whether the first half of a load has been published."""
     tables = store.snapshot()
@@ -209,9 +331,24 @@ def load_once(feeds: Tables, store: Store, stop_after_staging: bool = False) ->
     return "loaded"
 
 
+def faulty_lines(feeds: Tables) -> DataFrame:
+    """Each line, once, that a table would reject or that could not be read as CSV."""
+    unreadable = unreadable_values(feeds)
+    rejected = rejected_lines(build_staging(feeds))
+    if unreadable is None:
+        return rejected
+    targets = ", ".join(f"'{feed}', '{table.name}'" for table, feed in model.STAGING.items())
+    unread = (
+        unreadable.groupBy("feed", "line_no")
+        .agg(F.min("column_name").alias("bad_column"))
+        .selectExpr("*", f"map({targets})[feed] AS target", "'unreadable' AS reason")
+    )
+    return union_all([rejected.join(unread, ["feed", "line_no"], "anti"), unread])
+
+
 def load_if_clean(feeds: Tables, store: Store) -> dict[str, int]:
-    """Load only if no line would be rejected. Returns the number that each table rejects."""
-    rejected = dict(rejected_lines(build_staging(feeds)).groupBy("target").count().collect())
+    """Load only if there are no ``faulty_lines``. Returns the number that each table has."""
+    rejected = dict(faulty_lines(feeds).groupBy("target").count().collect())
     if rejected:
         _log.warning("load refused; rejected lines by table: %s", rejected)
     else:
@@ -219,8 +356,32 @@ def load_if_clean(feeds: Tables, store: Store) -> dict[str, int]:
     return {table.name: rejected.get(table.name, 0) for table in model.ALL_TABLES}
 
 
-def table_totals(tables: Tables, listed: Iterable[model.Table] = model.ALL_TABLES) -> DataFrame:
-    """Each listed table with its ``layer``, its ``stored_rows`` and any ``balance``."""
+def load_once_if_clean(feeds: Tables, store: Store) -> str:
+    """Return 'skipped' if the store is complete, else 'loaded', or raise ``LoadRefused``."""
+    if store.is_complete():
+        return "skipped"
+    faults, violations = materialize_counted(faulty_lines(feeds))
+    if violations:
+        folder = store.folder.path(f"refused/{uuid4().hex}")
+        faults.write.parquet(folder)
+        raise LoadRefused(violations, folder)
+    load(feeds, store)
+    return "loaded"
+
+
+def reader_totals(store: Store) -> DataFrame:
+    """One row with the facts, debtors, links and balance that a reader of the store gets now."""
+    wh = stored_warehouse(store)
+    return union_all([wh.facts, wh.debtors, wh.bridge]).select(
+        F.count("valor_saldo").alias("fact_rows"),
+        F.count("id_devedor").alias("debtor_rows"),
+        F.count("id_juncao").alias("bridge_rows"),
+        money_total("valor_saldo").alias("balance"),
+    )
+
+
+def table_totals(tables: Tables) -> DataFrame:
+    """Each of the twelve tables with its ``layer``, its ``stored_rows`` and any ``balance``."""
 
     def totals(table: model.Table) -> DataFrame:
         balance = f"coalesce(sum({table.balance}), 0)" if table.balance else "NULL"
@@ -231,7 +392,7 @@ def table_totals(tables: Tables, listed: Iterable[model.Table] = model.ALL_TABLE
             f"CAST({balance} AS {MONEY_TOTAL}) AS balance",
         )
 
-    return union_all(map(totals, listed))
+    return union_all(map(totals, model.ALL_TABLES))
 
 
 def row_account(tables: Snapshot, read: Mapping[model.Table, Iterable[DataFrame]]) -> DataFrame:

@@ -14,16 +14,26 @@ from arrears.operators.aggregates import count_by
 from arrears.operators.dedup import union_all
 from arrears.operators.graph import linked_groups
 from arrears.operators.pairs import one_edit_pairs
-from arrears.operators.skew import distinct_with_totals, hot_keys, lookup_join, with_group_totals
+from arrears.operators.skew import (
+    distinct_with_totals,
+    find_hot_keys,
+    hot_keys,
+    lookup_join,
+    with_group_totals,
+)
 from arrears.parallel import map_together, run_together
 from arrears.plans.networks import complete_links
 from arrears.sources.inputs import Tables
-from arrears.sources.scratch import materialize, materialize_counted
+from arrears.sources.scratch import materialize
 
-# A name on no more records than this is taken to be one person's.
-RARE_NAME_RECORDS = 4
-# The most namesakes that chance may be expected to put into a circle that is used as evidence.
-CHANCE_NAMESAKES = 0.02
+# The evidence that two records are one person is a score. Each telling word of their common name
+# gives a point, and a typing error between the two spellings takes half of one away. A circle that
+# both are in gives two points if it has nobody else, and one fewer for every tenfold of others.
+MATCH_SCORE = 2.5
+TYPING_ERROR_POINTS = 0.5
+CIRCLE_POINTS = 2.0
+# Folded words that tell nobody apart: particles, legal forms, and those of placeholder names.
+PLAIN_WORDS = "das dos cia eireli epp ltda desconhecido ignorado informado nao nome sem".split()
 
 
 def _person_lines(feeds: Tables, kind: model.PersonKind) -> DataFrame:
@@ -72,24 +82,20 @@ def similar_names(feeds: Tables) -> DataFrame:
     )
 
 
-def _usual_spellings(records: DataFrame) -> DataFrame:
-    """Each ``name`` with its ``spelling``: the commonest of itself and those one error away.
+def _spellings(records: DataFrame) -> DataFrame:
+    """Each ``name`` with the keys under which it meets others, and the ``points`` of meeting so.
 
-    ``namesakes`` is the number of records under that spelling.
+    A name has a ``spelling`` key of its own, and one with each name that is one error away.
     """
-    names = _name_counts(records)
-    near = one_edit_pairs(names, "name", within="tipo_pessoa")
-    choices = union_all(
-        [
-            names.selectExpr("struct(*) AS own", "struct(*) AS choice"),
-            near.selectExpr("stack(2, a, b, b, a) AS (own, choice)"),
-        ]
+    words = F.regexp_extract_all("name", F.lit(r"\p{L}{3,}"), 0)
+    points = F.size(F.array_except(words, F.lit(PLAIN_WORDS))).cast("double")
+    names = _name_counts(records).withColumn("points", points).where("points > 0")
+    near = one_edit_pairs(names, "name", within="tipo_pessoa").selectExpr(
+        "explode(array(a.name, b.name)) AS name",
+        "xxhash64(a.name, b.name) AS spelling",
+        f"least(a.points, b.points) - {TYPING_ERROR_POINTS} AS points",
     )
-    spelled = choices.groupBy("own.name", "own.uses").agg(
-        F.expr("min_by(choice.name, (-choice.uses, choice.name)) AS spelling")
-    )
-    namesakes = "sum(uses) OVER (PARTITION BY spelling) AS namesakes"
-    return spelled.selectExpr("name", "spelling", namesakes)
+    return materialize(near.union(names.selectExpr("name", "xxhash64(name)", "points")))
 
 
 def _circles(links: DataFrame) -> DataFrame:
@@ -110,37 +116,50 @@ def _circles(links: DataFrame) -> DataFrame:
     return materialize(with_group_totals(members, "circle", hot, circle_size=F.count("*")))
 
 
-def _spelled_records(lines: DataFrame) -> tuple[DataFrame, int]:
-    """One row per id with its first name's usual spelling and any tax id, and their number."""
+def _spelled_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per id with its first name and any tax id, and one per id and spelling.
+
+    Every line of an id lends it a spelling, with that line's tax id or else the id's first.
+    """
+    lines = materialize(lines.where("id_pessoa IS NOT NULL"))
     records = materialize(
-        lines.where("id_pessoa IS NOT NULL")
-        .groupBy("tipo_pessoa", "id_pessoa")
-        .agg(
+        lines.groupBy("tipo_pessoa", "id_pessoa").agg(
             F.expr("min_by(name, line_no) FILTER (WHERE name IS NOT NULL) AS name"),
             F.expr("min_by(tax_id, line_no) FILTER (WHERE tax_id IS NOT NULL) AS tax_id"),
         )
     )
-    named, hot = records.where("name IS NOT NULL"), hot_keys(records, "name")
-    spelled = lookup_join(
-        named, _usual_spellings(records), "name", "inner", hot=hot, spread_by="id_pessoa"
-    )
-    return materialize_counted(union_all([spelled, records.where("name IS NULL")]))
-
-
-def _matches(records: DataFrame, population: int, circles: DataFrame) -> DataFrame:
-    candidates = records.where("namesakes > 1")
-    by_name = candidates.where(f"namesakes <= {RARE_NAME_RECORDS}")
-    hot = hot_keys(circles, "id_pessoa")
-    by_circle = lookup_join(
-        circles, candidates, "id_pessoa", "inner", hot=hot, spread_by="circle"
-    ).where(f"(namesakes - 1) / {population} * (circle_size - 1) <= {CHANCE_NAMESAKES}")
-    clues = union_all([by_name.withColumn("evidence", F.lit("rare name")), by_circle]).selectExpr(
-        "id_pessoa", "tax_id", "evidence", "xxhash64(spelling, circle) AS clue"
+    firsts = records.selectExpr("id_pessoa", "tax_id AS first_tax_id")
+    named = lines.where("name IS NOT NULL")
+    hot = find_hot_keys(named, ["id_pessoa", "name"])
+    for lookup, key in (firsts, "id_pessoa"), (_spellings(lines), "name"):
+        named = lookup_join(named, lookup, key, "inner", hot=hot[key], spread_by="line_no")
+    tax_id = "coalesce(tax_id, first_tax_id) AS tax_id"
+    spelled = named.selectExpr("id_pessoa", tax_id, "spelling", "points").distinct()
+    return records, materialize(spelled)
+
+
+def _telling_clues(spelled: DataFrame, circles: DataFrame, least_score: float) -> DataFrame:
+    """The ids under each ``clue`` that scores enough, and that has several ids but one tax id."""
+    by_name = spelled.where(F.col("points") >= least_score).withColumn("evidence", F.lit("name"))
+    short, hot = spelled.where(F.col("points") < least_score), hot_keys(circles, "id_pessoa")
+    score = F.col("points") + CIRCLE_POINTS - F.log10(F.col("circle_size") - 1)
+    met = lookup_join(circles, short, "id_pessoa", "inner", hot=hot, spread_by="circle")
+    clues = materialize(
+        union_all([by_name, met.where(score >= least_score)]).selectExpr(
+            "id_pessoa", "tax_id", "evidence", "xxhash64(spelling, circle) AS clue"
+        )
     )
-    # Only rare names and small circles have come this far, so no clue has many records.
-    telling = """count(*) OVER (PARTITION BY clue) > 1
-        AND min(tax_id) OVER (PARTITION BY clue) <=> max(tax_id) OVER (PARTITION BY clue)"""
-    clues = materialize(clues.withColumn("telling", F.expr(telling)).where("telling"))
+    extremes = {
+        f"{extreme}_{column}": F.expr(f"{extreme}({column})")
+        for extreme in ("min", "max")
+        for column in ("id_pessoa", "tax_id")
+    }
+    judged = with_group_totals(clues, "clue", hot_keys(clues, "clue"), **extremes)
+    telling = judged.where("min_id_pessoa < max_id_pessoa AND min_tax_id <=> max_tax_id")
+    return materialize(telling.select("id_pessoa", "evidence", "clue"))
+
+
+def _matches(records: DataFrame, clues: DataFrame) -> DataFrame:
     evidence = clues.groupBy("id_pessoa").agg(
         F.expr("array_join(sort_array(collect_set(evidence)), ', ') AS evidence")
     )
@@ -159,13 +178,13 @@ def _matches(records: DataFrame, population: int, circles: DataFrame) -> DataFra
     )
 
 
-def match_records(feeds: Tables) -> DataFrame:
+def match_records(feeds: Tables, least_score: float = MATCH_SCORE) -> DataFrame:
     """Every id without a usable tax id, with the ``person_id`` that it is taken to stand for.
 
-    Records match if their names agree up to a typing error and that is unlikely to be chance:
-    the name is rare, or they share a debt or their co-debtors. A clue that fits two different tax
-    ids is discarded. ``person_id`` is the smallest id that matches lead to, which may be that of
-    a record with a tax id.
+    Records match if any of their names agree up to a typing error and their evidence reaches
+    ``least_score``. That depends only on the two and the circles that they share, so no number of
+    namesakes or strangers changes it. A clue that fits two different tax ids is refuted.
+    ``person_id`` is the smallest id that matches lead to, which may be one with a tax id.
     """
     links = complete_links(feeds["feed_links"])
     spark = links.sparkSession
@@ -174,4 +193,9 @@ def match_records(feeds: Tables) -> DataFrame:
         partial(_circles, links),
         *(partial(_spelled_records, _person_lines(feeds, kind)) for kind in model.PERSON_KINDS),
     )
-    return union_all(map_together(spark, lambda kind: _matches(*kind, circles), kinds))
+
+    def matches(kind: tuple[DataFrame, DataFrame]) -> DataFrame:
+        records, spelled = kind
+        return _matches(records, _telling_clues(spelled, circles, least_score))
+
+    return union_all(map_together(spark, matches, kinds))

@@ -7,6 +7,7 @@ stands in for a bad first one.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -90,6 +91,13 @@ class Staging(LazyTables):
         }[table]
         return getattr(self, attribute)
 
+    def screening_to_store(self, table: Table) -> Screened:
+        """``screening``, with the table's hidden columns too."""
+        if table is not model.STAGED_DEBTS:
+            return self.screening(table)
+        stored_as = {**self.debts.stored_as, "id_natureza_divida": model.SOURCE_NATURE}
+        return replace(self.debts, stored_as=stored_as)
+
     @cached_property
     def debts(self) -> Screened:
         """Entry times are parsed before the shuffle, as they take far less room than their text."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.values import MONEY_TOTAL, entry_time
-from arrears.operators.dedup import keep_first, keep_last
+from arrears.operators.dedup import keep_first, keep_last, union_all
 from arrears.operators.screening import Rule, Screened
 from arrears.plans.staging import DEBT_RULES, with_stored_values
 from arrears.plans.warehouse import FACT_RULES, Warehouse, with_status_key
@@ -23,6 +23,7 @@ AS_FACT = {
     "valor_saldo": "valor_saldo",
     "fk_natureza": "fk_natureza",
     "fk_situacao": "fk_situacao",
+    "cod_fase_cobranca": "cod_fase_cobranca",
 }
 
 
@@ -67,20 +68,15 @@ def latest_changes(valid_changes: DataFrame) -> DataFrame:
     return keep_last(valid_changes, ["num_cda"], ["data_situacao", "change_id"])
 
 
-def merge_changes(states: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each debt's state after its latest change. A stored state gives way unless it is later.
-
-    Negative balances stay in the result, as the record that a debt was removed: they keep a late,
-    older change from bringing it back. Columns that changes lack, such as the score, are kept.
-    """
+def _merged(states: DataFrame, latest: DataFrame, only_changed: bool) -> DataFrame:
     changed = [column for column in latest.columns if column != "num_cda"]
-    if "change_id" not in states.columns:
-        states = states.selectExpr("*", "bigint(NULL) AS change_id")
+    states = union_all([states, latest.limit(0)])
     incoming = latest.select("num_cda", F.struct(*changed).alias("change"))
     # In a comparison of structs null is smallest: no stored debt, or one that was never changed.
     applies = """change IS NOT NULL AND
         (change.data_situacao, change.change_id) > (data_situacao, change_id)"""
-    return states.join(incoming, "num_cda", "full").selectExpr(
+    joined = states.join(incoming, "num_cda", "full")
+    return (joined.where(applies) if only_changed else joined).selectExpr(
         *(
             f"if({applies}, change.{column}, {column}) AS {column}" if column in changed else column
             for column in states.columns
@@ -88,6 +84,50 @@ def merge_changes(states: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def merge_changes(states: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each debt's state after its latest change. A stored state gives way unless it is later.
+
+    Negative balances stay in the result, as the record that a debt was removed: they keep a late,
+    older change from bringing it back. Columns that changes lack, such as the score, are kept.
+    """
+    return _merged(states, latest, only_changed=False)
+
+
+def applied_changes(states: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows of ``merge_changes`` that a change has made or replaced."""
+    return _merged(states, latest, only_changed=True)
+
+
+def fact_outcomes(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Each fact of a later state, with its number of ``debtors`` and its ``outcome``.
+
+    It is 'inserted', 'updated' if its score, nature or set of debtors differs, or 'unchanged'.
+    """
+    sides = [before.bridge.selectExpr("*", "0 AS now"), after.bridge.selectExpr("*", "1 AS now")]
+    links = (
+        union_all(sides)
+        .groupBy("fk_cda", "fk_devedor")
+        .agg(F.expr("max(now) AS now"), F.expr("count(*) = 1 AS moved"))
+        .groupBy(F.expr("fk_cda AS num_cda"))
+        .agg(F.expr("sum(now) AS debtors"), F.expr("any(moved) AS relinked"))
+    )
+    state = "struct(prob_recuperacao, fk_natureza)"
+    outcome = f"""CASE WHEN was IS NULL THEN 'inserted'
+        WHEN was <> {state} OR relinked THEN 'updated' ELSE 'unchanged' END"""
+    return (
+        after.facts.join(before.facts.selectExpr("num_cda", f"{state} AS was"), "num_cda", "left")
+        .join(links, "num_cda", "left")
+        .selectExpr(
+            "num_cda",
+            "valor_saldo",
+            "prob_recuperacao",
+            "fk_natureza",
+            "coalesce(debtors, 0) AS debtors",
+            f"{outcome} AS outcome",
+        )
+    )
+
+
 def balance_movement(facts: DataFrame, latest: DataFrame) -> DataFrame:
     """Per ``fk_natureza``, the steps that lead from its balance before the changes to that after.
 

@@ -21,7 +21,7 @@ from arrears.operators.projection import named, project_rename
 from arrears.operators.screening import Rule, Screened, required
 from arrears.operators.sizing import broadcast_if_small
 from arrears.operators.skew import KeySet, find_hot_keys, lookup_join, shuffle_once
-from arrears.operators.windows import assign_keys
+from arrears.operators.windows import number_rows
 from arrears.plans.staging import Staging
 from arrears.sources.inputs import Tables
 from arrears.sources.scratch import materialize, materialize_all
@@ -38,10 +38,20 @@ def with_status_key(records: DataFrame, statuses: DataFrame) -> DataFrame:
     return records.join(listed, F.expr("cod_situacao_cda = fk_situacao"), "left")
 
 
-def numbered_bridge(links: DataFrame) -> DataFrame:
-    """The bridge table for distinct links. Ids follow the pairs, so a rerun gives the same."""
+def numbered_bridge(links: DataFrame, after: int = 0) -> DataFrame:
+    """The bridge table for distinct links, with gapless ids from just ``after`` a given one.
+
+    Each task sorts its own pairs, so a rerun with the same settings gives the same ids.
+    """
     pairs = project_rename(links, {"num_cda": "fk_cda", "id_devedor": "fk_devedor"})
-    return assign_keys(pairs, "id_juncao", pairs.columns).select(*model.BRIDGE.columns)
+    numbered = number_rows(pairs.sortWithinPartitions(*pairs.columns), "id")
+    return numbered.selectExpr(f"id + {after:d} AS id_juncao", *pairs.columns)
+
+
+def is_updated(stored_facts: DataFrame) -> str:
+    """The SQL test for a fact whose values come from a change or a file, and not from staging."""
+    origins = sorted({"change_id", "file_id"}.intersection(stored_facts.columns))
+    return f"coalesce({', '.join([*origins, 'NULL'])}) IS NOT NULL"
 
 
 def bridge_layout(hot_debts: KeySet) -> model.Layout:
@@ -85,6 +95,10 @@ class Warehouse:
         attributes = dict(zip(model.STAR, ("natures", "statuses", "debtors", "facts", "bridge")))
         return getattr(self, attributes[table])
 
+    def pinned(self, columns: DataFrame) -> DataFrame:
+        """Some columns of one of the tables, in a form that is cheap to read again and again."""
+        return columns
+
     def pinned_tables(self) -> Tables:
         """The five tables by name, computed once for work that reads them many times."""
         return {table.name: self.table(table) for table in model.STAR}
@@ -101,16 +115,24 @@ class Warehouse:
     @cached_property
     def scored_debts(self) -> DataFrame:
         """``debts`` with ``prob_recuperacao``."""
-        return self.facts
+        return self.debts
 
     def with_scores(self, few_debts: DataFrame) -> DataFrame:
         """Make sure that a small selection of ``debts`` has ``prob_recuperacao``."""
         return few_debts
 
     def with_phase(self, debts: DataFrame) -> DataFrame:
-        """Make sure that debts have ``cod_fase_cobranca``, which only staging stores."""
-        staged = self._tables[model.STAGED_DEBTS.name]
-        return enrich(debts, staged.select("num_cda", "cod_fase_cobranca"), "num_cda")
+        """Make sure that debts have ``cod_fase_cobranca``: an update's, or else the staged one."""
+        staged = model.STAGED_DEBTS.name
+        if "cod_fase_cobranca" not in debts.columns:
+            phases = self._tables[staged].select("num_cda", "cod_fase_cobranca")
+            return enrich(debts, phases, "num_cda")
+        if staged not in self._tables:
+            return debts
+        phases = self._tables[staged].selectExpr("num_cda", "cod_fase_cobranca AS staged_phase")
+        phase = F.expr(f"if({is_updated(debts)}, cod_fase_cobranca, staged_phase)")
+        with_both = enrich(debts, phases, "num_cda")
+        return with_both.withColumn("cod_fase_cobranca", phase).drop("staged_phase")
 
     def with_nature(self, debts: DataFrame) -> DataFrame:
         """Add the nature's name, ``natureza``, and its ``tax_group``."""
@@ -248,10 +270,17 @@ class PlannedWarehouse(Warehouse):
         known = self.debtors.select("id_devedor")
         return lookup_join(linked, known, "id_devedor", "inner", hot=hot, spread_by="num_cda")
 
-    def bridge_between(self, facts: DataFrame, debtors: DataFrame) -> DataFrame:
-        """The bridge, for facts and debtors that have been computed already."""
+    def links_between(self, facts: DataFrame, debtors: DataFrame) -> DataFrame:
+        """The ``link_pairs`` between facts and debtors that have been computed already."""
         parents = {"num_cda": facts.select("num_cda"), "id_devedor": debtors.select("id_devedor")}
-        return numbered_bridge(drop_orphans(self.link_pairs, parents, self.hot_links))
+        return drop_orphans(self.link_pairs, parents, self.hot_links)
+
+    def bridge_between(self, facts: DataFrame, debtors: DataFrame) -> DataFrame:
+        """``links_between`` them as the bridge."""
+        return numbered_bridge(self.links_between(facts, debtors))
+
+    def pinned(self, columns: DataFrame) -> DataFrame:
+        return materialize(columns)
 
     def pinned_tables(self) -> Tables:
         parents = [table for table in model.STAR if table is not model.BRIDGE]

@@ -1,80 +1,177 @@
-"""Changing the stored facts after the load. Each update is one revision of the store.
+"""Changing a stored warehouse after the load. Each update is one revision of the store.
 
-New records are judged by the code lists in the store, so their keys fit its dimensions.
+New records are judged by the code lists in the store, so their keys fit its dimensions. An update
+rewrites only the years of the facts in which a stored debt changes, and the bridge only if a link
+must go. The staging tables remain the record of what the feeds delivered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arrears import model
+from arrears.operators.constraints import enforce_constraints
 from arrears.operators.dedup import union_all
-from arrears.operators.skew import hot_keys, lookup_join
+from arrears.operators.sizing import broadcast_if_small
+from arrears.operators.skew import balanced_join, hot_keys
 from arrears.parallel import run_together
 from arrears.plans.debt_files import conform_lines, read_lines
+from arrears.plans.duplicates import to_survivors, with_survivors
 from arrears.plans.updates import (
+    applied_changes,
     latest_changes,
-    merge_changes,
     new_debts,
     screen_changes,
     screen_file_debts,
 )
-from arrears.plans.warehouse import Warehouse, bridge_layout
+from arrears.plans.warehouse import Warehouse, bridge_layout, numbered_bridge
+from arrears.sources.inputs import Tables
 from arrears.sources.scratch import materialize
 from arrears.sources.store import Revision, Store, quarantine_of
 
 FACTS = model.FACTS.name
 BRIDGE = model.BRIDGE.name
+DEBTORS = model.DEBTORS.name
+# The last state of each debt that a change removed.
 REMOVED_DEBTS = "removed_debts"
-REMOVED_LINKS = "removed_links"
+# After a merge of debtors, each ``old_id`` with the ``id_devedor`` that stands for it.
+SURVIVORS = "debtor_survivors"
+
+
+def _among(rows: DataFrame, debts: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows, one per debt, that are among some written ``debts``, or that are not."""
+    return rows.join(broadcast_if_small(debts.select("num_cda")), "num_cda", how)
+
+
+def _with_staged_scores(revision: Revision, debts: DataFrame) -> DataFrame:
+    if model.STAGED_SCORES.name not in revision:
+        return debts
+    scores = _among(revision[model.STAGED_SCORES.name], debts)
+    return debts.drop("prob_recuperacao").join(scores, "num_cda", "left")
+
+
+def swap_facts(revision: Revision, outgoing: DataFrame, incoming: DataFrame) -> None:
+    """Take out the debts in ``outgoing``, each from its ``stored_year``, and put others in."""
+
+    def edit(stored: DataFrame) -> DataFrame:
+        return union_all([_among(stored, outgoing, "anti"), incoming.drop("stored_year")])
+
+    years = [year for (year,) in outgoing.select("stored_year").distinct().collect()]
+    revision.rewrite(FACTS, years, edit, model.FACTS.layout)
+
+
+def replace_bridge(revision: Revision, links: DataFrame) -> None:
+    """Make some of the stored links, changed or not, the whole bridge."""
+    layout = bridge_layout(hot_keys(revision[BRIDGE], "fk_cda"))
+    revision.replace(BRIDGE, links.select(*model.BRIDGE.columns), layout=layout)
+
+
+def last_link_id(bridge: DataFrame) -> int:
+    return bridge.agg(F.max("id_juncao")).first()[0] or 0
+
+
+def _link(revision: Revision, debts: DataFrame) -> None:
+    """Give debts that have just become facts the links that waited for them in staging."""
+    if BRIDGE not in revision or model.STAGED_LINKS.name not in revision or debts.isEmpty():
+        return
+    staged = revision[model.STAGED_LINKS.name].toDF("num_cda", "id_devedor")
+    links = balanced_join(staged, debts.select("num_cda"), "num_cda", "semi", "id_devedor")
+    if SURVIVORS in revision:
+        links = to_survivors(links, "id_devedor", revision[SURVIVORS], spread_by="num_cda")
+    debtors = revision[DEBTORS].select("id_devedor")
+    pairs = balanced_join(materialize(links.distinct()), debtors, "id_devedor", "semi", "num_cda")
+    numbered = numbered_bridge(pairs, after=last_link_id(revision[BRIDGE]))
+    if not numbered.isEmpty():
+        revision.append(BRIDGE, numbered, model.BRIDGE.layout)
+
+
+def _unlink(revision: Revision, debts: DataFrame) -> None:
+    if BRIDGE not in revision or debts.isEmpty():
+        return
+
+    def links(how: str) -> DataFrame:
+        numbers = debts.selectExpr("num_cda AS fk_cda")
+        return balanced_join(revision[BRIDGE], numbers, "fk_cda", how, "fk_devedor")
+
+    if not links("semi").isEmpty():
+        replace_bridge(revision, links("anti"))
 
 
 def append_files(store: Store, lines: DataFrame) -> None:
     """Add the debts of raw files that are not stored yet, each with its ``file_id``.
 
     Stored facts are neither changed nor rewritten, so appending the same files again adds nothing.
-    A debt that a change had removed is not stored, so it comes back. The quarantine shows the
-    unusable lines of the latest delivery.
+    A debt that a change had removed is not stored, so it comes back. Added debts get their staged
+    scores and links. The quarantine shows the unusable lines of the latest delivery.
     """
     conformed = materialize(conform_lines(read_lines(lines)))
     with store.revision() as revision:
         screened = screen_file_debts(conformed, Warehouse(revision))
-        new = new_debts(screened.accepted, revision[FACTS])
-        added, _ = run_together(
+        new, _ = run_together(
             store.spark,
-            lambda: revision.append(FACTS, new, model.FACTS.layout),
+            lambda: materialize(new_debts(screened.accepted, revision[FACTS])),
             lambda: revision.replace(quarantine_of("debt_file_lines"), screened.rejected),
         )
+        revision.append(FACTS, _with_staged_scores(revision, new), model.FACTS.layout)
+        _link(revision, new)
         if REMOVED_DEBTS in revision:
-            _note_removed(revision, revision[REMOVED_DEBTS].join(added, "num_cda", "left_anti"))
+            revision.replace(REMOVED_DEBTS, _among(revision[REMOVED_DEBTS], new, "anti"))
 
 
 def apply_changes(store: Store, changes: DataFrame) -> None:
     """Insert, update and remove facts by their latest valid change, noted as ``change_id``.
 
-    Removed debts are remembered, so that deliveries give the same facts in any order and any
-    number of times. They also leave the bridge, if the store has one.
+    Inserted debts get their staged scores and links, and removed ones leave the bridge. They are
+    remembered, so that deliveries give the same facts in any order and any number of times.
     """
     with store.revision() as revision:
         screened = screen_changes(changes, Warehouse(revision))
-        states = union_all(revision[name] for name in (FACTS, REMOVED_DEBTS) if name in revision)
-        merged = materialize(merge_changes(states, latest_changes(screened.accepted)))
-        facts = merged.where("valor_saldo >= 0")
-        run_together(
+        latest, _ = run_together(
             store.spark,
-            lambda: revision.replace(FACTS, facts, layout=model.FACTS.layout),
+            lambda: materialize(latest_changes(screened.accepted)),
             lambda: revision.replace(quarantine_of("debt_changes"), screened.rejected),
-            lambda: _note_removed(revision, merged.where("valor_saldo < 0")),
         )
+        removed = [revision[REMOVED_DEBTS]] if REMOVED_DEBTS in revision else []
+        stored = revision[FACTS].selectExpr("*", "ano_inscricao AS stored_year")
+        touched = _among(union_all([stored, *removed]), latest)
+        changed = materialize(applied_changes(touched, latest))
+        outgoing = changed.where("stored_year IS NOT NULL")
+        inserted = changed.where("stored_year IS NULL AND valor_saldo >= 0")
+        incoming = [outgoing.where("valor_saldo >= 0"), _with_staged_scores(revision, inserted)]
+        removed = [_among(earlier, changed, "anti") for earlier in removed]
+        removed.append(changed.where("valor_saldo < 0").drop("stored_year"))
 
+        def relink() -> None:
+            _link(revision, inserted)
+            _unlink(revision, outgoing.where("valor_saldo < 0"))
 
-def _note_removed(revision: Revision, debts: DataFrame) -> None:
-    """Store the removed debts. Their links wait beside the bridge, to return if their debt does."""
-    removed = revision.replace(REMOVED_DEBTS, debts).selectExpr("num_cda AS fk_cda")
-    if BRIDGE not in revision:
-        return
-    links = union_all(revision[name] for name in (BRIDGE, REMOVED_LINKS) if name in revision)
-    hot = hot_keys(links, "fk_cda")
-    for name, how in ((BRIDGE, "anti"), (REMOVED_LINKS, "semi")):
-        kept = lookup_join(links, removed, "fk_cda", how, hot=hot, spread_by="fk_devedor")
-        revision.replace(name, kept.select(*links.columns), layout=bridge_layout(hot))
+        run_together(
+            store.spark,
+            lambda: swap_facts(revision, outgoing, union_all(incoming)),
+            lambda: revision.replace(REMOVED_DEBTS, union_all(removed)),
+            relink,
+        )
+
+
+def merge_debtors(store: Store, feeds: Tables) -> None:
+    """Merge the debtors that have one tax id in the person feeds, and pass their links on."""
+    with store.revision() as revision:
+        judged = materialize(with_survivors(revision[DEBTORS], feeds))
+        moves = judged.selectExpr("id_devedor AS old_id", "survivor AS id_devedor")
+        all_moves = moves
+        if SURVIVORS in revision:
+            all_moves = to_survivors(revision[SURVIVORS], "id_devedor", moves, spread_by="old_id")
+        links = (
+            to_survivors(revision[BRIDGE], "fk_devedor", moves, spread_by="fk_cda")
+            .groupBy("fk_cda", "fk_devedor")
+            .agg(F.min("id_juncao").alias("id_juncao"))
+        )
+        left = judged.where("id_devedor = survivor").select(*model.DEBTORS.columns)
+        run_together(
+            store.spark,
+            lambda: revision.replace(SURVIVORS, all_moves),
+            lambda: revision.replace(DEBTORS, left, layout=model.DEBTORS.layout),
+            lambda: replace_bridge(revision, links),
+        )
+        enforce_constraints([model.DEBTORS, model.BRIDGE], revision)

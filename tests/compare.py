@@ -47,9 +47,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(df: DataFrame, statement: str, folder: str | Path) -> None:
-    """The same column names, types and rows as the statement gives."""
+    """The same column names, types and rows as the statement gives.
+
+    Links must have the statement's ids, but any link may have any of them.
+    """
     expected = connect(folder).sql(statement)
     types = (str(data_type).lower().replace(" ", "") for data_type in expected.types)
     schema = [(name, _SPARK_TYPES.get(t, t)) for name, t in zip(expected.columns, types)]
     assert df.dtypes == schema, f"{df.dtypes} != {schema}"
-    assert_same_rows(rows_of(df), expected.fetchall())
+    sides = rows_of(df), expected.fetchall()
+    if "id_juncao" in df.columns:
+        at = df.columns.index("id_juncao")
+        assert_same_rows(*([(row[at],) for row in rows] for rows in sides))
+        sides = ([(*row[:at], row[at] is None, *row[at + 1 :]) for row in rows] for rows in sides)
+    assert_same_rows(*sides)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from arrears.jobs import YEAR_VARIABLE
 from tests.conditions import every_repeated_key_is_hot
 from tests.odd_rows import ODD_ROWS
 from tests.tables import write_tables
@@ -31,9 +32,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_year() -> Iterator[None]:
+    """Expected ages are counted to 2025."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(YEAR_VARIABLE, "2025")
+        yield
+
+
 @pytest.fixture(scope="session")
 def delivery(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample delivery, with the odd rows added to its tables."""

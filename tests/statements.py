@@ -89,6 +89,7 @@ STATEMENTS = {
     updates.conform_debt_files: updates_sql.CONFORMED_FILE_FIELDS,
     updates.append_debt_files: updates_sql.FACTS_WITH_FILES,
     updates.upsert_debt_changes: updates_sql.FACTS_WITH_CHANGES,
+    updates.merge_duplicate_debtors: updates_sql.MERGED_DEBTORS,
     updates.balance_movement_by_nature: updates_sql.BALANCE_MOVEMENT,
     updates.debt_status_history: updates_sql.STATUS_HISTORY,
     updates.status_transitions: updates_sql.STATUS_TRANSITIONS,

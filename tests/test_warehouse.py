@@ -6,14 +6,27 @@ Names and tax ids are made up.
 from __future__ import annotations
 
 import json
+import re
 import shutil
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from arrears import cli, loading, model, publishing
-from arrears.jobs import checks, debtors, extracts, loads, searches, summaries, updates
+from arrears.jobs import (
+    YEAR_VARIABLE,
+    checks,
+    debtors,
+    extracts,
+    loads,
+    searches,
+    summaries,
+    updates,
+)
+from arrears.operators.constraints import ConstraintViolation
+from arrears.operators.ordering import sort_rows
 from arrears.sources.buckets import BUCKETS_SETTING
 from arrears.sources.database import Database, trial_database_url
 from arrears.sources.store import Store
@@ -37,8 +50,8 @@ CLEAN_DELIVERY = {
         debt(400, -5),
         debt(400, 10),
     ],
-    "feed_scores": [(7, 0.5), (7, 0.9)],
-    "feed_links": [(7, 1), (7, 1), (8, 3), (9, 4), (400, 2), (7, 99)],
+    "feed_scores": [(7, 0.5), (7, 0.9), (700, 0.7)],
+    "feed_links": [(7, 1), (7, 1), (8, 3), (9, 4), (400, 2), (7, 99), (700, 2), (700, 99)],
     "feed_individuals": [
         (1, "Ana", "X"),
         (1, "Bia", "Y"),
@@ -69,7 +82,8 @@ def test_stored_tables(spark, loaded):
         declared = [(name, model.spark_type(type_)) for name, type_ in table.types.items()]
         assert tables[table.name].dtypes == declared
     assert_same_rows(rows_of(tables["dim_naturezas"]), [(1, "IPTU"), (2, "ISS"), (3, "Comissão")])
-    assert_same_rows(rows_of(tables["jun_cdas_devedores"]), [(1, 7, 1), (2, 8, 3), (3, 9, 4)])
+    ids, *ends = zip(*tables["jun_cdas_devedores"].collect())
+    assert sorted(ids) == [1, 2, 3] and sorted(zip(*ends)) == [(7, 1), (8, 3), (9, 4)]
     assert_same_rows(
         rows_of(tables["dim_devedores"]),
         [
@@ -147,6 +161,46 @@ def test_search_filters_reach_the_scan_and_nothing_is_shuffled(spark, loaded, ca
     assert "TakeOrderedAndProject" in plan and ") Exchange" not in plan
 
 
+def rows_scanned(df):
+    """Run a query, and return how many rows its scan of the facts had to decode."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    [scan] = (scan for scan in scans if "valor_saldo" in scan.toString())
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_searches_skip_the_facts_that_cannot_match(spark, data_dir, tmp_path, capsys):
+    store = str(tmp_path)
+    facts = loads.load_fact_debts(spark, str(data_dir / "sf0.001"), store).collect()
+    number = sorted(row.num_cda for row in facts)[len(facts) // 2]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        by_years = searches.search_debts(spark, store, min_year=2001, max_year=2003)
+        by_years.explain("formatted")
+        assert re.search(r"PartitionFilters: .*>= 2001.*<= 2003", capsys.readouterr().out)
+        assert rows_scanned(by_years) == sum(2001 <= row.ano_inscricao <= 2003 for row in facts)
+        by_number = searches.search_debts(spark, store, number=str(number))
+        assert 0 < rows_scanned(by_number) < len(facts) / 5
+
+
+def test_ages_count_to_the_current_year_unless_told(spark, loaded, monkeypatch):
+    def age(**arguments):
+        return searches.search_debts(spark, loaded, **arguments).first().qtde_anos_idade_cda
+
+    assert (age(), age(as_of_year=2011)) == (24, 10)
+    monkeypatch.delenv(YEAR_VARIABLE)
+    assert age() == date.today().year - 2001
+
+
+@pytest.mark.parametrize(
+    ("descending", "expected"), [(False, [2, 5, 1, 4, 3]), (True, [3, 1, 4, 5, 2])]
+)
+def test_names_sort_without_case_and_accents_and_ties_go_up(spark, descending, expected):
+    names = [(4, "EVA"), (3, "Zé"), (1, "éva"), (5, "bia"), (2, "Ângela")]
+    rows = spark.createDataFrame(names, "id int, name string")
+    assert [row.id for row in sort_rows(rows, "name", descending, ["id"]).collect()] == expected
+
+
 def test_debtor_reports_read_the_stored_bridge(spark, loaded):
     details = [("Ana", "PF", "X"), ("ZE", "PF", None)]
     assert_same_rows(rows_of(searches.debtor_details(spark, loaded)), details)
@@ -205,6 +259,99 @@ def test_changes_update_remove_and_restore_debts(spark, copy_of_loaded, tmp_path
     assert deliver("later", change(5, 8, may, 80)) == ({**expected[0], 8: (80, None)}, {7, 8, 9})
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (loads.load_natures, {"feed_natures": CODE_LISTS["feed_natures"][::-1]}),
+        (loads.stage_debts, {"feed_natures": CODE_LISTS["feed_natures"][::-1]}),
+        (loads.load_statuses, {"feed_statuses": [(1, "Cobrança")]}),
+        (loads.load_dim_debtors, {"feed_individuals": [(1, "Ana")]}),
+        (loads.load_fact_debts, {"feed_debts": [debt(7)]}),
+        (loads.load_debt_debtor_bridge, {"feed_debts": [debt(700)]}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_one_table_cannot_relabel_or_orphan_the_others(spark, copy_of_loaded, tmp_path, job, rows):
+    before = Store(spark, copy_of_loaded).snapshot().number
+    with pytest.raises(ConstraintViolation):
+        job(spark, write_tables(tmp_path / "feeds", CLEAN_DELIVERY | rows), copy_of_loaded)
+    assert Store(spark, copy_of_loaded).snapshot().number == before
+
+
+def test_a_code_list_may_grow_under_the_facts(spark, copy_of_loaded, tmp_path):
+    longer = {"feed_natures": [*CODE_LISTS["feed_natures"], (6, "ITBI")]}
+    natures = loads.load_natures(spark, write_tables(tmp_path / "feeds", longer), copy_of_loaded)
+    assert natures.count() == 4
+    assert ("IPTU", 5050.0) in rows_of(summaries.balance_by_nature(spark, copy_of_loaded))
+
+
+def test_a_store_that_an_update_began_can_be_read(spark, tmp_path):
+    rows = CLEAN_DELIVERY | {"debt_changes": [change(1, 7, datetime(2025, 1, 1), 107)]}
+    target = str(tmp_path / "store")
+    updates.upsert_debt_changes(spark, write_tables(tmp_path / "feeds", rows), target)
+    assert ("IPTU", 5150.0) in rows_of(summaries.balance_by_nature(spark, target))
+    assert extracts.debts_in_phase(spark, target).count() == 110
+    with pytest.raises(KeyError, match="has no table dim_devedores"):
+        searches.debtor_details(spark, target)
+
+
+def test_a_change_rewrites_only_its_year_and_brings_its_phase(spark, copy_of_loaded, tmp_path):
+    changes = {"debt_changes": [change(1, 301, datetime(2025, 1, 1), cod_fase_cobranca=4)]}
+    before = Store(spark, copy_of_loaded).snapshot()
+    updates.upsert_debt_changes(spark, write_tables(tmp_path / "feeds", changes), copy_of_loaded)
+    after = Store(spark, copy_of_loaded).snapshot()
+    [rewritten] = {f for name in before for f in before.folders(name) if f not in after.folders(name)}
+    assert rewritten.endswith("ano_inscricao=2001")
+    assert after.folders(model.BRIDGE.name) == before.folders(model.BRIDGE.name)
+    assert rows_of(extracts.debts_in_phase(spark, copy_of_loaded, 4)) == [(301, 2020, 10)]
+    assert extracts.debts_in_phase(spark, copy_of_loaded, 1).count() == 109
+
+
+def test_an_inserted_debt_gets_its_staged_score_and_links(spark, copy_of_loaded, tmp_path):
+    changes = {"debt_changes": [change(1, 700, datetime(2025, 1, 1))]}
+    updates.upsert_debt_changes(spark, write_tables(tmp_path / "feeds", changes), copy_of_loaded)
+    wh = loading.open_warehouse(spark, copy_of_loaded)
+    assert wh.facts.where("num_cda = 700").first().prob_recuperacao == 0.7
+    assert rows_of(wh.bridge.where("fk_cda = 700")) == [(4, 700, 2)]
+
+
+def test_merged_debtors_stay_merged_and_get_later_links(spark, copy_of_loaded, tmp_path):
+    rows = {
+        "feed_individuals": [(3, "Zé", "000.000.001-23"), (1, "Ana", "123"), (2, "Eva", "0123")],
+        "debt_changes": [change(1, 700, datetime(2025, 1, 1))],
+    }
+    source = write_tables(tmp_path / "feeds", rows)
+    survivor, other = (3, "PF", "Zé", "00000000123", 3), (4, "PF", "ZE", None, 1, 1, 9)
+    merged = updates.merge_duplicate_debtors(spark, source, copy_of_loaded)
+    assert sorted(rows_of(merged)) == [(*survivor, 2, 15), other]
+    updates.upsert_debt_changes(spark, source, copy_of_loaded)
+    merged = updates.merge_duplicate_debtors(spark, source, copy_of_loaded)
+    assert sorted(rows_of(merged)) == [(*survivor, 3, 25), other]
+
+
+def test_closures_include_debts_that_arrive_closed(spark, tmp_path):
+    may, june = datetime(2024, 5, 9), datetime(2025, 6, 9)
+    rows = {
+        **CODE_LISTS,
+        "feed_debts": [debt(1, 0, cod_situacao_cda=2, dat_situacao=may), debt(2, 40), debt(3)],
+        "debt_changes": [change(n, n, june, 0, cod_situacao_cda=2) for n in (1, 2, 4)],
+    }
+    assert sorted(rows_of(updates.closures_by_month(spark, write_tables(tmp_path, rows)))) == [
+        (date(2024, 5, 1), "Quitada", 1, 0, 1),
+        (date(2025, 6, 1), "Quitada", 2, 40, 1),
+    ]
+
+
+def test_before_any_change_the_closures_are_the_closed_facts(spark, data_dir, tmp_path):
+    source = write_tables(tmp_path / "feeds", {}, base=data_dir / "sf0.001")
+    shutil.copy(f"{write_tables(tmp_path / 'none', {})}/debt_changes.parquet", source)
+    wh = loading.open_warehouse(spark, source)
+    closed = wh.with_status(wh.debts).where("status_group IN ('Quitada', 'Cancelada')").collect()
+    months = updates.closures_by_month(spark, source).collect()
+    closures = Counter(row.month.year for row in months for _ in range(row.closures))
+    assert closures == Counter(row.data_situacao.year for row in closed) and closures[2024] > 50
+
+
 def test_changes_are_keyed_by_the_code_lists_of_the_load(spark, copy_of_loaded, tmp_path):
     moved = change(1, 7, datetime(2025, 1, 1), id_natureza_divida=5)
     rows = {"feed_natures": CODE_LISTS["feed_natures"][::-1], "debt_changes": [moved]}
@@ -257,18 +404,33 @@ def test_the_database_copy_has_keys_and_survives_reruns_and_doubled_writes(
     first = rows_of(loads.copy_warehouse_to_database(spark, loaded))
     assert ("fatos_cdas", 110, 109, 5078, 0) in first
 
-    append, pending = Database.append, {model.FACTS}
+    append, pending = Database.append, {f"{model.FACTS.name}_draft"}
 
     def append_twice_once(database, table, rows):
-        append(database, table, rows.union(rows) if table in pending else rows)
-        pending.discard(table)
+        append(database, table, rows.union(rows) if table.name in pending else rows)
+        pending.discard(table.name)
 
     monkeypatch.setattr(Database, "append", append_twice_once)
     assert_same_rows(rows_of(loads.copy_warehouse_to_database(spark, loaded)), first)
+    assert not pending
+
+    monkeypatch.setattr(Database, "append", lambda *_: 1 // 0)
+    with pytest.raises(ZeroDivisionError):
+        loads.copy_warehouse_to_database(spark, loaded)
+    assert Database.from_settings(spark).read(model.FACTS).count() == 110
     with pytest.raises(Exception, match="foreign key"):
         Database.from_settings(spark).execute("INSERT INTO jun_cdas_devedores VALUES (9, 404, 1)")
 
 
+def test_database_columns_are_as_declared_unless_reported(spark):
+    database = Database.from_settings(spark, trial_database_url(spark))
+    statuses = spark.sql("SELECT 1L, repeat('x', 300), 'A'").toDF(*model.STATUSES.columns)
+    with pytest.warns(publishing.ColumnWidened, match=r"descricao_situacao is varchar\(300\)"):
+        publishing.copy_to_database({model.STATUSES.name: statuses}, [[model.STATUSES]], database)
+    with pytest.raises(Exception, match="shrink CHAR 'AB' to length 1"):
+        database.execute("INSERT INTO dim_situacoes VALUES (2, 'Paga', 'AB')")
+
+
 def test_tax_ids_are_judged_by_their_check_digits(spark, tmp_path):
     # These are counting sequences with the check digits that they call for, made up for the test.
     cpfs = ["12345678909", "12345678990", "1234567890", "123.456.789-09", "11111111111", None]
@@ -302,7 +464,7 @@ def test_the_command_line_runs_a_job_and_exports_it(spark, loaded, tmp_path, cap
     cli.main(["list"])
     assert "balance_by_nature" in capsys.readouterr().out
     cli.main(["describe", "search_debts"])
-    assert "as_of_year=2025, number" in capsys.readouterr().out
+    assert "as_of_year=None, number" in capsys.readouterr().out
     for job, setting in (("count_by_nature", "colour=red"), ("search_debts", "limit=many")):
         with pytest.raises(SystemExit, match="2"):
             cli.main(["run", job, loaded, setting])
