@@ -5,6 +5,8 @@ Each function catches up with its streams and returns the table as it then stand
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from arrears.functions.values import MONEY_TOTAL
 from arrears.operators.dedup import union_all
 from arrears.operators.screening import any_broken
 from arrears.operators.skew import find_hot_keys, lookup_join
-from arrears.parallel import run_together
+from arrears.parallel import map_together
 from arrears.plans.updates import screen_records
 from arrears.plans.warehouse import Warehouse
-from arrears.sources.scratch import cached, materialize
+from arrears.sources.scratch import cached
 from arrears.sources.store import Revision, Store
 from arrears.streaming.repeats import first_sightings
 from arrears.streaming.sink import AggregatedTable, KeyedTable, run_stream
@@ -69,14 +71,17 @@ def load_debts(debts: DataFrame, scores: DataFrame, wh: Warehouse, store: Store)
 
 def debtor_balances(links: DataFrame, wh: Warehouse, store: Store) -> DataFrame:
     """Each debtor's debt count and balance, while the bridge grows from a stream of links."""
-    debts, debtors = run_together(
-        store.spark,
-        lambda: materialize(wh.debts.selectExpr("num_cda AS fk_cda", "valor_saldo")),
-        lambda: materialize(wh.debtors.selectExpr("id_devedor AS fk_devedor", "tipo_pessoa")),
-    )
     complete = links.selectExpr("num_cda AS fk_cda", "id_pessoa AS fk_devedor").dropna()
 
+    @cache
+    def parents() -> list[DataFrame]:
+        """Stored tables are read in place. Planned ones are computed when a first batch comes."""
+        debts = wh.debts.selectExpr("num_cda AS fk_cda", "valor_saldo")
+        debtors = wh.debtors.selectExpr("id_devedor AS fk_devedor", "tipo_pessoa")
+        return map_together(store.spark, wh.pinned, [debts, debtors])
+
     def valid(pairs: DataFrame) -> DataFrame:
+        debts, debtors = parents()
         hot = find_hot_keys(pairs, pairs.columns)
         for parent, key, other in (
             (debts, "fk_cda", "fk_devedor"),

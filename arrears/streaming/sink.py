@@ -9,17 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.model import ColumnTypes
+from arrears.model import ColumnTypes, Layout
 from arrears.operators.dedup import keep_last
 from arrears.operators.projection import conform_types, empty_frame
-from arrears.operators.sizing import is_small
-from arrears.operators.skew import hot_keys, lookup_join
+from arrears.operators.skew import balanced_join
 from arrears.sources.store import Revision, Snapshot, Store
 
 _log = logging.getLogger(__name__)
 
-# A table whose readers would have to merge more folders than this is rewritten as one.
+# A table or bucket whose readers would have to merge more folders than this is rewritten as one.
 MOST_FOLDERS = 32
+# The partitions of a keyed table. It keeps the number that it was first written with.
+KEY_BUCKETS_SETTING = "spark.arrears.stream.buckets"
+KEY_BUCKETS = 16
 
 
 def run_stream(
@@ -63,22 +65,29 @@ def run_stream(
 class KeyedTable:
     """A table with one current row per key.
 
-    A batch appends only the rows that it changes, and readers take each key's newest.
+    A batch appends only the rows that it changes, and readers take each key's newest. Rows are
+    partitioned by a hash of the column that they are ``looked_up_by``, which never changes for a
+    key. So a batch reads and compacts only the buckets that it touches.
     """
 
     name: str
     key: str
     types: ColumnTypes
+    looked_up_by: str = "num_cda"
 
     def read(self, tables: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``among`` in its one, unchanging column."""
+        """The current rows, or those whose ``looked_up_by`` is among that of a written frame."""
         if self.name not in tables:
             return empty_frame(tables.spark, self.types)
-        versions = tables[self.name]
-        if among is not None:
-            versions = self._matching(versions, among)
-        if len(tables.folders(self.name)) > 1:
-            versions = keep_last(versions, [self.key], ["_revision"])
+        if among is None:
+            versions = tables[self.name]
+        else:
+            wanted = among.select(self.looked_up_by)
+            buckets = wanted.selectExpr(self._bucket(tables)).distinct().collect()
+            touched = tables.read_partitions(self.name, [bucket for (bucket,) in buckets])
+            versions = balanced_join(touched, wanted, self.looked_up_by, "semi", self.key)
+        if any(len(folders) > 1 for folders in tables.partitions(self.name).values()):
+            versions = self._newest(versions)
         return versions.where("NOT _removed").select(*self.types)
 
     def upsert(self, revision: Revision, rows: DataFrame, removed: str = "false") -> DataFrame:
@@ -86,24 +95,26 @@ class KeyedTable:
 
         Rows that meet the SQL test ``removed`` take their key out of the table instead.
         """
-        written = revision.append(self.name, self._versions(revision, rows, removed))
-        if len(revision.folders(self.name)) > MOST_FOLDERS:
-            revision.replace(self.name, self._versions(revision, self.read(revision), "false"))
-        return written.where("NOT _removed").select(*self.types)
-
-    def _matching(self, versions: DataFrame, among: DataFrame) -> DataFrame:
-        [column] = among.columns
-        if is_small(among):
-            return versions.join(F.broadcast(among), column, "semi")
-        hot = hot_keys(versions, column)
-        return lookup_join(versions, among, column, "semi", hot=hot, spread_by=self.key)
-
-    def _versions(self, revision: Revision, rows: DataFrame, removed: str) -> DataFrame:
-        return rows.selectExpr(
+        buckets = int(revision.spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS)))
+        revision.notes.setdefault(f"{self.name}.buckets", buckets)
+        versions = rows.selectExpr(
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.types.items()),
             f"{revision.number}L AS _revision",
             f"{removed} AS _removed",
-        )
+        ).selectExpr("*", self._bucket(revision))
+        layout = Layout(sorted_by=(self.looked_up_by,), partitioned_by="bucket")
+        written = revision.append(self.name, versions, layout)
+        partitions = revision.partitions(self.name)
+        if crowded := [bucket for bucket in partitions if len(partitions[bucket]) > MOST_FOLDERS]:
+            revision.rewrite(self.name, crowded, self._newest, layout)
+        return written.where("NOT _removed").select(*self.types)
+
+    def _bucket(self, tables: Snapshot) -> str:
+        buckets = tables.notes[f"{self.name}.buckets"]
+        return f"int(pmod(xxhash64({self.looked_up_by}), {buckets:d})) AS bucket"
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return keep_last(versions, [self.key], ["_revision"]).where("NOT _removed")
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,8 @@ def crashing_publish():
     publish, crashed = Revision.publish, set()
 
     def publish_or_crash(revision):
-        note = next(iter(revision.notes.items()), (None, None))
+        batches = (note for note in revision.notes.items() if note[0].endswith(".batch"))
+        note = next(batches, (None, None))
         crashes = note[1] in (0, 1) and note not in crashed
         crashed.add(note)
         if not crashes or note[1] == 1:
@@ -98,3 +99,19 @@ def test_side_tables_neither_lose_nor_double_rows(runs, delivery, job):
     name, expected = SIDE_TABLE_ROWS[job]
     [(rows,)] = connect(delivery).sql(expected.format(result=STATEMENTS[job])).fetchall()
     assert tables[name].count() == rows > 0
+
+
+def test_a_batch_reads_and_compacts_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "MOST_FOLDERS", 2)
+    table = sink.KeyedTable("t", "num_cda", {"num_cda": "bigint", "value": "int"})
+    store, folders = Store(spark, tmp_path), []
+    for value, keys in enumerate([(0, 500), (7, 8), (7, 8)]):
+        with store.revision() as revision:
+            rows = spark.range(*keys).selectExpr("id AS num_cda", f"{value} AS value")
+            written = table.upsert(revision, rows)
+        folders.append(set(revision.folders("t")))
+    assert [len(now) for now in folders] == [16, 17, 16] and len(folders[0] & folders[2]) == 15
+    looked_up = table.read(store.snapshot(), among=written)
+    assert looked_up.collect() == [(7, 2)]
+    assert len(set(looked_up.inputFiles()) - set(written.inputFiles())) == 1
+    assert table.read(store.snapshot()).count() == 500
