@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from arrears.operators.dedup import union_all
 from arrears.operators.skew import (
+    balanced_join,
     distinct_with_totals,
     find_hot_keys,
     hot_keys,
     lookup_join,
+    shuffle_once,
     with_group_totals,
 )
-from arrears.sources.scratch import materialize, materialize_counted
-
-HOPS_BETWEEN_SHEDDING = 4
+from arrears.sources.scratch import cached, materialize, materialize_counted
 
 
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
@@ -102,39 +102,46 @@ def linked_groups(memberships: DataFrame, member: str, key: str) -> DataFrame:
     return grouped.select(member, "group_id", "members", "keys")
 
 
+def _add_rings(rings: list[DataFrame], ties: DataFrame, distances: range) -> bool:
+    """Append the ring at each of the distances, and tell whether there may be more."""
+    hot, nearest = find_hot_keys(ties, ties.columns), F.expr("min(source_id) AS source_id")
+
+    def spread(reached: DataFrame, along: DataFrame, over: str, to: str) -> DataFrame:
+        touched = lookup_join(along, reached, over, "inner", hot=hot[over], spread_by=to)
+        return touched.select(to, "source_id")
+
+    with (
+        cached(shuffle_once(ties, "member", hot["member"])) as by_member,
+        cached(shuffle_once(ties, "key", hot["key"])) as by_key,
+    ):
+        for hops in distances:
+            keys = spread(rings[-1], by_member, "member", "key").groupBy("key").agg(nearest)
+            # A neighbour of the outermost ring is in that ring, in the one before, or new.
+            ring, found = materialize_counted(
+                union_all([spread(keys, by_key, "key", "member"), *rings[-2:]])
+                .groupBy("member")
+                .agg(F.expr(f"coalesce(min(hops), {hops}) AS hops"), nearest)
+                .where(f"hops = {hops}")
+            )
+            if not found:
+                return False
+            rings.append(ring)
+    return True
+
+
 def nearest_source(memberships: DataFrame, member: str, key: str, sources: DataFrame) -> DataFrame:
     """Every member that can be reached from ``sources``, with ``hops`` and ``source_id``.
 
     Members with a common key are one hop apart, and the smallest of the nearest sources is named.
-    The search spreads one ring at a time until nobody new is found. Every few hops it sheds the
-    members that it has passed, so the last thin chains are followed through a small table.
-    ``memberships`` has no repeated rows and is read twice per hop.
+    The search spreads one ring at a time, each written once, until nobody new is found. The ties
+    lie partitioned by both their ends, so a hop shuffles only its ring. At growing intervals they
+    shed the members that have been passed. ``memberships`` has no repeated rows.
     """
     ties = memberships.selectExpr(f"{member} AS member", f"{key} AS key")
-    hot = find_hot_keys(ties, ties.columns)
-
-    def spread(reached: DataFrame, over: str, to: str) -> DataFrame:
-        touched = lookup_join(ties, reached, over, "inner", hot=hot[over], spread_by=to)
-        return touched.select(to, "source_id")
-
-    nearest = F.expr("min(source_id) AS source_id")
     start = sources.selectExpr(f"{member} AS member", "0 AS hops", f"{member} AS source_id")
-    rings = [materialize(start)]
-    for hops in count(1):
-        # Written out, the keys have a known size, so a thin ring costs no shuffle of the ties.
-        keys = materialize(spread(rings[-1], "member", "key").groupBy("key").agg(nearest))
-        # A neighbour of the outermost ring is in that ring, in the one before, or new.
-        ring, found = materialize_counted(
-            union_all([spread(keys, "key", "member"), *rings[-2:]])
-            .groupBy("member")
-            .agg(F.expr(f"coalesce(min(hops), {hops}) AS hops"), nearest)
-            .where(f"hops = {hops}")
-        )
-        if not found:
-            break
-        rings.append(ring)
-        if hops % HOPS_BETWEEN_SHEDDING == 0:
-            rings = [materialize(union_all(rings[:-1])), ring]
-            left = lookup_join(ties, rings[0], "member", "anti", hot=hot["member"], spread_by="key")
-            ties = materialize(left)
+    rings, hops = [materialize(start)], range(1, 2)
+    while _add_rings(rings, ties, hops):
+        passed = materialize(union_all(rings[:-1]))
+        ties = materialize(balanced_join(ties, passed, "member", "anti", spread_by="key"))
+        rings, hops = [passed, rings[-1]], range(hops.stop, 4 * hops.stop)
     return union_all(rings).selectExpr(f"member AS {member}", "int(hops) AS hops", "source_id")

@@ -35,8 +35,7 @@ def distances(memberships, start):
     return found
 
 
-def test_groups_follow_long_chains_and_huge_keys(spark, tiny_hot_keys, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_FOR_ONE_TASK", 50)
+def test_groups_follow_long_chains_and_huge_keys(spark, tiny_hot_keys):
     memberships = [
         *chain(random.Random(1).sample(range(-60, 60), 120), first_key=100),
         *((member, 1) for member in range(200, 300)),
@@ -53,8 +52,7 @@ def test_groups_follow_long_chains_and_huge_keys(spark, tiny_hot_keys, monkeypat
     assert_same_rows(rows_of(grouped), expected)
 
 
-def test_the_smallest_of_the_nearest_sources_is_named(spark, tiny_hot_keys, monkeypatch):
-    monkeypatch.setattr(graph, "HOPS_BEFORE_TAIL", 2)
+def test_the_smallest_of_the_nearest_sources_is_named(spark, tiny_hot_keys):
     sources = [9, 5, 700]
     memberships = [
         *chain([9, 1, 2, 3, 5], first_key=10),
