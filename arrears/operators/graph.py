@@ -28,11 +28,11 @@ from arrears.sources.scratch import cached, materialize, materialize_counted
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """Merge each node into its first neighbour, or itself; return that map and the edges left.
 
-    The first step goes by id, which folds up stars around their smallest member. Later ones go
-    by a fresh hash, which shrinks any graph by a constant factor on average (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Nodes are ordered by a hash, and a fresh one shrinks any graph by a constant factor on average
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each serves for
+    two steps: the first gives a star's hub its best label, and the second folds the star up.
     """
-    priority = f"xxhash64(other, {step})" if step else "other"
+    priority = f"xxhash64(other, {step // 2})"
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
     first_neighbour = F.expr(f"min_by(other, {priority}) AS leader")
     leaders = materialize(around.groupBy("node").agg(first_neighbour))
