@@ -81,8 +81,10 @@ def _link_strays(judged: DataFrame, similarity: Fraction) -> DataFrame:
             named_struct('row', row, 'col', pmod(xxhash64(id), cols), 'asks', false)),
         if(is_stray, transform(sequence(0, cols - 1), col ->
             named_struct('row', pmod(xxhash64(id), rows), 'col', col, 'asks', true)), array()))"""
+    # Unless told otherwise, Spark would leave all tiles of a bucket where the join put it.
     return (
         unsettled.selectExpr("bucket", "id", "elements", f"inline({tiles})")
+        .repartition("bucket", "row", "col")
         .groupBy("bucket", "row", "col")
         .applyInArrow(spanning_links, "a bigint, b bigint")
     )
