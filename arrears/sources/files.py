@@ -41,11 +41,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         draft = self._hadoop_path(self.path(f"{name}.{uuid4().hex}.draft"))
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._hadoop_path(self.path(name))):
