@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrears.llm.shipping import ship_library
 from arrears.sources.scratch import materialize_counted
 
 _NO_SCORE = -np.iinfo(np.int64).max
@@ -46,7 +47,12 @@ def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
     for number_type, bits in (np.float32, 24), (np.float64, 52), (np.int64, 63):
         if largest < 2**bits:
             return number_type
-    raise OverflowError("inner products may not fit in 64 bits; scale the vectors down")
+    return object
+
+
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    fitting = products.clip(_NO_SCORE + 1, -_NO_SCORE) if products.dtype == object else products
+    return fitting.astype(np.int64)
 
 
 def _similar_together(vectors: np.ndarray, rows: np.ndarray, block_rows: int) -> np.ndarray:
@@ -66,7 +72,7 @@ class BlockIndex:
     """A segment cut into ranges of rows, each with a forward index and its terms' extremes."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
-        order = _similar_together(vectors, np.arange(len(ids)), block_rows)
+        order = _similar_together(vectors.astype(float), np.arange(len(ids)), block_rows)
         blocks = np.pad(order, (0, -len(ids) % block_rows), "edge").reshape(-1, block_rows)
         self.is_padding = np.arange(blocks.size).reshape(blocks.shape) >= len(ids)
         self.ids, self.forward = ids[blocks], vectors[blocks]
@@ -75,7 +81,8 @@ class BlockIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
         """Each query's best ``k`` hits. All queries advance together, by one block at a time."""
-        bounds = queries.clip(min=0) @ self.maxima.T + queries.clip(max=0) @ self.minima.T
+        gains, losses = queries.clip(min=0), queries.clip(max=0)
+        bounds = _as_scores(gains @ self.maxima.T + losses @ self.minima.T)
         scores = np.full((len(queries), k), _NO_SCORE)
         ids = np.zeros_like(scores)
         active = np.arange(len(queries))
@@ -86,7 +93,7 @@ class BlockIndex:
                 break
             block = next_block[active]
             self.blocks_scored += len(block)
-            found = (self.forward[block] @ queries[active, :, None])[:, :, 0].astype(np.int64)
+            found = _as_scores(self.forward[block] @ queries[active, :, None])[:, :, 0]
             found[self.is_padding[block] | (self.ids[block] == query_ids[active, None])] = _NO_SCORE
             improves = found.max(axis=1) >= scores[active, -1]
             changed = active[improves]
@@ -129,7 +136,8 @@ def top_inner_products(
 
     Ties go to the smaller id, and a query never finds its own id. Rows with a null id, vector or
     component take no part. A repeated id counts once, with its greatest vector. Shorter vectors,
-    empty ones too, are padded with zeros. If either side has no rows, neither has the result.
+    empty ones too, are padded with zeros. A score beyond 64 bits stops at their end. If either
+    side has no rows, neither has the result.
     """
     if min(k, block_rows, segment_rows, batch_rows) < 1:
         raise ValueError("k and all sizes must be positive")
@@ -145,6 +153,7 @@ def top_inner_products(
         hits = (index.search(ids, vectors.astype(number_type), k) for ids, vectors in chunks)
         return pa.Table.from_batches(hits, _HITS)
 
+    ship_library(queries.sparkSession)
     batches, every_batch = _dealt(queries, "batch", batch_rows)
     segments, every_segment = _dealt(candidates, "segment", segment_rows)
     hits = (

@@ -49,6 +49,12 @@ def test_few_candidates_give_few_hits_and_none_give_none(spark):
     assert top_inner_products(none, two, 5).isEmpty()
 
 
+def test_huge_components_give_exact_scores_as_far_as_they_fit(spark):
+    rows = frame(spark, [(1, [2**40 + 1]), (2, [-3]), (3, [2**40])], SCHEMA)
+    found = top_inner_products(rows.where("vec_id = 1"), rows, 5)
+    assert_same_rows(rows_of(found), [(1, 1, 3, 2**63 - 1), (1, 2, 2, -3 * (2**40 + 1))])
+
+
 def test_only_finite_vectors_get_a_fixed_point_form(spark):
     given = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     rows = frame(spark, enumerate(given), "n int, vector array<float>").orderBy("n")
