@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.frames import boxed, unboxed
 from arrears.operators.measures import running, running_max, total
-from arrears.operators.sizing import is_small
-from arrears.operators.skew import hot_keys, lookup_join
+from arrears.operators.skew import balanced_join, hot_keys, lookup_join
 from arrears.operators.slices import ordered_groups, over_groups
 from arrears.sources.scratch import materialize
 
@@ -110,9 +109,7 @@ def leaf_budgets(sized: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _with_leaf(rows: DataFrame, leaves: DataFrame) -> DataFrame:
-    if is_small(leaves):
-        return rows.join(F.broadcast(leaves), "path")
-    return lookup_join(rows, leaves, "path", "inner", hot=hot_keys(rows, "path"), spread_by="id")
+    return balanced_join(rows, leaves, "path", "inner", spread_by="id")
 
 
 def mix(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:

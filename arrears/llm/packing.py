@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.columns import let, utf8
+from arrears.llm.shipping import ship_library
 from arrears.llm.tokens import ID_BYTES, Vocabulary, encoder, id_bytes
 from arrears.operators.sizing import broadcast_if_small
 from arrears.sources.scratch import materialize
@@ -81,6 +82,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, sequence_tokens: int) -> DataF
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence must hold at least one token")
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     tokenised = materialize(texts.mapInArrow(partial(_tokenise, vocabulary=vocabulary), _TOKENISED))
     # This window has one row for each task of the first pass.

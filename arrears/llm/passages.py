@@ -27,6 +27,7 @@ from arrears.llm.columns import utf8
 from arrears.llm.frames import boxed, join_totals, split_by_ids, unboxed
 from arrears.llm.jaccard import jaccard_links
 from arrears.llm.minhash import Banding, HashedWords
+from arrears.llm.shipping import ship_library
 from arrears.operators.dedup import union_all
 from arrears.operators.graph import connected_components
 from arrears.operators.skew import hot_keys, lookup_join, with_group_totals
@@ -205,6 +206,7 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     one text, so rows that share it are taken as copies. Other columns are not read.
     """
     spark = docs.sparkSession
+    ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
     signed = materialize(texts.mapInArrow(partial(_sign, repeats=repeats), _SIGNED))

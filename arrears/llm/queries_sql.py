@@ -26,7 +26,8 @@ WITH parts AS (
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
+    SELECT doc_id, place,
+        word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
     FROM places
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (

@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "Two words", "12 34 ?!", "É ß\x1c 語\n\n😀 İ"]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """row id path size tokens start end band bands ids part before shift turn rest counts
-    answer digest fingerprint content spans words place upto payload refers_to segment batch count
-    _word _bits _slice _salt _place a.b""".split()
+CLASHING_NAMES = """
+    row id path size tokens start end band bands ids part before shift turn rest counts answer
+    digest fingerprint content spans words place upto payload refers_to segment batch count
+    _word _bits _slice _salt _place a.b
+""".split()
 
 
 def prose(seed: int, words: int) -> str:

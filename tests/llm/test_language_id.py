@@ -65,7 +65,8 @@ def test_without_examples_every_language_is_undetermined(spark):
 
 def test_held_out_documents_are_recognised(spark, data_dir):
     folder = data_dir / "sf0.01"
-    truth = dict(zip(*pq.read_table(folder / "documents.parquet", columns=["doc_id", "lang"]).to_pydict().values()))
+    docs = pq.read_table(folder / "documents.parquet").to_pylist()
+    truth = {doc["doc_id"]: doc["lang"] for doc in docs}
     rows = queries.document_languages(spark, str(folder)).collect()
     held_out = {n for n in truth if zlib.crc32(str(n).encode()) % 5 == 0}
     assert len(rows) == len(truth) and {row.doc_id for row in rows if row.held_out} == held_out

@@ -14,7 +14,7 @@ TREE = Mixture([Level("domain", {"web": 3, "spam": 0}), Level("source")], tokens
 
 
 def budgets(spark, leaves, mixture):
-    sized = frame(spark, leaves.items(), "path array<string>, tokens bigint").select("path", "tokens")
+    sized = frame(spark, leaves.items(), "path array<string>, tokens bigint")
     return {tuple(row.path): row.budget for row in leaf_budgets(sized, mixture).collect()}
 
 
@@ -26,8 +26,9 @@ def test_siblings_make_up_a_shortage_before_other_domains_do(spark):
 
 def test_a_dry_domain_passes_the_rest_up_however_many_siblings_there_are(spark, tiny_hot_keys):
     books = {("books", str(n)): 900 for n in range(10)}
+    leaves = {("web", "a"): 100, (None, None): 900, **books}
     with no_table_is_small():
-        found = budgets(spark, {("web", "a"): 100, (None, None): 900, **books}, replace(TREE, epochs=2))
+        found = budgets(spark, leaves, replace(TREE, epochs=2))
     assert found == {("web", "a"): 200, (None, None): 300, **dict.fromkeys(books, 30)}
 
 
@@ -46,7 +47,8 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_seeded_epochs(spark):
             left[row.domain] -= row.tokens or 0
             expected.append((row.doc_id, row.epoch, "extra"))
     assert sorted(map(tuple, drawn.select("doc_id", "epoch", "path").collect())) == sorted(expected)
-    assert Counter(epoch for doc_id, epoch, _ in expected if 300 <= doc_id < 308) == {0: 8, 1: 8, 2: 4}
+    small_leaf = Counter(epoch for doc_id, epoch, _ in expected if 300 <= doc_id < 308)
+    assert small_leaf == {0: 8, 1: 8, 2: 4}
 
 
 def test_rows_with_one_id_are_drawn_together(spark):

@@ -10,7 +10,7 @@ from arrears.llm import jaccard
 from arrears.llm.minhash import Banding, HashedWords
 from arrears.llm.passages import cut_words, remove_repeated_passages
 from arrears.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, components, documents, edited, frame, prose
+from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose
 
 
 def runs(words, length):
@@ -57,7 +57,7 @@ def test_strays_and_tiles_lose_no_link(spark, tiny_hot_keys, monkeypatch):
     buckets = {n: [n % 2, 2 + n % 3] for n in sets}
     rows = [(n, list(sets[n]), buckets[n], n % 5) for n in sets]
     schema = "id bigint, elements array<bigint>, buckets array<bigint>, centrality bigint"
-    table = materialize(frame(spark, rows, schema).select("id", "elements", "buckets", "centrality"))
+    table = materialize(spark.createDataFrame(rows, schema))
     met = ((a, b) for a, b in combinations(sets, 2) if set(buckets[a]) & set(buckets[b]))
     expected = components(sets, ((a, b) for a, b in met if are_similar(sets[a], sets[b])))
     assert components(sets, jaccard.jaccard_links(table, 0.8).collect()) == expected
@@ -102,7 +102,8 @@ def test_exactly_the_repeated_words_go(spark, tiny_hot_keys):
     rows = cut.collect()
     found = {row.doc_id: row.text for row in rows}
     assert len(rows) == len(texts) + 2 and found[None] == passage
-    assert [found[n] for n in (2, 3, 5, 6)] == [f"{prose(12, 70)} {prose(13, 5)}", "", "Title\nEnd", ""]
+    assert found[2] == f"{prose(12, 70)} {prose(13, 5)}"
+    assert [found[n] for n in (3, 5, 6)] == ["", "Title\nEnd", ""]
     assert all(found[n] == texts[n] for n in (1, 4, 7, 8, 9, *range(20, 27)))
     encoded = {n: (text or "").encode() for n, text in texts.items()}
     expected = words_left_by_brute_force(encoded)

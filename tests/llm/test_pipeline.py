@@ -14,7 +14,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts = {n: prose(n, 400) for n in range(100, 200)} | dict(enumerate(ODD_TEXTS, 20))
     texts |= {1: long, 2: edited(long, [5], "x"), 3: f"{passage} {prose(3, 200)}"}
     texts |= {4: f"{prose(4, 200)} {passage}", 5: passage, 6: "spam " * 99}
-    rows = [(n, t, ["en", None][n % 2], [None, "a", "b"][n % 3], -1, "own") for n, t in texts.items()]
+    languages, sources = ["en", None], [None, "a", "b"]
+    rows = [(n, text, languages[n % 2], sources[n % 3], -1, "own") for n, text in texts.items()]
     docs, results = frame(spark, [*rows, rows[0]], SCHEMA), []
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:

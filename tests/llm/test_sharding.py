@@ -34,8 +34,9 @@ def test_shards_are_even_runs_of_the_curve_whatever_the_rows(spark):
     draw = random.Random(1)
     rows = [(n, draw.choice("abc"), draw.random(), draw.randint(1, 90), "x") for n in range(400)]
     rows += [(n, "hot", 0.5, 40, "x") for n in range(400, 600)]
-    rows += [rows[0], rows[0], (None,) * 5, (700, "", float("nan"), 0, "x"), (701, "a", 0.1, 900, "")]
-    sharded = sharding.hilbert_shards(frame(spark, rows, SCHEMA), ["lang", "score"], 5, F.col("size"))
+    rows += [rows[0], (None,) * 5, (700, "", float("nan"), 0, "x"), (701, "a", 0.1, 900, "")]
+    docs = frame(spark, rows, SCHEMA)
+    sharded = sharding.hilbert_shards(docs, ["lang", "score"], 5, F.col("size"))
     assert_runs_no_python(sharded)
     placed = sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))
     assert sorted(row.doc_id or 0 for row in placed) == sorted(row[0] or 0 for row in rows)

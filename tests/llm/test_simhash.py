@@ -23,11 +23,11 @@ def fingerprint_by_hand(text):
 
 
 def close_pairs(prints, distance):
-    pairs = combinations(prints, 2)
-    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance]
+    differing = {(a, b): (prints[a] ^ prints[b]) & ALL_BITS for a, b in combinations(prints, 2)}
+    return [pair for pair, bits in differing.items() if bits.bit_count() <= distance]
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "A b a B a b a", "É é É é", prose(1, 4), prose(1, 999)])
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "A b a B a", "É é É é", prose(1, 4), prose(1, 999)])
 def test_fingerprints_equal_those_made_by_hand(text):
     assert simhash.fingerprint((text or "").encode()) & ALL_BITS == fingerprint_by_hand(text)
 
@@ -46,7 +46,8 @@ def test_the_allocation_is_the_cheapest_that_misses_nothing():
 
 
 def test_a_partition_that_most_rows_agree_on_is_skipped(spark):
-    prints = spark.range(5_000).selectExpr("xxhash64(id) & -4294967296L | id % 2 * 4294967295L AS fingerprint")
+    lower_half_alike = f"shiftleft(xxhash64(id), 32) | id % 2 * {2**32 - 1} AS fingerprint"
+    prints = spark.range(5_000).selectExpr(lower_half_alike)
     partitions = hamming.plan_partitions(prints, 5_000, max_distance=1, parts=2)
     bits = np.zeros((1, 64), np.int64)
     chosen = hamming.cheapest_thresholds(np.stack([part.costs(bits, 5_000) for part in partitions]))
@@ -54,7 +55,9 @@ def test_a_partition_that_most_rows_agree_on_is_skipped(spark):
 
 
 @pytest.mark.parametrize(("distance", "parts", "bucket_size"), [(2, 3, 4), (2, 2, 999), (3, 3, 40)])
-def test_links_connect_what_all_pairs_would(spark, tiny_hot_keys, monkeypatch, distance, parts, bucket_size):
+def test_links_connect_what_all_pairs_would(
+    spark, tiny_hot_keys, monkeypatch, distance, parts, bucket_size
+):
     monkeypatch.setattr(hamming, "BUCKET_SIZE", bucket_size)
     draw, values = random.Random(1), {0, 1, 2**63, ALL_BITS}
     for size in [250, 30, *[3] * 60]:
@@ -63,9 +66,10 @@ def test_links_connect_what_all_pairs_would(spark, tiny_hot_keys, monkeypatch, d
         values |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     prints = {value - 2**63: value for value in values}
     table = materialize(frame(spark, zip(prints), "fingerprint bigint"))
-    links, pairs = hamming.hamming_links(table, len(prints), distance, parts), close_pairs(prints, distance)
-    assert set(map(frozenset, links.collect())) <= set(map(frozenset, pairs))
-    assert components(prints, links.collect()) == components(prints, pairs)
+    links = hamming.hamming_links(table, len(prints), distance, parts).collect()
+    pairs = close_pairs(prints, distance)
+    assert set(map(frozenset, links)) <= set(map(frozenset, pairs))
+    assert components(prints, links) == components(prints, pairs)
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -15,7 +15,8 @@ SCHEMA = "page_id bigint, url string, html string"
 SMALL = warc.Bundling(frame_bytes=2_000, bundle_bytes=3_000)
 
 # Made-up pages. One imitates the end of a record and the start of another.
-HTML = {n: f"<p>{prose(n, 40)}</p>" for n in range(60)} | dict.fromkeys(range(100, 130), "<p>hot</p>")
+HTML = {n: f"<p>{prose(n, 40)}</p>" for n in range(60)}
+HTML |= dict.fromkeys(range(100, 130), "<p>hot</p>")
 HTML |= {-1: None, 200: "", 201: "é\r\n\r\nWARC/1.1\r\n\0", 202: prose(0, 50_000)}
 
 
@@ -54,7 +55,8 @@ def test_a_plain_zstandard_reader_sees_exactly_the_indexed_records(spark, archiv
     places = warc.read_index(spark, str(archive)).orderBy("frame", "offset").collect()
     assert len({at.bundle for at in places}) > 3 and places[-1].frame > 0
     for path in (archive / "bundles").iterdir():
-        stream = zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True)
+        decompressor = zstandard.ZstdDecompressor()
+        stream = decompressor.stream_reader(path.read_bytes(), read_across_frames=True)
         for at in (at for at in places if at.bundle == path.name):
             record = stream.read(at.length)
             assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
