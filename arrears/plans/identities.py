@@ -27,10 +27,12 @@ from arrears.sources.inputs import Tables
 from arrears.sources.scratch import materialize
 
 # The evidence that two records are one person is a score. Each telling word of their common name
-# gives a point, and a typing error between the two spellings takes half of one away. A circle that
-# both are in gives two points if it has nobody else, and one fewer for every tenfold of others.
+# gives a point. A typing error between the two spellings takes half a point away, and a name from
+# any but an id's first line two, as such lines are often somebody else's. A circle that both are in
+# gives two points if it has nobody else, and one fewer for every tenfold of others.
 MATCH_SCORE = 2.5
 TYPING_ERROR_POINTS = 0.5
+LATER_NAME_POINTS = 2.0
 CIRCLE_POINTS = 2.0
 # Folded words that tell nobody apart: particles, legal forms, and those of placeholder names.
 PLAIN_WORDS = "das dos cia eireli epp ltda desconhecido ignorado informado nao nome sem".split()
@@ -128,13 +130,14 @@ def _spelled_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.expr("min_by(tax_id, line_no) FILTER (WHERE tax_id IS NOT NULL) AS tax_id"),
         )
     )
-    firsts = records.selectExpr("id_pessoa", "tax_id AS first_tax_id")
+    firsts = records.selectExpr("id_pessoa", "name AS first_name", "tax_id AS first_tax_id")
     named = lines.where("name IS NOT NULL")
     hot = find_hot_keys(named, ["id_pessoa", "name"])
     for lookup, key in (firsts, "id_pessoa"), (_spellings(lines), "name"):
         named = lookup_join(named, lookup, key, "inner", hot=hot[key], spread_by="line_no")
     tax_id = "coalesce(tax_id, first_tax_id) AS tax_id"
-    spelled = named.selectExpr("id_pessoa", tax_id, "spelling", "points").distinct()
+    points = f"points - if(name = first_name, 0, {LATER_NAME_POINTS}) AS points"
+    spelled = named.selectExpr("id_pessoa", tax_id, "spelling", points).distinct()
     return records, materialize(spelled)
 
 

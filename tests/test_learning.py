@@ -136,30 +136,55 @@ def test_matches_recover_hidden_tax_ids(spark, data_dir, tmp_path):
     assert len(true & found) > 0.8 * len(true)
 
 
-def test_records_match_only_on_evidence(spark, tmp_path):
-    others = [(person, f"Outra {person} {person}", str(person)) for person in range(1000, 2000)]
-    persons = [
-        (1, "Zulmira Quaresma", "123"),
-        (2, "ZULMIRA QUARÉSMO"),
-        *((person, "Nome Comum") for person in range(10, 18)),
-        (20, "Duas Pessoas", "456"),
-        (21, "Duas Pessoas", "789"),
-        (22, "Duas Pessoas"),
-        (30, None),
-    ]
-    with_giant = [(own, other) for own in (14, 15, *range(1100, 1400)) for other in (own, 7)]
-    links = [(1, 10), (1, 11), (2, 12), (2, 1000), (3, 13), (3, 1000), *with_giant]
+PERSONS = [
+    (1, "Zulmira Paiva Quaresma", "123"),
+    (2, "ZULMIRA PAIVA QUARÉSMO"),
+    *((person, name) for person in (3, 4) for name in ("Zuzu", "Zulmira Paiva Quaresma")),
+    *((person, "Maria da Silva") for person in range(10, 18)),
+    (20, "Duas Pessoas Diferentes", "456"),
+    (21, "Duas Pessoas Diferentes", "789"),
+    (22, "Duas Pessoas Diferentes"),
+    (30, None),
+    *((person, "Nome não informado") for person in (31, 32)),
+]
+LINKS = [
+    *[(1, 10), (1, 11), (2, 12), (2, 1000), (3, 13), (3, 1000), (4, 31), (4, 32), (5, 1), (5, 3)],
+    *((own, other) for own in (14, 15, *range(1100, 1400)) for other in (own, 7)),
+]
+MATCHES = {
+    2: (1, "name"),
+    3: (1, "shared debt"),
+    10: (10, "shared debt"),
+    11: (10, "shared debt"),
+    12: (12, "shared co-debtors"),
+    13: (12, "shared co-debtors"),
+    **{alone: (alone, None) for alone in (4, 14, 15, 16, 17, 22, 30, 31, 32, 40)},
+}
+
+
+def matches(spark, folder, others=(), **arguments):
     rows = {
-        "feed_individuals": persons + others,
-        "feed_companies": [(40, "Zulmira Quaresma")],
-        "feed_links": links,
-    }
-    matched = networks.match_debtor_records(spark, write_tables(tmp_path, rows)).collect()
-    assert {row.id_pessoa: (row.person_id, row.evidence) for row in matched} == {
-        2: (1, "rare name"),
-        10: (10, "shared debt"),
-        11: (10, "shared debt"),
-        12: (12, "shared co-debtors"),
-        13: (12, "shared co-debtors"),
-        **{alone: (alone, None) for alone in (14, 15, 16, 17, 22, 30, 40)},
+        "feed_individuals": [*PERSONS, *others],
+        "feed_companies": [(40, "Zulmira Paiva Quaresma")],
+        "feed_links": LINKS,
     }
+    matched = networks.match_debtor_records(spark, write_tables(folder, rows), **arguments)
+    return {row.id_pessoa: (row.person_id, row.evidence) for row in matched.collect()}
+
+
+def test_records_match_only_on_evidence(spark, tmp_path):
+    assert matches(spark, tmp_path) == MATCHES
+
+
+def test_a_higher_bar_refuses_the_weakest_match(spark, tmp_path):
+    assert matches(spark, tmp_path, least_score=3) == MATCHES | {2: (2, None)}
+
+
+def test_namesakes_and_strangers_undo_no_match(spark, tmp_path, tiny_hot_keys):
+    others = [
+        *((person, "Zulmira Paiva Quaresma") for person in range(100, 150)),
+        *((person, "Maria da Silva") for person in range(200, 900)),
+        *((person, f"Outra {person} {person}", str(person)) for person in range(2000, 3000)),
+    ]
+    found = matches(spark, tmp_path, others)
+    assert {person: found[person] for person in MATCHES} == MATCHES
