@@ -111,8 +111,8 @@ def _extend_staging(revision: Revision, feeds: Tables) -> None:
 def _extend_facts(revision: Revision, wh: PlannedWarehouse) -> None:
     """Add the new facts, and renew scores and natures. What updates have changed stays so."""
     stored = revision[FACTS]
-    known = (revision[name].select("num_cda") for name in (FACTS, REMOVED_DEBTS) if name in revision)
-    inserted = wh.join_scores(wh.debts.join(union_all(known), "num_cda", "anti"))
+    known = union_all(revision[name] for name in (FACTS, REMOVED_DEBTS) if name in revision)
+    inserted = wh.join_scores(wh.debts.join(known.select("num_cda"), "num_cda", "anti"))
     natures = revision[model.STAGED_DEBTS.name].select("num_cda", "id_natureza_divida")
     nature = f"if({is_updated(stored)}, fk_natureza, id_natureza_divida)"
     state = "struct(fk_natureza, prob_recuperacao)"
@@ -128,7 +128,7 @@ def _extend_facts(revision: Revision, wh: PlannedWarehouse) -> None:
 
 
 def _extend_bridge(revision: Revision, wh: PlannedWarehouse) -> None:
-    """Links go only where a new individual has displaced a company, and the others keep their id."""
+    """Links go only where a new individual has displaced a company. The others keep their id."""
     bridge, ends = revision[BRIDGE], ["fk_cda", "fk_devedor"]
     pairs = materialize(wh.links_between(revision[FACTS], revision[DEBTORS]).toDF(*ends))
     if not bridge.join(pairs, ends, "anti").isEmpty():

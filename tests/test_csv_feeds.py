@@ -161,8 +161,9 @@ def test_a_strict_start_fails_until_the_delivery_is_flawless(spark, tmp_path):
     faulty = write_files(source, FLAWLESS | {"005.csv": 'numCDA,idPessoa\n1,"7\n1,\n1,7\n'})
     with pytest.raises(LoadRefused) as refusal:
         loads.load_strictly_once(spark, faulty, target)
-    faults = spark.read.parquet(refusal.value.folder).select("feed", "line_no", "reason")
-    assert sorted(rows_of(faults)) == [("feed_links", 1, "unreadable"), ("feed_links", 2, "missing")]
+    faults = spark.read.parquet(refusal.value.folder).select("line_no", "bad_column", "reason")
+    expected = [(1, "malformed_record", "unreadable"), (2, "id_pessoa", "missing")]
+    assert sorted(rows_of(faults)) == expected
     assert not Store(spark, target).exists()
     loaded = loads.load_strictly_once(spark, write_files(source, FLAWLESS), target)
     assert rows_of(loaded) == [("loaded", 1, 1, 1, 5)]

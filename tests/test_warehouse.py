@@ -300,7 +300,8 @@ def test_a_change_rewrites_only_its_year_and_brings_its_phase(spark, copy_of_loa
     before = Store(spark, copy_of_loaded).snapshot()
     updates.upsert_debt_changes(spark, write_tables(tmp_path / "feeds", changes), copy_of_loaded)
     after = Store(spark, copy_of_loaded).snapshot()
-    [rewritten] = {f for name in before for f in before.folders(name) if f not in after.folders(name)}
+    old, new = ({f for name in tables for f in tables.folders(name)} for tables in (before, after))
+    [rewritten] = old - new
     assert rewritten.endswith("ano_inscricao=2001")
     assert after.folders(model.BRIDGE.name) == before.folders(model.BRIDGE.name)
     assert rows_of(extracts.debts_in_phase(spark, copy_of_loaded, 4)) == [(301, 2020, 10)]
