@@ -139,7 +139,9 @@ class OrderedGroups:
         summaries = (F.expr(f"{m.summary(sort_key)} AS {name}") for name, m in measures.items())
         carried = [f"{m.carried(name, slices)} AS {name}" for name, m in measures.items()]
         pieces = self._rows.where(self._is_cut).groupBy(*piece).agg(*summaries)
-        return pieces.selectExpr(f"struct({', '.join(piece + carried)}) AS _carried")
+        # Many tasks merge the partial summaries; only the merged few are gathered in one.
+        gathered = pieces.repartition(1)
+        return gathered.selectExpr(f"struct({', '.join(piece + carried)}) AS _carried")
 
 
 def ordered_groups(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from arrears import model
-from arrears.jobs import checks, searches, summaries, updates
+from arrears.jobs import checks, extracts, searches, summaries, updates
 from arrears.loading import open_warehouse
 from arrears.operators.projection import conform_types
 from arrears.plans.staging import build_staging
@@ -82,3 +82,14 @@ def test_the_concentration_curve_cleans_the_debts_once(spark, delivery):
     curve.collect()
     executed = plan_of(curve).partition("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[line_no,num_cda", executed)) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [summaries.status_distribution, summaries.count_by_nature, extracts.balance_build_up]
+)
+def test_partial_aggregates_are_merged_before_one_task_takes_them(spark, delivery, job):
+    plan = plan_of(job(spark, delivery))
+    assert "Exchange SinglePartition, REPARTITION_BY_NUM" in plan
+    # Only the scans of the small code lists may be merged without a shuffle.
+    merged = re.findall(r"Coalesce 1\n(?:.*- (?:Project|Filter) .*\n)*.*?- (\w+)", plan)
+    assert set(merged) <= {"FileScan"}
