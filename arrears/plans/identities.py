@@ -87,7 +87,8 @@ def similar_names(feeds: Tables) -> DataFrame:
 def _spellings(records: DataFrame) -> DataFrame:
     """Each ``name`` with the keys under which it meets others, and the ``points`` of meeting so.
 
-    A name has a ``spelling`` key of its own, and one with each name that is one error away.
+    A name on several lines has a ``spelling`` key of its own, and any has one with each name that
+    is one error away.
     """
     words = F.regexp_extract_all("name", F.lit(r"\p{L}{3,}"), 0)
     points = F.size(F.array_except(words, F.lit(PLAIN_WORDS))).cast("double")
@@ -97,7 +98,8 @@ def _spellings(records: DataFrame) -> DataFrame:
         "xxhash64(a.name, b.name) AS spelling",
         f"least(a.points, b.points) - {TYPING_ERROR_POINTS} AS points",
     )
-    return materialize(near.union(names.selectExpr("name", "xxhash64(name)", "points")))
+    repeated = names.where("uses > 1").selectExpr("name", "xxhash64(name)", "points")
+    return materialize(near.union(repeated))
 
 
 def _circles(links: DataFrame) -> DataFrame:
@@ -144,9 +146,9 @@ def _spelled_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _telling_clues(spelled: DataFrame, circles: DataFrame, least_score: float) -> DataFrame:
     """The ids under each ``clue`` that scores enough, and that has several ids but one tax id."""
     by_name = spelled.where(F.col("points") >= least_score).withColumn("evidence", F.lit("name"))
-    short, hot = spelled.where(F.col("points") < least_score), hot_keys(circles, "id_pessoa")
+    hot = hot_keys(circles, "id_pessoa")
     score = F.col("points") + CIRCLE_POINTS - F.log10(F.col("circle_size") - 1)
-    met = lookup_join(circles, short, "id_pessoa", "inner", hot=hot, spread_by="circle")
+    met = lookup_join(circles, spelled, "id_pessoa", "inner", hot=hot, spread_by="circle")
     clues = materialize(
         union_all([by_name, met.where(score >= least_score)]).selectExpr(
             "id_pessoa", "tax_id", "evidence", "xxhash64(spelling, circle) AS clue"
