@@ -24,6 +24,10 @@ from arrears.operators.slices import ordered_groups, over_groups
 from arrears.operators.windows import number_parts
 from arrears.sources.scratch import materialize
 
+# Two stray quotes can enclose many records and still look like one. A span is taken for that if it
+# has more lines than this between its ends, and each of them is a whole record by itself.
+MOST_LOOKALIKES = 3
+
 _IS_BLANK = r"record IN ('', '\r')"
 _WITHOUT_RETURN = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
 _HAS_ODD_QUOTES = """if(contains(record, '"'), regexp_count(record, '"') % 2 = 1, false)"""
@@ -90,12 +94,17 @@ def _whole_spans(parts: DataFrame) -> DataFrame:
     Neighbouring candidates share a line, so of a run of well-formed ones only every other can
     stand. They are counted from the last, since a line that was cut short can only open a span.
     """
-    separators = _separators("NOT _opens", "NOT _closes")
+    inner = F.expr("NOT (_opens OR _closes) AND _row IS NOT NULL")
+    is_whole = _separators("false", "false").eqNullSafe(F.nullifzero(F.col("width") - 1))
     well_formed = (
-        parts.withColumn("commas", separators)
+        parts.withColumn("commas", _separators("NOT _opens", "NOT _closes"))
         .groupBy("_span", "width")
-        .agg(F.expr("any(_closes) AND every(commas IS NOT NULL) AS closed"), F.sum("commas"))
-        .where("closed AND `sum(commas)` = width - 1")
+        .agg(
+            F.expr("any(_closes) AND every(commas IS NOT NULL) AS closed"),
+            F.expr("sum(commas) + 1 AS fields"),
+            (F.every(is_whole | ~inner) & (F.count_if(inner) > MOST_LOOKALIKES)).alias("swallows"),
+        )
+        .where("closed AND fields = width AND NOT swallows")
         .selectExpr("_span", "_span._file AS file", "-_span.number AS back")
     )
     in_runs = (

@@ -67,6 +67,7 @@ def test_broken_quotes_cost_no_other_record_and_no_split(spark, tmp_path, size):
     lines = {n: f"""{n},"{name.replace('"', '""')}",123""" for n, name in names.items()}
     lines |= {n: f"{n},{names[n]},123" for n in range(100, 400)}
     broken = {5: '5,"Ana,123', 99: '0,"cut', 400: '400,Ana 12" x,123', 499: '0,"cut', 1000: '"'}
+    broken |= {200: '200,"Ana,123', 300: '300,Ana 12",123'}
     text = "\r\n".join(["idpessoa,descNome,numcpf", *(lines | broken).values()])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}), size():
         records = read_records(spark, write_files(tmp_path, {"feed.csv": text}), COLUMNS)
