@@ -56,7 +56,7 @@ def test_the_smallest_of_the_nearest_sources_is_named(spark, tiny_hot_keys):
     sources = [9, 5, 700]
     memberships = [
         *chain([9, 1, 2, 3, 5], first_key=10),
-        *chain([2, *range(100, 400)], first_key=1000),
+        *chain([2, *range(100, 150)], first_key=1000),
         *chain([9, *range(500, 520), 120], first_key=2000),
         *((member, 1) for member in (1, *range(20, 40))),
         *chain([800, 801], first_key=2),
