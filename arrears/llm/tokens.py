@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 ID_BYTES = 4
-# What one Python worker remembers: about 150 MB.
-CACHED_WORDS = 1_000_000
+# What one Python worker remembers: about 100 MB.
+CACHED_WORDS = 650_000
 LONGEST_CACHED_WORD = 48
 
 Encoder = Callable[[bytes], bytes]
@@ -25,8 +26,9 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 class Vocabulary:
     """A tokenizer file at a ``path`` that every executor has, and the id that ends a document.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each different
-    word is then tokenised once by a worker, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that lower-cases, drops white space and parts letters from
+    punctuation. Workers then remember the ids of common words and give plain ones straight to the
+    model, which has the same result several times faster.
     """
 
     path: str
@@ -35,17 +37,24 @@ class Vocabulary:
 
 
 class _WordCache(dict):
-    """The ids of words seen so far. When full it forgets the later half, which are the rarer."""
+    """The ids of words seen so far. When full it forgets the latest, which are the rarest."""
 
-    def __init__(self, encode: Encoder):
+    def __init__(self, encode: Encoder, model: Model):
         super().__init__()
-        self._encode = encode
+        self._encode, self._split_word = encode, model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():
+            ids = id_bytes([token.id for token in self._split_word(word.decode())])
+        elif word.isalpha():
+            ids = self[word.lower()]
+        elif word[:-1].isalpha() and word[-1] in b".,;:!?":
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self._encode(word)
         if len(self) >= CACHED_WORDS:
-            for _ in range(len(self) // 2):
+            for _ in range(len(self) // 4):
                 self.popitem()
-        ids = self._encode(word)
         if len(word) <= LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
@@ -67,7 +76,9 @@ def encoder(vocabulary: Vocabulary) -> Encoder:
 
     if not vocabulary.by_word:
         return encode
-    by_word, probe = _WordCache(encode).encode, b" It's one\ttext,\n\nin  2 lines. "
+    by_word = _WordCache(encode, tokenizer.model).encode
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = " ".join([" It's ONE\tText,\n\nin  2 lines. So; see: why? Oh!", *added]).encode()
     if by_word(probe) != encode(probe):
-        raise ValueError(f"{vocabulary.path} depends on white space, so it cannot go by word")
+        raise ValueError(f"{vocabulary.path} needs case or white space, so it cannot go by word")
     return by_word

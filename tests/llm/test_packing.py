@@ -24,7 +24,7 @@ def ids_of():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(pieces=st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)))
+@given(pieces=st.lists(st.sampled_from(TRICKY) | st.text(max_size=3) | st.text("aBst .,?'")))
 def test_going_by_word_gives_the_tokenizers_own_ids(ids_of, pieces):
     text = "".join(pieces)
     assert tokens.encoder(recipe.vocabulary())(text.encode()) == tokens.id_bytes(ids_of(text))
