@@ -9,7 +9,7 @@ from arrears.operators.projection import named
 from arrears.operators.skew import hot_keys, lookup_join
 from arrears.sources.scratch import materialize
 
-# The size of the filter in ``split_by_ids``: at most two million words of 64 bits.
+# The size of the filter in ``mark_ids``: at most two million words of 64 bits.
 FILTER_BITS = 1 << 27
 
 
@@ -24,18 +24,27 @@ def unboxed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*(fields | dict(zip(map(str.lower, columns), named(columns)))).values())
 
 
-def split_by_ids(df: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be among those of ``ids``, and the rows whose key surely is not.
+def mark_ids(df: DataFrame, ids: DataFrame, key: str, mark: str) -> DataFrame:
+    """Add ``mark``: true for every row whose ``key`` is among those of ``ids``, and for few others.
 
-    Only the first need to be shuffled for a join. The test is a Bloom filter of fixed size with
-    one hash, so very many ids fill it and cost a larger shuffle, but never a larger broadcast.
+    The test is a Bloom filter of fixed size with one hash, so very many ids fill it and mark more
+    rows, but never cost a larger broadcast. A null key is not marked.
     """
     word = F.expr(f"pmod(xxhash64({key}), {FILTER_BITS}) div 64")
     bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}), 64)))")
-    marks = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = df.join(F.broadcast(marks), word == F.col("_word"), "left")
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     listed = F.col(key).isNotNull() & (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
-    return marked.where(listed).select(df.columns), marked.where(~listed).select(df.columns)
+    probed = df.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.select(*df.columns, listed.alias(mark))
+
+
+def split_by_ids(df: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among those of ``ids``, and the rows whose key surely is not.
+
+    Only the first need to be shuffled for a join.
+    """
+    marked = mark_ids(df, ids, key, "_listed")
+    return marked.where("_listed").drop("_listed"), marked.where("NOT _listed").drop("_listed")
 
 
 def join_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.columns import utf8
-from arrears.llm.frames import boxed, join_totals, split_by_ids, unboxed
+from arrears.llm.frames import boxed, join_totals, mark_ids, split_by_ids, unboxed
 from arrears.llm.jaccard import jaccard_links
 from arrears.llm.minhash import Banding, HashedWords
 from arrears.llm.shipping import ship_library
@@ -34,7 +34,10 @@ from arrears.operators.skew import hot_keys, lookup_join, with_group_totals
 from arrears.parallel import run_together
 from arrears.sources.scratch import materialize
 
-_SIGNED = "is_paragraph boolean, doc_id bigint, start int, end int, id bigint, bands array<bigint>"
+_TEXT = ["doc_id", "version"]
+_SPAN = [*_TEXT, "start", "end"]
+_SIGNED = """is_paragraph boolean, doc_id bigint, version bigint, start int, end int,
+    id bigint, bands array<bigint>"""
 _BYTES_AT_ONCE = 1 << 19
 
 
@@ -64,6 +67,19 @@ class Repeats:
         return max(1, self.least_words * 2 // 5)
 
 
+def _versioned(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``doc_id``, its ``text`` as bytes, and that text's ``version``.
+
+    The version tells apart the texts under one id. Where an id surely has only one row it is 0,
+    which takes next to no room in a shuffle.
+    """
+    rows = boxed(docs, doc_id=F.col("doc_id").cast("bigint"), text=utf8("text"))
+    shared_ids = materialize(rows.groupBy("doc_id").count().where("count > 1"))
+    return mark_ids(rows, shared_ids, "doc_id", "is_shared").selectExpr(
+        "row", "doc_id", "text", "if(is_shared, xxhash64(text), 0) AS version"
+    )
+
+
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, HashedWords]]:
     """The rows in slices whose texts fit a CPU's cache, each with its words."""
     for batch in batches:
@@ -92,7 +108,7 @@ def _sign(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.Re
             yield pa.record_batch(
                 {
                     "is_paragraph": np.full(len(starts), is_paragraph),
-                    "doc_id": docs["doc_id"].take(owners),
+                    **{name: docs[name].take(owners) for name in _TEXT},
                     "start": (starts - words.text_bounds[owners]).astype(np.int32),
                     "end": (ends - words.text_bounds[owners]).astype(np.int32),
                     "id": words.digests(starts, ends).view(np.int64),
@@ -112,7 +128,7 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("members").alias("centrality"))
     )
-    holders = paragraphs.groupBy("id").agg(F.expr("min(struct(doc_id, start, end)) AS place"))
+    holders = paragraphs.groupBy("id").agg(F.min(F.struct(*_SPAN)).alias("place"))
     return materialize(buckets.join(holders, "id").selectExpr("* EXCEPT (place)", "place.*"))
 
 
@@ -121,7 +137,7 @@ def _colliding_stretches(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The latter are the first holders of stretches that share their band with different ones.
     """
-    rows = stretches.selectExpr("doc_id", "start", "end", "id", "bands[0] AS band")
+    rows = stretches.selectExpr(*_SPAN, "id", "bands[0] AS band")
     totals = {
         "earliest": F.min("doc_id"),
         "latest": F.max("doc_id"),
@@ -131,14 +147,12 @@ def _colliding_stretches(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = materialize(
         with_group_totals(rows, "band", hot_keys(rows, "band"), **totals)
         .where("earliest < latest")
-        .selectExpr(
-            "doc_id", "start", "end", "struct(band, id) AS content", "least < greatest AS varies"
-        )
+        .selectExpr(*_SPAN, "struct(band, id) AS content", "least < greatest AS varies")
     )
     judged = materialize(
         join_totals(shared, "content", "doc_id", holder=F.min("doc_id"))
         .where("doc_id > holder OR varies")
-        .selectExpr("doc_id", "start", "end", "if(doc_id = holder, content.band, NULL) AS band")
+        .selectExpr(*_SPAN, "if(doc_id = holder, content.band, NULL) AS band")
     )
     return judged.where("band IS NULL").drop("band"), judged.where("band IS NOT NULL")
 
@@ -155,10 +169,10 @@ def _with_shingles(texts: DataFrame, passages: DataFrame) -> DataFrame:
             shingles = words.shingles(first + start, np.minimum(first + end, last), width)
             yield wanted.append_column("shingles", _hash_lists(*shingles))
 
-    wanted = passages.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    wanted = passages.groupBy(*_TEXT).agg(F.collect_list(F.struct("*")).alias("wanted"))
     concerned, _ = split_by_ids(texts, passages, "doc_id")
     schema = passages.withColumn("shingles", F.lit(None).cast("array<bigint>")).schema.toNullable()
-    return concerned.join(wanted, "doc_id").mapInArrow(fetch, schema)
+    return concerned.join(wanted, _TEXT).mapInArrow(fetch, schema)
 
 
 def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, similarity: float) -> DataFrame:
@@ -166,49 +180,40 @@ def _later_paragraphs(paragraphs: DataFrame, colliding: DataFrame, similarity: f
     elements = F.array_distinct("shingles").alias("elements")
     links = jaccard_links(colliding.select("id", "buckets", "centrality", elements), similarity)
     clusters = materialize(connected_components(links).toDF("id", "component"))
-    places, hot = paragraphs.select("id", "doc_id", "start", "end"), hot_keys(paragraphs, "id")
+    places, hot = paragraphs.select("id", *_SPAN), hot_keys(paragraphs, "id")
     members = materialize(lookup_join(places, clusters, "id", "inner", hot=hot, spread_by="doc_id"))
     judged = join_totals(members, "component", "doc_id", keeper=F.min("doc_id"))
-    return judged.where("doc_id > keeper").select("doc_id", "start", "end")
+    return judged.where("doc_id > keeper").select(*_SPAN)
 
 
 def _later_windows(colliding: DataFrame, width: int) -> DataFrame:
     """The windows of the stretches that an earlier document has too."""
-    windows = colliding.selectExpr("doc_id", "start", "band", "posexplode(shingles)").selectExpr(
-        "doc_id", "start + pos AS start", "struct(col, band) AS content"
+    windows = colliding.selectExpr(*_TEXT, "start", "band", "posexplode(shingles)").selectExpr(
+        *_TEXT, "start + pos AS start", "struct(col, band) AS content"
     )
     hot = hot_keys(windows, "content")
     judged = with_group_totals(windows, "content", hot, holder=F.min("doc_id"))
     later = judged.where("doc_id > holder")
-    return materialize(later.selectExpr("doc_id", "start", f"start + {width:d} AS end"))
+    return materialize(later.selectExpr(*_TEXT, "start", f"start + {width:d} AS end"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Join the spans of a document that overlap or touch."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    """Join the spans of a text that overlap or touch."""
+    in_order = Window.partitionBy(*_TEXT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "span")
+        .groupBy(*_TEXT, "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("span")
     )
 
 
-def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """What documents repeat from any with a smaller id: ``doc_id``, ``start`` and ``end``.
-
-    Spans count words from 0, leave out their end, and neither overlap nor touch. What a document
-    repeats only from itself is not listed.
-
-    Null, empty and short texts have no spans, and rows without an id take no part. An id names
-    one text, so rows that share it are taken as copies. Other columns are not read.
-    """
-    spark = docs.sparkSession
+def _find_spans(versioned: DataFrame, repeats: Repeats) -> DataFrame:
+    spark = versioned.sparkSession
     ship_library(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    texts = texts.where("doc_id IS NOT NULL")
+    texts = versioned.select(*_TEXT, "text").where("doc_id IS NOT NULL")
     signed = materialize(texts.mapInArrow(partial(_sign, repeats=repeats), _SIGNED))
     paragraphs = signed.where("is_paragraph")
     similar, (copied, overlapping) = run_together(
@@ -229,6 +234,19 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     return _merged(union_all([copied, *verified]))
 
 
+def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+    """What documents repeat from any with a smaller id, as a ``start`` and ``end`` in ``doc_id``.
+
+    Spans count words from 0, leave out their end, and neither overlap nor touch. What a document
+    repeats only from itself is not listed.
+
+    Null, empty and short texts have no spans, and rows without an id take no part. Different texts
+    under one id tie, so neither repeats the other. Each has its own spans, whose ``version`` is the
+    text's ``xxhash64``; 0 stands for an id's only text. Other columns are not read.
+    """
+    return _find_spans(_versioned(docs), repeats)
+
+
 def cut_words(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
     """The text without the words of the sorted spans.
 
@@ -260,21 +278,22 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
         spans = map(zip, starts.to_pylist(), ends.to_pylist())
         return pa.array(map(cut_words, texts.to_pylist(), spans), texts.type)
 
+    rows = _versioned(docs)
     cuts = materialize(
-        repeated_spans(docs, repeats)
-        .groupBy("doc_id")
+        _find_spans(rows, repeats)
+        .groupBy(*_TEXT)
         .agg(
             F.expr("sort_array(collect_list(struct(start, end))) AS spans"),
             F.expr("sum(end - start) AS words"),
         )
     )
-    concerned, others = split_by_ids(boxed(docs, doc_id=F.expr("bigint(doc_id)")), cuts, "doc_id")
+    concerned, others = split_by_ids(rows.drop("text"), cuts, "doc_id")
     spans = F.coalesce("spans", F.array())
     rest = cut(utf8("row.text"), spans["start"], spans["end"])
-    shortened = concerned.join(cuts, "doc_id", "left").withColumn("rest", rest)
+    shortened = concerned.join(cuts, _TEXT, "left").withColumn("rest", rest)
     return unboxed(
         union_all([shortened, others]),
-        text=F.expr("if(spans IS NULL OR row.text IS NULL, row.text, string(rest))"),
+        text=F.expr("if(spans IS NULL, row.text, string(rest))"),
         removed_spans=F.size(spans),
         removed_words=F.coalesce("words", F.lit(0)),
     )

@@ -8,8 +8,9 @@ import pytest
 
 from arrears.llm import jaccard
 from arrears.llm.minhash import Banding, HashedWords
-from arrears.llm.passages import cut_words, remove_repeated_passages
+from arrears.llm.passages import cut_words, remove_repeated_passages, repeated_spans
 from arrears.sources.scratch import materialize
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose
 
 
@@ -110,3 +111,22 @@ def test_exactly_the_repeated_words_go(spark, tiny_hot_keys):
     for row in (row for row in rows if row.doc_id):
         assert (row.text or "").encode().split() == expected[row.doc_id]
         assert row.removed_words == len(encoded[row.doc_id].split()) - len(expected[row.doc_id])
+
+
+def test_texts_under_one_id_each_lose_only_their_own_repeats(spark):
+    passage, paragraph, tied = prose(1, 60), prose(2, 96), prose(3, 70)
+    rests = {
+        f"{passage} {prose(10, 90)}": prose(10, 90),
+        f"{prose(11, 20)}\n{edited(paragraph, [30, 65], 'x')}": prose(11, 20),
+        **{clean: clean for clean in (prose(12, 200), tied, f"{tied} more", "short", None)},
+    }
+    first = (1, f"{passage}\n{paragraph}")
+    cut = remove_repeated_passages(documents(spark, [first, *((2, text) for text in rests)]))
+    expected = [first, *((2, rest) for rest in rests.values())]
+    assert_same_rows(rows_of(cut.select("doc_id", "text")), expected)
+
+
+def test_spans_count_words_and_join_where_they_touch(spark):
+    one, other = prose(1, 60), prose(2, 50)
+    docs = documents(spark, [(1, one), (2, other), (3, f"a b c {one} {other} d")])
+    assert repeated_spans(docs).collect() == [(3, 0, 3, 113)]
