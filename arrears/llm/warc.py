@@ -33,7 +33,7 @@ from arrears.llm.columns import utf8
 from arrears.llm.frames import split_by_ids
 from arrears.llm.seekable import SeekableFile, seek_table
 from arrears.llm.shipping import ship_library
-from arrears.operators.dedup import keep_first, union_all
+from arrears.operators.dedup import union_all
 from arrears.operators.sizing import shuffle_width
 from arrears.operators.skew import hot_keys, lookup_join
 from arrears.sources.files import Folder
@@ -42,7 +42,6 @@ from arrears.sources.scratch import materialize
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
 
-_RECORD_ID = "<urn:x-page:{}>"
 _INDEX = pa.schema(
     {
         "record_id": pa.string(),
@@ -92,29 +91,37 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
 
 
-def _page_id(record_id: str) -> int:
-    return int(record_id.rstrip(">").rpartition(":")[2])
+def _record_id(page_id: int | None, digest: str) -> str:
+    """The digest is part of the name, so a revisit finds its payload even if pages share an id."""
+    return f"<urn:x-page:{'' if page_id is None else page_id}:{digest}>"
 
 
-def format_record(page: dict, date: str) -> bytes:
-    """A response record, or a revisit record, which has the HTTP header but not the payload."""
+def _page_id(record_id: str) -> int | None:
+    number = record_id.split(":")[2]
+    return int(number) if number else None
+
+
+def format_record(page: dict, date: str) -> tuple[str, bytes]:
+    """A record's identifier and bytes. A revisit has the HTTP header but not the payload."""
     payload, is_revisit = page["payload"], page["refers_to"] is not None
+    digest = _digest(payload)
+    record_id = _record_id(page["page_id"], digest)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if is_revisit else payload)
     url = re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or NO_URL)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _RECORD_ID.format(page["page_id"]),
+        "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": url,
-        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
     if is_revisit:
         fields["WARC-Profile"] = REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _RECORD_ID.format(page["refers_to"])
-    return _head("WARC/1.1", fields) + block + b"\r\n\r\n"
+        fields["WARC-Refers-To"] = _record_id(page["refers_to"], digest)
+    return record_id, _head("WARC/1.1", fields) + block + b"\r\n\r\n"
 
 
 def parse_record(record: bytes) -> dict:
@@ -149,8 +156,8 @@ def _frames(pages: Iterable[dict], date: str, frame_bytes: int) -> Iterator[tupl
     """The content of each frame with its records' places. A record is never split."""
     content, places = bytearray(), []
     for page in pages:
-        record, page_id = format_record(page, date), page["page_id"]
-        names = {"record_id": _RECORD_ID.format(page_id), "page_id": page_id}
+        record_id, record = format_record(page, date)
+        names = {"record_id": record_id, "page_id": page["page_id"]}
         places.append({**names, "offset": len(content), "length": len(record)})
         content += record
         if len(content) >= frame_bytes:
@@ -191,34 +198,24 @@ def _read_bundles(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Re
 
 
 def _with_originals(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
-    """One row per page, with ``refers_to`` if another holds its payload.
+    """Add ``refers_to`` to each page whose payload another holds.
 
     Equal payloads are found by their digests alone. Only pages that this concerns are shuffled.
     """
-    digest = F.unhex(F.sha2("payload", 256))
-    contents = F.struct(digest.alias("digest"), F.length("payload").alias("bytes"))
-    digests = materialize(
-        pages.select("page_id", contents.alias("contents"))
-        .repartition("page_id")
-        .groupBy("page_id")
-        .agg(F.min("contents").alias("contents"), F.count("*").alias("rows"))
-        .select("page_id", "rows", "contents.*")
-    )
+    may_revisit = F.length("payload") >= revisit_from_bytes
+    digested = pages.withColumn("digest", F.when(may_revisit, F.unhex(F.sha2("payload", 256))))
+    digests = materialize(digested.select("page_id", "digest"))
     originals = materialize(
-        digests.where(F.col("bytes") >= revisit_from_bytes)
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("holders"))
+        digests.groupBy("digest")
+        .agg(F.max("page_id").alias("original"), F.count("digest").alias("holders"))
         .where("holders > 1")
+        .drop("holders")
     )
+    concerned, others = split_by_ids(digested, originals, "digest")
     hot = hot_keys(digests, "digest")
-    special = materialize(
-        lookup_join(digests, originals, "digest", "left", hot=hot, spread_by="page_id")
-        .where("original <> page_id OR rows > 1")
-        .selectExpr("page_id", "nullif(original, page_id) AS refers_to")
-    )
-    concerned, others = split_by_ids(pages, special, "page_id")
-    once = keep_first(concerned.withColumn("digest", digest), ["page_id"], ["digest", "url"])
-    return union_all([others, once.drop("digest").join(special, "page_id", "left")])
+    copies = lookup_join(concerned, originals, "digest", "left", hot=hot, spread_by="page_id")
+    refers_to = F.nullif("original", "page_id").alias("refers_to")
+    return union_all([others, copies]).select(*pages.columns, refers_to)
 
 
 def write_archive(
@@ -228,21 +225,22 @@ def write_archive(
     captured_at: datetime | None = None,
     bundling: Bundling = Bundling(),
 ) -> None:
-    """Write one record for each ``page_id``, with its ``url`` and ``html``, to a new archive.
+    """Write one record for each row of ``page_id``, ``url`` and ``html`` to a new archive.
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, that with the largest id is
     the response, and the others are revisits that refer to it. All are dated ``captured_at``, by
     default now. An archive that exists is never touched: writing to it is an error.
 
     Null html is an empty payload, a null or empty URL is ``NO_URL``, and white space in a URL is
-    percent-encoded. A row without an id cannot be addressed and gets no record; rows that share
-    one get a single record. Other columns are not read. No rows give an empty archive.
+    percent-encoded. No row is left out: a null id counts as the smallest, and rows with the same id
+    and payload get records of the same type and identifier. Other columns are not read. No rows
+    give an empty archive.
     """
     ship_library(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("bigint"), "url", utf8("html").alias("payload"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     uri = _bundles_uri(pages.sparkSession, archive)
-    records = _with_originals(rows.where("page_id IS NOT NULL"), revisit_from_bytes)
+    records = _with_originals(rows, revisit_from_bytes)
     write = partial(_write_bundles, uri=uri, date=date, bundling=bundling)
     records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{archive}/index")
 

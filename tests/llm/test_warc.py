@@ -18,6 +18,9 @@ SMALL = warc.Bundling(frame_bytes=2_000, bundle_bytes=3_000)
 HTML = {n: f"<p>{prose(n, 40)}</p>" for n in range(60)}
 HTML |= dict.fromkeys(range(100, 130), "<p>hot</p>")
 HTML |= {-1: None, 200: "", 201: "é\r\n\r\nWARC/1.1\r\n\0", 202: prose(0, 50_000)}
+# Besides those: repeated rows, other payloads under a used id, and rows without an id.
+PAGES = [*HTML.items(), (0, HTML[0]), (110, HTML[110]), (1, "<p>newer</p>"), (129, HTML[2])]
+PAGES += [(None, "no id"), (None, "no id"), (None, HTML[3])]
 
 
 def url_of(page_id):
@@ -34,18 +37,17 @@ def read_back(spark, archive, wanted="true"):
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    rows = [(n, url_of(n), html) for n, html in HTML.items()]
+    rows = [(n, url_of(n), html) for n, html in PAGES]
     folder = tmp_path_factory.mktemp("pages") / "an archive"
-    pages = frame(spark, [*rows, rows[0], rows[70], (None, None, "no id")], SCHEMA)
-    warc.write_archive(pages, str(folder), bundling=SMALL)
+    warc.write_archive(frame(spark, rows, SCHEMA), str(folder), bundling=SMALL)
     return folder
 
 
 def test_every_page_comes_back_and_copies_refer_to_the_last(spark, archive):
-    holders = {html or "": n for n, html in sorted(HTML.items())}
-    expected = []
-    for n, html in HTML.items():
-        payload, holder = (html or "").encode(), holders[html or ""]
+    in_order = sorted((n, html or "") for n, html in PAGES if n is not None)
+    holders, expected = {html: n for n, html in in_order}, []
+    for n, html in PAGES:
+        payload, holder = (html or "").encode(), holders.get(html or "")
         kind, body = (("response", None), payload) if holder == n else (("revisit", holder), None)
         expected.append((n, url_of(n), *kind, len(payload), digest_of(payload), body))
     assert_same_rows(rows_of(read_back(spark, archive)), expected)
@@ -79,11 +81,21 @@ def test_a_lookup_reads_only_its_own_frame(spark, tmp_path):
 
 def test_a_changed_payload_is_noticed():
     page = {"page_id": 1, "url": None, "payload": b"original", "refers_to": None}
-    record = warc.format_record(page, "2020-01-01T00:00:00Z")
+    _, record = warc.format_record(page, "2020-01-01T00:00:00Z")
     with pytest.raises(ValueError, match="damaged"):
         warc.parse_record(record.replace(b"original", b"tampered"))
 
 
+def test_a_revisit_names_the_one_record_that_has_its_payload():
+    def record_of(page_id, payload, refers_to=None):
+        page = {"page_id": page_id, "url": None, "payload": payload, "refers_to": refers_to}
+        return warc.format_record(page, "2020-01-01T00:00:00Z")
+
+    (meant, _), (namesake, _) = record_of(2, b"old"), record_of(2, b"new")
+    assert meant != namesake
+    assert f"WARC-Refers-To: {meant}\r\n".encode() in record_of(1, b"old", refers_to=2)[1]
+
+
 def test_an_archive_may_be_empty_and_is_never_overwritten(spark, tmp_path):
     warc.write_archive(frame(spark, [], SCHEMA), str(tmp_path))
     with pytest.raises(AnalysisException, match="already exists"):
