@@ -10,7 +10,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -42,18 +42,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``.
-
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
-    ``component_id`` is the smallest id that any chain of links reaches.
-
-    Null and wordless texts have the fingerprint 0 and link like any other. Repeated rows are
-    answered alike. A null id links but names no group, so a group of nothing else has a null
-    ``component_id``. Other columns are not read, and no rows give no rows.
-    """
+def _grouped(docs: DataFrame, name: Column, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``name`` and ``fingerprint``, and as ``leader`` the least name in its group."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
@@ -63,38 +53,59 @@ def near_duplicate_groups(
 
     ship_library(docs.sparkSession)
     printed = materialize(
-        docs.select(F.col("doc_id").cast("bigint"), fingerprints(utf8("text")).alias("fingerprint"))
+        docs.select(name.alias("name"), fingerprints(utf8("text")).alias("fingerprint"))
     )
     prints, count = materialize_counted(
-        printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+        printed.groupBy("fingerprint").agg(F.min("name").alias("first"))
     )
     components = connected_components(hamming_links(prints, count, max_distance))
     linked = materialize(prints.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    smallest = join_totals(linked, "component", "fingerprint", smallest=F.min("first_id"))
-    names = materialize(
-        prints.join(smallest.select("fingerprint", "smallest"), "fingerprint", "left").selectExpr(
-            "fingerprint", "coalesce(smallest, first_id) AS component_id"
+    smallest = join_totals(linked, "component", "fingerprint", smallest=F.min("first"))
+    leaders = materialize(
+        prints.join(smallest.select("fingerprint", "smallest"), "fingerprint", "left").select(
+            "fingerprint", F.coalesce("smallest", "first").alias("leader")
         )
     )
     hot = hot_keys(printed, "fingerprint")
-    named = lookup_join(printed, names, "fingerprint", "inner", hot=hot, spread_by="doc_id")
-    return named.select("doc_id", "fingerprint", "component_id")
+    return lookup_join(printed, leaders, "fingerprint", "inner", hot=hot, spread_by="name")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``.
+
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
+    ``component_id`` is the smallest id that any chain of links reaches.
+
+    Null and wordless texts have the fingerprint 0 and link like any other. Repeated rows are
+    answered alike. A null id links but names no group, so a group of nothing else has a null
+    ``component_id``. Other columns are not read, and no rows give no rows.
+    """
+    groups = _grouped(docs, F.col("doc_id").cast("bigint"), shingle_words, max_distance)
+    return groups.selectExpr("name AS doc_id", "fingerprint", "leader AS component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``: that with the smallest id.
+    """Keep exactly one row of each of the ``near_duplicate_groups``: that with the smallest id.
 
-    Of rows that share an id at most one stays, and rows without an id all stay.
+    A row is known by its id and its text, so different texts under one id are judged apart. A null
+    id counts as the largest, and a tie goes to the text with the smaller ``xxhash64``. Of repeated
+    rows one stays. All columns are kept as they are, and no rows give no rows.
     """
+    name = F.struct(
+        F.isnull("doc_id").alias("lacks_id"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("content"),
+    )
     contested = materialize(
-        near_duplicate_groups(docs, shingle_words, max_distance)
-        .groupBy("doc_id")
-        .agg(F.expr("any(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
+        _grouped(docs, name, shingle_words, max_distance)
+        .groupBy("name")
+        .agg(F.expr("any(name = leader) AS stays"), F.count("*").alias("rows"))
         .where("NOT stays OR rows > 1")
     )
-    rows = boxed(docs, doc_id=F.col("doc_id").cast("bigint"), content=F.xxhash64("text"))
-    concerned, others = split_by_ids(rows, contested, "doc_id")
-    once = keep_first(concerned, ["doc_id"], ["content"])
-    return unboxed(union_all([others, once.join(contested.where("NOT stays"), "doc_id", "anti")]))
+    concerned, others = split_by_ids(boxed(docs, name=name), contested, "name")
+    once = keep_first(concerned, ["name"], ["name"])
+    return unboxed(union_all([others, once.join(contested.where("NOT stays"), "name", "anti")]))

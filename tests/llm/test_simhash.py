@@ -82,6 +82,14 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(rows_of(kept.select("doc_id")), [(3,), (6,), (7,), (None,), (None,)])
 
 
+def test_groups_go_by_text_where_ids_are_shared_or_missing(spark, tiny_hot_keys):
+    first, second, third, fourth, fifth = (prose(seed, 99) for seed in range(5))
+    staying = [(1, first), (1, second), (2, third), (None, fourth), (None, fifth)]
+    leaving = [(2, first), (2, second), (None, third), *[(None, fourth)] * 9]
+    kept = simhash.drop_near_duplicates(documents(spark, staying + leaving))
+    assert_same_rows(rows_of(kept.select("doc_id", "text")), staying)
+
+
 def test_no_rows_give_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
 
