@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.llm.shipping import ship_library
+from arrears.llm.shipping import prepare_workers
 from arrears.operators.dedup import union_all
 from arrears.operators.skew import hot_keys, lookup_join
 from arrears.sources.scratch import materialize
@@ -206,7 +206,7 @@ def hamming_links(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be at least 0 and below {BITS}")
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     prints = prints.select("fingerprint")
     parts = parts or min(max_distance + 1, max(2, BITS // max(rows.bit_length(), 1)))
     partitions = plan_partitions(prints, rows, max_distance, parts)

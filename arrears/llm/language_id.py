@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.columns import utf8
 from arrears.llm.frames import boxed, unboxed
-from arrears.llm.shipping import ship_library
+from arrears.llm.shipping import prepare_workers
 from arrears.operators.sizing import broadcast_if_small
 from arrears.sources.scratch import materialize
 
@@ -195,7 +195,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. A tie goes to the language that sorts first. Every row is answered, repeated
     ones alike. Columns with the two new names are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     answer = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
     @F.arrow_udf("lang_pred string, score double")

@@ -12,18 +12,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.columns import let, utf8
-from arrears.llm.shipping import ship_library
+from arrears.llm.shipping import prepare_workers
 from arrears.llm.tokens import ID_BYTES, Vocabulary, encoder, id_bytes
 from arrears.operators.sizing import broadcast_if_small
 from arrears.sources.scratch import materialize
 
 _TOKENISED = "doc_id bigint, ids binary, doc_tokens bigint, part int, before bigint"
-_DOCUMENTS_AT_ONCE = 512
 
 
 def _tokenise(
@@ -32,21 +32,19 @@ def _tokenise(
     """Each document's ids, with its partition and the tokens ``before`` it there."""
     encode, end = encoder(vocabulary), id_bytes([vocabulary.end_id])
     part, so_far = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for first in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
-            docs = batch.slice(first, _DOCUMENTS_AT_ONCE)
-            ids = [encode(text) + end for text in docs["text"].to_pylist()]
-            counts = np.fromiter(map(len, ids), np.int64) // ID_BYTES
-            yield pa.record_batch(
-                {
-                    "doc_id": docs["doc_id"],
-                    "ids": pa.array(ids, docs["text"].type),
-                    "doc_tokens": counts,
-                    "part": np.full(len(ids), part, np.int32),
-                    "before": so_far + counts.cumsum() - counts,
-                }
-            )
-            so_far += counts.sum()
+    for docs in batches:
+        ids = pc.binary_join_element_wise(encode(docs["text"].cast(pa.binary())), end, b"")
+        counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "ids": ids.cast(docs["text"].type),
+                "doc_tokens": counts,
+                "part": np.full(len(ids), part, np.int32),
+                "before": so_far + counts.cumsum() - counts,
+            }
+        )
+        so_far += counts.sum()
 
 
 def _pieces(ids: Column, first: Column, tokens: Column, window: int) -> Column:
@@ -82,7 +80,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, sequence_tokens: int) -> DataF
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence must hold at least one token")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     tokenised = materialize(texts.mapInArrow(partial(_tokenise, vocabulary=vocabulary), _TOKENISED))
     # This window has one row for each task of the first pass.

@@ -27,7 +27,7 @@ from arrears.llm.columns import utf8
 from arrears.llm.frames import boxed, join_totals, mark_ids, split_by_ids, unboxed
 from arrears.llm.jaccard import jaccard_links
 from arrears.llm.minhash import Banding, HashedWords
-from arrears.llm.shipping import ship_library
+from arrears.llm.shipping import prepare_workers
 from arrears.operators.dedup import union_all
 from arrears.operators.graph import connected_components
 from arrears.operators.skew import hot_keys, lookup_join, with_group_totals
@@ -212,7 +212,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _find_spans(versioned: DataFrame, repeats: Repeats) -> DataFrame:
     spark = versioned.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = versioned.select(*_TEXT, "text").where("doc_id IS NOT NULL")
     signed = materialize(texts.mapInArrow(partial(_sign, repeats=repeats), _SIGNED))
     paragraphs = signed.where("is_paragraph")

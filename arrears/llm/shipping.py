@@ -1,4 +1,4 @@
-"""Making this library importable in Python workers, however the application was started."""
+"""Making Python workers ready for this library, however the application was started."""
 
 from __future__ import annotations
 
@@ -14,9 +14,20 @@ import arrears
 from arrears.sources.files import Folder
 from arrears.sources.scratch import scratch_path
 
+# A worker holds several copies of a batch, outside the heap. Spark's own bound is 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the library, and feed them small batches unless the session has chosen."""
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, by way of the shared folder.
 
     A library that was itself imported from an archive came through ``--py-files``, and is there.

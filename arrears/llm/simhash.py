@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from arrears.llm.columns import utf8
 from arrears.llm.frames import boxed, join_totals, split_by_ids, unboxed
 from arrears.llm.hamming import BITS, hamming_links
-from arrears.llm.shipping import ship_library
+from arrears.llm.shipping import prepare_workers
 from arrears.operators.dedup import keep_first, union_all
 from arrears.operators.graph import connected_components
 from arrears.operators.skew import hot_keys, lookup_join
@@ -51,7 +51,7 @@ def _grouped(docs: DataFrame, name: Column, shingle_words: int, max_distance: in
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     printed = materialize(
         docs.select(name.alias("name"), fingerprints(utf8("text")).alias("fingerprint"))
     )

@@ -6,16 +6,22 @@ import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from string import ascii_letters
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 ID_BYTES = 4
-# What one Python worker remembers: about 100 MB.
+# What one Python worker remembers: about 20 MB.
 CACHED_WORDS = 650_000
 LONGEST_CACHED_WORD = 48
 
-Encoder = Callable[[bytes], bytes]
+_PUNCTUATION = ".,;:!?"
+
+Encoder = Callable[[pa.BinaryArray], pa.BinaryArray]
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -36,36 +42,56 @@ class Vocabulary:
     by_word: bool = False
 
 
-class _WordCache(dict):
-    """The ids of words seen so far. When full it forgets the latest, which are the rarest."""
+class _WordTable:
+    """The ids of words seen so far. When full it forgets the latest, which are the rarest.
 
-    def __init__(self, encode: Encoder, model: Model):
-        super().__init__()
-        self._encode, self._split_word = encode, model.tokenize
+    They lie in Arrow columns, which take a fifth of the room of a dictionary of Python objects.
+    """
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = id_bytes([token.id for token in self._split_word(word.decode())])
-        elif word.isalpha():
-            ids = self[word.lower()]
-        elif word[:-1].isalpha() and word[-1] in b".,;:!?":
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self._encode(word)
-        if len(self) >= CACHED_WORDS:
-            for _ in range(len(self) // 4):
-                self.popitem()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
+    def __init__(self, encode: Callable[[bytes], bytes], model: Model):
+        self._encode, self._split_word = encode, model.tokenize
+        self.known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return id_bytes([token.id for token in self._split_word(word.decode())])
+        return self._encode(word)
+
+    def _learn(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        ids = pa.array(list(map(self._encode_word, words.to_pylist())), pa.binary())
+        is_short = pc.less_equal(pc.binary_length(words), LONGEST_CACHED_WORD)
+        learned = pa.table({"word": words, "ids": ids}).filter(is_short)
+        if len(self.known) >= CACHED_WORDS:
+            self.known = self.known[: CACHED_WORDS * 3 // 4]
+        self.known = pa.concat_tables([self.known, learned])[:CACHED_WORDS].combine_chunks()
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        coded = words.view(pa.binary()).dictionary_encode()
+        # The known words probe a hash table of the wanted ones, which are far fewer.
+        places = pc.index_in(self.known["word"], coded.dictionary)
+        seen, seen_ids = places.drop_null().to_numpy(), self.known["ids"].filter(places.is_valid())
+        unseen = np.delete(np.arange(len(coded.dictionary)), seen)
+        ids = pa.concat_arrays([*seen_ids.chunks, self._learn(coded.dictionary.take(unseen))])
+        return ids.take(np.argsort(np.r_[seen, unseen])[coded.indices.to_numpy()])
+
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """Each text's ids. A plain word is looked up in lower case, apart from its punctuation."""
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        stems = pc.ascii_rtrim(words, _PUNCTUATION)
+        is_plain = pc.ascii_is_alpha(stems)
+        heads = pc.if_else(is_plain, pc.ascii_lower(stems), words)
+        tails = pc.if_else(is_plain, pc.ascii_ltrim(words, ascii_letters), "")
+        parts = self._look_up(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(parts[: len(words)], parts[len(words) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
 
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: Vocabulary) -> Encoder:
-    """A function from UTF-8 text to its ids, with nothing added or cut off. It outlasts a task."""
+    """A function from UTF-8 texts to their ids, with none added or cut off. It outlasts a task."""
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -74,11 +100,14 @@ def encoder(vocabulary: Vocabulary) -> Encoder:
         encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return id_bytes(encoding.ids)
 
+    def by_text(texts: pa.BinaryArray) -> pa.BinaryArray:
+        return pa.array(list(map(encode, texts.to_pylist())), pa.binary())
+
     if not vocabulary.by_word:
-        return encode
-    by_word = _WordCache(encode, tokenizer.model).encode
+        return by_text
+    by_word = _WordTable(encode, tokenizer.model).encode
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    probe = " ".join([" It's ONE\tText,\n\nin  2 lines. So; see: why? Oh!", *added]).encode()
-    if by_word(probe) != encode(probe):
+    probe = " ".join([" It's ONE\tText,\n\nin  2 lines... So; see: why? Oh!", *added]).encode()
+    if by_word(pa.array([probe])) != by_text(pa.array([probe])):
         raise ValueError(f"{vocabulary.path} needs case or white space, so it cannot go by word")
     return by_word

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.llm.shipping import ship_library
+from arrears.llm.shipping import prepare_workers
 from arrears.sources.scratch import materialize_counted
 
 _NO_SCORE = -np.iinfo(np.int64).max
@@ -153,7 +153,7 @@ def top_inner_products(
         hits = (index.search(ids, vectors.astype(number_type), k) for ids, vectors in chunks)
         return pa.Table.from_batches(hits, _HITS)
 
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     batches, every_batch = _dealt(queries, "batch", batch_rows)
     segments, every_segment = _dealt(candidates, "segment", segment_rows)
     hits = (

@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from arrears.llm.columns import utf8
 from arrears.llm.frames import split_by_ids
 from arrears.llm.seekable import SeekableFile, seek_table
-from arrears.llm.shipping import ship_library
+from arrears.llm.shipping import prepare_workers
 from arrears.operators.dedup import union_all
 from arrears.operators.sizing import shuffle_width
 from arrears.operators.skew import hot_keys, lookup_join
@@ -236,7 +236,7 @@ def write_archive(
     and payload get records of the same type and identifier. Other columns are not read. No rows
     give an empty archive.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("bigint"), "url", utf8("html").alias("payload"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     uri = _bundles_uri(pages.sparkSession, archive)
@@ -255,7 +255,7 @@ def read_records(index: DataFrame, archive: str) -> DataFrame:
 
     A revisit has no ``payload``, but the size and digest of the one that it ``refers_to``.
     """
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     return (
         index.select("bundle", "frame", "offset", "length")
         .repartition(shuffle_width(index), "bundle", "frame")

@@ -4,6 +4,7 @@ import zlib
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -23,17 +24,26 @@ def ids_of():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def encoded(*texts):
+    return tokens.encoder(recipe.vocabulary())(pa.array(texts, pa.binary())).to_pylist()
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(pieces=st.lists(st.sampled_from(TRICKY) | st.text(max_size=3) | st.text("aBst .,?'")))
 def test_going_by_word_gives_the_tokenizers_own_ids(ids_of, pieces):
-    text = "".join(pieces)
-    assert tokens.encoder(recipe.vocabulary())(text.encode()) == tokens.id_bytes(ids_of(text))
+    texts = ["".join(pieces), *pieces]
+    assert encoded(*texts) == [tokens.id_bytes(ids_of(text)) for text in texts]
 
 
 def test_a_full_word_cache_changes_no_id(ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 8)
-    text = prose(1, 200)
-    assert tokens.encoder(recipe.vocabulary())(text.encode()) == tokens.id_bytes(ids_of(text))
+    for text in prose(1, 200), prose(1, 300), prose(2, 5), prose(2, 9):
+        assert encoded(text) == [tokens.id_bytes(ids_of(text))]
+
+
+def test_broken_bytes_are_read_as_replacement_characters(ids_of):
+    # The text is corrupted on purpose.
+    assert encoded(b"One\xff two. \xc3") == [tokens.id_bytes(ids_of("One\ufffd two. \ufffd"))]
 
 
 def test_a_tokenizer_that_keeps_white_space_may_not_go_by_word():
