@@ -45,6 +45,8 @@ def _tokenise(
             }
         )
         so_far += counts.sum()
+        # Workers are reused, and Arrow's allocator would keep what the batch has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def _pieces(ids: Column, first: Column, tokens: Column, window: int) -> Column:
