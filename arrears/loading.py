@@ -25,7 +25,7 @@ from arrears.operators.projection import conform_types, empty_frame
 from arrears.operators.screening import Screened
 from arrears.parallel import map_together, run_together
 from arrears.plans.audits import rejected_lines
-from arrears.plans.staging import Staging, build_staging, merge_natures
+from arrears.plans.staging import InPlaceStaging, Staging, build_staging, merge_natures
 from arrears.plans.warehouse import PlannedWarehouse, Warehouse, bridge_layout, build_warehouse
 from arrears.sources.buckets import Buckets
 from arrears.sources.database import Database
@@ -174,11 +174,11 @@ def store_staged(revision: Revision, staging: Staging, table: model.Table) -> Da
     return stored
 
 
-def store_staging(revision: Revision, feeds: Tables) -> None:
+def store_staging(revision: Revision, staging: Staging) -> None:
     """Begin a whole load: write the seven staging tables and their quarantines."""
     revision.notes |= {PIECEMEAL: False, ADDED_DELIVERIES: []}
     revision.forget(UNREADABLE_VALUES)
-    unreadable, staging = unreadable_values(feeds), build_staging(feeds)
+    unreadable = unreadable_values(staging.feeds)
     writes = [partial(store_staged, revision, staging, table) for table in model.STAGING]
     if unreadable is not None:
         writes.append(partial(revision.replace, UNREADABLE_VALUES, unreadable))
@@ -210,18 +210,22 @@ def store_star(revision: Revision) -> None:
     enforce_constraints(model.STAR, revision)
 
 
-def load(feeds: Tables, store: Store) -> None:
-    """Store all twelve tables, replacing an earlier load in one step."""
+def _load_staged(staging: Staging, store: Store) -> None:
     with store.revision() as revision:
-        store_staging(revision, feeds)
+        store_staging(revision, staging)
         store_star(revision)
     store.mark_complete()
 
 
+def load(feeds: Tables, store: Store) -> None:
+    """Store all twelve tables, replacing an earlier load in one step."""
+    _load_staged(InPlaceStaging(feeds), store)
+
+
 def load_staging_layer(feeds: Tables, store: Store) -> None:
     """Publish the first half of the load. A star that readers use is rebuilt with it."""
     with store.revision() as revision:
-        store_staging(revision, feeds)
+        store_staging(revision, InPlaceStaging(feeds))
         if store.is_complete():
             store_star(revision)
 
@@ -331,10 +335,10 @@ def load_once(feeds: Tables, store: Store, stop_after_staging: bool = False) ->
     return "loaded"
 
 
-def faulty_lines(feeds: Tables) -> DataFrame:
+def faulty_lines(staging: Staging) -> DataFrame:
     """Each line, once, that a table would reject or that could not be read as CSV."""
-    unreadable = unreadable_values(feeds)
-    rejected = rejected_lines(build_staging(feeds))
+    unreadable = unreadable_values(staging.feeds)
+    rejected = rejected_lines(staging)
     if unreadable is None:
         return rejected
     targets = ", ".join(f"'{feed}', '{table.name}'" for table, feed in model.STAGING.items())
@@ -348,11 +352,12 @@ def faulty_lines(feeds: Tables) -> DataFrame:
 
 def load_if_clean(feeds: Tables, store: Store) -> dict[str, int]:
     """Load only if there are no ``faulty_lines``. Returns the number that each table has."""
-    rejected = dict(faulty_lines(feeds).groupBy("target").count().collect())
+    staging = InPlaceStaging(feeds)
+    rejected = dict(faulty_lines(staging).groupBy("target").count().collect())
     if rejected:
         _log.warning("load refused; rejected lines by table: %s", rejected)
     else:
-        load(feeds, store)
+        _load_staged(staging, store)
     return {table.name: rejected.get(table.name, 0) for table in model.ALL_TABLES}
 
 
@@ -360,12 +365,13 @@ def load_once_if_clean(feeds: Tables, store: Store) -> str:
     """Return 'skipped' if the store is complete, else 'loaded', or raise ``LoadRefused``."""
     if store.is_complete():
         return "skipped"
-    faults, violations = materialize_counted(faulty_lines(feeds))
+    staging = InPlaceStaging(feeds)
+    faults, violations = materialize_counted(faulty_lines(staging))
     if violations:
         folder = store.folder.path(f"refused/{uuid4().hex}")
         faults.write.parquet(folder)
         raise LoadRefused(violations, folder)
-    load(feeds, store)
+    _load_staged(staging, store)
     return "loaded"
 
 

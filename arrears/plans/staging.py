@@ -18,6 +18,7 @@ from arrears.functions.values import floor_timestamp, parse_timestamp, to_cents
 from arrears.model import PersonKind, Table, text_limit
 from arrears.operators.dedup import keep_first, null_repeats
 from arrears.operators.joins import key_crosswalk, remap_key
+from arrears.operators.lines import mark_lines
 from arrears.operators.screening import Rule, Screened, no_longer_than, required
 from arrears.operators.sizing import is_small
 from arrears.operators.windows import assign_keys
@@ -104,7 +105,7 @@ class Staging(LazyTables):
         feed = self.feeds["feed_debts"]
         entered = F.col("dat_cadastramento")
         lines = feed.withColumn("dat_cadastramento", parse_timestamp(entered))
-        first = first_lines(lines, "num_cda")
+        first = self._first_lines(lines, "num_cda")
         first = first.withColumn("dat_cadastramento", floor_timestamp(entered))
         made_from = {"id_natureza_divida": "fk_natureza", "val_saldo": "valor_saldo"}
         columns = ["line_no", *model.STAGED_DEBTS.columns]
@@ -175,13 +176,19 @@ class Staging(LazyTables):
 
     def first_person_lines(self, kind: PersonKind) -> DataFrame:
         """Each person's first line, before any tax id is blanked."""
-        return first_lines(self._declared_columns(kind.table), "id_pessoa")
+        return self._first_lines(self._declared_columns(kind.table), "id_pessoa")
+
+    def _first_lines(self, lines: DataFrame, key: str) -> DataFrame:
+        return first_lines(lines, key)
+
+    def _with_first_holders(self, persons: DataFrame, tax_id: str) -> DataFrame:
+        return null_repeats(persons, tax_id, "line_no", "id_pessoa")
 
     def _persons(self, kind: PersonKind) -> Screened:
         """A tax id stays with its first holder, even if that person is rejected afterwards."""
         types = kind.table.types
         return Screened(
-            null_repeats(self.first_person_lines(kind), kind.tax_id, "line_no", "id_pessoa"),
+            self._with_first_holders(self.first_person_lines(kind), kind.tax_id),
             [
                 required("id_pessoa"),
                 required("desc_nome"),
@@ -206,6 +213,26 @@ class Staging(LazyTables):
         return lines.coalesce(1) if is_small(lines) else lines
 
 
+class InPlaceStaging(Staging):
+    """The staging layer for a load, which shuffles only the keys of large debt and person feeds.
+
+    Their repeats are found when a table is first asked for, and every use of it is then a scan.
+    """
+
+    def _first_lines(self, lines: DataFrame, key: str) -> DataFrame:
+        marked = mark_lines(lines, first_lines(lines.select(key, "line_no"), key), "_first")
+        if marked is None:
+            return super()._first_lines(lines, key)
+        return marked.where("_first").selectExpr(key, f"* EXCEPT (_first, {key})")
+
+    def _with_first_holders(self, persons: DataFrame, tax_id: str) -> DataFrame:
+        holders = first_lines(persons.select(tax_id, "line_no"), tax_id)
+        marked = mark_lines(persons, holders, "_holds")
+        if marked is None:
+            return super()._with_first_holders(persons, tax_id)
+        return marked.withColumn(tax_id, F.expr(f"if(_holds, {tax_id}, NULL)")).drop("_holds")
+
+
 def build_staging(feeds: Tables) -> Staging:
     """Plan the staging layer over the raw feeds. Nothing runs until a table is used."""
     return Staging(feeds)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arrears import model
 from arrears.functions.groups import status_group, tax_group
-from arrears.operators.dedup import distinct_rows, union_tagged
+from arrears.operators.dedup import distinct_rows, union_all, union_tagged
 from arrears.operators.filters import drop_negative
 from arrears.operators.joins import drop_orphans, enrich, star_join
 from arrears.operators.projection import named, project_rename
@@ -22,7 +22,7 @@ from arrears.operators.screening import Rule, Screened, required
 from arrears.operators.sizing import broadcast_if_small
 from arrears.operators.skew import KeySet, find_hot_keys, lookup_join, shuffle_once
 from arrears.operators.windows import number_rows
-from arrears.plans.staging import Staging
+from arrears.plans.staging import InPlaceStaging, Staging
 from arrears.sources.inputs import Tables
 from arrears.sources.scratch import materialize, materialize_all
 
@@ -211,10 +211,23 @@ class PlannedWarehouse(Warehouse):
         }
         # A tax id is left with at most one person of each kind. Persons without one stay apart.
         holders = "count(*) OVER (PARTITION BY cpf_cnpj, if(cpf_cnpj IS NULL, id_devedor, NULL))"
-        stacked = union_tagged(persons, "tipo_pessoa", ["id_devedor"])
-        taken = f"tipo_pessoa = '{model.COMPANY.tag}' AND tax_id_holders > 1"
+        individual, is_company = model.INDIVIDUAL.tag, f"tipo_pessoa = '{model.COMPANY.tag}'"
+
+        def compared(kinds: Tables) -> DataFrame:
+            stacked = union_tagged(kinds, "tipo_pessoa", ["id_devedor"])
+            return stacked.withColumn("tax_id_holders", F.expr(holders))
+
+        if self._is_costly_to_read:
+            candidates = compared(persons)
+        else:
+            # Individuals always stay, so only their keys have to meet the companies.
+            keys = persons[individual].select("id_devedor", "cpf_cnpj")
+            companies = compared(persons | {individual: keys}).where(is_company)
+            tagged = persons[individual].withColumn("tipo_pessoa", F.lit(individual))
+            candidates = union_all([tagged, companies])
+        taken = f"{is_company} AND tax_id_holders > 1"
         return Screened(
-            stacked.withColumn("tax_id_holders", F.expr(holders)),
+            candidates,
             [Rule(model.COMPANY.tax_id, "held by an individual", taken)],
             stored_as={column: column for column in model.DEBTORS.columns},
             costly=True,
@@ -241,7 +254,7 @@ class PlannedWarehouse(Warehouse):
                 "fk_situacao": "fk_situacao",
                 "cod_fase_cobranca": "cod_fase_cobranca",
             },
-            costly=isinstance(self._tables, Staging),
+            costly=self._is_costly_to_read,
         )
 
     @cached_property
@@ -301,6 +314,10 @@ class PlannedWarehouse(Warehouse):
     def with_phase(self, debts: DataFrame) -> DataFrame:
         return debts
 
+    @property
+    def _is_costly_to_read(self) -> bool:
+        return isinstance(self._tables, Staging) and not isinstance(self._tables, InPlaceStaging)
+
     @cached_property
     def _scores(self) -> DataFrame:
         return self._tables[model.STAGED_SCORES.name].select(*model.STAGED_SCORES.columns)

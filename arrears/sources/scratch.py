@@ -16,6 +16,9 @@ from arrears.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Version 2 stores numbers as differences, so counters and sorted keys take next to no room.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one Spark process."""
@@ -50,13 +53,14 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_scratch(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``df`` once into a written table and read that, which cuts its lineage.
 
     Later steps get column pruning and a true size from it, which a checkpoint would not give.
+    A ``compact`` table takes less room, but its size says too little of its rows to broadcast by.
     """
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.options(**(_COMPACT if compact else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
