@@ -16,6 +16,8 @@ from arrears import loading, model
 from arrears.operators.constraints import enforce_constraints
 from arrears.operators.dedup import union_all
 from arrears.operators.joins import remap_key
+from arrears.operators.sieve import sieve
+from arrears.operators.sizing import broadcast_if_small
 from arrears.operators.skew import balanced_join
 from arrears.parallel import map_together, run_together
 from arrears.plans.staging import build_staging
@@ -109,31 +111,48 @@ def _extend_staging(revision: Revision, feeds: Tables) -> None:
 
 
 def _extend_facts(revision: Revision, wh: PlannedWarehouse) -> None:
-    """Add the new facts, and renew scores and natures. What updates have changed stays so."""
+    """Add the new facts, and renew scores and natures. What updates have changed stays so.
+
+    Just numbers, scores and natures are compared. Whole rows are fetched for those that differ.
+    """
     stored = revision[FACTS]
     known = union_all(revision[name] for name in (FACTS, REMOVED_DEBTS) if name in revision)
-    inserted = wh.join_scores(wh.debts.join(known.select("num_cda"), "num_cda", "anti"))
+    new = wh.debts.select("num_cda").join(known.select("num_cda"), "num_cda", "anti")
     natures = revision[model.STAGED_DEBTS.name].select("num_cda", "id_natureza_divida")
-    nature = f"if({is_updated(stored)}, fk_natureza, id_natureza_divida)"
     state = "struct(fk_natureza, prob_recuperacao)"
-    unscored = stored.selectExpr("*", f"{state} AS was").drop("prob_recuperacao")
-    renewed = materialize(
-        wh.join_scores(unscored)
-        .join(natures, "num_cda", "left")
-        .withColumn("fk_natureza", F.expr(nature))
-        .where(f"{state} <> was")
-        .selectExpr(*stored.columns, "ano_inscricao AS stored_year")
+    earlier = stored.selectExpr(
+        "num_cda", "ano_inscricao", f"{state} AS was", f"{is_updated(stored)} AS updated"
+    )
+    rekeyed = earlier.join(natures, "num_cda", "left").selectExpr(
+        "num_cda",
+        "ano_inscricao AS stored_year",
+        "was",
+        "if(updated, was.fk_natureza, id_natureza_divida) AS fk_natureza",
     )
-    swap_facts(revision, renewed, union_all([renewed, inserted.select(*model.FACTS.columns)]))
+    differing = wh.join_scores(rekeyed).where(f"{state} <> was").drop("was")
+    changes = materialize(union_all([differing, wh.join_scores(new)]))
+    renewed = changes.where("stored_year IS NOT NULL")
+    inserted = changes.where("stored_year IS NULL").select("num_cda", "prob_recuperacao")
+
+    def completed(changed: DataFrame, source: DataFrame) -> DataFrame:
+        others = [column for column in source.columns if column not in changed.columns]
+        wanted, _ = sieve(source.select("num_cda", *others), changed, "num_cda")
+        return wanted.join(changed, "num_cda")
+
+    incoming = [completed(renewed, stored), completed(inserted, wh.debts.drop("cod_fase_cobranca"))]
+    swap_facts(revision, renewed, union_all(incoming))
 
 
 def _extend_bridge(revision: Revision, wh: PlannedWarehouse) -> None:
     """Links go only where a new individual has displaced a company. The others keep their id."""
     bridge, ends = revision[BRIDGE], ["fk_cda", "fk_devedor"]
-    pairs = materialize(wh.links_between(revision[FACTS], revision[DEBTORS]).toDF(*ends))
-    if not bridge.join(pairs, ends, "anti").isEmpty():
-        replace_bridge(revision, bridge.join(pairs, ends, "semi"))
-    new = pairs.join(bridge, ends, "anti").toDF("num_cda", "id_devedor")
+    pairs = wh.links_between(revision[FACTS], revision[DEBTORS]).toDF(*ends)
+    wanted, held = pairs.selectExpr("*", "true AS wanted"), bridge.selectExpr(*ends, "true AS held")
+    changes = materialize(wanted.join(held, ends, "full").where("wanted IS NULL OR held IS NULL"))
+    gone = materialize(changes.where("held").select(ends))
+    if not gone.isEmpty():
+        replace_bridge(revision, bridge.join(broadcast_if_small(gone), ends, "anti"))
+    new = changes.where("wanted").select(ends).toDF("num_cda", "id_devedor")
     revision.append(BRIDGE, numbered_bridge(new, after=last_link_id(bridge)), model.BRIDGE.layout)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from arrears.functions.values import MONEY_TOTAL, entry_time
 from arrears.operators.dedup import keep_first, keep_last, union_all
 from arrears.operators.screening import Rule, Screened
+from arrears.operators.sizing import shuffle_width
+from arrears.operators.skew import hot_keys
 from arrears.plans.staging import DEBT_RULES, with_stored_values
 from arrears.plans.warehouse import FACT_RULES, Warehouse, with_status_key
 
@@ -104,9 +106,12 @@ def fact_outcomes(before: Warehouse, after: Warehouse) -> DataFrame:
     It is 'inserted', 'updated' if its score, nature or set of debtors differs, or 'unchanged'.
     """
     sides = [before.bridge.selectExpr("*", "0 AS now"), after.bridge.selectExpr("*", "1 AS now")]
+    both = union_all(sides)
+    if not hot_keys(both, "fk_cda"):
+        # Both aggregates and both joins share this shuffle, so its partitions must not be merged.
+        both = both.repartition(shuffle_width(both), "fk_cda")
     links = (
-        union_all(sides)
-        .groupBy("fk_cda", "fk_devedor")
+        both.groupBy("fk_cda", "fk_devedor")
         .agg(F.expr("max(now) AS now"), F.expr("count(*) = 1 AS moved"))
         .groupBy(F.expr("fk_cda AS num_cda"))
         .agg(F.expr("sum(now) AS debtors"), F.expr("any(moved) AS relinked"))

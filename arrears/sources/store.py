@@ -31,6 +31,7 @@ _log = logging.getLogger(__name__)
 
 COMPLETION_MARKER = "_LOAD_COMPLETE"
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 def quarantine_of(name: str) -> str:
@@ -44,8 +45,13 @@ def _manifest_file(number: int) -> str:
 
 def _bloom_filter_options(column: str | None) -> dict[str, str]:
     """Parquet's settings for a Bloom filter that is sized by the values of each row group."""
-    wanted = {"enabled": "true", "adaptive.enabled": "true", "candidates.number": "10"}
-    return {f"parquet.bloom.filter.{name}#{column}": wanted[name] for name in wanted if column}
+    wanted = {
+        f"enabled#{column}": "true",
+        f"candidates.number#{column}": "10",
+        # Parquet ignores this one if it is given for a column.
+        "adaptive.enabled": "true",
+    }
+    return {f"parquet.bloom.filter.{name}": wanted[name] for name in wanted if column}
 
 
 class Snapshot(Mapping):
@@ -147,7 +153,9 @@ class Revision(Snapshot):
         }
         return others
 
-    def append(self, name: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    def append(
+        self, name: str, df: DataFrame, layout: Layout = Layout(), gather: bool = True
+    ) -> DataFrame:
         """Add rows, matching columns by name, and return the added rows as read back.
 
         A column that only one side has is null on the other.
@@ -162,7 +170,7 @@ class Revision(Snapshot):
             elif column.dataType.simpleString() != schema[column.name].dataType.simpleString():
                 raise TypeError(f"{name}.{column.name} is stored with another type")
         as_before = replace(layout, bucketed_by=None, partitioned_by=earlier.get("partitioned_by"))
-        added = self._write(name, df, earlier["format"], as_before)
+        added = self._write(name, df, earlier["format"], as_before, gather)
         folders = earlier["folders"] + added["folders"]
         self._tables[name] = {**earlier, "schema": schema.jsonValue(), "folders": folders}
         return self._read(added)
@@ -173,10 +181,12 @@ class Revision(Snapshot):
         values: Sequence[object],
         edit: Callable[[DataFrame], DataFrame],
         layout: Layout,
+        gather: bool = True,
     ) -> None:
         """Replace some partitions by what ``edit`` makes of their rows; the others are not read.
 
         The new rows may belong to any partition. A table without partitions is rewritten whole.
+        Without ``gather`` they are written as they lie, so ``edit`` has to keep them together.
         """
         rows, entry = edit(self.read_partitions(name, values)), self._tables[name]
         if not entry.get("partitioned_by"):
@@ -184,7 +194,7 @@ class Revision(Snapshot):
             return
         replaced = set(self._folders_of(name, values))
         self._tables[name] = entry | {"folders": [f for f in entry["folders"] if f not in replaced]}
-        self.append(name, rows, layout)
+        self.append(name, rows, layout, gather)
 
     def forget(self, *names: str) -> None:
         """Leave tables out of this and later revisions. Their files stay for earlier readers."""
@@ -215,6 +225,8 @@ class Revision(Snapshot):
         if order := [*filter(None, [column]), *layout.sorted_by]:
             df = df.sortWithinPartitions(*order)
         options = _FORMAT_OPTIONS[file_format] | _bloom_filter_options(layout.looked_up_by)
+        if file_format == "parquet":
+            options["compression"] = self.spark.conf.get(_CODEC_SETTING, "zstd")
         df.write.save(path, file_format, partitionBy=column, **options)
         if not column:
             return entry

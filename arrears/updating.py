@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from arrears import model
 from arrears.operators.constraints import enforce_constraints
 from arrears.operators.dedup import union_all
+from arrears.operators.sieve import sieve
 from arrears.operators.sizing import broadcast_if_small
 from arrears.operators.skew import balanced_join, hot_keys
 from arrears.parallel import run_together
@@ -52,13 +53,18 @@ def _with_staged_scores(revision: Revision, debts: DataFrame) -> DataFrame:
 
 
 def swap_facts(revision: Revision, outgoing: DataFrame, incoming: DataFrame) -> None:
-    """Take out the debts in ``outgoing``, each from its ``stored_year``, and put others in."""
+    """Take out the debts in ``outgoing``, each from its ``stored_year``, and put others in.
+
+    The facts that surely stay lie by year already, and are copied without a shuffle.
+    """
 
     def edit(stored: DataFrame) -> DataFrame:
-        return union_all([_among(stored, outgoing, "anti"), incoming.drop("stored_year")])
+        doubtful, staying = sieve(stored, outgoing, "num_cda")
+        moved = union_all([_among(doubtful, outgoing, "anti"), incoming.drop("stored_year")])
+        return union_all([moved.hint("rebalance", model.FACTS.layout.partitioned_by), staying])
 
     years = [year for (year,) in outgoing.select("stored_year").distinct().collect()]
-    revision.rewrite(FACTS, years, edit, model.FACTS.layout)
+    revision.rewrite(FACTS, years, edit, model.FACTS.layout, gather=False)
 
 
 def replace_bridge(revision: Revision, links: DataFrame) -> None:
