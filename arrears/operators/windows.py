@@ -35,21 +35,27 @@ def assign_keys(df: DataFrame, name: str, order: Order) -> DataFrame:
 
 
 def number_parts(
-    rows: DataFrame, name: str, part: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame,
+    name: str,
+    part: Sequence[str],
+    order: Sequence[Column | str],
+    headed: str = "false",
 ) -> DataFrame:
     """Number rows 1..N from ``_row``, which counts on within each ``part``, without moving them.
 
+    A part whose rows pass the SQL test ``headed`` begins with a heading, which is left out.
     A part is the work of one task, so the table of their shifts is bounded by the tasks of a job.
     """
     key = F.xxhash64(*part).alias("_part_key")
     shift = F.sum("rows").over(Window.orderBy(*order)) - F.col("last_row")
-    shifts = (
+    shifts = materialize(
         rows.groupBy(*part)
-        .agg(F.expr("count(*) AS rows"), F.expr("max(_row) AS last_row"))
-        .select(key, shift.alias("_shift"))
+        .agg(F.expr(f"count(*) - int(any({headed})) AS rows"), F.expr("max(_row) AS last_row"))
+        .select(key, shift.alias("_shift"), F.expr("last_row - rows AS _before"))
     )
-    shifted = rows.select("*", key).join(F.broadcast(shifts), "_part_key")
-    return shifted.selectExpr(f"_row + _shift AS {name}", "* EXCEPT (_part_key, _row, _shift)")
+    shifted = rows.select("*", key).join(F.broadcast(shifts), "_part_key").where("_row > _before")
+    others = "* EXCEPT (_part_key, _row, _shift, _before)"
+    return shifted.selectExpr(f"_row + _shift AS {name}", others)
 
 
 def number_rows(df: DataFrame, name: str) -> DataFrame:
@@ -58,7 +64,7 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
     The rows are written first, so a retried task cannot number them differently.
     """
     counters = "spark_partition_id() AS _task", "monotonically_increasing_id() AS _row"
-    placed = materialize(df.selectExpr("*", *counters))
+    placed = materialize(df.selectExpr("*", *counters), compact=True)
     return number_parts(placed, name, ["_task"], ["_task"]).drop("_task")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arrears import model
 from arrears.functions.values import parse_as
-from arrears.sources.csv_records import read_records
+from arrears.sources.csv_records import PLACE, read_records
 from arrears.sources.scratch import materialize
 
 # What Spark's CSV writer needs to write the format that is read here.
@@ -57,15 +57,19 @@ def read_typed_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
         *(fault(f"{name} IS NOT NULL AND typed.{name} IS NULL", name, name) for name in types),
     ]
     outcome = "CASE WHEN malformed THEN 'malformed' WHEN faulty THEN 'bad_value' ELSE 'landed' END"
-    return materialize(
-        read_records(spark, path, list(types), table.required)
-        .withColumn("typed", F.struct(*values))
-        .withColumn("faulty", F.expr(f"coalesce({', '.join(faults)}) IS NOT NULL"))
-        .selectExpr(
-            "line_no",
-            "typed.*",
-            f"{outcome} AS outcome",
-            "if(faulty, record, NULL) AS record",
-            f"if(faulty, array_compact(array({', '.join(faults)})), NULL) AS faults",
+
+    def write_typed(records: DataFrame) -> DataFrame:
+        typed = (
+            records.withColumn("typed", F.struct(*values))
+            .withColumn("faulty", F.expr(f"coalesce({', '.join(faults)}) IS NOT NULL"))
+            .selectExpr(
+                *PLACE,
+                "typed.*",
+                f"{outcome} AS outcome",
+                "if(faulty, record, NULL) AS record",
+                f"if(faulty, array_compact(array({', '.join(faults)})), NULL) AS faults",
+            )
         )
-    )
+        return materialize(typed, compact=True)
+
+    return read_records(spark, path, list(types), table.required, write_typed)

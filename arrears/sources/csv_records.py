@@ -10,7 +10,7 @@ Files count in the order of their names, with numbers by value: ``part-2`` is be
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from arrears.functions.csv_fields import raw_fields, unquoted, with_fields
 from arrears.operators.dedup import union_all
 from arrears.operators.measures import position, previous, running, running_max
-from arrears.operators.sizing import broadcast_if_small
+from arrears.operators.sizing import broadcast_if_small, is_small
 from arrears.operators.skew import balanced_join
 from arrears.operators.slices import ordered_groups, over_groups
 from arrears.operators.windows import number_parts
@@ -28,23 +28,27 @@ from arrears.sources.scratch import materialize
 # has more lines than this between its ends, and each of them is a whole record by itself.
 MOST_LOOKALIKES = 3
 
+# The columns that say where a record lies, until it has its number.
+PLACE = ("_file", "_block", "_row", "_headed")
+
 _IS_BLANK = r"record IN ('', '\r')"
 _WITHOUT_RETURN = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
 _HAS_ODD_QUOTES = """if(contains(record, '"'), regexp_count(record, '"') % 2 = 1, false)"""
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its place. ``_row`` counts on through a split's lines that are not blank."""
+    """Every line with its place. ``_row`` counts on through a split's lines that are not blank.
+
+    Places hold within one scan only, since the next may cut the files into other splits.
+    """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value AS record", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block"
     )
-    return materialize(
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS _line",
-            f"if({_IS_BLANK}, NULL, monotonically_increasing_id()) AS _row",
-            f"{_HAS_ODD_QUOTES} AS _odd",
-        )
+    return lines.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS _line",
+        f"if({_IS_BLANK}, NULL, monotonically_increasing_id()) AS _row",
+        f"{_HAS_ODD_QUOTES} AS _odd",
     )
 
 
@@ -61,33 +65,40 @@ def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Names are matched without case and underscores, so ``numCDA`` is ``num_cda``.
     """
     can_open, can_close = (
-        F.bool_or(F.col("_odd") & _separators(*ends).isNotNull())
+        F.col("_odd") & _separators(*ends).isNotNull()
         for ends in (("false", "true"), ("true", "false"))
     )
-    files = materialize(
+    # Beside a set, the header's text is aggregated by hashing. Else Spark would sort all lines.
+    files = (
         lines.where("_row IS NOT NULL")
         .groupBy("_file")
         .agg(
-            F.expr("min(if(_block = 0, _line, NULL)) AS _header"),
-            (can_open & can_close).alias("_may_span"),
+            F.expr("min_by(record, if(_block = 0, _line, NULL)) AS record"),
+            F.collect_set(F.struct(can_open.alias("open"), can_close.alias("close"))).alias("can"),
         )
     )
-    openings = lines.where("_block = 0").selectExpr("_line AS _header", "record")
     plain = f"transform(names, name -> lower(replace({unquoted('name')}, '_')))"
     places = (F.array_position("names", name.replace("_", "").lower()) for name in columns)
     return (
-        openings.join(broadcast_if_small(files), "_header")
-        .unionByName(files.where("_header IS NULL"), allowMissingColumns=True)
-        .withColumn("names", raw_fields(F.expr(_WITHOUT_RETURN)))
+        files.withColumn("names", raw_fields(F.expr(_WITHOUT_RETURN)))
         .withColumn("names", F.expr(plain))
         .select(
-            *files.columns,
+            "_file",
+            F.expr("array_max(can.open) AND array_max(can.close) AS _may_span"),
             F.array_size("names").alias("width"),
             F.array(*(F.nullifzero(place.cast("int")) for place in places)).alias("places"),
         )
     )
 
 
+def _below_headers(lines: DataFrame) -> DataFrame:
+    """The lines other than the headers, written out so that their places hold in every scan."""
+    lines = materialize(lines)
+    filled = lines.where("_row IS NOT NULL AND _block = 0")
+    headers = materialize(filled.groupBy("_file").agg(F.min("_line").alias("_line")).drop("_file"))
+    return lines.join(broadcast_if_small(headers), "_line", "anti")
+
+
 def _whole_spans(parts: DataFrame) -> DataFrame:
     """The candidate spans that are records.
 
@@ -145,13 +156,20 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    required: Sequence[str] = (),
+    write: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Each record's ``line_no`` from 1, its text ``record``, ``malformed``, and ``columns``.
 
     A record is malformed if its quoting is broken or it has not as many fields as its file's
     header. Blank lines between records are skipped. A header that lacks a ``required`` column,
     or has none of the columns, raises ``ValueError``.
+
+    The records are parsed once, stored by ``write`` and numbered as they are read back. It may
+    store other columns in place of theirs, but has to keep those of ``PLACE``.
     """
     lines, found = _read_lines(spark, path), Observation()
     lacking = [f"if(places[{columns.index(name)}] IS NULL, '{name}', NULL)" for name in required]
@@ -162,14 +180,18 @@ def read_records(
     )
     if found.get.get("fault"):
         raise ValueError(f"the header of {found.get['fault']}")
-    records = balanced_join(lines, headers, "_file", "inner", "_line").where("_line <> _header")
+    records = balanced_join(lines, headers, "_file", "inner", "_line")
+    headed = records.withColumn("_headed", F.expr("_block = 0"))
     if found.get.get("spans"):
-        joined = _joined_lines(records.where("_may_span"))
-        records = union_all([records.where("NOT _may_span"), joined])
+        joined = _joined_lines(_below_headers(records.where("_may_span")))
+        unheaded = joined.withColumn("_headed", F.lit(False))
+        headed = union_all([headed.where("NOT _may_span"), unheaded])
+    filled = headed.where("_row IS NOT NULL").withColumn("record", F.expr(_WITHOUT_RETURN))
+    split = with_fields(filled, "record", columns)
+    written = write(split.select(*PLACE, "record", "malformed", *columns))
     padded = F.regexp_replace("_file", r"\d+", "0" * 20 + "$0")
     by_name = [F.regexp_replace(padded, r"0*(\d{20,})", "$1"), "_file", "_block"]
-    numbered = number_parts(
-        records.where("_row IS NOT NULL"), "line_no", ["_file", "_block"], by_name
-    ).withColumn("record", F.expr(_WITHOUT_RETURN))
-    split = with_fields(numbered, "record", columns)
-    return split.select("line_no", "record", "malformed", *columns)
+    numbered = number_parts(written, "line_no", ["_file", "_block"], by_name, "_headed")
+    numbered = numbered.drop(*PLACE)
+    # Spark overrates the size of a join, and a code list should be known as small.
+    return materialize(numbered) if is_small(written) else numbered

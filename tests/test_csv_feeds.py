@@ -5,10 +5,12 @@ from __future__ import annotations
 from contextlib import nullcontext
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from arrears.jobs import checks, loads, summaries
 from arrears.loading import LoadRefused
+from arrears.sources import scratch
 from arrears.sources.csv_feeds import read_feed
 from arrears.sources.csv_records import read_records
 from arrears.sources.inputs import read_input, unlanded_records_of
@@ -169,3 +171,17 @@ def test_a_strict_start_fails_until_the_delivery_is_flawless(spark, tmp_path):
     loaded = loads.load_strictly_once(spark, write_files(source, FLAWLESS), target)
     assert rows_of(loaded) == [("loaded", 1, 1, 1, 5)]
     assert rows_of(loads.load_strictly_once(spark, "nowhere", target)) == [("skipped", 1, 1, 1, 5)]
+
+
+def test_a_large_feed_is_written_to_scratch_once(spark, tmp_path, monkeypatch):
+    links = [(debt, debt % 7) for debt in range(1000)]
+    (feed := tmp_path / "feed_links").mkdir()
+    for name, part in ("2.csv", links[:400]), ("3.csv", []), ("10.csv", links[400:]):
+        lines = "".join(f"{debt},{person}\n" for debt, person in part)
+        (feed / name).write_text(f"\nnumCDA,idPessoa\n{lines}")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    with no_table_is_small():
+        found = rows_of(read_input(spark, str(tmp_path), "feed_links"))
+    assert sorted(found) == [(line_no, *link) for line_no, link in enumerate(links, 1)]
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert len(links) <= written < 1.1 * len(links)
