@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from arrears.model import ColumnTypes, Table, text_limit
 from arrears.operators.dedup import union_all
-from arrears.operators.projection import project_rename, quoted
+from arrears.operators.projection import quoted
+from arrears.operators.sizing import shuffle_width
+from arrears.operators.skew import hot_keys
 
 
 class ConstraintViolation(Exception):
@@ -56,17 +58,23 @@ def check_foreign_key(
 ) -> DataFrame:
     """Each ``missing_key`` that no parent has, with its ``child_rows``. Nulls refer to nothing.
 
-    Both sides are reduced to one row per key before they meet.
+    References and definitions are counted in one aggregate, with no join and no sort. It is spread
+    over all the session's shuffle partitions: keys compress so well that Spark, going by their
+    bytes, would leave millions of them to one task. Hot keys are counted before their shuffle.
     """
-    referred = (
-        child.where(f"{quoted(fk)} IS NOT NULL")
-        .groupBy(F.expr(f"{quoted(fk)} AS missing_key"))
-        .agg(F.expr("count(*) AS child_rows"), *_first(order))
+    referring = [f"{quoted(fk)} AS missing_key", "true AS _refers"]
+    referring += [f"{quoted(order)} AS _order"] if order else []
+    defining = parent.selectExpr(f"{quoted(pk)} AS missing_key", "false AS _refers")
+    mentions = union_all([child.selectExpr(*referring), defining]).where("missing_key IS NOT NULL")
+    totals = [F.expr("every(_refers) AS _undefined"), F.expr("count(*) AS child_rows")]
+    totals += [F.min("_order").alias(f"first_{order}")] if order else []
+    is_hot = hot_keys(mentions, "missing_key").holds("missing_key")
+    spread = mentions.where(~is_hot).repartition(shuffle_width(child), "missing_key")
+    counted = union_all(
+        rows.groupBy("missing_key").agg(*totals) for rows in (spread, mentions.where(is_hot))
     )
-    # An anti join would be moved below the count, where a hot key still has all its rows.
-    defined = project_rename(parent, {pk: "_defined"}).distinct()
-    matched = referred.join(defined, F.expr("missing_key = _defined"), "left")
-    return matched.where("_defined IS NULL").drop("_defined")
+    as_referred = F.col("missing_key").cast(child.schema[fk].dataType)
+    return counted.where("_undefined").drop("_undefined").withColumn("missing_key", as_referred)
 
 
 def _fit(column: str, declared: str) -> Column:
