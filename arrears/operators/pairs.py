@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.operators.sizing import broadcast_if_small
+from arrears.operators.skew import hot_keys, with_group_totals
+from arrears.sources.scratch import materialize
+
 TILE_MEMBERS = 256
+SHORT_STRETCH = 3
 
 
 def member_pairs(memberships: DataFrame, group: str, member: str, group_size: str) -> DataFrame:
@@ -36,6 +41,18 @@ def member_pairs(memberships: DataFrame, group: str, member: str, group_size: st
     )
 
 
+def _shared_stretches(stretches: DataFrame) -> DataFrame:
+    """Each ``_id`` with those of its ``_stretch`` keys that another text has too, as ``_shared``.
+
+    Of two such texts, one has to be ``_whole``. Only the two hashes are shuffled, not the texts.
+    """
+    keys = stretches.select("_stretch", "_id", "_whole")
+    hot = hot_keys(keys, "_stretch")
+    counted = with_group_totals(keys, "_stretch", hot, _texts=F.count("*"), _any=F.max("_whole"))
+    shared = counted.where("_texts > 1 AND _any")
+    return materialize(shared.groupBy("_id").agg(F.collect_set("_stretch").alias("_shared")))
+
+
 def one_edit_pairs(texts: DataFrame, text: str, within: str) -> DataFrame:
     """All pairs of texts that are one inserted, deleted or replaced character apart.
 
@@ -44,32 +61,39 @@ def one_edit_pairs(texts: DataFrame, text: str, within: str) -> DataFrame:
 
     Two such texts are equal once one place is masked: a character in both, or a character in the
     longer and a gap in the shorter. Grouping by the masked text therefore yields true pairs only.
-    To spare most texts a key for every place, whole stretches are masked first, and places are
-    tried only within a stretch whose key some other text shares.
+    To spare most texts a key for every place, long stretches are masked first and then short ones,
+    and each is cut further only if some other text shares its key.
     """
 
     def masked(start: str, end: str) -> str:
         """The key of the text, seen as ``_size`` long, without the places from start to end."""
         return f"xxhash64({within}, _size, left({text}, {start}), right({text}, _size - ({end})))"
 
-    width = "int(2 * ceil(sqrt(_size)))"
-    stretches = (
-        texts.selectExpr("*", f"explode(array(length({text}), length({text}) + 1)) AS _size")
-        .where("_size > 0")
-        .selectExpr("*", f"explode(sequence(0, _size - 1, {width})) AS _start")
-        .selectExpr("*", f"least(_start + {width}, _size) AS _end")
-        .selectExpr("*", f"{masked('_start', '_end')} AS _stretch")
-        .withColumn("_whole", F.expr(f"_size = length({text})"))
-    )
-    shared = (
-        stretches.groupBy("_stretch")
-        .agg(F.expr("count(*) > 1 AND any(_whole) AS shared"))
-        .where("shared")
-    )
-    # The struct gives the shared keys a shuffle of their own, so a crowded stretch can be split.
+    def cut(stretches: DataFrame, width: str | int) -> DataFrame:
+        return (
+            stretches.withColumn("_start", F.expr(f"explode(sequence(_start, _end - 1, {width}))"))
+            .withColumn("_end", F.expr(f"least(_start + {width}, _end)"))
+            .withColumn("_stretch", F.expr(masked("_start", "_end")))
+        )
+
+    def long_stretches(rows: DataFrame) -> DataFrame:
+        sized = rows.selectExpr("*", f"explode(array(length({text}), length({text}) + 1)) AS _size")
+        uncut = sized.where("_size > 0").selectExpr(
+            "*", "0 AS _start", "_size AS _end", f"_size = length({text}) AS _whole"
+        )
+        return cut(uncut, "int(2 * ceil(sqrt(_size)))")
+
+    def short_stretches(rows: DataFrame) -> DataFrame:
+        return cut(long_stretches(rows).where("array_contains(_long, _stretch)"), SHORT_STRETCH)
+
+    # Texts that share an id get each other's keys too, which does no harm.
+    hashed = texts.withColumn("_id", F.hash(within, text))
+    long = _shared_stretches(long_stretches(hashed)).withColumnRenamed("_shared", "_long")
+    candidates = materialize(hashed.join(broadcast_if_small(long), "_id"))
+    short = _shared_stretches(short_stretches(candidates))
     places = (
-        stretches.withColumn("_stretch", F.struct("_stretch"))
-        .join(shared.select(F.struct("_stretch").alias("_stretch")), "_stretch")
+        short_stretches(candidates.join(broadcast_if_small(short), "_id"))
+        .where("array_contains(_shared, _stretch)")
         .selectExpr("*", "explode(sequence(_start, _end - 1)) AS _at")
         .selectExpr(
             f"struct({', '.join(texts.columns)}) AS row",

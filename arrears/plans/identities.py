@@ -16,7 +16,6 @@ from arrears.operators.graph import linked_groups
 from arrears.operators.pairs import one_edit_pairs
 from arrears.operators.skew import (
     distinct_with_totals,
-    find_hot_keys,
     hot_keys,
     lookup_join,
     with_group_totals,
@@ -103,7 +102,7 @@ def _spellings(records: DataFrame) -> DataFrame:
 
 
 def _circles(links: DataFrame) -> DataFrame:
-    """The circles that each person is in, with their ``circle_size``.
+    """The circles that each person shares with somebody, with their ``circle_size``.
 
     A circle is the debtors of one debt, or all who owe some debt with the very same co-debtors.
     The co-debtors are known by the XOR of their hashes, so they are never listed pair by pair.
@@ -115,31 +114,36 @@ def _circles(links: DataFrame) -> DataFrame:
         'shared debt', xxhash64('debt', num_cda),
         'shared co-debtors', everyone ^ xxhash64(id_pessoa)
     ) AS (evidence, circle)"""
-    members = materialize(shared.selectExpr("id_pessoa", circles).distinct())
-    hot = hot_keys(members, "circle")
-    return materialize(with_group_totals(members, "circle", hot, circle_size=F.count("*")))
+    members = materialize(shared.selectExpr("id_pessoa", circles))
+    sized = distinct_with_totals(members, "circle", circle_size=F.count("*"))
+    return materialize(sized.where("circle_size > 1"))
 
 
 def _spelled_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per id with its first name and any tax id, and one per id and spelling.
+    """One row with the first name of each id without a tax id, and one per id and spelling.
 
     Every line of an id lends it a spelling, with that line's tax id or else the id's first.
     """
-    lines = materialize(lines.where("id_pessoa IS NOT NULL"))
-    records = materialize(
-        lines.groupBy("tipo_pessoa", "id_pessoa").agg(
-            F.expr("min_by(name, line_no) FILTER (WHERE name IS NOT NULL) AS name"),
-            F.expr("min_by(tax_id, line_no) FILTER (WHERE tax_id IS NOT NULL) AS tax_id"),
+    lines = lines.where("id_pessoa IS NOT NULL")
+    firsts = {
+        f"first_{column}": F.expr(f"min_by({column}, if({column} IS NULL, NULL, line_no))")
+        for column in ("name", "tax_id")
+    }
+    lines = materialize(
+        with_group_totals(lines, "id_pessoa", hot_keys(lines, "id_pessoa"), **firsts).selectExpr(
+            "tipo_pessoa",
+            "id_pessoa",
+            "name",
+            "name = first_name AS is_first",
+            "coalesce(tax_id, first_tax_id) AS tax_id",
+            "first_tax_id IS NULL AND name <=> first_name AS is_record",
         )
     )
-    firsts = records.selectExpr("id_pessoa", "name AS first_name", "tax_id AS first_tax_id")
-    named = lines.where("name IS NOT NULL")
-    hot = find_hot_keys(named, ["id_pessoa", "name"])
-    for lookup, key in (firsts, "id_pessoa"), (_spellings(lines), "name"):
-        named = lookup_join(named, lookup, key, "inner", hot=hot[key], spread_by="line_no")
-    tax_id = "coalesce(tax_id, first_tax_id) AS tax_id"
-    points = f"points - if(name = first_name, 0, {LATER_NAME_POINTS}) AS points"
-    spelled = named.selectExpr("id_pessoa", tax_id, "spelling", points).distinct()
+    records = lines.where("is_record").select("tipo_pessoa", "id_pessoa", "name").distinct()
+    named, hot = lines.where("name IS NOT NULL"), hot_keys(lines, "name")
+    named = lookup_join(named, _spellings(lines), "name", "inner", hot=hot, spread_by="id_pessoa")
+    points = f"points - if(is_first, 0, {LATER_NAME_POINTS}) AS points"
+    spelled = named.selectExpr("id_pessoa", "tax_id", "spelling", points).distinct()
     return records, materialize(spelled)
 
 
@@ -169,17 +173,13 @@ def _matches(records: DataFrame, clues: DataFrame) -> DataFrame:
         F.expr("array_join(sort_array(collect_set(evidence)), ', ') AS evidence")
     )
     matched = linked_groups(clues, "id_pessoa", "clue").join(evidence, "id_pessoa")
-    return (
-        records.where("tax_id IS NULL")
-        .join(matched, "id_pessoa", "left")
-        .selectExpr(
-            "tipo_pessoa",
-            "id_pessoa",
-            "name",
-            "coalesce(group_id, id_pessoa) AS person_id",
-            "coalesce(members, 1) AS person_records",
-            "evidence",
-        )
+    return records.join(matched, "id_pessoa", "left").selectExpr(
+        "tipo_pessoa",
+        "id_pessoa",
+        "name",
+        "coalesce(group_id, id_pessoa) AS person_id",
+        "coalesce(members, 1) AS person_records",
+        "evidence",
     )
 
 

@@ -9,6 +9,7 @@ from itertools import combinations, product
 from arrears.operators import graph, pairs
 from arrears.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
+from tests.test_plans import shuffle_keys
 
 
 def frame(spark, rows, schema):
@@ -101,3 +102,11 @@ def test_all_texts_one_edit_apart_are_found(spark):
     found = pairs.one_edit_pairs(frame(spark, rows, "kind int, text string"), "text", within="kind")
     expected = [(1, *two) for two in combinations(sorted(texts), 2) if one_edit_apart(*two)]
     assert_same_rows(rows_of(found.select("a.kind", "a.text", "b.text")), expected)
+
+
+def test_texts_are_not_shuffled_once_for_each_stretch(spark):
+    texts = ["abcdefghijklmnop", "abXdefghijklmnop", "YbcdeZghijklmnop", "qrstuvwxyz"]
+    rows = frame(spark, [(1, text) for text in texts], "kind int, text string")
+    found = pairs.one_edit_pairs(rows, "text", within="kind")
+    assert not any("_stretch" in keys for keys in shuffle_keys(found))
+    assert rows_of(found.select("b.text", "a.text")) == [tuple(texts[:2])]
